@@ -1,0 +1,190 @@
+"""Readers for one saved HTML page or one XML screen dump.
+
+Spark's ``xpath`` functions fail the task on loose HTML and on a broken dump, and take only
+constant paths, so finding elements is done here. Everything that is done with the texts found is
+left to column expressions. The module is sent to executors by value, so it may import nothing but
+the standard library.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from html import unescape
+from typing import NamedTuple
+from xml.parsers import expat
+
+# HTML elements without content, and elements that the start of a like sibling closes.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CLOSES = {
+    "li": ("li",),
+    "p": ("p",),
+    "option": ("option",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+}
+
+_MARKUP = re.compile(
+    r"""<(?:
+        ((script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+)
+        ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >
+        (?(2) .*? (?=</\2|\Z) )
+      | !-- .*? (?:-->|\Z)
+      | [!?/a-z] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&#?\w+;", re.ASCII)
+_CSS_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?((?:\.[\w-]+)*)(?::nth-child\((\d+)\))?")
+_ID_PATH = re.compile(r"""//\*\[@id=(["'])(.*?)\1\]((?:/[\w-]+(?:\[\d+\])?)*)""")
+_PATH_STEP = re.compile(r"/([\w-]+)(?:\[(\d+)\])?")
+
+
+class Step(NamedTuple):
+    """What one element in a chain of parents and children must be."""
+
+    tag: str = ""
+    id: str | None = None
+    classes: frozenset[str] = frozenset()
+    nth_child: int | None = None
+    nth_of_tag: int | None = None
+    is_scope: bool = False
+
+
+def css(selector: str) -> tuple[Step, ...]:
+    """The steps of a selector made of ``:scope``, tags, ids, classes, ``:nth-child`` and ``>``."""
+    steps = []
+    for part in map(str.strip, selector.split(">")):
+        if part == ":scope":
+            steps.append(Step(is_scope=True))
+        elif part and (match := _CSS_STEP.fullmatch(part)):
+            tag, element_id, classes, place = match.groups()
+            classes = frozenset(classes.split(".")[1:])
+            steps.append(Step(tag.lower(), element_id, classes, int(place) if place else None))
+        else:
+            raise ValueError(f"unsupported selector: {selector!r}")
+    return tuple(steps)
+
+
+def id_path(path: str | None) -> tuple[Step, ...] | None:
+    """The steps of a path like ``//*[@id="goods"]/div[2]/span``; None for any other text."""
+    match = _ID_PATH.fullmatch(path or "")
+    if not match:
+        return None
+    children = _PATH_STEP.findall(match[3])
+    return (
+        Step(id=match[2]),
+        *(Step(tag.lower(), nth_of_tag=int(place) if place else None) for tag, place in children),
+    )
+
+
+class Page:
+    """A loose HTML page. Elements are numbered in document order; 0 is the page itself."""
+
+    def __init__(self, body: str):
+        pieces = _MARKUP.split(body)
+        self._texts = pieces[::4]
+        self._parsed_attributes = {}
+        self.tags, self.parents, self._raw, self._starts = [""], [0], [""], [0]
+        self._ends = {}
+        tags, parents, ends = self.tags, self.parents, self._ends
+        current = 0
+        for text_no, (name, raw) in enumerate(zip(pieces[1::4], pieces[3::4]), 1):
+            if not name:
+                continue
+            tag = name.lower()
+            if tag[0] == "/":
+                closed, tag = current, tag[1:]
+                while closed and tags[closed] != tag:
+                    closed = parents[closed]
+                while closed and current >= closed:
+                    ends[current] = (len(tags), text_no)
+                    current = parents[current]
+                continue
+            element = len(tags)
+            if tag in _CLOSES and tags[current] in _CLOSES[tag]:
+                ends[current] = (element, text_no)
+                current = parents[current]
+            tags.append(tag)
+            parents.append(current)
+            self._raw.append(raw)
+            self._starts.append(text_no)
+            if tag in _VOID or raw[-2:] in ("/", " /", '"/', "'/"):
+                ends[element] = (element + 1, text_no)
+            else:
+                current = element
+        self._page_end = (len(tags), len(self._texts))
+
+    def select(self, steps: tuple[Step, ...], scope: int = 0) -> Iterator[int]:
+        """The elements inside ``scope`` at the end of the chain ``steps``, in document order."""
+        tags, wanted = self.tags, steps[-1].tag
+        for element in range(scope + 1, self._ends.get(scope, self._page_end)[0]):
+            if (tags[element] == wanted or not wanted) and self._fits(element, steps, scope):
+                yield element
+
+    def first(self, steps: tuple[Step, ...], scope: int = 0) -> int | None:
+        """The first of ``select``, or None."""
+        return next(self.select(steps, scope), None)
+
+    def text(self, element: int) -> str:
+        """All text inside an element with entities decoded, without scripts and comments."""
+        end = self._ends.get(element, self._page_end)[1]
+        return "".join(map(unescape, self._texts[self._starts[element] : end]))
+
+    def attributes(self, element: int) -> dict[str, str]:
+        """An element's attributes by lower-case name. A bare ``&`` in a link stays as it is."""
+        raw = self._raw[element]
+        if raw not in self._parsed_attributes:
+            parsed = self._parsed_attributes[raw] = {}
+            for name, *spellings in _ATTRIBUTE.findall(raw):
+                value = _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
+                parsed.setdefault(name.lower(), value)
+        return self._parsed_attributes[raw]
+
+    def place(self, element: int, same_tag: bool = False) -> int:
+        """An element's number among its parent's children, or among those with its tag."""
+        place, sibling = 1, self.parents[element] + 1
+        while sibling < element:
+            place += not same_tag or self.tags[sibling] == self.tags[element]
+            sibling = self._ends[sibling][0]
+        return place
+
+    def path_to(self, element: int) -> str | None:
+        """The ``id_path`` from the nearest ancestor with an id, or None without one."""
+        steps = ""
+        while element and "id" not in self.attributes(element):
+            steps = f"/{self.tags[element]}[{self.place(element, same_tag=True)}]{steps}"
+            element = self.parents[element]
+        return f'//*[@id="{self.attributes(element)["id"]}"]{steps}' if element else None
+
+    def _fits(self, element: int, steps: tuple[Step, ...], scope: int) -> bool:
+        for tag, element_id, classes, nth_child, nth_of_tag, is_scope in reversed(steps):
+            if is_scope:
+                return element == scope
+            if not element or (tag and self.tags[element] != tag):
+                return False
+            if element_id is not None and self.attributes(element).get("id") != element_id:
+                return False
+            if classes and not classes.issubset(self.attributes(element).get("class", "").split()):
+                return False
+            if nth_child is not None and self.place(element) != nth_child:
+                return False
+            if nth_of_tag is not None and self.place(element, same_tag=True) != nth_of_tag:
+                return False
+            element = self.parents[element]
+        return True
+
+
+def xml_elements(body: str | None) -> list[tuple[str, dict[str, str]]] | None:
+    """The tag and attributes of each element in document order; None unless well-formed."""
+    elements = []
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = lambda *element: elements.append(element)
+    try:
+        parser.Parse(body or "", True)
+    except expat.ExpatError:
+        return None
+    return elements
