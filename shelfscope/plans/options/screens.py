@@ -113,7 +113,7 @@ def match_buttons(screens: DataFrame) -> DataFrame:
 
 def _read(screens: DataFrame, fields: Mapping[str, XmlField], *columns: str) -> DataFrame:
     parsed = xml_attributes(screens.select("capture_id", *columns, "body"), fields)
-    return parsed.dropDuplicates(["capture_id"])
+    return parsed.where("well_formed").dropDuplicates(["capture_id"])
 
 
 def _searches(screens: DataFrame) -> DataFrame:
