@@ -24,9 +24,6 @@ def image_url(lazy_link: Column, link: Column) -> Column:
 
 
 def with_parameters(base_url: str, parameters: Mapping[str, Column]) -> Column:
-    """``base_url`` with ``parameters`` added to its query string, in order."""
-    pairs = [
-        F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string")))
-        for name, value in parameters.items()
-    ]
-    return F.concat(F.lit(base_url + ("&" if "?" in base_url else "?")), F.concat_ws("&", *pairs))
+    """``base_url`` with ``parameters``, whose values need no escaping, added to its query."""
+    query = F.format_string("&".join(f"{name}=%s" for name in parameters), *parameters.values())
+    return F.concat(F.lit(base_url + ("&" if "?" in base_url else "?")), query)

@@ -12,7 +12,7 @@ _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 def captured_number(text: Column, pattern: str) -> Column:
     """The integer in the first group of ``pattern`` if all of ``text`` matches, else null."""
-    return null_if_empty(F.regexp_extract(text, rf"\A(?:{pattern})\z", 1)).cast("bigint")
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z")), 0).cast("bigint")
 
 
 def whole_number(text: Column, max_digits: int = 15) -> Column:

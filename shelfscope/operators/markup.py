@@ -9,22 +9,26 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
 from typing import NamedTuple
+from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.functions import documents
-from shelfscope.functions.documents import Page, css, id_path, xml_elements
+from shelfscope.functions import html
+from shelfscope.functions.html import Pages, css, id_path
 
 # Executors then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(documents)
+cloudpickle.register_pickle_by_value(html)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How much markup is parsed at a time, which bounds a worker's memory.
+_SLICE_BYTES = 4 << 20
+
 
 class HtmlField(NamedTuple):
     """The text or an attribute of an item's first element that matches ``selector``.
@@ -53,28 +57,31 @@ def html_items(
     With a ``container`` selector only the inside of its first match is searched, and each item
     also has a ``slot``, its number among its parent's child elements.
     """
-    item_steps = css(item)
-    container_steps = css(container) if container else None
-    steps_of = {field.selector: css(field.selector) for field in fields.values()}
-
-    def read_item(page: Page, element: int) -> tuple:
-        found = {selector: page.first(steps, element) for selector, steps in steps_of.items()}
-        values = [page.place(element)] if container else []
-        for selector, attribute, default in fields.values():
-            if found[selector] is None:
-                values.append(None)
-            elif attribute:
-                values.append(page.attributes(found[selector]).get(attribute, default))
+    selectors = {field.selector for field in fields.values()}
+    steps = {selector: css(selector) for selector in (item, container, *selectors) if selector}
+
+    def read(bodies: pa.Array) -> list[pa.Array]:
+        tags = Pages(bodies)
+        page_nos, scopes = np.arange(len(bodies)), tags.roots
+        if container:
+            page_nos, scopes = tags.first(steps[container], scopes)
+        scope_nos, items = tags.select(steps[item], scopes)
+        found = {selector: tags.first(steps[selector], items) for selector in selectors}
+
+        members = {"slot": pa.array(tags.places()[items], pa.int32())} if container else {}
+        for name, (selector, attribute, default) in fields.items():
+            item_nos, elements = found[selector]
+            values = np.full(len(items), None)
+            if attribute:
+                values[item_nos] = tags.attributes(
+                    elements, attribute, lambda value: default if value is None else value
+                )
             else:
-                values.append(page.text(found[selector]))
-        return tuple(values)
-
-    def read(bodies: list[str | None]) -> Iterator[tuple]:
-        for body in bodies:
-            page = Page(body or "")
-            scope = page.first(container_steps) if container else 0
-            elements = () if scope is None else page.select(item_steps, scope)
-            yield ([read_item(page, element) for element in elements],)
+                values[item_nos] = tags.texts(elements)
+            members[name] = pa.array(values, pa.string())
+        offsets = np.searchsorted(page_nos[scope_nos], np.arange(len(bodies) + 1))
+        structs = pa.StructArray.from_arrays(list(members.values()), list(members))
+        return [pa.ListArray.from_arrays(offsets, structs)]
 
     members = (["slot int"] if container else []) + [f"{name} string" for name in fields]
     return _read_bodies(pages, [], read, f"items array<struct<{', '.join(members)}>>")
@@ -86,12 +93,19 @@ def html_texts_at(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     A text is null where the path is null, is not an id-anchored path or selects nothing.
     """
 
-    def read(bodies: list[str | None], *path_columns: list[str | None]) -> Iterator[tuple]:
-        steps_of = lru_cache(id_path)
-        for body, *row_paths in zip(bodies, *path_columns):
-            page = Page(body or "")
-            found = (steps and page.first(steps) for steps in map(steps_of, row_paths))
-            yield tuple(element and page.text(element) for element in found)
+    def texts_at(tags: Pages, path_column: pa.Array) -> pa.Array:
+        texts = np.full(len(path_column), None)
+        encoded = path_column.fill_null("").dictionary_encode()
+        for code, path in enumerate(encoded.dictionary.to_pylist()):
+            if steps := id_path(path):
+                page_nos = np.flatnonzero(encoded.indices.to_numpy() == code)
+                hits, elements = tags.first(steps, tags.roots[page_nos])
+                texts[page_nos[hits]] = tags.texts(elements)
+        return pa.array(texts, pa.string())
+
+    def read(bodies: pa.Array, *path_columns: pa.Array) -> list[pa.Array]:
+        tags = Pages(bodies)
+        return [texts_at(tags, column) for column in path_columns]
 
     made = ", ".join(f"{name} string" for name in paths)
     return _read_bodies(pages, list(paths.values()), read, made)
@@ -103,15 +117,17 @@ def html_paths(pages: DataFrame) -> DataFrame:
     Elements that only wrap other elements are left out, as they add no text of their own.
     """
 
-    def read(bodies: list[str | None]) -> Iterator[tuple]:
-        for body in bodies:
-            page = Page(body or "")
-            texts = [page.text(element) for element in range(len(page.tags))]
-            own_size = [len("".join(text.split())) for text in texts]
-            for element, parent in enumerate(page.parents):
-                own_size[parent] -= own_size[element]
-            paths = ((page.path_to(at), texts[at]) for at, size in enumerate(own_size) if size > 0)
-            yield ([(path, text) for path, text in paths if path],)
+    def read(bodies: pa.Array) -> list[pa.Array]:
+        tags = Pages(bodies)
+        paths = np.array(tags.paths(), dtype=object)
+        elements = np.flatnonzero(paths)
+        sizes = np.array([len("".join(text.split())) for text in tags.texts(elements)])
+        in_children = np.bincount(tags.parents[elements], sizes, len(paths))[elements]
+        elements = elements[sizes > in_children]
+        members = [pa.array(values, pa.string()) for values in (paths[elements], tags.texts(elements))]
+        offsets = np.append(np.searchsorted(elements, tags.roots), len(elements))
+        structs = pa.StructArray.from_arrays(members, ["path", "text"])
+        return [pa.ListArray.from_arrays(offsets, structs)]
 
     return _read_bodies(pages, [], read, "elements array<struct<path string, text string>>")
 
@@ -120,45 +136,55 @@ def xml_attributes(dumps: DataFrame, fields: Mapping[str, XmlField]) -> DataFram
     """Replace ``body`` by ``well_formed`` and an array of values per field, in document order.
 
     An element without the attribute gives the empty text, so that fields over the same elements
-    line up. A dump that is not well-formed gives empty arrays and never fails the task.
+    line up. A dump that is not well-formed gives empty arrays, where Spark's ``xpath`` would fail
+    the task; ``xpath`` would also parse each dump again for every field.
     """
 
-    def values(elements: list, field: XmlField) -> list[str]:
-        if field.tag:
-            elements = [element for element in elements if element[0] == field.tag]
-        for name, value in (field.having or {}).items():
+    def elements_of(body: str | None) -> list[tuple[str, dict]] | None:
+        elements = []
+        parser = expat.ParserCreate()
+        if fields:
+            parser.StartElementHandler = lambda *element: elements.append(element)
+        try:
+            parser.Parse(body or "", True)
+        except expat.ExpatError:
+            return None
+        return elements
+
+    def values(elements: list[tuple[str, dict]], field: XmlField) -> list[str]:
+        attribute, tag, having = field
+        if tag:
+            elements = [element for element in elements if element[0] == tag]
+        for name, value in (having or {}).items():
             elements = [element for element in elements if element[1].get(name) == value]
-        return [attributes.get(field.attribute, "") for _, attributes in elements]
+        return [attributes.get(attribute, "") for _, attributes in elements]
 
-    def read(bodies: list[str | None]) -> Iterator[tuple]:
-        for elements in map(xml_elements, bodies):
-            yield (elements is not None, *(values(elements or [], f) for f in fields.values()))
+    def read(bodies: pa.Array) -> list[pa.Array]:
+        rows = [
+            (elements is not None, *(values(elements or [], field) for field in fields.values()))
+            for elements in map(elements_of, bodies.to_pylist())
+        ]
+        well_formed, *columns = zip(*rows)
+        return [pa.array(well_formed), *(pa.array(c, pa.list_(pa.string())) for c in columns)]
 
     made = ["well_formed boolean", *(f"{name} array<string>" for name in fields)]
     return _read_bodies(dumps, [], read, ", ".join(made))
 
 
 def _read_bodies(
-    captures: DataFrame, arguments: Sequence[str], read: Callable[..., Iterator[tuple]], made: str
+    captures: DataFrame, arguments: Sequence[str], read: Callable[..., list[pa.Array]], made: str
 ) -> DataFrame:
-    """Replace ``body`` and the ``arguments`` columns by the ``made`` columns ``read`` yields."""
+    """Replace ``body`` and the ``arguments`` columns by the ``made`` columns ``read`` returns."""
     consumed = ["body", *arguments]
     kept = [field for field in captures.schema if field.name not in consumed]
-    made_type = StructType.fromDDL(made)
-    arrow_type = to_arrow_type(made_type)
-    schema = StructType(kept + made_type.fields)
+    schema = StructType(kept + StructType.fromDDL(made).fields)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = read(*(_decoded(batch.column(name)) for name in consumed))
-            columns = [batch.column(field.name) for field in kept]
-            columns += pa.array(list(rows), arrow_type).flatten()
-            yield pa.record_batch(columns, names=schema.names)
-
-    return captures.mapInArrow(read_batches, schema)
-
+            n_rows = len(batch) * _SLICE_BYTES // (batch.nbytes + 1) + 1
+            for start in range(0, len(batch), n_rows):
+                part = batch.slice(start, n_rows)
+                columns = part.drop_columns(consumed).columns + read(*map(part.column, consumed))
+                yield pa.record_batch(columns, names=schema.names)
 
-def _decoded(texts: pa.Array) -> list[str | None]:
-    """Spark strings may hold bytes that are not UTF-8; those become U+FFFD."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    return [None if text is None else text.decode(errors="replace") for text in encoded]
+    return captures.withColumn("body", F.make_valid_utf8("body")).mapInArrow(read_batches, schema)

@@ -1,13 +1,15 @@
 """Find texts that share most of their character trigrams, without comparing all pairs.
 
 Texts are compared after Unicode NFKC, lower-casing and removing white space, by the Jaccard
-similarity of their sets of trigrams. Two filters choose which texts meet:
+similarity of their sets of trigrams. Three filters choose which sets are compared at all:
 
-* Prefix filter (Bayardo et al., 2007). With grams sorted from rare to common, two sets that are
-  similar enough must share one of their first few grams. This loses nothing.
-* MinHash bands (Broder, 1997). The texts of a gram that is common even so are split further by
+* Prefixes (Bayardo et al., 2007). With grams sorted from rare to common, two sets that are similar
+  enough must share one of their first few grams. This loses nothing.
+* MinHash bands (Broder, 1997). The sets under a gram that is common even so are split further by
   their bands, instead of being capped. A pair right at the threshold that shares no rare gram is
-  missed with a chance of at most ``MISS_CHANCE``; closer pairs far less often, equal sets never.
+  missed with a chance of about ``MISS_CHANCE``; closer pairs far less often, equal sets never.
+* Bitmaps (Sandes et al., 2020). Two sets differ in at least as many grams as their bitmaps do in
+  bits, which rules out most remaining pairs inside the join. This loses nothing either.
 
 Texts with equal gram sets are searched for once, and every similarity returned is exact.
 """
@@ -18,6 +20,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +30,23 @@ from shelfscope.operators.keyed import union_all
 from shelfscope.session import materialize
 
 MISS_CHANCE = 0.005
-RARE_GRAM_SETS = 64
+# A gram is rare if at most this many texts have it.
+RARE = 64
 
 _HASHES_PER_BAND = 4
 # Gram counts are kept in this many hash slots, which bounds the size of their broadcast.
 _COUNT_SLOTS = 1 << 19
 
 
-def similar_within(texts: DataFrame, threshold: float, rare: int = RARE_GRAM_SETS) -> DataFrame:
+def similar_within(texts: DataFrame, threshold: float, rare: int = RARE) -> DataFrame:
     """Pairs of different texts of a one-column table, as ``(left, right, similarity)``.
 
     Each pair comes once, with the lesser text on the left.
     """
-    spellings = materialize(_with_grams(texts.toDF("text").distinct()))
-    sets = spellings.select("set_id", "grams").dropDuplicates(["set_id"])
-    keys = materialize(_search_keys(sets, threshold, rare))
-    candidates = _candidates(keys, keys, threshold).where(F.col("left_id") <= F.col("right_id"))
-    pairs = _spelled_out(_verified(candidates, sets, threshold), spellings, spellings)
+    spellings = materialize(_fingerprinted(_side(texts, is_left=True), threshold))
+    sets = materialize(_sets_with_keys(spellings, threshold, rare))
+    pairs = _similar_sets(sets, sets, threshold).where(F.col("left_id") <= F.col("right_id"))
+    pairs = _spelled_out(pairs, spellings, spellings)
     once = (F.col("left_id") != F.col("right_id")) | (F.col("left") < F.col("right"))
     return pairs.where(once).select(
         F.least("left", "right").alias("left"),
@@ -53,104 +56,118 @@ def similar_within(texts: DataFrame, threshold: float, rare: int = RARE_GRAM_SET
 
 
 def similar_between(
-    left: DataFrame, right: DataFrame, threshold: float, rare: int = RARE_GRAM_SETS
+    left: DataFrame, right: DataFrame, threshold: float, rare: int = RARE
 ) -> DataFrame:
     """Pairs of a text from each of two one-column tables, as ``(left, right, similarity)``."""
-    texts = union_all(
-        left.toDF("text").withColumn("is_left", F.lit(True)),
-        right.toDF("text").withColumn("is_left", F.lit(False)),
-    )
+    texts = union_all(_side(left, is_left=True), _side(right, is_left=False))
+    spellings = materialize(_fingerprinted(texts, threshold))
+    sets = materialize(_sets_with_keys(spellings, threshold, rare))
     is_left = F.col("is_left")
-    spellings = materialize(_with_grams(texts.distinct()))
-    sides = spellings.drop("text").dropDuplicates(["set_id", "is_left"])
-    keys = materialize(_search_keys(sides, threshold, rare))
-    candidates = _candidates(keys.where(is_left), keys.where(~is_left), threshold)
-    pairs = _verified(candidates, spellings.dropDuplicates(["set_id"]), threshold)
+    pairs = _similar_sets(sets.where(is_left), sets.where(~is_left), threshold)
     pairs = _spelled_out(pairs, spellings.where(is_left), spellings.where(~is_left))
     return pairs.select("left", "right", "similarity")
 
 
-def _with_grams(texts: DataFrame) -> DataFrame:
-    """Add each text's sorted ``grams`` and their digest ``set_id``. Spark has no NFKC function."""
+def _side(texts: DataFrame, is_left: bool) -> DataFrame:
+    return texts.toDF("text").dropna().distinct().withColumn("is_left", F.lit(is_left))
+
+
+def _fingerprinted(texts: DataFrame, threshold: float) -> DataFrame:
+    """Add each text's ``grams``, their MinHash ``bands`` and their digest ``set_id``.
+
+    A gram is its three code points packed into one number. This runs in Python because Spark has
+    no function for Unicode normalization.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
+    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
+    shape = (n_bands, _HASHES_PER_BAND, 1)
+    multipliers = np.random.default_rng(0).integers(1 << 64, size=shape, dtype=np.uint64) | 1
+    scramble = np.uint64(0x9E3779B97F4A7C15)
     spaces = dict.fromkeys(map(ord, WHITE_SPACE))
 
-    def grams_of(text: str) -> list[str]:
+    def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
         plain = unicodedata.normalize("NFKC", text).lower().translate(spaces)
-        return sorted({plain[start : start + 3] for start in range(len(plain) - 2)})
+        points = np.frombuffer(plain.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        grams = np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
+        mixed = grams * scramble
+        minima = ((mixed ^ mixed >> 32) * multipliers).min(axis=2, initial=(1 << 64) - 1)
+        return grams.view(np.int64), minima.sum(axis=1).view(np.int64)
 
-    def add_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [grams_of(text) for text in batch.column("valid_text").to_pylist()]
-            kept = batch.drop_columns("valid_text")
-            yield kept.append_column("grams", pa.array(grams, pa.list_(pa.string())))
+            prints = [fingerprint(text) for text in batch.column("valid_text").to_pylist()]
+            made = [pa.array([p[part] for p in prints], pa.list_(pa.int64())) for part in (0, 1)]
+            yield pa.record_batch(batch.columns[:2] + made, ["text", "is_left", "grams", "bands"])
 
+    schema = "text string, is_left boolean, grams array<bigint>, bands array<bigint>"
     return (
-        texts.dropna(subset=["text"])
-        .withColumn("valid_text", F.make_valid_utf8("text"))
-        .mapInArrow(add_grams, f"{texts.schema.toDDL()}, grams array<string>")
+        texts.select("text", "is_left", F.make_valid_utf8("text").alias("valid_text"))
+        .mapInArrow(add_fingerprints, schema)
         .where(F.size("grams") > 0)
-        .withColumn("set_id", F.unhex(F.md5(F.array_join("grams", " "))))
+        .withColumn("set_id", F.unhex(F.md5(F.col("grams").cast("string"))))
     )
 
 
-def _search_keys(sets: DataFrame, threshold: float, rare: int) -> DataFrame:
-    """Replace ``grams`` by its ``size`` and the ``keys`` under which similar sets meet."""
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
-    identity = [name for name in sets.columns if name != "grams"]
-    grams = sets.select(*identity, F.explode("grams").alias("text")).select(
-        *identity,
-        F.xxhash64("text").alias("gram"),
-        F.pmod(F.xxhash64("text"), F.lit(_COUNT_SLOTS)).alias("slot"),
-    )
-    counts = grams.groupBy("slot").agg(F.count("*").alias("n_sets"))
-
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = [
-        ", ".join(f"min(xxhash64(gram, {band}, {row}))" for row in range(_HASHES_PER_BAND))
-        for band in range(n_bands)
-    ]
-    profiles = (
+def _sets_with_keys(spellings: DataFrame, threshold: float, rare: int) -> DataFrame:
+    """One row per side and gram set, with its ``bitmap`` and the ``keys`` where similar sets meet."""
+    grams = spellings.select("set_id", "is_left", "bands", F.explode("grams").alias("gram"))
+    grams = grams.withColumn("slot", F.pmod(F.xxhash64("gram"), F.lit(_COUNT_SLOTS)))
+    counts = grams.groupBy("slot").agg(F.count("*").alias("n_texts"))
+    sets = (
         grams.join(F.broadcast(counts), "slot")
-        .groupBy(*identity)
+        .groupBy("set_id", "is_left", "bands")
         .agg(
-            F.count("*").cast("int").alias("size"),
-            F.sort_array(F.collect_list(F.struct("n_sets", "gram"))).alias("by_rarity"),
-            F.array(*(F.expr(f"xxhash64({band})") for band in minima)).alias("bands"),
+            F.sort_array(F.collect_set(F.struct("n_texts", "gram"))).alias("by_rarity"),
+            F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bitmap"),
         )
     )
 
     def keys_of(entry: Column) -> Column:
         banded = F.transform("bands", lambda band: F.xxhash64(entry.gram, band))
-        return F.when(entry.n_sets <= rare, F.array(entry.gram)).otherwise(banded)
+        return F.when(entry.n_texts <= rare, F.array(entry.gram)).otherwise(banded)
 
     # The margin keeps a product such as 0.7 * 10 = 7.000000000000001 from shortening the prefix.
-    shared = F.ceil(F.col("size") * threshold - 1e-9).cast("int")
-    prefix = F.slice("by_rarity", 1, F.col("size") - shared + 1)
-    return profiles.select(*identity, "size", F.flatten(F.transform(prefix, keys_of)).alias("keys"))
+    size = F.size("by_rarity")
+    prefix = F.slice("by_rarity", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
+    return sets.select(
+        "set_id",
+        "is_left",
+        "bitmap",
+        F.col("by_rarity.gram").alias("grams"),
+        F.flatten(F.transform(prefix, keys_of)).alias("keys"),
+    )
+
 
+def _similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """``(left_id, right_id, similarity)`` for the sets that share a key and reach the threshold."""
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    def entries(keys: DataFrame, side: str) -> DataFrame:
-        return keys.select(
+    def entries(sets: DataFrame, side: str) -> DataFrame:
+        return sets.select(
             F.col("set_id").alias(f"{side}_id"),
-            F.col("size").alias(f"{side}_size"),
+            F.size("grams").alias(f"{side}_size"),
+            F.col("bitmap").alias(f"{side}_bitmap"),
             F.explode("keys").alias("key"),
         )
 
-    size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
-    met = entries(left, "left").join(entries(right, "right"), "key")
-    return met.where(size_ratio >= threshold).select("left_id", "right_id").distinct()
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    for side in ("left", "right"):
+    sizes = F.col("left_size") + F.col("right_size")
+    unshared = F.greatest(
+        F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap"))),
+        F.abs(F.col("left_size") - F.col("right_size")),
+    )
+    pairs = (
+        entries(left, "left")
+        .join(entries(right, "right").hint("merge"), "key")
+        .where((sizes - unshared) / (sizes + unshared) >= threshold)
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    for side, sets in (("left", left), ("right", right)):
         grams = sets.select(F.col("set_id").alias(f"{side}_id"), F.col("grams").alias(side))
-        candidates = candidates.join(grams, f"{side}_id")
-    shared = F.size(F.array_intersect("left", "right"))
-    similarity = shared / (F.size("left") + F.size("right") - shared)
-    scored = candidates.select("left_id", "right_id", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+        pairs = pairs.join(grams, f"{side}_id")
+    shared, either = F.array_intersect("left", "right"), F.array_union("left", "right")
+    scored = pairs.withColumn("similarity", F.size(shared) / F.size(either))
+    return scored.where(F.col("similarity") >= threshold).drop("left", "right")
 
 
 def _spelled_out(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

@@ -55,13 +55,14 @@ def with_chances(
         .agg(
             # Sorted, so that the sums below do not depend on the order in which rows arrive.
             F.sort_array(F.collect_list(F.when(is_known, F.col("by_label")))).alias("seen"),
+            F.count_if(is_word).alias("n_words"),
             (vocabulary - F.count_if(leaves_vocabulary)).alias("vocabulary"),
         )
     )
 
     def log_score(label: Column, index: Column) -> Column:
         own = (label == F.col(own_label).cast("string")).cast("int") if own_label else F.lit(0)
-        label_words = n_words[index] - own * (F.size(_words(text)) - 1)
+        label_words = n_words[index] - own * F.col("n_words")
         whole = label_words + SMOOTHING * F.col("vocabulary")
         prior = F.coalesce(F.log(n_texts[index] - own), F.lit(_IMPOSSIBLE))
         return F.aggregate(

@@ -10,6 +10,7 @@ from shelfscope.functions.text import collapse_space
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_texts_at
 from shelfscope.operators.ordered import Ordering, minute_blocks, with_previous
+from shelfscope.operators.projection import with_columns_once
 from shelfscope.session import materialize
 from shelfscope.sources.tables import CAPTURE_ORDER
 
@@ -42,8 +43,11 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     texts = html_texts_at(
         routed, {"price": "price_path", "shipping": "shipping_path", "header": "header_path"}
     )
+    texts = with_columns_once(
+        texts, {name: collapse_space(F.col(name)) for name in ("price", "shipping", "header")}
+    )
 
-    on_storefront = collapse_space(F.col("header")) == F.col("header_text")
+    on_storefront = F.col("header") == F.col("header_text")
     rule = F.when(F.col("has_rule"), F.col("seller")).when(on_storefront, STOREFRONT_RULE)
     supported = F.col("rule").isNotNull()
     status = (
@@ -54,8 +58,8 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return texts.withColumn("rule", rule).select(
         *_PAGE_COLUMNS,
         "rule",
-        F.when(supported, collapse_space(F.col("price"))).alias("price_text"),
-        F.when(supported, collapse_space(F.col("shipping"))).alias("shipping_text"),
+        F.when(supported, F.col("price")).alias("price_text"),
+        F.when(supported, F.col("shipping")).alias("shipping_text"),
         status.alias("status"),
     )
 
@@ -63,13 +67,12 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def priced_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``read_offers`` with the prices of each ok page; ``landed_price`` includes shipping."""
     ok, shipping = F.col("status") == "ok", F.col("shipping_text")
-    priced = read_offers(pages, rules).withColumns(
-        {
-            "item_price": F.when(ok, amount(F.col("price_text"))),
-            "shipping_fee": F.when(ok, shipping_fee(shipping)),
-            "fee_source": F.when(ok, fee_source(shipping)),
-        }
-    )
+    prices = {
+        "item_price": F.when(ok, amount(F.col("price_text"))),
+        "shipping_fee": F.when(ok, shipping_fee(shipping)),
+        "fee_source": F.when(ok, fee_source(shipping)),
+    }
+    priced = with_columns_once(read_offers(pages, rules), prices)
     landed = F.col("item_price") + F.col("shipping_fee")
     return priced.withColumn("landed_price", landed).drop("price_text", "shipping_text")
 

@@ -11,6 +11,7 @@ from shelfscope.functions.links import NO_LINK, image_url
 from shelfscope.functions.text import contains_any, strip
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import HtmlField, html_items
+from shelfscope.operators.projection import with_columns_once
 
 PRODUCT_KEY = ("model_name",)
 PRODUCT_FIELDS = ("price_text", "image_url", "detail_url", "spec")
@@ -47,15 +48,17 @@ def cards_of(parsed: DataFrame, excluded_terms: Sequence[str] = EXCLUDED_TERMS)
     """
     page_columns = [name for name in parsed.columns if name != "items"]
     card = F.col("card")
-    cleaned = parsed.select(*page_columns, F.posexplode("items").alias("index", "card")).select(
-        *page_columns,
-        (F.col("index") + 1).alias("card_pos"),
-        strip(card["name"]).alias("model_name"),
-        strip(card["price"]).alias("price_text"),
-        image_url(card["lazy_image"], card["image"]).alias("image_url"),
-        card["link"].alias("detail_url"),
-        strip(card["info"]).alias("spec"),
-        F.least(*(card[field].isNotNull() for field in CARD_FIELDS)).alias("complete"),
+    raw = parsed.select(*page_columns, F.posexplode("items").alias("index", "card"))
+    cleaned = with_columns_once(
+        raw.withColumn("card_pos", F.col("index") + 1),
+        {
+            "model_name": strip(card["name"]),
+            "price_text": strip(card["price"]),
+            "image_url": image_url(card["lazy_image"], card["image"]),
+            "detail_url": card["link"],
+            "spec": strip(card["info"]),
+            "complete": F.least(*(card[field].isNotNull() for field in CARD_FIELDS)),
+        },
     )
     readable = F.col("complete") & F.col("image_url").isNotNull()
     status = (

@@ -12,6 +12,7 @@ from shelfscope.functions.prices import WON
 from shelfscope.functions.text import contains_any, remove_phrases, trim_controls
 from shelfscope.operators.keyed import union_all
 from shelfscope.operators.markup import XmlField, xml_attributes
+from shelfscope.operators.projection import with_columns_once
 from shelfscope.plans.listings.names import DELIVERY_LABEL
 
 SCREEN_KEY = ("session_id", "seq")
@@ -54,13 +55,14 @@ def cards_or_blanks(screens: DataFrame, price_pattern: str = WON) -> DataFrame:
     others = [name for name in screens.columns if name != "descriptions"]
     cards = screens.select(*others, F.posexplode_outer("descriptions").alias("index", "text"))
     text, price = F.col("text"), F.col("price")
-    layout = rf"(?s)\A(|.*? )([^ ]*?(?:{price_pattern})[^ ]*)"
-    cards = cards.withColumn("price", F.regexp_extract(text, layout, 2))
+    price_word = rf"(?:\A| )([^ ]*?(?:{price_pattern})[^ ]*)"
+    cards = with_columns_once(cards, {"price": F.regexp_extract(text, price_word, 1)})
+    title = trim_controls(F.left(text, F.position(price, text) - 1))
     ok = (price != "") & (price != text)
     return cards.select(
         *others,
         (F.col("index") + 1).alias("card_pos"),
-        F.when(ok, trim_controls(F.regexp_extract(text, layout, 1))).alias("title"),
+        F.when(ok, title).alias("title"),
         F.when(ok, price).alias("price_text"),
         text.contains(BADGE).alias("has_badge"),
         F.when(ok, "ok").when(price == "", "no_price").when(~ok, "only_price").alias("status"),

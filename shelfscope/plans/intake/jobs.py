@@ -20,7 +20,8 @@ def ingest_captures(
 
     Later jobs then scan a few large files instead of opening one per capture. Returns the table.
     """
-    return publish(read_capture_files(spark, folder, extension), f"{output_path}/captures")
+    captures = read_capture_files(spark, folder, extension).hint("rebalance")
+    return publish(captures, f"{output_path}/captures")
 
 
 def import_listing_sheets(spark: SparkSession, sheets_path: str, output_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import captured_number
 from shelfscope.functions.prices import amount, discount_percent
 from shelfscope.operators.ordered import Ordering, magnitude_blocks, with_running_total
+from shelfscope.operators.projection import with_columns_once
 from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.plans.listings.names import dated, named
 from shelfscope.session import materialize
@@ -19,7 +20,8 @@ _QUANTILE_ACCURACY = 2000
 
 def priced(listing: DataFrame) -> DataFrame:
     """The rows whose price paid can be read, with that ``price``."""
-    return listing.withColumn("price", amount(F.col("option_price"))).dropna(subset=["price"])
+    rows = with_columns_once(listing, {"price": amount(F.col("option_price"))})
+    return rows.dropna(subset=["price"])
 
 
 def daily_prices(listing: DataFrame) -> DataFrame:
@@ -46,9 +48,9 @@ def daily_prices(listing: DataFrame) -> DataFrame:
 def check_discounts(listing: DataFrame) -> DataFrame:
     """Hold each advertised discount against the one that list and sale price give."""
     computed = discount_percent(amount(F.col("list_price")), amount(F.col("sale_price")))
-    rates = listing.select(
+    rates = with_columns_once(listing, {"computed_rate": computed}).select(
         "row_no",
-        computed.alias("computed_rate"),
+        "computed_rate",
         captured_number(F.col("discount_rate"), "(-?[0-9]{1,9})%").alias("stated_rate"),
     )
     excess = F.col("stated_rate") - F.col("computed_rate")

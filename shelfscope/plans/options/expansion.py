@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import has_text
@@ -15,23 +15,28 @@ from shelfscope.plans.listings.names import (
     first_row_values,
     suggests_variants,
 )
-from shelfscope.plans.options.panels import OPTION_KIND, latest_panels, option_rows, with_prices
+from shelfscope.plans.options.panels import OPTION_KIND, latest_panels, priced_options
 from shelfscope.sources.tables import LISTING_HEADERS
 
 OUTCOMES = ("blank", "plain", "expanded", "no_panel", "no_pairs")
 PAYLOAD_ROWS = 50
 
 
-def route_rows(listing: DataFrame, screens: DataFrame) -> DataFrame:
-    """Decide the ``outcome`` of each dated listing row, and attach what it expands to.
+def decide_products(listing: DataFrame, screens: DataFrame) -> DataFrame:
+    """Per listed product and day: its ``n_rows``, its ``outcome`` and the ``options`` it gives.
 
-    A ``plain`` row has the ``first`` values of its name that day, and an ``expanded`` row the
-    ``options`` of its latest panel. The work is done once per product and day, and screens of
-    products that need no lookup are not parsed at all.
+    A ``plain`` product gives the values of its first row, and an ``expanded`` one the options of
+    its latest panel. Screens of products that need no lookup are not parsed at all.
     """
+
+    def as_listed(option: Column) -> Column:
+        labelled = option.withField("kind", F.lit(OPTION_KIND))
+        return F.struct(*(labelled[field].alias(field) for field in OPTION_FIELDS))
+
     name = F.col("product_name")
-    products = SaltedGroups(dated(listing), PRODUCT_DAY, spread_by=["row_no"])
-    panels = latest_panels(screens.where(suggests_variants(name))).drop("capture_id")
+    panels = latest_panels(screens.where(suggests_variants(name))).select(
+        *PRODUCT_DAY, F.transform(priced_options(), as_listed).alias("options")
+    )
     outcome = (
         F.when(~has_text(name), "blank")
         .when(~suggests_variants(name), "plain")
@@ -39,28 +44,31 @@ def route_rows(listing: DataFrame, screens: DataFrame) -> DataFrame:
         .when(F.size("options") == 0, "no_pairs")
         .otherwise("expanded")
     )
-    decided = (
-        products.agg(first_row_values().alias("first"))
+    options = F.when(F.col("outcome") == "plain", F.array("first")).otherwise(F.col("options"))
+    return (
+        _product_days(listing)
+        .agg(F.count("*").alias("n_rows"), first_row_values().alias("first"))
         .join(panels, list(PRODUCT_DAY), "left")
         .withColumn("outcome", outcome)
+        .withColumn("options", options)
+        .drop("first")
     )
-    return products.attach(decided).select("row_no", *PRODUCT_DAY, "outcome", "first", "options")
 
 
-def expanded_rows(routed: DataFrame) -> DataFrame:
-    """One row per option of each expanded row, and each plain row with ``option_no`` 0."""
-    plain = F.col("outcome") == "plain"
-    usable = routed.where(plain | (F.col("outcome") == "expanded"))
-    rows = with_prices(option_rows(usable, keep_empty=True)).withColumn("kind", F.lit(OPTION_KIND))
-    fields = (F.when(plain, F.col("first")[f]).otherwise(F.col(f)).alias(f) for f in OPTION_FIELDS)
-    option_no = F.zeroifnull("option_no").alias("option_no")
-    return rows.select("row_no", option_no, *PRODUCT_DAY, *fields)
+def expanded_rows(listing: DataFrame, decided: DataFrame) -> DataFrame:
+    """Each listing row once per option of its product; a plain row has ``option_no`` 0."""
+    rows = _product_days(listing).attach(decided.where(F.size("options") > 0))
+    option_no = F.col("pos") + (F.col("outcome") == "expanded").cast("int")
+    return rows.select("*", F.posexplode("options")).select(
+        "row_no", option_no.alias("option_no"), *PRODUCT_DAY, "col.*"
+    )
 
 
-def rejected_rows(routed: DataFrame) -> DataFrame:
+def rejected_rows(listing: DataFrame, decided: DataFrame) -> DataFrame:
     """The listing rows whose lookup gave nothing, with the ``reason``."""
-    failed = routed.where(F.col("outcome").isin("no_panel", "no_pairs"))
-    return failed.select("row_no", *PRODUCT_DAY, F.col("outcome").alias("reason"))
+    failed = decided.where(F.col("outcome").isin("no_panel", "no_pairs"))
+    rows = _product_days(listing.where(suggests_variants(F.col("product_name")))).attach(failed)
+    return rows.select("row_no", *PRODUCT_DAY, F.col("outcome").alias("reason"))
 
 
 def payloads(rows: DataFrame, size: int = PAYLOAD_ROWS) -> DataFrame:
@@ -81,13 +89,21 @@ def payloads(rows: DataFrame, size: int = PAYLOAD_ROWS) -> DataFrame:
     )
 
 
-def daily_progress(routed: DataFrame, written: DataFrame) -> DataFrame:
+def daily_progress(decided: DataFrame, written: DataFrame) -> DataFrame:
     """Per day, the number of listing rows with each outcome and of option rows ``written``."""
-    days = routed.groupBy("list_date").agg(
-        F.count("*").alias("n_listed"),
-        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),
+
+    def rows_with(outcome: str) -> Column:
+        return F.sum(F.when(F.col("outcome") == outcome, F.col("n_rows")).otherwise(0))
+
+    days = decided.groupBy("list_date").agg(
+        F.sum("n_rows").alias("n_listed"),
+        *(rows_with(outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),
     )
     sizes = written.groupBy("list_date").agg(F.count("*").alias("n_written"))
     done, due = F.col("n_plain") + F.col("n_expanded"), F.col("n_listed") - F.col("n_blank")
     report = days.join(sizes, "list_date", "left").fillna(0, ["n_written"])
     return report.withColumn("percent_done", F.try_divide(100 * done, due))
+
+
+def _product_days(listing: DataFrame) -> SaltedGroups:
+    return SaltedGroups(dated(listing), PRODUCT_DAY, spread_by=["row_no"])

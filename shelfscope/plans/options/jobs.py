@@ -32,9 +32,10 @@ def expand_day(
     request bodies for the backend. Both replace their earlier version, and the append comes last,
     so a run that stopped can simply be started again. Returns the appended rows.
     """
-    routed = materialize(_route_day(spark, listing_path, screens_path, as_of))
-    rows = materialize(expansion.expanded_rows(routed))
-    publish(expansion.rejected_rows(routed), f"{output_path}/rejected_rows/{as_of}")
+    listing, screens = _read_day(spark, listing_path, screens_path, as_of)
+    decided = materialize(expansion.decide_products(listing, screens))
+    rows = materialize(expansion.expanded_rows(listing, decided))
+    publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/{as_of}")
     _fill_outbox(rows, output_path, as_of)
     option_table(spark, output_path).append(rows)
     return rows
@@ -47,8 +48,9 @@ def rebuild_outbox(
 
     Nothing is sent. Returns the outbox as written.
     """
-    routed = _route_day(spark, listing_path, screens_path, as_of)
-    return _fill_outbox(materialize(expansion.expanded_rows(routed)), output_path, as_of)
+    listing, screens = _read_day(spark, listing_path, screens_path, as_of)
+    rows = expansion.expanded_rows(listing, expansion.decide_products(listing, screens))
+    return _fill_outbox(materialize(rows), output_path, as_of)
 
 
 def backfill_options(
@@ -61,11 +63,12 @@ def backfill_options(
     days go to ``rejected_rows/backfill``.
     """
     listing = DAILY_LISTING.read(spark, listing_path)
-    routed = materialize(expansion.route_rows(listing, OPTION_SCREENS.read(spark, screens_path)))
-    publish(expansion.rejected_rows(routed), f"{output_path}/rejected_rows/backfill")
+    screens = OPTION_SCREENS.read(spark, screens_path)
+    decided = materialize(expansion.decide_products(listing, screens))
+    publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/backfill")
     table = option_table(spark, output_path)
-    table.add_missing_days(expansion.expanded_rows(routed))
-    return expansion.daily_progress(routed, table.read())
+    table.add_missing_days(expansion.expanded_rows(listing, decided))
+    return expansion.daily_progress(decided, table.read())
 
 
 def train_variant_model(spark: SparkSession, screens_path: str, output_path: str) -> DataFrame:
@@ -86,9 +89,11 @@ def train_variant_model(spark: SparkSession, screens_path: str, output_path: str
     return scored
 
 
-def _route_day(spark: SparkSession, listing_path: str, screens_path: str, as_of: date) -> DataFrame:
+def _read_day(
+    spark: SparkSession, listing_path: str, screens_path: str, as_of: date
+) -> tuple[DataFrame, DataFrame]:
     that_day = F.col("list_date") == as_of
-    return expansion.route_rows(
+    return (
         DAILY_LISTING.read(spark, listing_path).where(that_day),
         OPTION_SCREENS.read(spark, screens_path).where(that_day),
     )

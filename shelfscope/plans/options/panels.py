@@ -76,46 +76,47 @@ def latest_panels(screens: DataFrame) -> DataFrame:
     return latest_per_key(panels, PRODUCT_DAY, CAPTURE_ORDER).drop("captured_at")
 
 
-def option_rows(panels: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per entry of ``options``, with ``option_no`` from 1 and the other columns as given.
-
-    With ``keep_empty``, a row without options stays, with nulls.
-    """
+def option_rows(panels: DataFrame, options: Column) -> DataFrame:
+    """One row per struct in ``options``, with ``option_no`` from 1 and the panel's own columns."""
     others = [name for name in panels.columns if name not in ("options", "texts")]
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    # Exploding a bare column would make Catalyst work out the options again to test for none.
-    rows = panels.select(*others, explode(F.array_compact("options")))
-    option_no = (F.col("pos") + 1).alias("option_no")
-    return rows.select(*others, option_no, "col.option_name", "col.price_text")
+    rows = panels.select(*others, F.posexplode(options))
+    return rows.select(*others, (F.col("pos") + 1).alias("option_no"), "col.*")
 
 
-def with_prices(options: DataFrame) -> DataFrame:
-    """Replace ``price_text`` by its prices and their discount, and add ``sold_out``.
+def priced_options() -> Column:
+    """A panel's ``options`` as structs of the ``PRICED_COLUMNS``.
 
     Of two prices the first is the sale price; a single one is the list price. They stay texts.
     """
-    first, second = F.get("pieces", 0), F.get("pieces", 1)
-    split = options.withColumn("pieces", price_pieces(F.col("price_text"))).withColumns(
-        {
-            "option_price": first,
-            "list_price": F.coalesce(second, first),
-            "sale_price": F.when(second.isNotNull(), first),
-        }
-    )
-    amounts = (whole_number(remove_phrases(F.col(p), [","])) for p in ("list_price", "sale_price"))
-    return split.withColumns(
-        {
-            "discount_rate": F.concat(discount_percent(*amounts).cast("string"), F.lit("%")),
-            "sold_out": F.col("option_name").startswith(SOLD_OUT_PREFIX),
-        }
-    ).drop("pieces", "price_text")
+
+    def split(option: Column) -> Column:
+        return F.struct(option.option_name, price_pieces(option.price_text).alias("pieces"))
+
+    def priced(option: Column) -> Column:
+        first, second = F.get(option.pieces, 0), F.get(option.pieces, 1)
+        amounts = (whole_number(remove_phrases(piece, [","])) for piece in (second, first))
+        return F.struct(
+            option.option_name,
+            first.alias("option_price"),
+            F.coalesce(second, first).alias("list_price"),
+            F.concat(discount_percent(*amounts).cast("string"), F.lit("%")).alias("discount_rate"),
+            F.when(second.isNotNull(), first).alias("sale_price"),
+            option.option_name.startswith(SOLD_OUT_PREFIX).alias("sold_out"),
+        )
+
+    return F.transform(F.transform("options", split), priced)
+
+
+def priced_rows(panels: DataFrame) -> DataFrame:
+    """One row per option of ``panels``, with the ``PRICED_COLUMNS``."""
+    return option_rows(panels, priced_options())
 
 
 def labelled_pairs(panels: DataFrame) -> DataFrame:
     """The pairs of each distinct panel; ``group_kind`` marks those of a panel with several."""
     kind = F.when(F.size("options") > 1, OPTION_KIND).otherwise("")
     distinct = panels.select("capture_id", "options").dropDuplicates(["capture_id"])
-    pairs = option_rows(distinct.withColumn("group_kind", kind))
+    pairs = option_rows(distinct.withColumn("group_kind", kind), F.col("options"))
     return pairs.select("capture_id", "option_no", "option_name", "price_text", "group_kind")
 
 

@@ -45,8 +45,7 @@ def option_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every option on every panel with its prices, its discount and whether it is sold out."""
-    options = panels.option_rows(_panels(spark, data_dir).dropDuplicates(["capture_id"]))
-    priced = panels.with_prices(options)
+    priced = panels.priced_rows(_panels(spark, data_dir).dropDuplicates(["capture_id"]))
     return priced.select("capture_id", "option_no", *PRODUCT_DAY, *panels.PRICED_COLUMNS)
 
 

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import amount
-from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.word_model import with_chances
 from shelfscope.plans.listings.names import PRODUCT_DAY, dated, suggests_variants
-from shelfscope.plans.options.panels import (
-    SOLD_OUT_PREFIX,
-    latest_panels,
-    option_rows,
-    read_panels,
-    with_prices,
-)
+from shelfscope.plans.options.panels import SOLD_OUT_PREFIX, latest_panels, priced_rows, read_panels
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 
@@ -23,7 +16,7 @@ def stockouts(screens: DataFrame) -> DataFrame:
     """Per variant, how often and how long it was sold out on the days it was shown."""
     variant = F.regexp_replace("option_name", rf"\A\Q{SOLD_OUT_PREFIX}\E", "")
     days = (
-        with_prices(option_rows(latest_panels(screens)))
+        priced_rows(latest_panels(screens))
         .groupBy(*PRODUCT_DAY, variant.alias("variant"))
         .agg(F.min_by("sold_out", "option_no").alias("sold_out"))
     )
@@ -49,7 +42,7 @@ def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
     """Per looked-up product and day, whether any variant in stock costs what the listing says."""
     needs_lookup = suggests_variants(F.col("product_name"))
     variants = (
-        with_prices(option_rows(latest_panels(screens.where(needs_lookup))))
+        priced_rows(latest_panels(screens.where(needs_lookup)))
         .withColumn("price", amount(F.col("option_price")))
         .groupBy(*PRODUCT_DAY)
         .agg(
@@ -79,9 +72,10 @@ def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
 def variant_labels(screens: DataFrame) -> DataFrame:
     """Per name, whether its latest panel with any options had several: ``has_variants``."""
     panels = read_panels(screens.dropna(subset=["product_name"]))
-    options = option_rows(panels).select("product_name", *CAPTURE_ORDER, "option_no")
-    last = latest_per_key(options, ["product_name"], [*CAPTURE_ORDER, "option_no"])
-    return last.select("product_name", (F.col("option_no") > 1).alias("has_variants"))
+    panels = panels.select("product_name", *CAPTURE_ORDER, F.size("options").alias("n_options"))
+    order = F.when(F.col("n_options") > 0, F.struct(*CAPTURE_ORDER))
+    label = F.max_by(F.col("n_options") > 1, order).alias("has_variants")
+    return panels.groupBy("product_name").agg(label).dropna()
 
 
 def score_names(names: DataFrame, model: DataFrame, held_out: bool = False) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.cells import cell, column_number
+from shelfscope.functions.cells import column_number
 from shelfscope.functions.links import with_parameters
 from shelfscope.functions.numbers import plain_decimal
-from shelfscope.functions.text import matches_wholly, strip
+from shelfscope.functions.text import matches_wholly, or_empty, strip
+from shelfscope.operators.projection import with_columns_once
 from shelfscope.sources.tables import SEARCH_CODES
 
 SCENARIO_KEY = ("book_id", "row_no", "platform")
@@ -36,27 +37,25 @@ def read_scenarios(sheets: DataFrame, tabs: Mapping[str, str] = PLATFORM_TABS) -
     """
     rows = sheets.where(F.col("tab").isin(*tabs.values()) & (F.col("row_no") >= FIRST_ROW))
     platform_of = F.map_from_arrays(F.lit(list(tabs.values())), F.lit(list(tabs)))
-    places = enumerate(PARAMETERS, column_number(FIRST_COLUMN))
-    texts = rows.select(
-        "book_id",
-        "row_no",
-        platform_of[F.col("tab")].alias("platform"),
-        *(strip(cell(place)).alias(name) for place, name in places),
-    )
+    cells = F.slice(F.coalesce("cells", F.array()), column_number(FIRST_COLUMN), len(PARAMETERS))
+    filled = F.array_remove(F.transform(cells, lambda text: strip(or_empty(text))), "")
 
-    cells = F.array(*PARAMETERS)
-    valid_codes = F.forall(F.array(*SEARCH_CODES), lambda code: matches_wholly(code, _CODE))
+    texts = F.col("texts")
+    codes = F.slice(texts, 2, len(SEARCH_CODES))
+    valid_codes = F.forall(codes, lambda code: matches_wholly(code, _CODE))
     status = (
-        F.when(F.array_max(cells) == "", "empty")
-        .when(F.array_contains(cells, ""), "incomplete")
-        .when(matches_wholly(F.col("price_limit"), _LIMIT) & valid_codes, "ok")
+        F.when(F.size(texts) == 0, "empty")
+        .when(F.size(texts) < len(PARAMETERS), "incomplete")
+        .when(matches_wholly(F.get(texts, 0), _LIMIT) & valid_codes, "ok")
         .otherwise("bad_number")
     )
-    ok = F.col("status") == "ok"
-    return texts.withColumn("status", status).select(
-        *SCENARIO_KEY,
-        F.when(ok, F.col("price_limit").try_cast("double")).alias("price_limit"),
-        *(F.when(ok, F.col(code).try_cast("int")).alias(code) for code in SEARCH_CODES),
+    values = F.when(F.col("status") == "ok", texts)
+    return with_columns_once(rows.withColumn("texts", filled), {"status": status}).select(
+        "book_id",
+        "row_no",
+        platform_of[F.col("tab")].alias("platform"),
+        values[0].cast("double").alias("price_limit"),
+        *(values[n].cast("int").alias(code) for n, code in enumerate(SEARCH_CODES, 1)),
         "status",
     )
 

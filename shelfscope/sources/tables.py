@@ -32,7 +32,7 @@ class Table:
         """
         rows = spark.read.schema(self.schema).parquet(path)
         cores = spark.sparkContext.defaultParallelism
-        if self.has_bodies and rows.rdd.getNumPartitions() < cores:
+        if self.has_bodies and 2 * rows.rdd.getNumPartitions() <= cores:
             return rows.repartition(cores)
         return rows
 

@@ -34,7 +34,7 @@ def follow_option_panels(
     latest = panels.latest_panels(OPTION_SCREENS.stream(spark, screens_path, files_per_batch))
     table = KeyedTable(spark, f"{output_path}/options", _PANEL_SCHEMA, PRODUCT_DAY)
     run_available(latest, output_path, lambda updated, _: table.upsert(updated))
-    priced = panels.with_prices(panels.option_rows(table.read()))
+    priced = panels.priced_rows(table.read())
     return priced.select(*PRODUCT_DAY, "option_no", "capture_id", *panels.PRICED_COLUMNS)
 
 

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from shelfscope.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import INPUT_TABLES, save
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,26 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """Enough rows to judge estimates and models by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        save(folder, table, [])
+    return str(folder)

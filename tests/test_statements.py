@@ -1,4 +1,7 @@
-"""Every query that SQL can state gives exactly the rows of its statement on the sample tables."""
+"""Every query that SQL can state gives exactly the rows of its statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -9,7 +12,26 @@ from tests.support import assert_matches_sql
 STATED = [name for name in registry.queries() if name in statement_files()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons on one set of tables side by side, as each is mostly waiting."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+
+    def compare(name, data_dir):
+        result = registry.queries()[name](spark, data_dir)
+        assert_matches_sql(result, statement(name), data_dir)
+
+    @cache
+    def on(tables):
+        data_dir = request.getfixturevalue(tables)
+        names = [case["name"] for case in selected if case["tables"] == tables]
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, name, data_dir) for name in names}
+
+    return on
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, samples, name):
-    data_dir = samples / "sf0.01"
-    assert_matches_sql(registry.queries()[name](spark, str(data_dir)), statement(name), data_dir)
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
+def test_query_equals_its_statement(comparisons, tables, name):
+    comparisons(tables)[name].result()
