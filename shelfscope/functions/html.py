@@ -112,7 +112,7 @@ class Pages:
 
     def select(self, steps: list[Step], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The elements inside ``scopes`` that end the chain ``steps``, after their scopes' indexes."""
-        sizes = self._ends[scopes] - scopes - 1
+        sizes = np.maximum(self._ends[scopes] - scopes - 1, 0)
         owners = np.repeat(np.arange(len(scopes)), sizes)
         found = at = np.arange(len(owners)) + (scopes + 1 + sizes - sizes.cumsum())[owners]
         for step in reversed(steps):
@@ -183,7 +183,7 @@ def _nest(names: np.ndarray) -> np.ndarray:
     """
     names = names.tolist()
     closes = {name: group for group in _SIBLING_GROUPS for name in group}
-    parents, ends = [0] * len(names), [len(names), *range(2, len(names) + 1)]
+    parents, ends = [0] * len(names), [len(names), *range(1, len(names))]
     current = 0
     for tag, name in enumerate(names):
         if name[:1] == "/":

@@ -85,7 +85,8 @@ def patch_cells(sheets: DataFrame, writes: DataFrame) -> DataFrame:
     old = F.coalesce("cells", F.array().cast("array<string>"))
     padded = F.concat(old, F.array_repeat(F.lit(""), F.col("reach") - F.size(old)))
     patched = F.transform(padded, lambda text, i: F.coalesce(F.col("patch")[i + 1], text))
-    return sheets.join(patches, list(ROW_KEY), "full").select(
+    rows = sheets.select(*ROW_KEY, "cells").join(patches, list(ROW_KEY), "full")
+    return rows.select(
         *ROW_KEY,
         F.when(F.col("patch").isNull(), F.col("cells")).otherwise(patched).alias("cells"),
         F.zeroifnull("n_written").alias("n_written"),

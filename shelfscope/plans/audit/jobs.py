@@ -10,9 +10,11 @@ from shelfscope.plans.audit.offers import priced_offers
 from shelfscope.plans.audit.verdicts import AUDIT_COLUMNS, audit_prices, verified_price_writes
 from shelfscope.plans.audit.watchlist import FIRST_ROW, ROW, settle_answers, watchlist_rows
 from shelfscope.session import materialize
-from shelfscope.sources.outputs import KeyedTable, publish
+from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
 from shelfscope.sources.tables import OFFER_PAGES, REVIEW_ANSWERS, SELLER_RULES, SHEET_ROWS
 
+_REJECT_SCHEMA = "book_id bigint, row_no bigint, url string, status string, reason string"
+
 
 def audit_watchlist(
     spark: SparkSession,
@@ -26,8 +28,8 @@ def audit_watchlist(
     """Audit the watchlist from ``start_row`` on, and return a verdict for each of those rows.
 
     Under ``output_path``, ``rejected_rows`` gets the rows that could not be judged and ``sheets``
-    the workbooks with the verified prices filled in. Cells written by earlier runs are kept in
-    ``verified_cells``, so resuming at a later row does not lose them.
+    the workbooks with the verified prices filled in. Resuming at a later row keeps the rejects
+    above it, and all cells written by earlier runs, which are remembered in ``verified_cells``.
     """
     sheets = SHEET_ROWS.read(spark, sheets_path)
     watchlist = watchlist_rows(sheets, start_row)
@@ -36,8 +38,11 @@ def audit_watchlist(
     outcomes = settle_answers(REVIEW_ANSWERS.read(spark, answers_path))
     audit = materialize(audit_prices(watchlist, offers, outcomes))
 
+    rejects = VersionedTable(spark, f"{output_path}/rejected_rows", _REJECT_SCHEMA)
+    above = rejects.read().where(F.col("row_no") < start_row)
     rejected = audit.where(F.col("status").isin("rejected", "unsupported"))
-    publish(rejected.select(*ROW, "url", "status", "reason"), f"{output_path}/rejected_rows")
+    rejects.publish(above.union(rejected.select(*above.columns)))
+
     cells = KeyedTable(spark, f"{output_path}/verified_cells", CELL_SCHEMA, CELL_KEY)
     cells.upsert(verified_price_writes(audit))
     publish(patch_cells(sheets, cells.read()).drop("n_written"), f"{output_path}/sheets")

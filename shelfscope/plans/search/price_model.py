@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from shelfscope.sources.tables import SEARCH_CODES
 
 FOLDS = 4
 _RIDGE = 0.001
+# Each value of each code is hashed to one of this many features, which bounds the model's size.
+_FEATURES = 512
 
 
 def fit_and_cross_predict(products: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
@@ -34,14 +36,10 @@ def fit_and_cross_predict(products: DataFrame) -> tuple[PipelineModel | None, Da
         .agg(log_price.alias("label"), F.count("*").alias("weight"))
     )
     filled_folds = {row.fold for row in cells.select("fold").distinct().collect()}
-    encoder = _encoder().fit(cells) if filled_folds else None
 
     def fit_without(fold: int | None) -> PipelineModel | None:
-        if not filled_folds - {fold}:
-            return None
-        others = encoder.transform(cells.where(~F.col("fold").eqNullSafe(fold)))
-        regression = LinearRegression(weightCol="weight", regParam=_RIDGE).fit(others)
-        return PipelineModel([*encoder.stages, regression])
+        others = cells.where(~F.col("fold").eqNullSafe(fold))
+        return _regression().fit(others) if filled_folds - {fold} else None
 
     with ThreadPoolExecutor() as pool:
         model, *fold_models = pool.map(fit_without, [None, *range(FOLDS)])
@@ -75,15 +73,10 @@ def held_out_quality(priced: DataFrame) -> DataFrame:
     )
 
 
-def _encoder() -> Pipeline:
-    """Null and unseen codes get a level of their own."""
-    levels = [f"{code}_level" for code in SEARCH_CODES]
-    flags = [f"{code}_flags" for code in SEARCH_CODES]
-    indexer = StringIndexer(
-        inputCols=list(SEARCH_CODES),
-        outputCols=levels,
-        handleInvalid="keep",
-        stringOrderType="alphabetAsc",
+def _regression() -> Pipeline:
+    codes = list(SEARCH_CODES)
+    one_hot = FeatureHasher(
+        numFeatures=_FEATURES, inputCols=codes, categoricalCols=codes, outputCol="features"
     )
-    one_hot = OneHotEncoder(inputCols=levels, outputCols=flags)
-    return Pipeline(stages=[indexer, one_hot, VectorAssembler(inputCols=flags, outputCol="features")])
+    ridge = LinearRegression(weightCol="weight", regParam=_RIDGE, standardization=False)
+    return Pipeline(stages=[one_hot, ridge])

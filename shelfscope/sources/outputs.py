@@ -187,6 +187,9 @@ def _write(
 
 def _reader(spark: SparkSession, file_format: str, schema: str | None) -> DataFrameReader:
     reader = spark.read.format(file_format).options(**_OPTIONS[file_format])
+    if file_format == "csv":
+        # By default a quoted empty text would be read as null, like an empty field.
+        reader = reader.option("nullValue", "\0")
     return reader.schema(schema) if schema else reader
 
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfscope.sources import tables
+from shelfscope.sources.folders import Folder
 from shelfscope.sources.tables import Table
 
 INPUT_TABLES = [table for table in vars(tables).values() if isinstance(table, Table)]
@@ -71,6 +74,28 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_at(step: str, after_it: bool = False) -> Iterator[None]:
+    """Make the job inside fail when it comes to publish a folder whose path contains ``step``."""
+    publish_as = Folder.publish_as
+
+    def stopping(source: Folder, target: Folder) -> None:
+        if step not in target.path or after_it:
+            publish_as(source, target)
+        if step in target.path:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Folder, "publish_as", stopping)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
