@@ -29,7 +29,9 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 def merge_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with ``changes``, one per key, inserted or written over it, nulls included."""
-    return union_all(target.join(changes, list(keys), "left_anti"), changes)
+    changed = changes.select(F.struct(*keys).alias("_key"))
+    untouched = target.join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
+    return union_all(untouched, changes)
 
 
 def changed_fields(new: Column, old: Column, fields: Sequence[str]) -> Column:

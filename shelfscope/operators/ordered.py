@@ -1,107 +1,100 @@
 """Order-dependent operators that never put a whole group into one task.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into consecutive
-blocks. A first window runs inside each block, a second over one summary row per block, and what
-the earlier blocks carry over is joined back. The results equal those of the plain window.
+A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and
+order into even blocks, so that a hot key spans as many blocks as it needs, however its values lie.
+A first window runs inside each block and a second over one summary row per block and key; what the
+earlier blocks carry over is then added. The results equal those of the plain window.
 
-Every operator reads its input twice, so that should be a scan or materialized.
+Null is a key like any other, and ``order`` must not tie within a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.keyed import union_all
-from shelfscope.operators.skew import SaltedGroups
+from shelfscope.session import materialize, partition_count
 
-_BLOCK_KEY = ("_block", "_group")
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-@dataclass(frozen=True)
-class Ordering:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a group.
-
-    ``block`` is never null and never decreases along the order; see the ``*_blocks`` functions.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    block: Column
-
-
-def range_blocks(position: str, width: int = 4096) -> Column:
-    """Blocks of ``width`` consecutive values of a row number."""
-    return F.floor(F.col(position) / width)
-
-
-def minute_blocks(time: str) -> Column:
-    """One block per minute of a local clock time."""
-    day = F.unix_date(F.col(time).cast("date")).cast("bigint")
-    return (day * 24 + F.hour(time)) * 60 + F.minute(time)
-
-
-def magnitude_blocks(number: str) -> Column:
-    """Blocks that are each about 3% wide, for amounts of any size and sign."""
-    return F.floor(F.signum(number) * F.log1p(F.abs(F.col(number).cast("double"))) * 32)
-
-
-def with_running_total(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
-    """Add the sum of the non-null ``value`` over the group's rows up to and including each row."""
-    blocked = _blocked(rows, ordering)
-    totals = blocked.groupBy(*_BLOCK_KEY).agg(F.sum(value).alias("total"))
-    carried = F.sum("total").over(_across().rowsBetween(*_BEFORE))
-    local = F.sum(value).over(_inside(ordering).rowsBetween(*_SO_FAR))
-    return _joined(blocked, totals, carried, name, local + F.coalesce("_carried", F.lit(0)))
-
-
-def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add each row's number within its group, from 1, as a bigint."""
-    return with_running_total(rows, ordering, F.lit(1), name)
-
-
-def with_batch_number(rows: DataFrame, ordering: Ordering, size: int, name: str) -> DataFrame:
-    """Cut each group into consecutive batches of ``size`` rows and add their number, from 1."""
-    if size < 1:
-        raise ValueError(f"a batch needs at least one row, not {size}")
-    numbered = with_row_number(rows, ordering, name)
-    return numbered.withColumn(name, F.expr(f"(`{name}` - 1) div {size} + 1"))
-
-
-def with_previous(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
-    """Add the last non-null ``value`` among the group's earlier rows, or null."""
-    blocked = _blocked(rows, ordering)
-    last = F.max_by(value, F.when(value.isNotNull(), F.struct(*ordering.order)))
-    lasts = blocked.groupBy(*_BLOCK_KEY).agg(last.alias("last"))
-    carried = F.last("last", ignorenulls=True).over(_across().rowsBetween(*_BEFORE))
-    local = F.last(value, ignorenulls=True).over(_inside(ordering).rowsBetween(*_BEFORE))
-    return _joined(blocked, lasts, carried, name, F.coalesce(local, "_carried"))
-
-
-def with_run_number(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
-    """Number, from 1, each group's runs of consecutive rows that are equal in ``column``."""
-    inside, value, place = _inside(ordering), F.struct(column), F.struct(*ordering.order)
-    differs = F.coalesce(value != F.lag(value).over(inside), F.lit(False))
-    blocked = (
-        _blocked(rows, ordering)
-        .withColumn("_differs", differs)
-        .withColumn("_changes", F.count_if("_differs").over(inside.rowsBetween(*_SO_FAR)))
-    )
-    edges = blocked.groupBy(*_BLOCK_KEY).agg(
-        F.min_by(value, place).alias("first"),
-        F.max_by(value, place).alias("last"),
-        F.max("_changes").alias("changes"),
-    )
-    opens_run = ~F.col("first").eqNullSafe(F.lag("last").over(_across()))
-    edges = edges.withColumn("runs", opens_run.cast("bigint") + F.col("changes"))
-    first_run = F.sum("runs").over(_across().rowsBetween(*_SO_FAR)) - F.col("changes")
-    run = F.col("_carried") + F.col("_changes")
-    return _joined(blocked, edges, first_run, name, run).drop("_differs", "_changes")
+class OrderedGroups:
+    """The ``rows`` of each key in ``order``. Each method returns the rows with one more column."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        # The range bounds come from a sample, so the blocks are materialized to fix them for good.
+        ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        self._rows = materialize(ranged).withColumn("_group", F.struct(*keys))
+        # Hashing the blocks could put several into one task; this gives each its own.
+        self._blocks = self._rows.repartitionById(max(partition_count(self._rows), 1), "_block")
+        self._columns = rows.columns
+        self._place = F.struct(*order)
+        self._inside = Window.partitionBy("_block", "_group").orderBy(*order)
+        self._across = Window.partitionBy("_group").orderBy("_block")
+
+    def with_running_total(self, name: str, value: Column) -> DataFrame:
+        """Add the sum of the non-null ``value`` over the key's rows up to and including each."""
+        totals = self._summaries(self._rows, total=F.sum(value))
+        carried = F.sum("total").over(self._across.rowsBetween(*_BEFORE))
+        local = F.sum(value).over(self._inside.rowsBetween(*_SO_FAR))
+        return self._finish(self._blocks, totals, carried, name, local + F.zeroifnull("_carried"))
+
+    def with_row_number(self, name: str) -> DataFrame:
+        """Add each row's number within its key, from 1, as a bigint."""
+        return self.with_running_total(name, F.lit(1))
+
+    def with_batch_number(self, name: str, size: int) -> DataFrame:
+        """Cut each key's rows into consecutive batches of ``size`` and add their number, from 1."""
+        if size < 1:
+            raise ValueError(f"a batch needs at least one row, not {size}")
+        return self.with_row_number(name).withColumn(name, F.expr(f"(`{name}` - 1) div {size} + 1"))
+
+    def with_previous(self, name: str, value: Column) -> DataFrame:
+        """Add the last non-null ``value`` among the key's earlier rows, or null."""
+        last = F.max_by(value, F.when(value.isNotNull(), self._place))
+        lasts = self._summaries(self._rows, last=last)
+        carried = F.last("last", ignorenulls=True).over(self._across.rowsBetween(*_BEFORE))
+        local = F.last(value, ignorenulls=True).over(self._inside.rowsBetween(*_BEFORE))
+        return self._finish(self._blocks, lasts, carried, name, F.coalesce(local, "_carried"))
+
+    def with_run_number(self, name: str, column: str) -> DataFrame:
+        """Number, from 1, each key's runs of consecutive rows that are equal in ``column``."""
+        value = F.struct(column)
+        rows = self._blocks.withColumn("_differs", value != F.lag(value).over(self._inside))
+        rows = rows.withColumn(
+            "_changes", F.count_if("_differs").over(self._inside.rowsBetween(*_SO_FAR))
+        )
+        edges = self._summaries(
+            rows,
+            first=F.min_by(value, self._place),
+            last=F.max_by(value, self._place),
+            changes=F.max("_changes"),
+        )
+        opens_run = ~F.col("first").eqNullSafe(F.lag("last").over(self._across))
+        edges = edges.withColumn("runs", opens_run.cast("bigint") + F.col("changes"))
+        first_run = F.sum("runs").over(self._across.rowsBetween(*_SO_FAR)) - F.col("changes")
+        run = F.coalesce("_carried", F.lit(1)) + F.col("_changes")
+        return self._finish(rows, edges, first_run, name, run)
+
+    @staticmethod
+    def _summaries(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return rows.groupBy("_block", "_group").agg(*named)
+
+    def _finish(
+        self, rows: DataFrame, summaries: DataFrame, carried: Column, name: str, result: Column
+    ) -> DataFrame:
+        """Hand each block what the earlier ones carry over, as ``_carried``, and add ``result``."""
+        continues = F.row_number().over(self._across) > 1
+        carries = summaries.withColumns({"_carried": carried, "continues": continues})
+        # Only a block's first key can have begun earlier, so this is at most one row per block.
+        carries = F.broadcast(carries.where("continues").select("_block", "_group", "_carried"))
+        joined = rows.join(carries, ["_block", "_group"], "left")
+        return joined.select(*self._columns, result.alias(name))
 
 
 def as_of_join(
@@ -110,63 +103,38 @@ def as_of_join(
     """Give each row the latest ``history`` row with its keys that is not after its time ``at``.
 
     ``order`` sorts the history and starts with its time column. The other history columns are
-    added, and are null without such a row. Both sides are merged into one timeline, so no pairs
-    are formed.
+    added, and are null without such a row. A null key or time matches nothing.
     """
     added = [name for name in history.columns if name not in keys]
-    timeline = union_all(
-        history.dropna(subset=[*keys, order[0]]).select(
-            *keys,
-            F.col(order[0]).alias("_time"),
-            F.lit(False).alias("_asks"),
-            F.struct(*order).alias("_place"),
-            F.struct(*added).alias("_state"),
-        ),
-        rows.where(F.col(at).isNotNull()).withColumns({"_time": F.col(at), "_asks": F.lit(True)}),
+    states = history.select(
+        *keys,
+        F.col(order[0]).alias(at),
+        F.struct(*order).alias("_tie_break"),
+        F.struct(*added).alias("_state"),
     )
-    ordering = Ordering(keys, ["_time", "_asks", "_place"], minute_blocks("_time"))
-    answered = with_previous(timeline, ordering, F.col("_state"), "_found").where("_asks")
-    return union_all(answered.select(*rows.columns, "_found.*"), rows.where(F.col(at).isNull()))
+    answered = _interleaved(rows, states, keys, at).with_previous("_found", F.col("_state"))
+    return answered.where("_asks").select(*rows.columns, "_found.*")
 
 
 def with_count_up_to(
-    rows: DataFrame,
-    counted: DataFrame,
-    keys: Sequence[str],
-    level: str,
-    spread_by: Sequence[str],
-    name: str,
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], level: str, name: str
 ) -> DataFrame:
     """Add how many ``counted`` rows have a row's keys and a ``level`` of at most the row's.
 
-    This is the size of a range join, found from running totals without forming its pairs. A null
-    key or level matches nothing.
+    This is the size of a range join, found as a running total. A null key or level matches nothing.
     """
-    step = [*keys, level]
-    groups = SaltedGroups(rows, step, spread_by)
-    steps = counted.groupBy(*step).agg(F.count("*").alias("_n")).join(groups.agg(), step, "full")
-    ordering = Ordering(keys, [level], magnitude_blocks(level))
-    totals = with_running_total(steps.dropna(subset=step), ordering, F.zeroifnull("_n"), name)
-    return groups.attach(totals.drop("_n"), "left").fillna(0, [name])
-
-
-def _blocked(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """The keys are wrapped in a struct, in which nulls join like any other value."""
-    return rows.withColumns({"_block": ordering.block, "_group": F.struct(*ordering.keys)})
+    steps = counted.groupBy(*keys, level).agg(F.count("*").alias("_n"), F.lit(0).alias("_tie_break"))
+    totals = _interleaved(rows, steps, keys, level).with_running_total(name, F.zeroifnull("_n"))
+    return totals.where("_asks").select(*rows.columns, name)
 
 
-def _inside(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*_BLOCK_KEY).orderBy(*ordering.order)
+def _interleaved(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str) -> OrderedGroups:
+    """Both tables in one order, each row after the facts up to its ``at``; no pairs are formed.
 
-
-def _across() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_block")
-
-
-def _joined(
-    blocked: DataFrame, summaries: DataFrame, carried: Column, name: str, result: Column
-) -> DataFrame:
-    """Hand each block what the earlier ones carry over, as ``_carried``, and add ``result``."""
-    carries = summaries.select(*_BLOCK_KEY, carried.alias("_carried"))
-    joined = blocked.join(carries, list(_BLOCK_KEY), "left")
-    return joined.withColumn(name, result).drop("_carried", *_BLOCK_KEY)
+    Rows that tie get the same answer in any order, and their hash lets them span several blocks.
+    """
+    timeline = union_all(
+        facts.dropna(subset=[*keys, at]).withColumn("_asks", F.lit(False)),
+        rows.withColumns({"_asks": F.lit(True), "_spread": F.xxhash64(*rows.columns)}),
+    )
+    return OrderedGroups(timeline, keys, [at, "_asks", "_tie_break", "_spread"])

@@ -3,8 +3,9 @@
 Texts are compared after Unicode NFKC, lower-casing and removing white space, by the Jaccard
 similarity of their sets of trigrams. Three filters choose which sets are compared at all:
 
-* Prefixes (Bayardo et al., 2007). With grams sorted from rare to common, two sets that are similar
-  enough must share one of their first few grams. This loses nothing.
+* Prefixes (Xiao et al., 2008). With grams sorted from rare to common, two sets that are similar
+  enough must share one of their first few grams, and of still fewer in the smaller set. This loses
+  nothing, and texts that have only a long common part never meet.
 * MinHash bands (Broder, 1997). The sets under a gram that is common even so are split further by
   their bands, instead of being capped. A pair right at the threshold that shares no rare gram is
   missed with a chance of about ``MISS_CHANCE``; closer pairs far less often, equal sets never.
@@ -45,8 +46,9 @@ def similar_within(texts: DataFrame, threshold: float, rare: int = RARE) -> Data
     """
     spellings = materialize(_fingerprinted(_side(texts, is_left=True), threshold))
     sets = materialize(_sets_with_keys(spellings, threshold, rare))
-    pairs = _similar_sets(sets, sets, threshold).where(F.col("left_id") <= F.col("right_id"))
-    pairs = _spelled_out(pairs, spellings, spellings)
+    ids = F.least("larger", "smaller"), F.greatest("larger", "smaller")
+    candidates = _candidates(sets, sets, threshold).select(*ids)
+    pairs = _spelled_out(_verified(candidates, sets, sets, threshold), spellings, spellings)
     once = (F.col("left_id") != F.col("right_id")) | (F.col("left") < F.col("right"))
     return pairs.where(once).select(
         F.least("left", "right").alias("left"),
@@ -63,7 +65,11 @@ def similar_between(
     spellings = materialize(_fingerprinted(texts, threshold))
     sets = materialize(_sets_with_keys(spellings, threshold, rare))
     is_left = F.col("is_left")
-    pairs = _similar_sets(sets.where(is_left), sets.where(~is_left), threshold)
+    lefts, rights = sets.where(is_left), sets.where(~is_left)
+    candidates = _candidates(lefts, rights, threshold).union(
+        _candidates(rights, lefts, threshold).select("smaller", "larger")
+    )
+    pairs = _verified(candidates, lefts, rights, threshold)
     pairs = _spelled_out(pairs, spellings.where(is_left), spellings.where(~is_left))
     return pairs.select("left", "right", "similarity")
 
@@ -110,7 +116,7 @@ def _fingerprinted(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _sets_with_keys(spellings: DataFrame, threshold: float, rare: int) -> DataFrame:
-    """One row per side and gram set, with its ``bitmap`` and the ``keys`` where similar sets meet."""
+    """One row per side and gram set, with its ``bitmap`` and the keys where similar sets meet."""
     grams = spellings.select("set_id", "is_left", "bands", F.explode("grams").alias("gram"))
     grams = grams.withColumn("slot", F.pmod(F.xxhash64("gram"), F.lit(_COUNT_SLOTS)))
     counts = grams.groupBy("slot").agg(F.count("*").alias("n_texts"))
@@ -127,47 +133,52 @@ def _sets_with_keys(spellings: DataFrame, threshold: float, rare: int) -> DataFr
         banded = F.transform("bands", lambda band: F.xxhash64(entry.gram, band))
         return F.when(entry.n_texts <= rare, F.array(entry.gram)).otherwise(banded)
 
-    # The margin keeps a product such as 0.7 * 10 = 7.000000000000001 from shortening the prefix.
-    size = F.size("by_rarity")
-    prefix = F.slice("by_rarity", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
+    def prefix_keys(shared: float) -> Column:
+        # The margin keeps 0.7 * 10 = 7.000000000000001 from shortening the prefix.
+        size = F.size("by_rarity")
+        prefix = F.slice("by_rarity", 1, size - F.ceil(size * shared - 1e-9).cast("int") + 1)
+        return F.flatten(F.transform(prefix, keys_of))
+
     return sets.select(
         "set_id",
         "is_left",
         "bitmap",
         F.col("by_rarity.gram").alias("grams"),
-        F.flatten(F.transform(prefix, keys_of)).alias("keys"),
+        prefix_keys(threshold).alias("keys_as_larger"),
+        prefix_keys(2 * threshold / (1 + threshold)).alias("keys_as_smaller"),
     )
 
 
-def _similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """``(left_id, right_id, similarity)`` for the sets that share a key and reach the threshold."""
+def _candidates(larger: DataFrame, smaller: DataFrame, threshold: float) -> DataFrame:
+    """The ids of sets that may be similar, of which the one from ``smaller`` is not the larger."""
 
-    def entries(sets: DataFrame, side: str) -> DataFrame:
+    def entries(sets: DataFrame, role: str) -> DataFrame:
         return sets.select(
-            F.col("set_id").alias(f"{side}_id"),
-            F.size("grams").alias(f"{side}_size"),
-            F.col("bitmap").alias(f"{side}_bitmap"),
-            F.explode("keys").alias("key"),
+            F.col("set_id").alias(role),
+            F.size("grams").alias(f"{role}_size"),
+            F.col("bitmap").alias(f"{role}_bitmap"),
+            F.explode(f"keys_as_{role}").alias("key"),
         )
 
-    sizes = F.col("left_size") + F.col("right_size")
-    unshared = F.greatest(
-        F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap"))),
-        F.abs(F.col("left_size") - F.col("right_size")),
-    )
-    pairs = (
-        entries(left, "left")
-        .join(entries(right, "right").hint("merge"), "key")
-        .where((sizes - unshared) / (sizes + unshared) >= threshold)
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    sizes = F.col("larger_size") + F.col("smaller_size")
+    surplus = F.col("larger_size") - F.col("smaller_size")
+    unequal_bits = F.bit_count(F.col("larger_bitmap").bitwiseXOR(F.col("smaller_bitmap")))
+    unshared = F.greatest(surplus, unequal_bits)
+    # Spark's size estimates do not see the explode, and would broadcast far too much.
+    met = entries(larger, "larger").join(entries(smaller, "smaller").hint("merge"), "key")
+    may_reach = (surplus >= 0) & ((sizes - unshared) / (sizes + unshared) >= threshold)
+    return met.where(may_reach).select("larger", "smaller")
+
+
+def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, least: float) -> DataFrame:
+    """``(left_id, right_id, similarity)`` for the pairs of ids that are similar enough."""
+    pairs = candidates.toDF("left_id", "right_id").distinct()
     for side, sets in (("left", left), ("right", right)):
         grams = sets.select(F.col("set_id").alias(f"{side}_id"), F.col("grams").alias(side))
         pairs = pairs.join(grams, f"{side}_id")
     shared, either = F.array_intersect("left", "right"), F.array_union("left", "right")
     scored = pairs.withColumn("similarity", F.size(shared) / F.size(either))
-    return scored.where(F.col("similarity") >= threshold).drop("left", "right")
+    return scored.where(F.col("similarity") >= least).drop("left", "right")
 
 
 def _spelled_out(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

@@ -9,16 +9,13 @@ from shelfscope.functions.prices import amount, fee_source, shipping_fee
 from shelfscope.functions.text import collapse_space
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_texts_at
-from shelfscope.operators.ordered import Ordering, minute_blocks, with_previous
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.projection import with_columns_once
-from shelfscope.session import materialize
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 # The rule for the storefront that many small sellers share.
 STOREFRONT_RULE = "*"
 
-_PAGE_COLUMNS = ("capture_id", "captured_at", "url", "seller")
-
 
 def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``price_text`` and ``shipping_text`` of each delivered page, its ``rule`` and ``status``.
@@ -27,12 +24,13 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     header proves it a storefront page, and is ``unsupported`` if not. Spark broadcasts the rules
     as long as their files are under its size threshold, so that no page is shuffled.
     """
+    page_columns = [name for name in pages.columns if name != "body"]
     own_rules = rules.select("seller", F.struct("price_path", "shipping_path").alias("own"))
     storefront = rules.where(F.col("seller") == STOREFRONT_RULE).select(F.struct("*")).scalar()
     routed = pages.join(own_rules, "seller", "left").withColumn("storefront", storefront)
     has_rule = F.col("own").isNotNull()
     routed = routed.select(
-        *_PAGE_COLUMNS,
+        *page_columns,
         "body",
         has_rule.alias("has_rule"),
         F.coalesce("own.price_path", "storefront.price_path").alias("price_path"),
@@ -56,7 +54,7 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return texts.withColumn("rule", rule).select(
-        *_PAGE_COLUMNS,
+        *page_columns,
         "rule",
         F.when(supported, F.col("price")).alias("price_text"),
         F.when(supported, F.col("shipping")).alias("shipping_text"),
@@ -83,16 +81,16 @@ def latest_offers(offers: DataFrame) -> DataFrame:
 
 
 def price_readings(offers: DataFrame) -> DataFrame:
-    """The distinct captures with a landed price, materialized for use as a timeline."""
+    """The distinct captures with a landed price."""
     readable = offers.dropna(subset=["landed_price"])
     columns = ["url", *CAPTURE_ORDER, "item_price", "landed_price"]
-    return materialize(readable.select(*columns).distinct())
+    return readable.select(*columns).distinct()
 
 
 def price_changes(readings: DataFrame) -> DataFrame:
     """The ``price_readings`` whose landed price differs from the url's reading before."""
-    ordering = Ordering(["url"], CAPTURE_ORDER, minute_blocks("captured_at"))
-    steps = with_previous(readings, ordering, F.struct("captured_at", "landed_price"), "before")
+    timelines = OrderedGroups(readings.drop("item_price"), ["url"], CAPTURE_ORDER)
+    steps = timelines.with_previous("before", F.struct("captured_at", "landed_price"))
     old, new = F.col("before.landed_price"), F.col("landed_price")
     return steps.where(new != old).select(
         "capture_id",

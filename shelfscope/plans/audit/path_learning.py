@@ -7,7 +7,9 @@ a seller is that seller's rule; decoy prices and outdated totals only cast stray
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import amount, fee_source, shipping_fee
@@ -18,6 +20,7 @@ from shelfscope.operators.skew import lookup
 from shelfscope.plans.audit.offers import latest_offers, read_offers
 from shelfscope.plans.audit.watchlist import ROW, checkable
 from shelfscope.session import materialize
+from shelfscope.sources.tables import CAPTURE_ORDER
 
 
 def known_totals(watchlist: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -28,15 +31,20 @@ def known_totals(watchlist: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def learn_seller_paths(
-    pages: DataFrame, rules: DataFrame, totals: DataFrame, min_agreeing: int = 3
+    pages: DataFrame,
+    rules: DataFrame,
+    totals: DataFrame,
+    min_agreeing: int = 3,
+    min_share: float = 0.25,
 ) -> DataFrame:
     """One proposed ``price_path`` and ``shipping_path`` per seller with unreadable latest pages.
 
     ``reason`` is ``unsupported`` or ``redesigned``. Of the seller's ``n_pages`` that show a price
     and have a known total, the paths explain ``n_agreeing``. A proposal is ``trusted`` if those are
-    at least ``min_agreeing`` and at least half.
+    at least ``min_agreeing`` and ``min_share``: many totals are outdated, but wrong paths hardly
+    ever add up to one.
     """
-    candidates = materialize(_candidates(_unreadable_pages(pages, rules)))
+    candidates = materialize(_candidates(pages, rules))
     examples = materialize(lookup(totals, candidates, ["url"], spread_by=["total"], how="inner"))
     sellers = examples.groupBy("seller").agg(
         F.min("reason").alias("reason"), F.count_distinct("url").alias("n_pages")
@@ -64,30 +72,27 @@ def learn_seller_paths(
         "n_pages",
         "n_agreeing",
         share.alias("agreeing_share"),
-        ((F.col("n_agreeing") >= min_agreeing) & (share >= 0.5)).alias("trusted"),
+        ((F.col("n_agreeing") >= min_agreeing) & (share >= min_share)).alias("trusted"),
     )
 
 
-def _unreadable_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """The latest page of each url, where it has a seller and the rules fail on it."""
-    latest = latest_offers(read_offers(pages, rules).drop("price_text", "shipping_text"))
-    reason = F.when(F.col("rule").isNull(), "unsupported").otherwise("redesigned")
-    failed = latest.where((F.col("status") != "ok") & F.col("seller").isNotNull())
-    return pages.join(failed.select("capture_id", reason.alias("reason")), "capture_id")
-
+def _candidates(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per url whose latest page the rules fail on, what on it reads as ``prices`` and ``fees``."""
 
-def _candidates(pages: DataFrame) -> DataFrame:
-    """Per url, the elements of its page that read as ``prices`` and as shipping ``fees``."""
-
-    def readings(read):
+    def readings(read: Callable[[Column], Column]) -> Column:
         values = F.transform(
             "elements", lambda e: F.struct(e.path, read(collapse_space(e.text)).alias("value"))
         )
         return F.filter(values, lambda reading: reading["value"].isNotNull())
 
-    def stated_fee(text):
+    def stated_fee(text: Column) -> Column:
         return F.when(fee_source(text) != "default", shipping_fee(text))
 
-    parsed = html_paths(pages.select("url", "seller", "reason", "body"))
+    # A copy of the body rides along, so that failed pages are taken apart without a join.
+    tried = read_offers(pages.withColumn("copy", F.col("body")), rules)
+    failed = (F.col("status") != "ok") & F.col("seller").isNotNull()
+    reason = F.when(F.col("rule").isNull(), "unsupported").otherwise("redesigned")
+    tried = tried.withColumns({"reason": reason, "body": F.when(failed, F.col("copy"))})
+    parsed = html_paths(tried.select("url", *CAPTURE_ORDER, "seller", "reason", "body"))
     found = parsed.withColumns({"prices": readings(amount), "fees": readings(stated_fee)})
-    return found.drop("elements").dropDuplicates(["url"]).where(F.size("prices") > 0)
+    return latest_offers(found.drop("elements")).where(F.size("prices") > 0)

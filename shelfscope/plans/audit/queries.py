@@ -46,12 +46,12 @@ def price_audit(
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price differences that someone still has to look at, ten to a batch."""
-    audit = verdicts.audit_prices(
-        watchlist_load(spark, data_dir),
-        _priced_offers(spark, data_dir),
-        review_outcomes(spark, data_dir),
-    )
-    return verdicts.review_batches(audit)
+    return verdicts.review_batches(_audit(spark, data_dir))
+
+
+def verified_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit as single cell writes, for sending to live spreadsheets instead of exports."""
+    return verdicts.verified_price_writes(_audit(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,14 @@ def seller_path_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.audit_prices(
+        watchlist_load(spark, data_dir),
+        _priced_offers(spark, data_dir),
+        review_outcomes(spark, data_dir),
+    )
+
+
 def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = SELLER_RULES.load(spark, data_dir)
     return offers.priced_offers(OFFER_PAGES.load(spark, data_dir), rules)

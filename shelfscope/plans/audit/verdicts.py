@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import plain_decimal
 from shelfscope.functions.text import or_empty
 from shelfscope.operators.grids import writes_to_column
-from shelfscope.operators.ordered import Ordering, as_of_join, range_blocks, with_batch_number
+from shelfscope.operators.ordered import OrderedGroups, as_of_join
 from shelfscope.operators.skew import lookup
 from shelfscope.plans.audit.offers import latest_offers
 from shelfscope.plans.audit.watchlist import ROW, TAB, VERIFIED_PRICE_COLUMN, checkable
@@ -72,9 +72,9 @@ def verified_price_writes(audit: DataFrame) -> DataFrame:
 def review_batches(audit: DataFrame, size: int = 10) -> DataFrame:
     """The rows still in review with their price ``gap``, in batches of ``size`` per workbook."""
     shown = ["title", "url", "recorded_price", "landed_price"]
-    waiting = materialize(audit.where(F.col("status") == "review").select(*ROW, *shown))
-    in_sheet_order = Ordering(["book_id"], ["row_no"], range_blocks("row_no"))
-    return with_batch_number(waiting, in_sheet_order, size, "batch_no").select(
+    waiting = audit.where(F.col("status") == "review").select(*ROW, *shown)
+    in_sheet_order = OrderedGroups(waiting, ["book_id"], ["row_no"])
+    return in_sheet_order.with_batch_number("batch_no", size).select(
         *ROW,
         F.col("batch_no").cast("int"),
         *shown,
@@ -143,7 +143,7 @@ def check_corrections(watchlist: DataFrame, readings: DataFrame, outcomes: DataF
         .join(checkable(watchlist), list(ROW))
         .select(*ROW, "url", "answered_at", F.col("price").alias("answer_price"))
     )
-    checked = as_of_join(materialize(corrections), readings, ["url"], "answered_at", CAPTURE_ORDER)
+    checked = as_of_join(corrections, readings, ["url"], "answered_at", CAPTURE_ORDER)
     finding = (
         F.when(F.col("capture_id").isNull(), "no_page")
         .when(F.col("answer_price") == F.col("landed_price"), "agrees")

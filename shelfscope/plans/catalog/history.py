@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import amount
 from shelfscope.operators.keyed import kind_of_change, latest_per_key, union_all
-from shelfscope.operators.ordered import Ordering, minute_blocks, with_run_number
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.plans.catalog.cards import (
     PRODUCT_FIELDS,
     PRODUCT_KEY,
@@ -16,7 +16,6 @@ from shelfscope.plans.catalog.cards import (
     cards_of,
     kept,
 )
-from shelfscope.session import materialize
 
 # The sync runs twice a day, at 09:00 and 21:00.
 FIRST_RUN_HOUR = 9
@@ -25,9 +24,9 @@ HOURS_BETWEEN_RUNS = 12
 
 def price_periods(cards: DataFrame) -> DataFrame:
     """One row per product and unbroken run of sightings at the same price text."""
-    sightings = materialize(kept(cards).select("model_name", "price_text", *SIGHTING_ORDER))
-    ordering = Ordering(PRODUCT_KEY, SIGHTING_ORDER, minute_blocks("captured_at"))
-    numbered = with_run_number(sightings, ordering, "price_text", "run")
+    sightings = kept(cards).select("model_name", "price_text", *SIGHTING_ORDER)
+    in_order = OrderedGroups(sightings, PRODUCT_KEY, SIGHTING_ORDER)
+    numbered = in_order.with_run_number("run", "price_text")
 
     # Each sighting also counts as a possible end of the period before, which saves a self-join.
     spread = numbered.withColumn("version", F.explode(F.array("run", F.col("run") - 1)))

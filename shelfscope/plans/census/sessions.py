@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.cells import spell_flag
 from shelfscope.functions.text import or_empty
 from shelfscope.operators.keyed import first_per_key
-from shelfscope.operators.ordered import (
-    Ordering,
-    minute_blocks,
-    range_blocks,
-    with_previous,
-    with_row_number,
-)
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.skew import lookup
 from shelfscope.plans.census.sightings import cards_on, cards_or_blanks, department, usable
 from shelfscope.session import materialize
@@ -64,12 +58,10 @@ def coverage(screens: DataFrame) -> DataFrame:
 def collected_cards(screens: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each session's distinct cards in order of first sighting, up to its declared total."""
     seen = usable(cards_on(screens)).select(*CARD_KEY, *SCROLL_ORDER, "has_badge", "category")
-    first = materialize(first_per_key(seen, CARD_KEY, SCROLL_ORDER))
+    first = first_per_key(seen, CARD_KEY, SCROLL_ORDER)
     totals = sessions.where(F.col("declared_total") > 0).select("session_id", "declared_total")
-    cards = lookup(first, totals, ["session_id"], spread_by=["seq"], how="inner")
-
-    as_scrolled = Ordering(["session_id"], SCROLL_ORDER, range_blocks("seq", width=256))
-    numbered = with_row_number(cards, as_scrolled, "card_no")
+    cards = lookup(materialize(first), totals, ["session_id"], SCROLL_ORDER, how="inner")
+    numbered = OrderedGroups(cards, ["session_id"], SCROLL_ORDER).with_row_number("card_no")
     return numbered.where(F.col("card_no") <= F.col("declared_total")).select(
         "session_id",
         F.col("card_no").cast("int"),
@@ -108,7 +100,7 @@ def assortment_changes(screens: DataFrame, sessions: DataFrame) -> DataFrame:
     sides = _successions(sessions).withColumn("session_id", F.explode(F.array("later", "earlier")))
     is_later = F.col("session_id") == F.col("later")
     compared = (
-        lookup(prices, sides, ["session_id"], spread_by=["seq"], how="inner")
+        lookup(prices, sides, ["session_id"], SCROLL_ORDER, how="inner")
         .groupBy("later", "title", "earlier", "category")
         .agg(
             F.max(F.when(~is_later, F.col("price_text"))).alias("old_price_text"),
@@ -131,9 +123,9 @@ def assortment_changes(screens: DataFrame, sessions: DataFrame) -> DataFrame:
 def _successions(sessions: DataFrame) -> DataFrame:
     """Each complete session (``later``) with the one before it in its category (``earlier``)."""
     complete = sessions.where((F.col("status") == "complete") & F.col("category").isNotNull())
-    complete = materialize(complete.select("session_id", "category", "started_at"))
-    by_start = Ordering(["category"], ["started_at", "session_id"], minute_blocks("started_at"))
-    paired = with_previous(complete, by_start, F.col("session_id"), "earlier")
+    starts = complete.select("session_id", "category", "started_at")
+    by_start = OrderedGroups(starts, ["category"], ["started_at", "session_id"])
+    paired = by_start.with_previous("earlier", F.col("session_id"))
     return paired.dropna(subset=["earlier"]).select(
         F.col("session_id").alias("later"), "earlier", "category"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,18 @@ OPTION_FIELDS = ("option_name", "option_price", "kind", "list_price", "discount_
 DELIVERY_LABEL = "DELIVERY"
 LABELLED_FIELDS = ("option_name", "kind")
 
-# What in a name suggests variants: option, pick N, N kinds, N bunches, choose, mix and match,
-# a range, a best-of, alternatives.
-VARIANT_PATTERNS = (
-    "옵션",
-    "택[0-9]",
-    "[0-9]종",
-    "[0-9]송이",
-    "선택",
-    "골라담기",
-    "~",
-    f"BEST{SPACE}*[0-9]",
-    "/",
-)
+# What in a product's name suggests that it has variants.
+VARIANT_PATTERNS = {
+    "option": "옵션",
+    "pick_n": "택[0-9]",
+    "n_kinds": "[0-9]종",
+    "n_bunches": "[0-9]송이",
+    "choice": "선택",
+    "mix_and_match": "골라담기",
+    "range": "~",
+    "best_n": f"BEST{SPACE}*[0-9]",
+    "alternatives": "/",
+}
 
 
 def dated(listing: DataFrame) -> DataFrame:
@@ -42,9 +41,9 @@ def named(listing: DataFrame) -> DataFrame:
     return listing.where(has_text(F.col("product_name")))
 
 
-def suggests_variants(name: Column, patterns: Sequence[str] = VARIANT_PATTERNS) -> Column:
+def suggests_variants(name: Column, patterns: Mapping[str, str] = VARIANT_PATTERNS) -> Column:
     """Whether a product is worth the slow lookup of its variants in the app."""
-    return name.rlike("|".join(patterns))
+    return name.rlike("|".join(patterns.values()))
 
 
 def lookup_worklist(listing: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import captured_number
 from shelfscope.functions.prices import amount, discount_percent
-from shelfscope.operators.ordered import Ordering, magnitude_blocks, with_running_total
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.projection import with_columns_once
 from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.plans.listings.names import dated, named
@@ -101,7 +101,7 @@ def price_quantiles(listing: DataFrame) -> DataFrame:
 def _lower_medians(rows: DataFrame) -> DataFrame:
     """The median as ``usual_price``, from rows that know their product's ``n_rows``."""
     levels = rows.groupBy("product_name", "n_rows", "price").agg(F.count("*").alias("n"))
-    by_price = Ordering(["product_name"], ["price"], magnitude_blocks("price"))
-    reached = with_running_total(levels, by_price, F.col("n"), "place")
+    by_price = OrderedGroups(levels, ["product_name"], ["price"])
+    reached = by_price.with_running_total("place", F.col("n"))
     upper_half = reached.where(2 * F.col("place") >= F.col("n_rows"))
     return upper_half.groupBy("product_name").agg(F.min("price").alias("usual_price"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import has_text
-from shelfscope.operators.ordered import Ordering, range_blocks, with_batch_number
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.skew import SaltedGroups
 from shelfscope.plans.listings.names import (
     OPTION_FIELDS,
@@ -73,12 +73,12 @@ def rejected_rows(listing: DataFrame, decided: DataFrame) -> DataFrame:
 
 def payloads(rows: DataFrame, size: int = PAYLOAD_ROWS) -> DataFrame:
     """Cut each day's ``expanded_rows`` into batches of ``size``, each with a JSON ``body``."""
-    in_listing_order = Ordering(["list_date"], ["row_no", "option_no"], range_blocks("row_no"))
+    in_listing_order = OrderedGroups(rows, ["list_date"], ["row_no", "option_no"])
     product = F.struct(*(F.col(f).cast("string").alias(key) for f, key in LISTING_HEADERS.items()))
     entries = F.collect_list(F.struct("row_no", "option_no", product.alias("product")))
     body = F.struct(F.sort_array(entries)["product"].alias("products"))
     return (
-        with_batch_number(rows, in_listing_order, size, "batch_no")
+        in_listing_order.with_batch_number("batch_no", size)
         .groupBy("list_date", "batch_no")
         .agg(
             F.count("*").cast("int").alias("n_rows"),

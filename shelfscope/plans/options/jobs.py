@@ -50,7 +50,7 @@ def rebuild_outbox(
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
     rows = expansion.expanded_rows(listing, expansion.decide_products(listing, screens))
-    return _fill_outbox(materialize(rows), output_path, as_of)
+    return _fill_outbox(rows, output_path, as_of)
 
 
 def backfill_options(

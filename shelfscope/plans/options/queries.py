@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import DEFAULT_AS_OF
-from shelfscope.plans.listings.names import PRODUCT_DAY
+from shelfscope.plans.listings.names import PRODUCT_DAY, lookup_worklist
 from shelfscope.plans.options import jobs, panels, screens, variants
 from shelfscope.session import scratch_folder
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
@@ -82,6 +82,12 @@ def option_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_options(spark, *_locations(spark, data_dir, "option-backfill"))
 
 
+def variant_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the name patterns earn their lookups, and how many rows are spared one."""
+    worklist = lookup_worklist(DAILY_LISTING.load(spark, data_dir))
+    return variants.pattern_yield(worklist, OPTION_SCREENS.load(spark, data_dir))
+
+
 def variant_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each looked-up name is to have variants, judged from the other names."""
     output = scratch_folder(spark, "variant-model")

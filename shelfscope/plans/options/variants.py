@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import amount
 from shelfscope.operators.word_model import with_chances
-from shelfscope.plans.listings.names import PRODUCT_DAY, dated, suggests_variants
+from shelfscope.plans.listings.names import PRODUCT_DAY, VARIANT_PATTERNS, dated, suggests_variants
 from shelfscope.plans.options.panels import SOLD_OUT_PREFIX, latest_panels, priced_rows, read_panels
 from shelfscope.sources.tables import CAPTURE_ORDER
 
@@ -69,6 +69,29 @@ def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
     return compared.withColumn("finding", finding).drop("all_sold_out")
 
 
+def pattern_yield(worklist: DataFrame, screens: DataFrame) -> DataFrame:
+    """Per name pattern, the lookups that it asks for and how many found several variants.
+
+    A product counts for every pattern in its name, and under ``none`` if there is none.
+    """
+    name = F.col("product_name")
+    hits = [F.when(name.rlike(pattern), label) for label, pattern in VARIANT_PATTERNS.items()]
+    patterns = F.array_compact(F.array(*hits, F.when(~F.col("needs_lookup"), "none")))
+    found = latest_panels(screens).select(*PRODUCT_DAY, F.size("options").alias("n_options"))
+    return (
+        worklist.join(found, list(PRODUCT_DAY), "left")
+        .withColumn("pattern", F.explode(patterns))
+        .groupBy("pattern")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_product_days"),
+            F.count_if(F.col("n_options") > 0).alias("n_read"),
+            F.count_if(F.col("n_options") > 1).alias("n_with_variants"),
+        )
+        .withColumn("variant_share", F.try_divide("n_with_variants", "n_read"))
+    )
+
+
 def variant_labels(screens: DataFrame) -> DataFrame:
     """Per name, whether its latest panel with any options had several: ``has_variants``."""
     panels = read_panels(screens.dropna(subset=["product_name"]))

@@ -56,9 +56,7 @@ def with_first_page(searches: DataFrame, products: DataFrame) -> DataFrame:
 
 def expected_results(searches: DataFrame, products: DataFrame) -> DataFrame:
     """One row per search and product on its first page, with its full number of matches."""
-    counts = with_count_up_to(
-        searches, searchable(products), ["codes"], "price", SCENARIO_KEY, "n_matches"
-    )
+    counts = with_count_up_to(searches, searchable(products), ["codes"], "price", "n_matches")
     pages = with_first_page(searches, products).join(counts, list(SCENARIO_KEY))
     return pages.select(*SCENARIO_KEY, F.inline("page"), "n_matches")
 
@@ -70,7 +68,7 @@ def product_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:
         return rows.withColumn("price", -F.col("price").cast("decimal(20)"))
 
     candidates, limits = reversed_prices(searchable(products)), reversed_prices(searches)
-    counts = with_count_up_to(candidates, limits, ["codes"], "price", ["product_id"], "n_matching")
+    counts = with_count_up_to(candidates, limits, ["codes"], "price", "n_matching")
     rows = (
         products.select("product_id")
         .join(counts.select("product_id", "n_matching"), "product_id", "left")

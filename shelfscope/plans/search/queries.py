@@ -70,6 +70,11 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reconcile_results(spark, *paths, scratch_folder(spark, "reconciliation"))
 
 
+def verdict_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per sheet row over all browsers, as cell writes for live spreadsheets."""
+    return reconciliation.verdict_writes(reconciliation.with_verdicts(_lists(spark, data_dir)))
+
+
 def result_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place at which a page shows another title than it should, or none, or one too many."""
     found = reconciliation.differences(_lists(spark, data_dir))

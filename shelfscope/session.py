@@ -56,6 +56,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that a scan or a materialized table is read with."""
+    return df.rdd.getNumPartitions()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any lost executor.
 

@@ -14,8 +14,8 @@ class SqlTable:
     """A database table that can stand in for a ``KeyedTable``.
 
     ``options`` are Spark's JDBC options, such as ``user``, ``password`` and
-    ``createTableColumnTypes``. ``column_names`` maps our column names to the database's where they
-    differ. At most ``connections`` tasks talk to the database at a time.
+    ``createTableColumnTypes``. ``column_names`` maps our columns to the table's; if it is given,
+    only those are written. At most ``connections`` tasks talk to the database at a time.
     """
 
     def __init__(
@@ -68,7 +68,7 @@ class SqlTable:
         n_keys = changes.count()
         if not n_keys:
             return 0
-        rows = changes.withColumnsRenamed(self._column_names)
+        rows = changes.select(*self._column_names or "*").withColumnsRenamed(self._column_names)
         keys = [self._column_names.get(key, key) for key in self._keys]
         with self._work_table(rows) as loaded, self._work_table(rows) as staged:
             self._write(rows, loaded, "append")

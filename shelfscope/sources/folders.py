@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._location)
+
     def names(self) -> list[str]:
         """What the folder holds, without the entries Spark hides; nothing if it is missing."""
         if not self.exists():

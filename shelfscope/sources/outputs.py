@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.keyed import latest_per_key
+from shelfscope.operators.keyed import latest_per_key, merge_upsert
 from shelfscope.sources.folders import Folder
 
 # Quoting as in RFC 4180, and no trimming, so that any text survives.
@@ -75,9 +75,13 @@ class VersionedTable:
         """One version, by default the newest; no rows if nothing was published yet."""
         return self._read(self.versions()[-1:] if version is None else [version]).drop("version")
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, with a ``version`` column."""
-        return self._read(self.versions())
+    def read_all(self, since: int = 0) -> DataFrame:
+        """The rows of all versions from ``since`` on, with a ``version`` column."""
+        return self._read([version for version in self.versions() if version >= since])
+
+    def next_version(self) -> int:
+        """The number that the next write gets."""
+        return max(self.versions(), default=-1) + 1
 
     def publish(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -91,7 +95,7 @@ class VersionedTable:
     def publish_files(self, save: Callable[[str], None], version: int | None = None) -> int:
         """Like ``publish``, for whatever ``save`` writes into the folder it is given."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.next_version()
         elif (self._folder / f"version={version}").exists():
             return version
         with self._folder.staging() as staging:
@@ -114,8 +118,11 @@ class KeyedTable:
 
     An upsert stores only its own rows, as one more version, so it costs as much as the change and
     not as much as the table. Reading takes each key's row from the newest version that has one.
+    Now and then an upsert writes the whole merged table, so that no read goes back further.
     """
 
+    WHOLE_EVERY = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._log = VersionedTable(spark, path, schema)
         self._keys = keys
@@ -127,12 +134,17 @@ class KeyedTable:
         """
         n_keys = changes.count()
         if n_keys:
+            version = self._log.next_version()
+            if version and version % self.WHOLE_EVERY == 0:
+                changes = merge_upsert(self.read(), changes, self._keys)
             self._log.publish(changes)
         return n_keys
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return latest_per_key(self._log.read_all(), self._keys, ["version"]).drop("version")
+        last_whole = (self._log.next_version() - 1) // self.WHOLE_EVERY * self.WHOLE_EVERY
+        recent = self._log.read_all(since=last_whole)
+        return latest_per_key(recent, self._keys, ["version"]).drop("version")
 
 
 class DailyTable:

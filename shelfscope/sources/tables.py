@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.session import partition_count
+from shelfscope.sources.folders import Folder
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,7 +34,7 @@ class Table:
         """
         rows = spark.read.schema(self.schema).parquet(path)
         cores = spark.sparkContext.defaultParallelism
-        if self.has_bodies and 2 * rows.rdd.getNumPartitions() <= cores:
+        if self.has_bodies and 2 * partition_count(rows) <= cores:
             return rows.repartition(cores)
         return rows
 
@@ -43,8 +45,10 @@ class Table:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a single file only if it is named by a pattern.
-        return reader.parquet(re.sub(r"\.parquet$", "[.]parquet", path))
+        if Folder(spark, path).is_file():
+            # The file source takes a single file only if it is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path)
 
 
 # The twelve coded answers of the product finder, in the order of its form.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import grids, keyed, ordered, similarity, word_model
 from shelfscope.operators.components import component_roots
-from shelfscope.operators.ordered import Ordering
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.sources.tables import SHEET_ROWS
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -38,15 +38,20 @@ def events(spark):
     return frame(spark, "key string, id bigint, at timestamp_ntz, value bigint", rows)
 
 
-@pytest.fixture(params=["range", "minute"])
-def ordering(request):
-    if request.param == "range":
-        return Ordering(["key"], ["id"], ordered.range_blocks("id", width=7))
-    return Ordering(["key"], ["at", "id"], ordered.minute_blocks("at"))
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Keeps Spark from handling these few rows in one task or by broadcast."""
+    with settings(spark, SHUFFLED_JOINS):
+        yield
+
+
+@pytest.fixture(params=[["id"], ["at", "id"]], ids="-".join)
+def order(request):
+    return request.param
 
 
-def whole_group(ordering):
-    return Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
+def whole_group(order):
+    return Window.partitionBy("key").orderBy(*order)
 
 
 def assert_same(actual, expected):
@@ -59,22 +64,23 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_batch_numbers(events, ordering):
-    expected = F.ceil(F.row_number().over(whole_group(ordering)) / 10)
-    assert_same(ordered.with_batch_number(events, ordering, 10, "x"), events.withColumn("x", expected))
+def test_batch_numbers(events, order):
+    expected = events.withColumn("x", F.ceil(F.row_number().over(whole_group(order)) / 10))
+    assert_same(OrderedGroups(events, ["key"], order).with_batch_number("x", 10), expected)
 
 
-def test_previous_values(events, ordering):
-    earlier = whole_group(ordering).rowsBetween(Window.unboundedPreceding, -1)
-    expected = events.withColumn("x", F.last("value", ignorenulls=True).over(earlier))
-    assert_same(ordered.with_previous(events, ordering, F.col("value"), "x"), expected)
+def test_previous_values(events, order):
+    earlier = whole_group(order).rowsBetween(Window.unboundedPreceding, -1)
+    for value in (F.col("value"), F.when(F.col("id") % 100 == 0, F.col("id"))):
+        expected = events.withColumn("x", F.last(value, ignorenulls=True).over(earlier))
+        assert_same(OrderedGroups(events, ["key"], order).with_previous("x", value), expected)
 
 
-def test_run_numbers(events, ordering):
-    window = whole_group(ordering)
+def test_run_numbers(events, order):
+    window = whole_group(order)
     opens = ~F.array("value").eqNullSafe(F.lag(F.array("value")).over(window))
     expected = events.withColumn("x", opens).withColumn("x", F.count_if("x").over(window))
-    assert_same(ordered.with_run_number(events, ordering, "value", "x"), expected)
+    assert_same(OrderedGroups(events, ["key"], order).with_run_number("x", "value"), expected)
 
 
 def test_as_of_join(events):
@@ -100,7 +106,7 @@ def test_range_counts(events):
         usable = row.value is not None
         return row.id, sum(usable and c.key == row.key and c.value <= row.value for c in levels)
 
-    counts = ordered.with_count_up_to(events, counted, ["key"], "value", ["id"], "n")
+    counts = ordered.with_count_up_to(events, counted, ["key"], "value", "n")
     assert rows_of(counts, "id", "n") == sorted(map(count, events.collect()))
 
 
@@ -119,11 +125,12 @@ def test_salted_groups_treat_null_as_a_key(events):
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     sizes = rows.groupBy("key").count()
-    in_order = Ordering(["key"], ["id"], ordered.range_blocks("id", width=256))
-    with settings(spark, SHUFFLED_JOINS):
-        assert largest_share(rows.join(sizes, "key")) > 0.5
-        assert largest_share(lookup(rows, sizes, ["key"], ["id"])) < 0.2
-        assert largest_share(ordered.with_row_number(rows, in_order, "n")) < 0.2
+    assert largest_share(rows.join(sizes, "key")) > 0.5
+    assert largest_share(lookup(rows, sizes, ["key"], ["id"])) < 0.2
+    assert largest_share(OrderedGroups(rows, ["key"], ["id"]).with_row_number("n")) < 0.2
+
+    tied = rows.withColumn("level", F.lit(1))
+    assert largest_share(ordered.with_count_up_to(tied, tied, ["key"], "level", "n")) < 0.2
 
 
 def test_one_row_per_key(spark):

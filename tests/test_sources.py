@@ -81,6 +81,16 @@ def test_keyed_table(spark, tmp_path):
     assert rows_of(table.read()) == [("a", None), ("a ", 3), ("b", 2)]
 
 
+def test_a_keyed_table_is_read_from_its_last_whole_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 2)
+    schema = "k string, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"])
+    for value, key in enumerate(["a", None, None, "b"]):
+        table.upsert(frame(spark, schema, [(key, value)]))
+    assert rows_of(table.read()) == [(None, 2), ("a", 0), ("b", 3)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=2", "version=3"}
+
+
 def test_daily_table(spark, tmp_path):
     schema, first, second = "list_date date, v int", date(2024, 3, 1), date(2024, 3, 2)
     table = DailyTable(spark, str(tmp_path / "t"), schema)
@@ -149,12 +159,13 @@ def test_sql_upserts_are_all_or_nothing(spark, database):
     stored = frame(spark, schema, [("a", 1, None), ("b", 2, None)]).withColumnRenamed("name", "이름")
     stored.write.jdbc(database, "t", properties={"createTableColumnTypes": "`이름` varchar(3)"})
     options = {"createTableColumnTypes": "`이름` varchar(99)", "preferTimestampNTZ": "true"}
-    table = SqlTable(spark, database, "t", ["name"], options, column_names={"name": "이름"})
+    column_names = {"name": "이름", "price": "price", "seen": "seen"}
+    table = SqlTable(spark, database, "t", ["name"], options, column_names)
     expected = [("A", 3, seen), ("a", None, seen), ("b", 2, None)]
 
     assert table.upsert(frame(spark, schema, [])) == 0
     assert table.upsert(frame(spark, schema, expected[:2])) == 2
-    table.upsert(frame(spark, schema, expected[:2] * 2))
+    table.upsert(frame(spark, schema, expected[:2] * 2).withColumn("unmapped", F.lit(1)))
     with pytest.raises(SPARK_ERRORS):
         table.upsert(frame(spark, schema, [("b", 9, seen), ("too long", 9, seen)]))
     assert rows_of(table.read()) == expected
