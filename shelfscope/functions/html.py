@@ -8,6 +8,7 @@ The module is sent to executors by value and must not import the rest of the pac
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -111,7 +112,10 @@ class Pages:
         self._places = {}
 
     def select(self, steps: list[Step], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The elements inside ``scopes`` that end the chain ``steps``, after their scopes' indexes."""
+        """The elements inside ``scopes`` that end the chain ``steps``, in document order.
+
+        Returns two arrays: each match's index in ``scopes``, and the matches.
+        """
         sizes = np.maximum(self._ends[scopes] - scopes - 1, 0)
         owners = np.repeat(np.arange(len(scopes)), sizes)
         found = at = np.arange(len(owners)) + (scopes + 1 + sizes - sizes.cumsum())[owners]
@@ -131,7 +135,9 @@ class Pages:
         starts, ends = self._text_starts[elements], self._text_starts[self._ends[elements]]
         return [unescape(self._text[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist())]
 
-    def attributes(self, elements: np.ndarray, name: str, convert=lambda value: value) -> np.ndarray:
+    def attributes(
+        self, elements: np.ndarray, name: str, convert: Callable = lambda value: value
+    ) -> np.ndarray:
         """``convert`` of each element's attribute, or of None. A bare ``&`` in a link is kept."""
         distinct, inverse = np.unique(self._spelling[elements], return_inverse=True)
         tags = self._spellings.take(distinct).to_pylist()

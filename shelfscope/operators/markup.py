@@ -124,7 +124,8 @@ def html_paths(pages: DataFrame) -> DataFrame:
         sizes = np.array([len("".join(text.split())) for text in tags.texts(elements)])
         in_children = np.bincount(tags.parents[elements], sizes, len(paths))[elements]
         elements = elements[sizes > in_children]
-        members = [pa.array(values, pa.string()) for values in (paths[elements], tags.texts(elements))]
+        values = paths[elements], tags.texts(elements)
+        members = [pa.array(member, pa.string()) for member in values]
         offsets = np.append(np.searchsorted(elements, tags.roots), len(elements))
         structs = pa.StructArray.from_arrays(members, ["path", "text"])
         return [pa.ListArray.from_arrays(offsets, structs)]

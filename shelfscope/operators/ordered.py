@@ -30,7 +30,8 @@ class OrderedGroups:
         ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
         self._rows = materialize(ranged).withColumn("_group", F.struct(*keys))
         # Hashing the blocks could put several into one task; this gives each its own.
-        self._blocks = self._rows.repartitionById(max(partition_count(self._rows), 1), "_block")
+        tasks = max(partition_count(self._rows), rows.sparkSession.sparkContext.defaultParallelism)
+        self._blocks = self._rows.repartitionById(tasks, "_block")
         self._columns = rows.columns
         self._place = F.struct(*order)
         self._inside = Window.partitionBy("_block", "_group").orderBy(*order)
@@ -112,7 +113,8 @@ def as_of_join(
         F.struct(*order).alias("_tie_break"),
         F.struct(*added).alias("_state"),
     )
-    answered = _interleaved(rows, states, keys, at).with_previous("_found", F.col("_state"))
+    timeline = _interleaved(rows, states, keys, at, "_tie_break")
+    answered = timeline.with_previous("_found", F.col("_state"))
     return answered.where("_asks").select(*rows.columns, "_found.*")
 
 
@@ -123,12 +125,14 @@ def with_count_up_to(
 
     This is the size of a range join, found as a running total. A null key or level matches nothing.
     """
-    steps = counted.groupBy(*keys, level).agg(F.count("*").alias("_n"), F.lit(0).alias("_tie_break"))
+    steps = counted.groupBy(*keys, level).agg(F.count("*").alias("_n"))
     totals = _interleaved(rows, steps, keys, level).with_running_total(name, F.zeroifnull("_n"))
     return totals.where("_asks").select(*rows.columns, name)
 
 
-def _interleaved(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str) -> OrderedGroups:
+def _interleaved(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, *tie_breaks: str
+) -> OrderedGroups:
     """Both tables in one order, each row after the facts up to its ``at``; no pairs are formed.
 
     Rows that tie get the same answer in any order, and their hash lets them span several blocks.
@@ -137,4 +141,4 @@ def _interleaved(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str
         facts.dropna(subset=[*keys, at]).withColumn("_asks", F.lit(False)),
         rows.withColumns({"_asks": F.lit(True), "_spread": F.xxhash64(*rows.columns)}),
     )
-    return OrderedGroups(timeline, keys, [at, "_asks", "_tie_break", "_spread"])
+    return OrderedGroups(timeline, keys, [at, "_asks", *tie_breaks, "_spread"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.grids import CELL_KEY, CELL_SCHEMA, patch_cells
-from shelfscope.plans.audit.offers import priced_offers
+from shelfscope.plans.audit.offers import latest_pages, priced_offers
 from shelfscope.plans.audit.verdicts import AUDIT_COLUMNS, audit_prices, verified_price_writes
-from shelfscope.plans.audit.watchlist import FIRST_ROW, ROW, settle_answers, watchlist_rows
+from shelfscope.plans.audit.watchlist import FIRST_ROW, settle_answers, watchlist_rows
 from shelfscope.session import materialize
 from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
 from shelfscope.sources.tables import OFFER_PAGES, REVIEW_ANSWERS, SELLER_RULES, SHEET_ROWS
@@ -34,9 +34,9 @@ def audit_watchlist(
     sheets = SHEET_ROWS.read(spark, sheets_path)
     watchlist = watchlist_rows(sheets, start_row)
     rules = SELLER_RULES.read(spark, rules_path)
-    offers = priced_offers(OFFER_PAGES.read(spark, pages_path), rules)
+    current = priced_offers(latest_pages(OFFER_PAGES.read(spark, pages_path)), rules)
     outcomes = settle_answers(REVIEW_ANSWERS.read(spark, answers_path))
-    audit = materialize(audit_prices(watchlist, offers, outcomes))
+    audit = materialize(audit_prices(watchlist, current, outcomes))
 
     rejects = VersionedTable(spark, f"{output_path}/rejected_rows", _REJECT_SCHEMA)
     above = rejects.read().where(F.col("row_no") < start_row)

@@ -22,7 +22,7 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A seller with a rule is read by it. Any other is read by the storefront rule if the page's
     header proves it a storefront page, and is ``unsupported`` if not. Spark broadcasts the rules
-    as long as their files are under its size threshold, so that no page is shuffled.
+    as long as their files are under its size threshold, so this shuffles no page.
     """
     page_columns = [name for name in pages.columns if name != "body"]
     own_rules = rules.select("seller", F.struct("price_path", "shipping_path").alias("own"))
@@ -75,9 +75,13 @@ def priced_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return priced.withColumn("landed_price", landed).drop("price_text", "shipping_text")
 
 
-def latest_offers(offers: DataFrame) -> DataFrame:
-    """The latest capture of each url, even if it is unreadable."""
-    return latest_per_key(offers, ["url"], CAPTURE_ORDER)
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest capture of each url, even if it will prove unreadable.
+
+    Urls are captured again and again, so shuffling one page per url and task is cheaper than
+    parsing them all.
+    """
+    return latest_per_key(pages, ["url"], CAPTURE_ORDER)
 
 
 def price_readings(offers: DataFrame) -> DataFrame:

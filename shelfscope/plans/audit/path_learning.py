@@ -16,11 +16,11 @@ from shelfscope.functions.prices import amount, fee_source, shipping_fee
 from shelfscope.functions.text import collapse_space
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_paths
+from shelfscope.operators.projection import with_columns_once
 from shelfscope.operators.skew import lookup
-from shelfscope.plans.audit.offers import latest_offers, read_offers
+from shelfscope.plans.audit.offers import latest_pages, read_offers
 from shelfscope.plans.audit.watchlist import ROW, checkable
 from shelfscope.session import materialize
-from shelfscope.sources.tables import CAPTURE_ORDER
 
 
 def known_totals(watchlist: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -89,10 +89,12 @@ def _candidates(pages: DataFrame, rules: DataFrame) -> DataFrame:
         return F.when(fee_source(text) != "default", shipping_fee(text))
 
     # A copy of the body rides along, so that failed pages are taken apart without a join.
-    tried = read_offers(pages.withColumn("copy", F.col("body")), rules)
-    failed = (F.col("status") != "ok") & F.col("seller").isNotNull()
+    tried = read_offers(latest_pages(pages).withColumn("copy", F.col("body")), rules)
     reason = F.when(F.col("rule").isNull(), "unsupported").otherwise("redesigned")
-    tried = tried.withColumns({"reason": reason, "body": F.when(failed, F.col("copy"))})
-    parsed = html_paths(tried.select("url", *CAPTURE_ORDER, "seller", "reason", "body"))
-    found = parsed.withColumns({"prices": readings(amount), "fees": readings(stated_fee)})
-    return latest_offers(found.drop("elements")).where(F.size("prices") > 0)
+    failed = tried.where((F.col("status") != "ok") & F.col("seller").isNotNull()).select(
+        "url", "seller", reason.alias("reason"), F.col("copy").alias("body")
+    )
+    found = with_columns_once(
+        html_paths(failed), {"prices": readings(amount), "fees": readings(stated_fee)}
+    )
+    return found.drop("elements").where(F.size("prices") > 0)

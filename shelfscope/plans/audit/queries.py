@@ -56,13 +56,13 @@ def verified_price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each seller's pages bear out the recorded prices."""
-    return verdicts.seller_scores(watchlist_load(spark, data_dir), _priced_offers(spark, data_dir))
+    return verdicts.seller_scores(watchlist_load(spark, data_dir), _current_offers(spark, data_dir))
 
 
 def lowest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each watched product is cheapest now, and what that saves on the recorded price."""
     rows = watchlist_load(spark, data_dir)
-    return verdicts.cheapest_offers(rows, _priced_offers(spark, data_dir))
+    return verdicts.cheapest_offers(rows, _current_offers(spark, data_dir))
 
 
 def offer_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +97,16 @@ def seller_path_learning(spark: SparkSession, data_dir: str) -> DataFrame:
 def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.audit_prices(
         watchlist_load(spark, data_dir),
-        _priced_offers(spark, data_dir),
+        _current_offers(spark, data_dir),
         review_outcomes(spark, data_dir),
     )
 
 
+def _current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = offers.latest_pages(OFFER_PAGES.load(spark, data_dir))
+    return offers.priced_offers(pages, SELLER_RULES.load(spark, data_dir))
+
+
 def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = SELLER_RULES.load(spark, data_dir)
     return offers.priced_offers(OFFER_PAGES.load(spark, data_dir), rules)

@@ -1,4 +1,7 @@
-"""Hold recorded prices against the sellers' pages."""
+"""Hold recorded prices against the sellers' pages.
+
+``current`` always stands for the ``priced_offers`` of the ``latest_pages``: one row per url.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,6 @@ from shelfscope.functions.text import or_empty
 from shelfscope.operators.grids import writes_to_column
 from shelfscope.operators.ordered import OrderedGroups, as_of_join
 from shelfscope.operators.skew import lookup
-from shelfscope.plans.audit.offers import latest_offers
 from shelfscope.plans.audit.watchlist import ROW, TAB, VERIFIED_PRICE_COLUMN, checkable
 from shelfscope.session import materialize
 from shelfscope.sources.tables import CAPTURE_ORDER
@@ -18,16 +20,14 @@ from shelfscope.sources.tables import CAPTURE_ORDER
 AUDIT_COLUMNS = (*ROW, "landed_price", "fee_source", "verified_price", "status")
 
 
-def audit_prices(watchlist: DataFrame, offers: DataFrame, outcomes: DataFrame) -> DataFrame:
+def audit_prices(watchlist: DataFrame, current: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Judge every watchlist row by the latest capture of its url.
 
     An exactly equal landed price is ``confirmed``. A different one is left to the row's settled
     answer, and is in ``review`` until there is one. A row that could not be compared is
     ``no_capture``, ``unsupported`` or ``rejected``, and has a ``reason``.
     """
-    pages = latest_offers(
-        offers.select("url", *CAPTURE_ORDER, "status", "landed_price", "fee_source")
-    ).select("url", F.struct("status", "landed_price", "fee_source").alias("page"))
+    pages = current.select("url", F.struct("status", "landed_price", "fee_source").alias("page"))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("page").isNull(), "no_capture")
@@ -82,9 +82,9 @@ def review_batches(audit: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def seller_scores(watchlist: DataFrame, offers: DataFrame) -> DataFrame:
+def seller_scores(watchlist: DataFrame, current: DataFrame) -> DataFrame:
     """Per seller, how its latest pages compare with the prices recorded for them."""
-    pages = latest_offers(offers.select("url", *CAPTURE_ORDER, "seller", "landed_price"))
+    pages = current.select("url", "seller", "landed_price")
     rows = lookup(checkable(watchlist), pages, ["url"], spread_by=ROW, how="inner")
     gap = F.col("landed_price") - F.col("recorded_price")
     return rows.groupBy(or_empty(F.col("seller")).alias("seller")).agg(
@@ -98,7 +98,7 @@ def seller_scores(watchlist: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def cheapest_offers(watchlist: DataFrame, offers: DataFrame) -> DataFrame:
+def cheapest_offers(watchlist: DataFrame, current: DataFrame) -> DataFrame:
     """Per watched title, its two cheapest current offers against the lowest recorded price."""
     watched = (
         checkable(watchlist)
@@ -106,7 +106,7 @@ def cheapest_offers(watchlist: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy("title", "url")
         .agg(F.min("recorded_price").alias("recorded_price"))
     )
-    pages = latest_offers(offers.select("url", *CAPTURE_ORDER, "landed_price")).drop(*CAPTURE_ORDER)
+    pages = current.select("url", "landed_price")
     priced = materialize(lookup(watched, pages, ["url"], spread_by=["title"]))
     totals = priced.groupBy("title").agg(
         F.count("landed_price").alias("n_offers"), F.min("recorded_price").alias("recorded_low")

@@ -77,9 +77,10 @@ def usable(cards: DataFrame) -> DataFrame:
 def rejected(screens: DataFrame) -> DataFrame:
     """Each malformed screen and each unusable card once, with the ``reason``."""
     cards = cards_on(screens).where(F.col("status") != "ok")
+    malformed = screens.where(~F.col("well_formed"))
     return union_all(
         cards.select(*SCREEN_KEY, "card_pos", F.col("status").alias("reason")),
-        screens.where(~F.col("well_formed")).select(*SCREEN_KEY, F.lit("malformed").alias("reason")),
+        malformed.select(*SCREEN_KEY, F.lit("malformed").alias("reason")),
     ).distinct()
 
 

@@ -41,7 +41,7 @@ def check_inputs(
 
 
 def tally(source: str, records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count distinct records by ``status``. Each bad one keeps its own row, with its key in JSON."""
+    """Count distinct records by ``status``. A bad one keeps its own row, with its key in JSON."""
     is_bad = ~F.col("status").isin(*GOOD_STATUSES)
     record_key = F.when(is_bad, F.to_json(F.struct(*key))).alias("record_key")
     return (

@@ -78,5 +78,5 @@ def flooding_names(listing: DataFrame, share: float = 0.01) -> DataFrame:
     Counting is exact, which costs little more than a sketch: names are combined in each task.
     """
     counts = named(listing).groupBy("product_name").agg(F.count("*").alias("n_estimate"))
-    total = counts.agg(F.sum("n_estimate")).scalar()
+    total = named(listing).agg(F.count("*")).scalar()
     return counts.where(F.col("n_estimate") / total >= share)

@@ -1,7 +1,7 @@
 """Which products come, stay, go and return from day to day.
 
 Rows are first reduced to one per product and day, so a window over a product is bounded by the
-calendar however often the product is listed.
+calendar however often the product is listed. Windows without a key run over one row per day.
 """
 
 from __future__ import annotations
@@ -126,7 +126,9 @@ def assortment_size(listing: DataFrame) -> DataFrame:
 
     def names_since(start: int) -> Column:
         span = Window.orderBy("day_no").rangeBetween(start, Window.currentRow)
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
+        sketch = F.hll_union_agg("sketch").over(span)
+        # The estimate of a sketch that was never merged depends on the order of its rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return days.select(
         "list_date",

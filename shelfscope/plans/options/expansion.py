@@ -22,11 +22,11 @@ OUTCOMES = ("blank", "plain", "expanded", "no_panel", "no_pairs")
 PAYLOAD_ROWS = 50
 
 
-def decide_products(listing: DataFrame, screens: DataFrame) -> DataFrame:
+def decide_products(listing: DataFrame, panels: DataFrame) -> DataFrame:
     """Per listed product and day: its ``n_rows``, its ``outcome`` and the ``options`` it gives.
 
     A ``plain`` product gives the values of its first row, and an ``expanded`` one the options of
-    its latest panel. Screens of products that need no lookup are not parsed at all.
+    its latest panel. The work is done once per product and day, however often it is listed.
     """
 
     def as_listed(option: Column) -> Column:
@@ -34,7 +34,7 @@ def decide_products(listing: DataFrame, screens: DataFrame) -> DataFrame:
         return F.struct(*(labelled[field].alias(field) for field in OPTION_FIELDS))
 
     name = F.col("product_name")
-    panels = latest_panels(screens.where(suggests_variants(name))).select(
+    looked_up = latest_panels(panels.where(suggests_variants(name))).select(
         *PRODUCT_DAY, F.transform(priced_options(), as_listed).alias("options")
     )
     outcome = (
@@ -48,7 +48,7 @@ def decide_products(listing: DataFrame, screens: DataFrame) -> DataFrame:
     return (
         _product_days(listing)
         .agg(F.count("*").alias("n_rows"), first_row_values().alias("first"))
-        .join(panels, list(PRODUCT_DAY), "left")
+        .join(looked_up, list(PRODUCT_DAY), "left")
         .withColumn("outcome", outcome)
         .withColumn("options", options)
         .drop("first")

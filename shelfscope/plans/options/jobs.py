@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.word_model import count_words
-from shelfscope.plans.options import expansion, variants
+from shelfscope.plans.options import expansion, panels, variants
 from shelfscope.session import materialize
 from shelfscope.sources.outputs import DailyTable, publish
 from shelfscope.sources.tables import DAILY_LISTING, LISTING_ROW_SCHEMA, OPTION_SCREENS
@@ -28,13 +28,17 @@ def expand_day(
 ) -> DataFrame:
     """Expand the listing of the day ``as_of`` and append it to the option table.
 
-    Under ``output_path``, ``rejected_rows/<day>`` gets the failed lookups and ``outbox/<day>`` the
-    request bodies for the backend. Both replace their earlier version, and the append comes last,
-    so a run that stopped can simply be started again. Returns the appended rows.
+    Under ``output_path``, ``malformed_dumps/<day>`` gets the dumps that cannot be read,
+    ``rejected_rows/<day>`` the failed lookups and ``outbox/<day>`` the request bodies for the
+    backend. Each replaces its earlier version, and the append comes last, so a run that stopped
+    can simply be started again. Returns the appended rows.
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
-    decided = materialize(expansion.decide_products(listing, screens))
+    dumps = materialize(panels.parse_dumps(screens))
+    decided = materialize(expansion.decide_products(listing, panels.panels_of(dumps)))
     rows = materialize(expansion.expanded_rows(listing, decided))
+
+    publish(panels.malformed_dumps(dumps), f"{output_path}/malformed_dumps/{as_of}")
     publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/{as_of}")
     _fill_outbox(rows, output_path, as_of)
     option_table(spark, output_path).append(rows)
@@ -49,8 +53,8 @@ def rebuild_outbox(
     Nothing is sent. Returns the outbox as written.
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
-    rows = expansion.expanded_rows(listing, expansion.decide_products(listing, screens))
-    return _fill_outbox(rows, output_path, as_of)
+    decided = expansion.decide_products(listing, panels.read_panels(screens))
+    return _fill_outbox(expansion.expanded_rows(listing, decided), output_path, as_of)
 
 
 def backfill_options(
@@ -64,7 +68,7 @@ def backfill_options(
     """
     listing = DAILY_LISTING.read(spark, listing_path)
     screens = OPTION_SCREENS.read(spark, screens_path)
-    decided = materialize(expansion.decide_products(listing, screens))
+    decided = materialize(expansion.decide_products(listing, panels.read_panels(screens)))
     publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/backfill")
     table = option_table(spark, output_path)
     table.add_missing_days(expansion.expanded_rows(listing, decided))

@@ -43,10 +43,26 @@ def shows_panel() -> Column:
     return (stage == "buy") | ((stage == "add") & F.col("body").contains(CART_CAPTION))
 
 
+def parse_dumps(screens: DataFrame) -> DataFrame:
+    """One row per delivered dump: whether it ``is_panel`` and is ``well_formed``, its ``texts``."""
+    flagged = screens.select(*_CAPTURE_COLUMNS, shows_panel().alias("is_panel"), "body")
+    return xml_attributes(flagged, TEXTS)
+
+
+def malformed_dumps(dumps: DataFrame) -> DataFrame:
+    """Each of the parsed ``dumps`` that is not well-formed, once."""
+    return dumps.where(~F.col("well_formed")).select(*_CAPTURE_COLUMNS).distinct()
+
+
+def panels_of(dumps: DataFrame) -> DataFrame:
+    """The well-formed panels among parsed ``dumps``, with cleaned ``texts`` and ``options``."""
+    panels = dumps.where(F.col("is_panel") & F.col("well_formed"))
+    return with_options(panels.drop("is_panel", "well_formed"))
+
+
 def read_panels(screens: DataFrame) -> DataFrame:
-    """One row per delivered, well-formed panel, with its cleaned ``texts`` and its ``options``."""
-    bodies = screens.where(shows_panel()).select(*_CAPTURE_COLUMNS, "body")
-    return with_options(xml_attributes(bodies, TEXTS).where("well_formed").drop("well_formed"))
+    """The ``panels_of`` delivered screens, without parsing any other dump."""
+    return panels_of(parse_dumps(screens.where(shows_panel())))
 
 
 def with_options(parsed: DataFrame, noise: Sequence[str] = PANEL_NOISE) -> DataFrame:
@@ -70,10 +86,10 @@ def with_options(parsed: DataFrame, noise: Sequence[str] = PANEL_NOISE) -> DataF
     )
 
 
-def latest_panels(screens: DataFrame) -> DataFrame:
+def latest_panels(panels: DataFrame) -> DataFrame:
     """The ``options`` of the latest panel of each product and day, even if it has none."""
-    panels = read_panels(screens.dropna(subset=list(PRODUCT_DAY))).drop("texts")
-    return latest_per_key(panels, PRODUCT_DAY, CAPTURE_ORDER).drop("captured_at")
+    placed = panels.dropna(subset=list(PRODUCT_DAY)).drop("texts")
+    return latest_per_key(placed, PRODUCT_DAY, CAPTURE_ORDER).drop("captured_at")
 
 
 def option_rows(panels: DataFrame, options: Column) -> DataFrame:

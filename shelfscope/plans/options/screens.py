@@ -48,8 +48,8 @@ def triage(screens: DataFrame) -> DataFrame:
         body.contains(CART_CAPTION).alias("shows_cart"),
         body.contains(BUY_CAPTION).alias("shows_buy"),
     )
-    checked = xml_attributes(flagged, {})
-    return checked.select("capture_id", "stage", "well_formed", "shows_cart", "shows_buy").distinct()
+    checked = xml_attributes(flagged, {}).distinct()
+    return checked.select("capture_id", "stage", "well_formed", "shows_cart", "shows_buy")
 
 
 def visible_texts(screens: DataFrame) -> DataFrame:

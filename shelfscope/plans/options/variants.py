@@ -16,7 +16,7 @@ def stockouts(screens: DataFrame) -> DataFrame:
     """Per variant, how often and how long it was sold out on the days it was shown."""
     variant = F.regexp_replace("option_name", rf"\A\Q{SOLD_OUT_PREFIX}\E", "")
     days = (
-        priced_rows(latest_panels(screens))
+        priced_rows(latest_panels(read_panels(screens)))
         .groupBy(*PRODUCT_DAY, variant.alias("variant"))
         .agg(F.min_by("sold_out", "option_no").alias("sold_out"))
     )
@@ -42,7 +42,7 @@ def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
     """Per looked-up product and day, whether any variant in stock costs what the listing says."""
     needs_lookup = suggests_variants(F.col("product_name"))
     variants = (
-        priced_rows(latest_panels(screens.where(needs_lookup)))
+        priced_rows(latest_panels(read_panels(screens.where(needs_lookup))))
         .withColumn("price", amount(F.col("option_price")))
         .groupBy(*PRODUCT_DAY)
         .agg(
@@ -77,7 +77,8 @@ def pattern_yield(worklist: DataFrame, screens: DataFrame) -> DataFrame:
     name = F.col("product_name")
     hits = [F.when(name.rlike(pattern), label) for label, pattern in VARIANT_PATTERNS.items()]
     patterns = F.array_compact(F.array(*hits, F.when(~F.col("needs_lookup"), "none")))
-    found = latest_panels(screens).select(*PRODUCT_DAY, F.size("options").alias("n_options"))
+    panels = latest_panels(read_panels(screens))
+    found = panels.select(*PRODUCT_DAY, F.size("options").alias("n_options"))
     return (
         worklist.join(found, list(PRODUCT_DAY), "left")
         .withColumn("pattern", F.explode(patterns))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.keyed import union_all
-from shelfscope.operators.markup import xml_attributes
 from shelfscope.plans.listings.names import PRODUCT_DAY, dated, suggests_variants
 from shelfscope.plans.options import panels
-from shelfscope.plans.options.screens import TEXTS
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
 from shelfscope.streaming.runner import first_arrivals, run_available
@@ -31,7 +29,8 @@ def follow_option_panels(
     ``options`` under ``output_path`` has one row per product and day that holds all its options,
     so a retake replaces them in one write even if it shows fewer, or none.
     """
-    latest = panels.latest_panels(OPTION_SCREENS.stream(spark, screens_path, files_per_batch))
+    screens = OPTION_SCREENS.stream(spark, screens_path, files_per_batch)
+    latest = panels.latest_panels(panels.read_panels(screens))
     table = KeyedTable(spark, f"{output_path}/options", _PANEL_SCHEMA, PRODUCT_DAY)
     run_available(latest, output_path, lambda updated, _: table.upsert(updated))
     priced = panels.priced_rows(table.read())
@@ -55,8 +54,8 @@ def follow_pending_lookups(
     screens = dated(OPTION_SCREENS.stream(spark, screens_path, files_per_batch)).where(needs_lookup)
 
     # Every capture is a try, but only panels are worth parsing.
-    panel_body = F.when(panels.shows_panel(), F.col("body")).alias("body")
-    parsed = xml_attributes(screens.select(*PRODUCT_DAY, "capture_id", panel_body), TEXTS)
+    panel_body = F.when(panels.shows_panel(), F.col("body"))
+    parsed = panels.parse_dumps(screens.withColumn("body", panel_body))
     tries = panels.with_options(parsed).select(
         *PRODUCT_DAY, "capture_id", (F.size("options") > 0).alias("settles")
     )

@@ -27,8 +27,8 @@ DAYS = [date(2024, 3, day) for day in (1, 2, 3, 6, 9, 10, 13, 14, 14)] + [date(2
 URLS = [f"https://shop.example/{letter}" for letter in "abcdefgA"]
 SHIPPING = ["무료배송", "배송비 2,500원", "배송비2,500원", "2 일 3,000원", "30,00원", "", "5만원 이상 무료"]
 SHIPPING += [f"택배{NO_BREAK}100원", "9" * 16]
-ANSWERS = [None, "", " ", "nan", "inf", "12d", "1,000", "1000", "3500", "+1e3", "-.5", "1.", "1e999"]
-ANSWERS += [f"{WIDE}900 ", "0x10", "."]
+ANSWERS = [None, "", " ", "nan", "inf", "12d", "1,000", "1000", "3500", "+1e3", "-.5", "1."]
+ANSWERS += ["1e999", f"{WIDE}900 ", "0x10", "."]
 PANEL_TEXTS = ["(품절)", " (품절) ", "(품절) 배", "*사과", "배", "*", " ", "1", "1*2", "수량올리기", ""]
 PANEL_TEXTS += ["DELIVERY", "검색 결과", "담기", "구매하기", "정가 1,000원"]
 PANEL_PRICES = ["5,000원", "7,100원 10,000원", "10,000원 9,000원", "9,900원~", "100원 0원", " 1,원"]
@@ -143,7 +143,8 @@ class _Maker(random.Random):
     def cell_write(self):
         run, tab = self.choice([*range(14), None]), self.often("test", "Test", "watchlist")
         row_no, col_no = self.often(2, 0, 5, 99), self.often(self.randint(4, 7), -1, 0, 1, 12)
-        return run, self.randrange(4), tab, row_no, col_no, self.often("True", "False", "true", None)
+        book, value = self.randrange(4), self.often("True", "False", "true", None)
+        return run, book, tab, row_no, col_no, value
 
     def rules(self):
         return [
@@ -167,7 +168,8 @@ class _Maker(random.Random):
 
     def listing(self):
         def row(row_no):
-            name, label = self.choice(NAMES + LOOKED_UP), self.choice(["DELIDELIVERYVERY", " a", None])
+            name = self.choice(NAMES + LOOKED_UP)
+            label = self.choice(["DELIDELIVERYVERY", " a", None])
             paid, full, sale = self.choices([*AMOUNTS, *AMOUNTS[:6], None], k=3)
             rate = self.choice(["28%", "29%", "10%", "0%", "-11%", "10% ", "+10%", "", None])
             return row_no, self.choice(DAYS), name, label, paid, label, full, rate, sale
@@ -222,7 +224,8 @@ class _Maker(random.Random):
         def product(product_id):
             codes = self.often(CODES[0], CODES[1], CODES[2], [None, *CODES[0][1:]])
             price = self.choice([700000, 700000, 699999, 700001, 650000, 0, -1, 15000000, None])
-            return product_id, self.often(self.choice(MODELS), None, f"단품 {product_id}"), price, *codes
+            title = self.often(self.choice(MODELS), None, f"단품 {product_id}")
+            return product_id, title, price, *codes
 
         return [product(product_id) for product_id in range(70)]
 

@@ -13,6 +13,7 @@ from shelfscope import registry
 from shelfscope.plans.audit import offers, path_learning
 from shelfscope.plans.census.jobs import train_department_model
 from shelfscope.plans.census.titles import classify_titles
+from shelfscope.plans.listings.presence import assortment_size
 from shelfscope.plans.options.jobs import train_variant_model
 from shelfscope.plans.options.variants import score_names
 from shelfscope.plans.search import price_model
@@ -50,6 +51,15 @@ def test_assortment_sizes_are_within_five_percent(spark, data_dir):
             assert size == pytest.approx(len(names), rel=0.05, abs=2)
 
 
+def test_repeats_and_row_order_change_no_assortment_estimate(spark):
+    listing = spark.range(20_000, numPartitions=1).selectExpr(
+        "DATE '2024-03-14' AS list_date", "string(id) AS product_name"
+    )
+    shuffled = listing.union(listing).coalesce(1).sortWithinPartitions(F.rand(1)).checkpoint()
+    expected = assortment_size(listing).withColumn("n_rows", F.col("n_rows") * 2)
+    assert rows_of(assortment_size(shuffled)) == rows_of(expected)
+
+
 def test_quantiles_are_prices_near_their_rank(spark, data_dir):
     priced = f"({statement('listing_amounts')}) WHERE price IS NOT NULL AND list_date IS NOT NULL"
     by_day = f"SELECT list_date, list(price ORDER BY price) FROM {priced} GROUP BY ALL"
@@ -162,8 +172,9 @@ def test_a_price_does_not_enter_its_own_estimate(spark, odd_tables):
 
 
 def test_a_lone_product_is_priced(spark):
-    lone = frame(spark, tables.SEARCH_PRODUCTS, [(1, "a", 500, *[None] * 12), (2, "b", 0, *[1] * 12)])
-    assert all(row.expected_price > 0 for row in price_model.fit_and_cross_predict(lone)[1].collect())
+    rows = [(1, "a", 500, *[None] * 12), (2, "b", 0, *[1] * 12)]
+    _, priced = price_model.fit_and_cross_predict(frame(spark, tables.SEARCH_PRODUCTS, rows))
+    assert [row.expected_price > 0 for row in priced.collect()] == [True, True]
 
 
 def test_withheld_seller_rules_are_learned_again(spark, large_tables):
@@ -176,7 +187,7 @@ def test_withheld_seller_rules_are_learned_again(spark, large_tables):
     relearned = rules.drop("price_path", "shipping_path").join(learned.where("trusted"), "seller")
 
     def landed_prices(by_rules):
-        current = offers.latest_offers(offers.priced_offers(pages, by_rules))
+        current = offers.priced_offers(offers.latest_pages(pages), by_rules)
         return dict(rows_of(current.where("rule <> '*'").select("url", "landed_price").dropna()))
 
     true, found = landed_prices(rules), landed_prices(relearned.checkpoint())

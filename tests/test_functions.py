@@ -26,7 +26,8 @@ def check(spark):
 
 
 def test_strip_knows_unicode_white_space(check):
-    check(text.strip, {f"{WIDE}\t a  b{NO_BREAK}\n": "a  b", "\x00a": "\x00a", WIDE: "", None: None})
+    padded = f"{WIDE}\t a  b{NO_BREAK}\n"
+    check(text.strip, {padded: "a  b", "\x00a": "\x00a", WIDE: "", None: None})
 
 
 def test_listed_white_space_is_the_unicode_property(spark):

@@ -1,4 +1,7 @@
-"""What the batch jobs write, and how they behave when they are stopped and run again."""
+"""What the batch jobs write, and how they behave when they are stopped and run again.
+
+The pages, dumps and answers here are made up for the tests, and some are broken on purpose.
+"""
 
 import json
 from datetime import date, datetime
@@ -130,11 +133,12 @@ def test_audit_fills_in_column_i_and_can_resume(spark, tmp_path):
     )
 
     def column_i():
-        patched = rows_of(written(spark, tmp_path / "out/sheets"))
-        assert [cells[:8] + cells[9:] for *_, cells in patched] == [c[:8] + c[9:] for *_, c in sheet]
-        return [cells[8] for *_, cells in patched]
+        patched = [cells for *_, cells in rows_of(written(spark, tmp_path / "out/sheets"))]
+        for new, (*_, old) in zip(patched, sheet, strict=True):
+            assert (new[:8], new[9:]) == (old[:8], old[9:])
+        return [cells[8] for cells in patched]
 
-    statuses = [status for _, status in rows_of(audit_watchlist(spark, *arguments), "row_no", "status")]
+    statuses = [verdict[-1] for verdict in rows_of(audit_watchlist(spark, *arguments))]
     assert statuses[:4] == ["confirmed", "corrected", "blanked", "review"]
     assert statuses[4:] == ["unsupported", "rejected", "no_capture", "rejected"]
     assert column_i() == ["3500", "15000000", "", *["old"] * 5]
@@ -159,6 +163,7 @@ def test_expansion_appends_rows_and_fills_the_outbox(spark, tmp_path):
     listing = [(n, TODAY, name, None, f"{n}00", "", "", "", "") for n, name in enumerate(names, 1)]
     fruit = ["옵션 선택", "*사과", "7,100원 10,000원", "(품절)", "수량올리기", "1", "배", "5,000원"]
     screens = [panel(1, MORNING, "과일 3종", *fruit), panel(3, MORNING, "빵 옵션", "식빵", "1원")]
+    screens += [panel(4, EVENING, "과일 3종", "A & B", "1원")] * 2
     arguments = (
         save(tmp_path, tables.DAILY_LISTING, listing),
         save(tmp_path, tables.OPTION_SCREENS, [*screens, panel(2, EVENING, "빵 옵션", "안내")]),
@@ -177,6 +182,8 @@ def test_expansion_appends_rows_and_fills_the_outbox(spark, tmp_path):
     assert set(rows_of(option_table(spark, arguments[2]).read())) == {row[2:] for row in rows}
     rejected = written(spark, tmp_path / f"out/rejected_rows/{TODAY}")
     assert rows_of(rejected, "row_no", "reason") == [(4, "no_pairs"), (5, "no_panel")]
+    malformed = written(spark, tmp_path / f"out/malformed_dumps/{TODAY}")
+    assert rows_of(malformed, "capture_id") == [(4,)]
     products = json.loads(written(spark, tmp_path / f"out/outbox/{TODAY}").first().body)["products"]
     assert products[1] == dict(zip(tables.LISTING_HEADERS.values(), ("2024-03-14", *rows[1][3:])))
 
@@ -234,11 +241,13 @@ def test_reconciliation_records_verdicts_in_column_o(spark, tmp_path, odd_tables
         expected[key] = ((expected.get(key) or []) + [""] * 14)[:14] + [verdict.verdict]
     assert {row[:3]: row[3] for row in rows_of(written(spark, tmp_path / "sheets"))} == expected
 
-    pairs = f"SELECT * EXCLUDE (kind) FROM ({statement('result_mismatches')}) WHERE kind = 'differs'"
-    assert_matches_sql(written(spark, tmp_path / "mismatches"), pairs, odd_tables)
-    invalid = f"SELECT book_id, row_no, platform, status AS reason FROM ({statement('scenario_load')})"
-    rejected = written(spark, tmp_path / "rejected_scenarios")
-    assert_matches_sql(rejected, f"{invalid} WHERE status <> 'ok'", odd_tables)
+    places = f"SELECT * EXCLUDE (kind) FROM ({statement('result_mismatches')})"
+    pairs = written(spark, tmp_path / "mismatches")
+    assert_matches_sql(pairs, f"{places} WHERE kind = 'differs'", odd_tables)
+    invalid = f"""
+        SELECT book_id, row_no, platform, status AS reason
+        FROM ({statement("scenario_load")}) WHERE status <> 'ok'"""
+    assert_matches_sql(written(spark, tmp_path / "rejected_scenarios"), invalid, odd_tables)
 
 
 def test_sheet_import_divides_rows_between_table_and_rejects(spark, tmp_path, odd_tables):
@@ -246,7 +255,8 @@ def test_sheet_import_divides_rows_between_table_and_rejects(spark, tmp_path, od
     valid = rows.where("status = 'ok'").drop("status")
     assert rows_of(spark.read.parquet(str(tmp_path / "listing")), *valid.columns) == rows_of(valid)
     assert list(tmp_path.glob("listing/list_date=2024-*"))
-    assert rows_of(written(spark, tmp_path / "rejected_rows")) == rows_of(rows.where("status <> 'ok'"))
+    rejected = written(spark, tmp_path / "rejected_rows")
+    assert rows_of(rejected) == rows_of(rows.where("status <> 'ok'"))
 
 
 def test_the_reject_table_holds_exactly_the_quarantined_records(spark, tmp_path, odd_tables):

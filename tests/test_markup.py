@@ -110,7 +110,8 @@ def test_pages_larger_than_a_slice_are_read_whole(spark):
         F.concat(F.repeat(F.lit(f"<li>{'x' * 96}"), 50_000), F.lit("<li><b>last")).alias("body")
     )
     items = markup.html_items(pages, "li", {"text": HtmlField("b")})
-    assert rows_of(items.select(F.size("items"), F.array_max("items.text"))) == [(50001, "last")] * 3
+    ends = items.select(F.size("items"), F.array_max("items.text"))
+    assert rows_of(ends) == [(50001, "last")] * 3
 
 
 def test_each_page_is_read_at_its_own_path(spark):

@@ -90,8 +90,8 @@ def test_as_of_join(events):
     states = history.collect()
 
     def answer(ask):
-        usable = ask.key and ask.asked_at
-        known = [(s.at, s.id) for s in states if usable and s.key == ask.key and s.at <= ask.asked_at]
+        own = [state for state in states if ask.key and ask.asked_at and state.key == ask.key]
+        known = [(state.at, state.id) for state in own if state.at <= ask.asked_at]
         return ask.ask, max(known, default=(None, None))[1]
 
     joined = ordered.as_of_join(asks, history, ["key"], "asked_at", ["at", "id"])

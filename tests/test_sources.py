@@ -30,7 +30,8 @@ def failing(rows):
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_awkward_texts_survive(spark, tmp_path, file_format):
     rows = list(enumerate(AWKWARD_TEXTS))
-    assert rows_of(publish(frame(spark, "n int, t string", rows), str(tmp_path), file_format)) == rows
+    texts = frame(spark, "n int, t string", rows)
+    assert rows_of(publish(texts, str(tmp_path), file_format)) == rows
 
 
 def test_csv_can_be_read_by_other_programs(spark, tmp_path):

@@ -14,7 +14,7 @@ STATED = [name for name in registry.queries() if name in statement_files()]
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """Runs the selected comparisons on one set of tables side by side, as each is mostly waiting."""
+    """Runs the selected comparisons on one set of tables side by side; none fills all cores."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
 
     def compare(name, data_dir):

@@ -19,7 +19,12 @@ STREAMS = {
         [tables.CATALOG_SNAPSHOT],
         "catalog",
     ),
-    "stream_census_progress": (census.follow_census_progress, [tables.CARD_SCREENS], [], "progress"),
+    "stream_census_progress": (
+        census.follow_census_progress,
+        [tables.CARD_SCREENS],
+        [],
+        "progress",
+    ),
     "stream_price_watch": (
         prices.follow_offer_prices,
         [tables.OFFER_PAGES],
@@ -71,9 +76,11 @@ def test_stream_survives_stops(spark, odd_tables, tmp_path, name):
     assert_matches_sql(result, statement(name), odd_tables)
 
     if name == "stream_catalog_sync":
-        broken = f"SELECT capture_id, card_pos, status AS reason FROM ({statement('listing_cards')})"
+        broken = f"""
+            SELECT capture_id, card_pos, status AS reason
+            FROM ({statement("listing_cards")}) WHERE model_name IS NULL"""
         rejected = catalog.rejected_cards(spark, str(tmp_path / "out")).read()
-        assert_matches_sql(rejected, f"{broken} WHERE model_name IS NULL", odd_tables)
+        assert_matches_sql(rejected, broken, odd_tables)
 
 
 def assert_each_card_once(emitted, data_dir):
