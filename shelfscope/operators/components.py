@@ -2,7 +2,8 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). A chain needs about as many passes as its length has binary digits,
-the number of links never grows, and no component has to fit into one task.
+and no component has to fit into one task. Leaves are set aside before each pass, so the many small
+components drop out early and later passes see only the long chains.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import SaltedGroups
+from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.session import materialize
 
 
@@ -26,10 +27,21 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges = materialize(_shortcut_in_tasks(edges.distinct()))
-    while not _is_settled(edges):
-        edges = materialize(_shortcut_in_tasks(_small_star(_large_star(edges))))
-    return edges
+    return _stars(edges.distinct())
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from a greater ``node`` to a lesser ``root`` into one star per component."""
+    edges = materialize(_shortcut_in_tasks(edges))
+    inner = materialize(_inner_nodes(edges))
+    if inner.isEmpty():
+        return edges
+
+    tagged = materialize(lookup(edges, inner, ["node"], spread_by=["root"]))
+    core = _stars(_small_star(_large_star(tagged.where("is_inner").drop("is_inner"))))
+    leaves = tagged.where(F.col("is_inner").isNull())
+    leaves = lookup(leaves, core.toDF("root", "top"), ["root"], spread_by=["node"])
+    return materialize(core.union(leaves.select("node", F.coalesce("top", "root"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -48,11 +60,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every component is a star: no node has two roots, or is a root and has one."""
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that keep a component from being a star: they have a root and another link."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_node", "end"))
     roles = ends.groupBy("end").agg(F.sum("is_node").alias("roots"), F.count("*").alias("links"))
-    return roles.where((F.col("roots") > 0) & (F.col("links") > 1)).isEmpty()
+    inner = roles.where((F.col("roots") > 0) & (F.col("links") > 1))
+    return inner.select(F.col("end").alias("node"), F.lit(True).alias("is_inner"))
 
 
 def _shortcut_in_tasks(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfscope.operators.grids import CELL_KEY, CELL_SCHEMA, patch_cells
 from shelfscope.plans.audit.offers import latest_pages, priced_offers
 from shelfscope.plans.audit.verdicts import AUDIT_COLUMNS, audit_prices, verified_price_writes
 from shelfscope.plans.audit.watchlist import FIRST_ROW, settle_answers, watchlist_rows
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
 from shelfscope.sources.tables import OFFER_PAGES, REVIEW_ANSWERS, SELLER_RULES, SHEET_ROWS
 
@@ -41,9 +41,11 @@ def audit_watchlist(
     rejects = VersionedTable(spark, f"{output_path}/rejected_rows", _REJECT_SCHEMA)
     above = rejects.read().where(F.col("row_no") < start_row)
     rejected = audit.where(F.col("status").isin("rejected", "unsupported"))
-    rejects.publish(above.union(rejected.select(*above.columns)))
-
     cells = KeyedTable(spark, f"{output_path}/verified_cells", CELL_SCHEMA, CELL_KEY)
-    cells.upsert(verified_price_writes(audit))
+    side_by_side(
+        spark,
+        lambda: rejects.publish(above.union(rejected.select(*above.columns))),
+        lambda: cells.upsert(verified_price_writes(audit)),
+    )
     publish(patch_cells(sheets, cells.read()).drop("n_written"), f"{output_path}/sheets")
     return audit.select(*AUDIT_COLUMNS)

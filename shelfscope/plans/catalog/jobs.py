@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.catalog import cards, changes, history
 from shelfscope.plans.catalog.cards import PRODUCT_COLUMNS, PRODUCT_KEY
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.databases import SqlTable
 from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
 from shelfscope.sources.snapshots import catalog_snapshots, read_legacy_catalog
@@ -58,10 +58,12 @@ def sync_catalog(
     found = materialize(cards.delivered_cards(LISTING_PAGES.read(spark, pages_path)))
     merged = materialize(changes.merge_catalog(cards.latest_products(found), stored))
 
-    publish(cards.rejected(found), f"{output_path}/rejected_cards")
-    upsert_products(
-        table or product_table(spark, f"{output_path}/products"),
-        merged.where(F.col("change").isin(*changes.WRITING_CHANGES)),
+    table = table or product_table(spark, f"{output_path}/products")
+    changed = merged.where(F.col("change").isin(*changes.WRITING_CHANGES))
+    side_by_side(
+        spark,
+        lambda: publish(cards.rejected(found), f"{output_path}/rejected_cards"),
+        lambda: upsert_products(table, changed),
     )
     snapshots.publish(merged.select(*PRODUCT_COLUMNS))
     return merged.select(*PRODUCT_COLUMNS, "change")

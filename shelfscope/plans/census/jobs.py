@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.word_model import count_words
 from shelfscope.plans.census import sessions, sightings, steps, titles
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.outputs import publish
 from shelfscope.sources.tables import CARD_SCREENS, CELL_WRITES
 
@@ -19,8 +19,11 @@ def take_census(spark: SparkSession, dumps_path: str, output_path: str) -> DataF
     session's collected and declared counts, and ``rejects`` by what could not be read.
     """
     screens = materialize(sightings.read_screens(CARD_SCREENS.read(spark, dumps_path)))
-    publish(sightings.rejected(screens), f"{output_path}/rejects")
-    coverage = publish(sessions.coverage(screens), f"{output_path}/coverage")
+    coverage, _ = side_by_side(
+        spark,
+        lambda: publish(sessions.coverage(screens), f"{output_path}/coverage"),
+        lambda: publish(sightings.rejected(screens), f"{output_path}/rejects"),
+    )
     census = materialize(sessions.collected_cards(screens, coverage))
 
     report = census.sortWithinPartitions("session_id", "card_no").drop("card_no")

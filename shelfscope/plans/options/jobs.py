@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.word_model import count_words
 from shelfscope.plans.options import expansion, panels, variants
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.outputs import DailyTable, publish
 from shelfscope.sources.tables import DAILY_LISTING, LISTING_ROW_SCHEMA, OPTION_SCREENS
 
@@ -38,9 +38,13 @@ def expand_day(
     decided = materialize(expansion.decide_products(listing, panels.panels_of(dumps)))
     rows = materialize(expansion.expanded_rows(listing, decided))
 
-    publish(panels.malformed_dumps(dumps), f"{output_path}/malformed_dumps/{as_of}")
-    publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/{as_of}")
-    _fill_outbox(rows, output_path, as_of)
+    rejected = expansion.rejected_rows(listing, decided)
+    side_by_side(
+        spark,
+        lambda: publish(panels.malformed_dumps(dumps), f"{output_path}/malformed_dumps/{as_of}"),
+        lambda: publish(rejected, f"{output_path}/rejected_rows/{as_of}"),
+        lambda: _fill_outbox(rows, output_path, as_of),
+    )
     option_table(spark, output_path).append(rows)
     return rows
 

@@ -11,7 +11,7 @@ from shelfscope.operators.grids import patch_cells
 from shelfscope.plans.search import matching, pages, price_model, reconciliation, scenarios
 from shelfscope.plans.search.reconciliation import DIFFERENCE_COLUMNS, VERDICT_COLUMNS
 from shelfscope.plans.search.scenarios import SCENARIO_KEY
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.outputs import VersionedTable, publish
 from shelfscope.sources.tables import RESULT_PAGES, SEARCH_PRODUCTS, SHEET_ROWS
 
@@ -40,11 +40,15 @@ def reconcile_results(
     )
     verdicts = materialize(reconciliation.with_verdicts(lists))
 
-    publish(scenarios.rejected(rows), f"{output_path}/rejected_scenarios")
-    pairs = reconciliation.differences(verdicts).where(F.col("kind") == "differs")
-    publish(pairs.select(*DIFFERENCE_COLUMNS).drop("kind"), f"{output_path}/mismatches")
-    patched = patch_cells(sheets, reconciliation.verdict_writes(verdicts))
-    publish(patched.drop("n_written"), f"{output_path}/sheets")
+    differing = reconciliation.differences(verdicts).where(F.col("kind") == "differs")
+    pairs = differing.select(*DIFFERENCE_COLUMNS).drop("kind")
+    patched = patch_cells(sheets, reconciliation.verdict_writes(verdicts)).drop("n_written")
+    side_by_side(
+        spark,
+        lambda: publish(scenarios.rejected(rows), f"{output_path}/rejected_scenarios"),
+        lambda: publish(pairs, f"{output_path}/mismatches"),
+        lambda: publish(patched, f"{output_path}/sheets"),
+    )
     return verdicts.select(*SCENARIO_KEY, "capture_id", *VERDICT_COLUMNS)
 
 

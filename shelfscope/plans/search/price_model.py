@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.keyed import union_all
-from shelfscope.session import materialize
+from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.tables import SEARCH_CODES
 
 FOLDS = 4
@@ -41,8 +41,8 @@ def fit_and_cross_predict(products: DataFrame) -> tuple[PipelineModel | None, Da
         others = cells.where(~F.col("fold").eqNullSafe(fold))
         return _regression().fit(others) if filled_folds - {fold} else None
 
-    with ThreadPoolExecutor() as pool:
-        model, *fold_models = pool.map(fit_without, [None, *range(FOLDS)])
+    fits = (partial(fit_without, fold) for fold in [None, *range(FOLDS)])
+    model, *fold_models = side_by_side(products.sparkSession, *fits)
     held_out = (
         with_expected_price(folded.where(F.col("fold") == fold).drop("fold"), fold_model)
         for fold, fold_model in enumerate(fold_models)

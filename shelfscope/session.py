@@ -1,11 +1,13 @@
-"""Session set-up, and the shared folder that holds intermediate results."""
+"""Session set-up, the shared folder for intermediate results, and concurrent actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,3 +71,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    Returns their results in order. If one fails, the others finish before the error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
