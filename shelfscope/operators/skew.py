@@ -16,6 +16,8 @@ SALTS = "_salts"
 _SALT = "_salt"
 _MIN_SALTS = 64
 
+BROADCAST_BYTES = 32 << 20
+
 
 class SaltedGroups:
     """Work out something per key, then hand it back to every row of that key.
@@ -27,9 +29,8 @@ class SaltedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(max(partitions, _MIN_SALTS)))
         self._keys = list(keys)
-        self._rows = rows.withColumn(_SALT, salt.cast("int"))
+        self._rows = _salted(rows, spread_by, max(partitions, _MIN_SALTS))
 
     def agg(self, *aggregates: Column) -> DataFrame:
         """One row per key with the ``aggregates``, and a ``SALTS`` column for ``attach``."""
@@ -57,3 +58,22 @@ def lookup(
     """
     groups = SaltedGroups(rows, keys, spread_by)
     return groups.attach(groups.agg().join(table, list(keys)), how)
+
+
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join with a table of settings, for ``rows`` that are bulky or a stream.
+
+    The table is measured and, up to ``BROADCAST_BYTES``, broadcast so that the rows stay where they
+    are. A larger one is repeated once per salt and joined by a shuffle.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_MIN_SALTS - 1))))
+    return _salted(rows, spread_by, _MIN_SALTS).join(copies, [*keys, _SALT], "left").drop(_SALT)
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], n_salts: int) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))

@@ -11,6 +11,7 @@ from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_texts_at
 from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.projection import with_columns_once
+from shelfscope.operators.skew import lookup_in_place
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 # The rule for the storefront that many small sellers share.
@@ -21,15 +22,14 @@ def read_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``price_text`` and ``shipping_text`` of each delivered page, its ``rule`` and ``status``.
 
     A seller with a rule is read by it. Any other is read by the storefront rule if the page's
-    header proves it a storefront page, and is ``unsupported`` if not. Spark broadcasts the rules
-    as long as their files are under its size threshold, so this shuffles no page.
+    header proves it a storefront page, and is ``unsupported`` if not.
     """
     page_columns = [name for name in pages.columns if name != "body"]
     own_rules = rules.select("seller", F.struct("price_path", "shipping_path").alias("own"))
     storefront = rules.where(F.col("seller") == STOREFRONT_RULE).select(F.struct("*")).scalar()
-    routed = pages.join(own_rules, "seller", "left").withColumn("storefront", storefront)
+    routed = lookup_in_place(pages, own_rules, ["seller"], spread_by=["capture_id"])
     has_rule = F.col("own").isNotNull()
-    routed = routed.select(
+    routed = routed.withColumn("storefront", storefront).select(
         *page_columns,
         "body",
         has_rule.alias("has_rule"),

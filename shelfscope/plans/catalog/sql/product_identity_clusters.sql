@@ -3,17 +3,20 @@ WITH RECURSIVE mentions AS (
     UNION
     SELECT model_name, detail_url FROM kept_cards WHERE model_name <> ''
 ),
-links AS (
-    SELECT DISTINCT a.model_name AS one, b.model_name AS other
-    FROM mentions a
-    JOIN mentions b USING (detail_url)
+ties AS (
+    SELECT model_name AS one, min(model_name) OVER (PARTITION BY detail_url) AS other
+    FROM mentions
     WHERE detail_url NOT IN ('', 'N/A')
 ),
-reach(model_name, member) AS (
+links AS (
+    SELECT one, other FROM ties UNION SELECT other, one FROM ties
+),
+reach(model_name, origin) AS (
     SELECT model_name, model_name FROM mentions
     UNION
-    SELECT model_name, other FROM reach JOIN links ON member = one
+    SELECT other, origin FROM reach JOIN links ON model_name = one WHERE origin < other
 )
-SELECT model_name, min(member) AS cluster_name, count(DISTINCT member) AS cluster_size
+SELECT model_name, min(origin) AS cluster_name,
+    count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reach
-GROUP BY ALL
+GROUP BY model_name

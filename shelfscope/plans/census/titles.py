@@ -41,7 +41,7 @@ def check_app_prices(cards: DataFrame, listing: DataFrame) -> DataFrame:
 def suggest_names(cards: DataFrame, listing: DataFrame, threshold: float = 0.75) -> DataFrame:
     """For each title that is no listed name, the listed names that are much like it."""
     names = listing.select(F.col("product_name").alias("title")).dropna().distinct()
-    unmatched = usable(cards).select("title").subtract(names)
+    unmatched = usable(cards).select("title").distinct().join(names, "title", "left_anti")
     return similar_between(unmatched, names, threshold).toDF("title", "product_name", "similarity")
 
 

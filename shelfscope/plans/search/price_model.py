@@ -15,7 +15,7 @@ from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.tables import SEARCH_CODES
 
 FOLDS = 4
-_RIDGE = 0.001
+_RIDGE = 0.01
 # Each value of each code is hashed to one of this many features, which bounds the model's size.
 _FEATURES = 512
 
@@ -78,5 +78,5 @@ def _regression() -> Pipeline:
     one_hot = FeatureHasher(
         numFeatures=_FEATURES, inputCols=codes, categoricalCols=codes, outputCol="features"
     )
-    ridge = LinearRegression(weightCol="weight", regParam=_RIDGE, standardization=False)
+    ridge = LinearRegression(weightCol="weight", regParam=_RIDGE)
     return Pipeline(stages=[one_hot, ridge])

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import grids, keyed, ordered, similarity, word_model
+from shelfscope.operators import grids, keyed, ordered, similarity, skew, word_model
 from shelfscope.operators.components import component_roots
 from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.sources.tables import SHEET_ROWS
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,6 +116,15 @@ def test_lookup_is_a_join(spark, events, how):
     assert_same(lookup(events, table, ["key"], ["id"], how), events.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
+def test_settings_are_broadcast_only_if_small(spark, events, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    table = frame(spark, "key string, x int", [("hot", 1), ("a", 2), (None, 4)])
+    joined = skew.lookup_in_place(events, table, ["key"], ["id"])
+    assert_same(joined, events.join(table, "key", "left"))
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_salted_groups_treat_null_as_a_key(events):
     groups = SaltedGroups(events, ["key"], ["id"])
     expected = events.withColumn("x", F.min("id").over(Window.partitionBy("key")))
