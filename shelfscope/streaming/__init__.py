@@ -1,6 +1,7 @@
 """Structured Streaming versions of the jobs, for captures that keep arriving as files.
 
 Captures may come in any order, late or twice, and none is dropped for that, so there are no
-watermarks. Every job works through the files that are there, stops, and picks up from the
-checkpoint under its output location when it is started again.
+watermarks. A job works through the files that are there, ``files_per_batch`` at a time, and then
+stops; with ``poll_seconds`` it keeps looking for more. Started again, it picks up from the
+checkpoint under its output location. Its table can be read at any time.
 """

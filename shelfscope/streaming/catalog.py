@@ -9,9 +9,13 @@ from shelfscope.plans.catalog import cards
 from shelfscope.plans.catalog.cards import PRODUCT_KEY
 from shelfscope.sources.outputs import KeyedTable, VersionedTable
 from shelfscope.sources.tables import CATALOG_SNAPSHOT, LISTING_PAGES
-from shelfscope.streaming.runner import run_available
+from shelfscope.streaming.runner import run_stream
 
-_CATALOG_SCHEMA = f"{CATALOG_SNAPSHOT.schema}, seen_at timestamp_ntz, capture_id bigint"
+
+def catalog_versions(spark: SparkSession, output_path: str) -> VersionedTable:
+    """The catalog after each batch of ``follow_listing_pages``."""
+    schema = f"{CATALOG_SNAPSHOT.schema}, seen_at timestamp_ntz, capture_id bigint"
+    return VersionedTable(spark, f"{output_path}/catalog", schema)
 
 
 def rejected_cards(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -26,6 +30,7 @@ def follow_listing_pages(
     catalog_path: str,
     output_path: str,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Fold arriving pages into the catalog, which starts as the Parquet table at ``catalog_path``.
 
@@ -33,7 +38,7 @@ def follow_listing_pages(
     the time and capture of its latest sighting, so late and repeated pages cannot set it back.
     Returns the newest version.
     """
-    versions = VersionedTable(spark, f"{output_path}/catalog", _CATALOG_SCHEMA)
+    versions = catalog_versions(spark, output_path)
 
     def current() -> DataFrame:
         if versions.versions():
@@ -47,5 +52,5 @@ def follow_listing_pages(
         versions.publish(latest.drop("card_pos"))
 
     pages = LISTING_PAGES.stream(spark, pages_path, files_per_batch)
-    run_available(cards.delivered_cards(pages), output_path, write_batch)
+    run_stream(cards.delivered_cards(pages), write_batch, output_path, poll_seconds)
     return current()

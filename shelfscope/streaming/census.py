@@ -9,18 +9,32 @@ from shelfscope.plans.census import sessions, sightings
 from shelfscope.plans.census.sessions import CARD_KEY, FACT_KEY
 from shelfscope.sources.outputs import KeyedTable, VersionedTable
 from shelfscope.sources.tables import CARD_SCREENS
-from shelfscope.streaming.runner import first_arrivals, run_available
+from shelfscope.streaming.runner import first_arrivals, run_stream
 
-_CARD_SCHEMA = (
-    "session_id bigint, title string, price_text string, has_badge boolean, category string"
-)
-_PROGRESS_SCHEMA = (
-    "session_id bigint, last_seq bigint, declared_total bigint, n_cards bigint, percent_done double"
-)
+
+def card_log(spark: SparkSession, output_path: str) -> VersionedTable:
+    """The cards that each batch of ``follow_new_cards`` was the first to show."""
+    schema = (
+        "session_id bigint, title string, price_text string, has_badge boolean, category string"
+    )
+    return VersionedTable(spark, f"{output_path}/cards", schema)
+
+
+def progress_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The counts per session that ``follow_census_progress`` keeps."""
+    schema = (
+        "session_id bigint, last_seq bigint, declared_total bigint, n_cards bigint, "
+        "percent_done double"
+    )
+    return KeyedTable(spark, f"{output_path}/progress", schema, ["session_id"])
 
 
 def follow_new_cards(
-    spark: SparkSession, dumps_path: str, output_path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    dumps_path: str,
+    output_path: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each card to ``cards`` under ``output_path`` when its session first shows it.
 
@@ -28,13 +42,17 @@ def follow_new_cards(
     """
     screens = sightings.read_screens(CARD_SCREENS.stream(spark, dumps_path, files_per_batch))
     seen = sightings.usable(sightings.cards_on(screens)).select(*CARD_KEY, "has_badge", "category")
-    log = VersionedTable(spark, f"{output_path}/cards", _CARD_SCHEMA)
-    run_available(first_arrivals(seen, CARD_KEY), output_path, log.publish)
+    log = card_log(spark, output_path)
+    run_stream(first_arrivals(seen, CARD_KEY), log.publish, output_path, poll_seconds)
     return log.read_all().drop("version")
 
 
 def follow_census_progress(
-    spark: SparkSession, dumps_path: str, output_path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    dumps_path: str,
+    output_path: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each session's collected and declared counts in ``progress`` under ``output_path``.
 
@@ -47,6 +65,6 @@ def follow_census_progress(
     progress = sessions.summarize_sessions(facts).select(
         "session_id", "last_seq", declared, collected, percent.alias("percent_done")
     )
-    table = KeyedTable(spark, f"{output_path}/progress", _PROGRESS_SCHEMA, ["session_id"])
-    run_available(progress, output_path, lambda updated, _: table.upsert(updated))
+    table = progress_table(spark, output_path)
+    run_stream(progress, lambda updated, _: table.upsert(updated), output_path, poll_seconds)
     return table.read()

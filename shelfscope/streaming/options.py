@@ -10,19 +10,33 @@ from shelfscope.plans.listings.names import PRODUCT_DAY, dated, suggests_variant
 from shelfscope.plans.options import panels
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
-from shelfscope.streaming.runner import first_arrivals, run_available
+from shelfscope.streaming.runner import first_arrivals, run_stream
 
-_PANEL_SCHEMA = (
-    "list_date date, product_name string, capture_id bigint, "
-    "options array<struct<option_name string, price_text string>>"
-)
-_QUEUE_SCHEMA = (
-    "list_date date, product_name string, n_rows bigint, n_tries bigint, is_pending boolean"
-)
+
+def variant_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The priced ``options`` per product and day that ``follow_option_panels`` keeps."""
+    schema = (
+        "list_date date, product_name string, capture_id bigint, options array<struct<"
+        "option_name string, option_price string, list_price string, discount_rate string, "
+        "sale_price string, sold_out boolean>>"
+    )
+    return KeyedTable(spark, f"{output_path}/options", schema, PRODUCT_DAY)
+
+
+def lookup_queue(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The lookups that ``follow_pending_lookups`` knows of, pending or not."""
+    schema = (
+        "list_date date, product_name string, n_rows bigint, n_tries bigint, is_pending boolean"
+    )
+    return KeyedTable(spark, f"{output_path}/queue", schema, PRODUCT_DAY)
 
 
 def follow_option_panels(
-    spark: SparkSession, screens_path: str, output_path: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    screens_path: str,
+    output_path: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the options of each product's latest panel of the day, and return them with prices.
 
@@ -31,9 +45,10 @@ def follow_option_panels(
     """
     screens = OPTION_SCREENS.stream(spark, screens_path, files_per_batch)
     latest = panels.latest_panels(panels.read_panels(screens))
-    table = KeyedTable(spark, f"{output_path}/options", _PANEL_SCHEMA, PRODUCT_DAY)
-    run_available(latest, output_path, lambda updated, _: table.upsert(updated))
-    priced = panels.priced_rows(table.read())
+    latest = latest.withColumn("options", panels.priced_options())
+    table = variant_table(spark, output_path)
+    run_stream(latest, lambda updated, _: table.upsert(updated), output_path, poll_seconds)
+    priced = panels.option_rows(table.read(), F.col("options"))
     return priced.select(*PRODUCT_DAY, "option_no", "capture_id", *panels.PRICED_COLUMNS)
 
 
@@ -43,6 +58,7 @@ def follow_pending_lookups(
     screens_path: str,
     output_path: str,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the ``queue`` of listed products whose variants are still unknown, and return it.
 
@@ -69,6 +85,6 @@ def follow_pending_lookups(
             ((F.count("row_no") > 0) & (F.count_if("settles") == 0)).alias("is_pending"),
         )
     )
-    queue = KeyedTable(spark, f"{output_path}/queue", _QUEUE_SCHEMA, PRODUCT_DAY)
-    run_available(lookups, output_path, lambda updated, _: queue.upsert(updated))
+    queue = lookup_queue(spark, output_path)
+    run_stream(lookups, lambda updated, _: queue.upsert(updated), output_path, poll_seconds)
     return queue.read().where("is_pending").drop("is_pending")

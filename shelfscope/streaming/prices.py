@@ -11,12 +11,16 @@ from shelfscope.plans.audit.watchlist import ROW, checkable, watchlist_rows
 from shelfscope.session import materialize
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import CAPTURE_ORDER, OFFER_PAGES, SELLER_RULES, SHEET_ROWS
-from shelfscope.streaming.runner import run_available
+from shelfscope.streaming.runner import run_stream
 
-_ALERT_SCHEMA = (
-    "book_id bigint, row_no bigint, recorded_price bigint, capture_id bigint, landed_price bigint, "
-    "lowest_price bigint, is_open boolean"
-)
+
+def alert_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The watchlist rows that ``follow_offer_prices`` has seen a price for, alerted or not."""
+    schema = (
+        "book_id bigint, row_no bigint, recorded_price bigint, capture_id bigint, "
+        "landed_price bigint, lowest_price bigint, is_open boolean"
+    )
+    return KeyedTable(spark, f"{output_path}/alerts", schema, ROW)
 
 
 def follow_offer_prices(
@@ -26,6 +30,7 @@ def follow_offer_prices(
     sheets_path: str,
     output_path: str,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Open, update and close ``alerts`` under ``output_path``, and return the open ones.
 
@@ -42,12 +47,12 @@ def follow_offer_prices(
         .agg(latest.alias("latest"), F.min("landed_price").alias("lowest_price"))
         .select("url", "latest.*", "lowest_price")
     )
-    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERT_SCHEMA, ROW)
+    alerts = alert_table(spark, output_path)
 
     def write_batch(updated: DataFrame, _: int) -> None:
         rows = lookup(watched, updated, ["url"], spread_by=ROW, how="inner").drop("url")
         differs = F.col("landed_price") != F.col("recorded_price")
         alerts.upsert(materialize(rows.withColumn("is_open", differs)))
 
-    run_available(prices, output_path, write_batch)
+    run_stream(prices, write_batch, output_path, poll_seconds)
     return alerts.read().where("is_open").drop("is_open")

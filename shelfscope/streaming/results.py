@@ -10,12 +10,16 @@ from shelfscope.plans.search.scenarios import SCENARIO_KEY
 from shelfscope.session import materialize
 from shelfscope.sources.outputs import VersionedTable
 from shelfscope.sources.tables import RESULT_PAGES, SEARCH_PRODUCTS, SHEET_ROWS
-from shelfscope.streaming.runner import first_arrivals, run_available
+from shelfscope.streaming.runner import first_arrivals, run_stream
 
-_LOG_SCHEMA = (
-    "capture_id bigint, book_id bigint, row_no bigint, platform string, n_mismatch bigint, "
-    "verdict string, strict_verdict string"
-)
+
+def verdict_log(spark: SparkSession, output_path: str) -> VersionedTable:
+    """The verdicts of each batch of ``follow_result_pages``."""
+    schema = (
+        "capture_id bigint, book_id bigint, row_no bigint, platform string, n_mismatch bigint, "
+        "verdict string, strict_verdict string"
+    )
+    return VersionedTable(spark, f"{output_path}/verdicts", schema)
 
 
 def follow_result_pages(
@@ -25,6 +29,7 @@ def follow_result_pages(
     products_path: str,
     output_path: str,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Log one verdict per captured page of a valid scenario, in ``verdicts``, and return the log.
 
@@ -35,7 +40,7 @@ def follow_result_pages(
         matching.as_searches(scenarios.valid(rows)), SEARCH_PRODUCTS.read(spark, products_path)
     )
     expected = materialize(expected.select(*SCENARIO_KEY, "expected_titles"))
-    log = VersionedTable(spark, f"{output_path}/verdicts", _LOG_SCHEMA)
+    log = verdict_log(spark, output_path)
 
     def write_batch(results: DataFrame, batch_no: int) -> None:
         lists = lookup(results, expected, SCENARIO_KEY, spread_by=["capture_id"], how="inner")
@@ -45,5 +50,5 @@ def follow_result_pages(
 
     arriving = pages.read_results(RESULT_PAGES.stream(spark, pages_path, files_per_batch))
     arriving = arriving.select("capture_id", *SCENARIO_KEY, "titles")
-    run_available(first_arrivals(arriving, ["capture_id"]), output_path, write_batch)
+    run_stream(first_arrivals(arriving, ["capture_id"]), write_batch, output_path, poll_seconds)
     return log.read_all().drop("version")

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from shelfscope.session import materialize
 
 
-def run_available(
-    stream: DataFrame, output_path: str, write_batch: Callable[[DataFrame, int], None]
+def run_stream(
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], object],
+    output_path: str,
+    poll_seconds: int | None,
 ) -> None:
-    """Hand each batch of new or updated rows to ``write_batch``, until no files are waiting.
+    """Hand each batch of new or updated rows to ``write_batch``, until the stream ends.
 
     The batch is materialized first, so it can be read many times while its state is updated once.
     After a stop the last batch may be handed over again, so ``write_batch`` must be idempotent.
@@ -22,8 +25,11 @@ def run_available(
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_no: write_batch(materialize(batch), batch_no))
         .option("checkpointLocation", f"{output_path}/checkpoint")
-        .trigger(availableNow=True)
     )
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     writer.start().awaitTermination()
 
 

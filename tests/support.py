@@ -40,7 +40,9 @@ def save(folder: Path, table: Table, rows: Iterable[tuple]) -> str:
     path = Path(table.path(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
     part = path / f"part-{len(list(path.iterdir()))}.parquet"
-    pq.write_table(arrow_table(table.schema, rows), part)
+    # A running stream must not find the file before it is complete.
+    pq.write_table(arrow_table(table.schema, rows), path / "_incoming")
+    (path / "_incoming").rename(part)
     return str(path)
 
 

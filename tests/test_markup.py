@@ -130,6 +130,13 @@ def test_listed_paths_lead_back_to_their_texts(spark):
     assert rows_of(read) == [("1", "1"), ("23", "23"), ("3", "3"), ("4", "4")]
 
 
+def test_a_batch_without_any_markup(spark):
+    pages = frame(spark, "body string, path string", [(None, '//*[@id="a"]/b[1]')])
+    items = markup.html_items(pages, "li.x", {"link": HtmlField("a", "href")}, container="#a")
+    assert rows_of(items, "items") == rows_of(markup.html_paths(pages), "elements") == [([],)]
+    assert rows_of(markup.html_texts_at(pages, {"text": "path"})) == [(None,)]
+
+
 def test_broken_dumps_are_flagged_and_give_nothing(spark):
     broken = [None, "", "busy", "<a t='1'>", "<a t='1'></b>", "<a t='&'/>", "<a/>x", "<a/><a/>"]
     sound = "<?xml version='1.0' encoding='EUC-KR'?><a t='가&#10;'><!-- <a t='c'/> --><a/></a>"

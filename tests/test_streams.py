@@ -1,5 +1,8 @@
 """Streams end in the batch answer, whatever the batches and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +12,7 @@ from shelfscope.sources import tables
 from shelfscope.statements import statement
 from shelfscope.streaming import catalog, census, options, prices, results
 from shelfscope.streaming.queries import stream_first_seen_cards
-from tests.support import assert_matches_sql, duck, rows_of, stopped_at
+from tests.support import assert_matches_sql, duck, rows_of, save, stopped_at
 
 # Each stream's job, its arriving and its standing inputs, and the table that it keeps.
 STREAMS = {
@@ -83,6 +86,37 @@ def test_stream_survives_stops(spark, odd_tables, tmp_path, name):
         assert_matches_sql(rejected, broken, odd_tables)
 
 
+def test_a_running_watch_opens_and_closes_an_alert(spark, tmp_path):
+    def deliver(capture_id, hour, price):
+        page = capture_id, datetime(2024, 3, 1, hour), "u", "s", f"<p id=a>{price}<p id=b>무료"
+        return save(tmp_path, tables.OFFER_PAGES, [page])
+
+    def alerts_after(*page):
+        deliver(*page)
+        spark.streams.active[0].processAllAvailable()
+        alerts = prices.alert_table(spark, paths[-1]).read()
+        return rows_of(alerts, "landed_price", "lowest_price", "is_open")
+
+    paths = (
+        deliver(1, 9, "100원"),
+        save(tmp_path, tables.SELLER_RULES, [("s", '//*[@id="a"]', '//*[@id="b"]', None, None)]),
+        save(tmp_path, tables.SHEET_ROWS, [(1, "watchlist", 2, [*[""] * 5, "100", "u"])]),
+        str(tmp_path / "out"),
+    )
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(prices.follow_offer_prices, spark, *paths, poll_seconds=1)
+        try:
+            while not spark.streams.active and not job.done():
+                time.sleep(0.1)
+            assert alerts_after(2, 11, "120원") == [(120, 100, True)]
+            assert alerts_after(3, 10, "90원") == [(120, 90, True)]
+            assert alerts_after(4, 12, "100원") == [(100, 90, False)]
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert job.result().collect() == []
+
+
 def assert_each_card_once(emitted, data_dir):
     columns = ", ".join(emitted.columns)
     seen = duck(data_dir).sql(f"SELECT {columns} FROM ({statement('usable_sightings')})").fetchall()
