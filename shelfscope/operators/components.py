@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.skew import SaltedGroups, lookup
-from shelfscope.session import materialize
+from shelfscope.session import materialize, materialize_as_table
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _stars(edges: DataFrame) -> DataFrame:
     """Turn edges from a greater ``node`` to a lesser ``root`` into one star per component."""
-    edges = materialize(_shortcut_in_tasks(edges))
+    edges = materialize_as_table(_shortcut_in_tasks(edges))
     inner = materialize(_inner_nodes(edges))
     if inner.isEmpty():
         return edges
@@ -41,7 +41,7 @@ def _stars(edges: DataFrame) -> DataFrame:
     core = _stars(_small_star(_large_star(tagged.where("is_inner").drop("is_inner"))))
     leaves = tagged.where(F.col("is_inner").isNull())
     leaves = lookup(leaves, core.toDF("root", "top"), ["root"], spread_by=["node"])
-    return materialize(core.union(leaves.select("node", F.coalesce("top", "root"))))
+    return materialize_as_table(core.union(leaves.select("node", F.coalesce("top", "root"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

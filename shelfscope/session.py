@@ -66,13 +66,23 @@ def partition_count(df: DataFrame) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any lost executor.
 
-    Meant for rows that are costly to make and read by several branches, such as parsed pages,
-    and for cutting the lineage of loops.
+    Meant for rows that are costly to make and read by several branches, such as parsed pages.
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose real size Catalyst can see. Meant for loops.
+
+    A checkpoint keeps the estimated size of its plan. Joins multiply estimates, so in a loop they
+    grow to millions of digits and stall the planner.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -68,7 +68,8 @@ class SqlTable:
         n_keys = changes.count()
         if not n_keys:
             return 0
-        rows = changes.select(*self._column_names or "*").withColumnsRenamed(self._column_names)
+        written = list(self._column_names) or changes.columns
+        rows = changes.select(*written).withColumnsRenamed(self._column_names)
         keys = [self._column_names.get(key, key) for key in self._keys]
         with self._work_table(rows) as loaded, self._work_table(rows) as staged:
             self._write(rows, loaded, "append")

@@ -1,6 +1,7 @@
 """The general operators against the plain Spark or Python that they stand in for."""
 
 import random
+import re
 import unicodedata
 from datetime import datetime, timedelta
 from itertools import combinations, product
@@ -176,7 +177,7 @@ def test_patching_cells(spark):
 
 
 @pytest.mark.parametrize("rows_per_batch", ["1", "10000"])
-def test_components_of_chains_stars_and_cycles(spark, rows_per_batch):
+def test_components_of_chains_stars_and_cycles(spark, rows_per_batch, capsys):
     nodes = random.Random(2).sample(range(1000), 150)
     chain, star, cycle = nodes[:70], nodes[70:140], nodes[140:]
     links = [*zip(chain, chain[1:]), *product(star[:1], star), *zip(cycle, cycle[1:] + cycle[:1])]
@@ -185,6 +186,10 @@ def test_components_of_chains_stars_and_cycles(spark, rows_per_batch):
     parts = (chain, star, cycle)
     assert rows_of(roots) == sorted((n, min(part)) for part in parts for n in part if n > min(part))
 
+    # An estimate that multiplied from pass to pass would stall the planner on long chains.
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[0-9.]+ (B|KiB)", capsys.readouterr().out)
+
 
 def jaccard(one, other):
     plain = ("".join(unicodedata.normalize("NFKC", t).lower().split()) for t in (one, other))
