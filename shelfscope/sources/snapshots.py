@@ -17,6 +17,10 @@ LEGACY_FIELDS = {
     "spec": "상세스펙",
 }
 
+# How each product begins, as its field names are escaped. Inside a text a quote has a backslash
+# before it, and the quote that ends a text has none after it, so this occurs nowhere else.
+_PRODUCT_START = r'{"\u'
+
 
 def catalog_snapshots(spark: SparkSession, path: str) -> VersionedTable:
     """The catalog's versions, as JSON records. A missing folder is an empty catalog."""
@@ -26,9 +30,19 @@ def catalog_snapshots(spark: SparkSession, path: str) -> VersionedTable:
 def read_legacy_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of products under the legacy field names.
 
+    The array is a single line of any size, which Spark's JSON source would read in one task. So
+    files are cut where products begin, and each piece is completed to an array of its own.
     A broken file or a product without a name fails the job, so no product is lost unnoticed.
     """
-    schema = ", ".join(f"`{legacy}` string" for legacy in LEGACY_FIELDS.values())
-    products = spark.read.schema(schema).options(**JSON_OPTIONS).json(path).toDF(*LEGACY_FIELDS)
+    files = spark.read.options(**JSON_OPTIONS).text(path, lineSep=_PRODUCT_START)
+    piece = F.btrim("value", F.lit(" \t\r\n"))
+    if files.where(piece.endswith("]")).count() != len(files.inputFiles()):
+        raise ValueError(f"not every file in {path} is one complete JSON array")
+
+    opened = F.concat(F.when(piece.startswith("["), "").otherwise(f"[{_PRODUCT_START}"), piece)
+    closed = F.regexp_replace(opened, r",\z", "]")
+    fields = ", ".join(f"`{legacy}` string" for legacy in LEGACY_FIELDS.values())
+    array = F.from_json(closed, f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    products = files.where(piece != "[").select(F.inline(array)).toDF(*LEGACY_FIELDS)
     nameless = F.raise_error(f"a product in {path} has no {LEGACY_FIELDS['model_name']}")
     return products.withColumn("model_name", F.coalesce("model_name", nameless))

@@ -15,9 +15,9 @@ from shelfscope.plans.intake.jobs import ingest_captures
 from shelfscope.plans.search import matching, queries
 from shelfscope.sources.databases import SqlTable, upsert_statement
 from shelfscope.sources.outputs import DailyTable, KeyedTable, VersionedTable, publish
-from shelfscope.sources.snapshots import LEGACY_FIELDS, catalog_snapshots
+from shelfscope.sources.snapshots import LEGACY_FIELDS, catalog_snapshots, read_legacy_catalog
 from shelfscope.sources.tables import SEARCH_PRODUCTS
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, settings
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 AWKWARD_TEXTS = [None, "", " padded ", 'a "quoted", text', "two\nlines", "c\r\nr", "back\\", "😀한"]
@@ -126,12 +126,40 @@ def test_legacy_catalog_is_migrated_without_loss(spark, tmp_path):
     assert rows_of(migrated) == products
 
 
+def test_one_large_legacy_file_is_read_by_many_tasks(spark, tmp_path):
+    like_json = ["{", "}, {", '"}]', "[", '[{"가격": "1"}]', json.dumps([{"가격": "1"}])]
+    products = [(f"북 {n:04}", *(like_json * 2)[n % 6 :][:4]) for n in range(2000)]
+    write_legacy_file(tmp_path / "all.json", products)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4099"}):
+        legacy = read_legacy_catalog(spark, str(tmp_path / "all.json"))
+        assert legacy.select(F.spark_partition_id()).distinct().count() > 50
+        assert rows_of(legacy) == products
+
+
+def test_legacy_files_in_other_spellings_are_read_too(spark, tmp_path):
+    (tmp_path / "empty.json").write_text("[]")
+    (tmp_path / "indented.json").write_text(json.dumps([{"제품모델명": n} for n in "ab"], indent=2))
+    (tmp_path / "plain.json").write_text('[{"가격": "1", "제품모델명": "c"}]', encoding="utf-8")
+    assert rows_of(read_legacy_catalog(spark, str(tmp_path)), "model_name") == list(zip("abc"))
+
+
 # These files are damaged on purpose.
-@pytest.mark.parametrize("damaged", ['[{"제품모델명": "a"}, {"제품', "busy", '[{"name": "a"}]'])
-def test_an_unreadable_legacy_file_publishes_nothing(spark, tmp_path, damaged):
+@pytest.mark.parametrize(
+    ("damaged", "error"),
+    [
+        ('[{"제품모델명": "a"}, {"제품', ValueError),
+        (json.dumps([{"제품모델명": "a"}]).replace("]", ", "), ValueError),
+        ("busy", ValueError),
+        ("", ValueError),
+        (json.dumps([{"제품모델명": "a"}] * 2).replace(",", ""), SPARK_ERRORS),
+        ('[{"제품모델명": a}]', SPARK_ERRORS),
+        ('[{"name": "a"}]', SPARK_ERRORS),
+    ],
+)
+def test_an_unreadable_legacy_file_publishes_nothing(spark, tmp_path, damaged, error):
     write_legacy_file(tmp_path / "legacy" / "a.json", [("a", "1", "i", "d", "s")])
     (tmp_path / "legacy" / "b.json").write_text(damaged, encoding="utf-8")
-    with pytest.raises(SPARK_ERRORS):
+    with pytest.raises(error):
         migrate_legacy_catalog(spark, str(tmp_path / "legacy"), str(tmp_path / "snapshot"))
     assert catalog_snapshots(spark, str(tmp_path / "snapshot")).versions() == []
 
