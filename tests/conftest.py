@@ -1,6 +1,7 @@
-"""The Spark session and the sample tables that all tests share."""
+"""The Spark session, the tables and the database that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -46,3 +47,10 @@ def empty_tables(spark, tmp_path_factory) -> str:
     for table in INPUT_TABLES:
         save(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> str:
+    """The url of an in-memory database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

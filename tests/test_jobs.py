@@ -17,8 +17,9 @@ from shelfscope.plans.intake.jobs import import_listing_sheets, quarantine_input
 from shelfscope.plans.options.jobs import backfill_options, expand_day, option_table
 from shelfscope.plans.search.jobs import reconcile_results
 from shelfscope.sources import tables
+from shelfscope.sources.databases import SqlTable
 from shelfscope.sources.outputs import VersionedTable
-from shelfscope.sources.snapshots import catalog_snapshots
+from shelfscope.sources.snapshots import LEGACY_FIELDS, catalog_snapshots
 from shelfscope.statements import statement
 from tests.support import assert_matches_sql, duck, rows_of, save, stopped_at
 
@@ -74,6 +75,17 @@ def test_sync_upserts_only_changes_and_a_second_one_finds_none(spark, tmp_path,
     assert product("cheaper", 9) in rows_of(snapshots.read(0))
 
 
+def test_sync_into_a_sql_table_with_the_legacy_columns(spark, shop, database):
+    types = ", ".join(f"`{name}` varchar(99)" for name in LEGACY_FIELDS.values())
+    options = {"createTableColumnTypes": types}
+    stored = catalog_snapshots(spark, shop[1]).read().withColumnsRenamed(LEGACY_FIELDS)
+    stored.write.jdbc(database, "products", properties=options)
+
+    table = SqlTable(spark, database, "products", ["model_name"], options, LEGACY_FIELDS)
+    published = sync_catalog(spark, *shop, table=table)
+    assert rows_of(table.read()) == rows_of(published.drop("change"))
+
+
 @pytest.mark.parametrize("step", ["products/version=0", "snapshot/version=1"])
 def test_a_stopped_sync_loses_no_change(spark, tmp_path, shop, step):
     with stopped_at(step):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from shelfscope import registry
-from tests.support import plan_of, settings
+from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
+from shelfscope.statements import statement
+from tests.support import assert_matches_sql, plan_of, settings
 
 QUERIES = registry.queries()
 
@@ -56,6 +58,16 @@ def test_scans_read_only_what_is_needed(plan_for):
     assert "body" not in plan_for("scenario_urls")
 
 
+def test_inputs_may_be_divided_by_day(spark, odd_tables, tmp_path):
+    for table in (DAILY_LISTING, OPTION_SCREENS):
+        rows = table.load(spark, odd_tables).coalesce(1)
+        rows.write.parquet(table.path(str(tmp_path)), partitionBy="list_date")
+    for name in ("option_expansion", "stream_pending_lookups"):
+        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), statement(name), odd_tables)
+    two_days = plan_of(QUERIES["listing_day_comparison"](spark, str(tmp_path)))
+    assert "PartitionFilters: [list_date" in two_days
+
+
 def test_first_pages_are_cut_before_the_shuffle(plan_for):
     limits = nodes(plan_for("scenario_expected_titles"), "WindowGroupLimit")
     assert any("20, Partial" in node for node in limits)

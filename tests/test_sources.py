@@ -2,7 +2,6 @@
 
 import csv
 import json
-import uuid
 from datetime import date, datetime
 
 import pytest
@@ -164,13 +163,6 @@ def test_an_unreadable_legacy_file_publishes_nothing(spark, tmp_path, damaged, e
     assert catalog_snapshots(spark, str(tmp_path / "snapshot")).versions() == []
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """The url of an in-memory database inside Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def test_a_search_runs_inside_the_database(spark, odd_tables, database):
     products = SEARCH_PRODUCTS.load(spark, odd_tables)
     products.write.jdbc(database, "products")
