@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -84,31 +85,8 @@ class Pages:
     """
 
     def __init__(self, bodies: pa.Array):
-        encoded = bodies.fill_null("").cast(pa.large_binary())
-        cut = pc.replace_substring_regex(encoded, _TAG, _CUT + rb"\0" + _CUT)
-        pieces = pc.split_pattern(pc.binary_replace_slice(cut, 0, 0, _CUT), _CUT)
-        tag_places = np.arange(0, len(pieces.values), 2)
-        self.roots = pieces.offsets.to_numpy()[:-1].astype(np.int64) // 2
-
-        following = pieces.values.take(tag_places + 1)
-        self._text = following.buffers()[2].to_pybytes()
-        self._text_starts = np.append(0, pc.binary_length(following).to_numpy().cumsum())
-
-        # Most tags are spelled alike, so each spelling is looked at only once.
-        tags = pieces.values.take(tag_places).dictionary_encode()
-        self._spellings, self._spelling = tags.dictionary.cast(pa.string()), tags.indices.to_numpy()
-        names = pc.extract_regex(self._spellings, r"^<(?P<name>/?[a-zA-Z][^\s/>]*)").flatten()[0]
-        names = pc.utf8_lower(names.fill_null("")).dictionary_encode()
-        self._names = np.array(names.dictionary.to_pylist(), dtype=object)
-        self._name = names.indices.to_numpy()[self._spelling]
-        self.is_element = np.array([name[:1] not in "/" for name in self._names])[self._name]
-
-        is_empty = np.array(pc.match_substring_regex(self._spellings, _WITHOUT_CONTENT))
-        outline = np.where(is_empty[self._spelling], self._name[0], self._name)
-        nested = cache(lambda page: _nest(self._names[np.frombuffer(page, outline.dtype)]))
-        spans = zip(self.roots.tolist(), [*self.roots[1:].tolist(), len(outline)])
-        trees = [nested(outline[start:end].tobytes()) + start for start, end in spans]
-        self.parents, self._ends = np.concatenate(trees, axis=1)
+        self._name_tags(self._split(bodies))
+        self._nest_tags()
         self._places = {}
 
     def select(self, steps: list[Step], scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +143,46 @@ class Pages:
                 paths[element] = f"{above}/{name}[{place}]"
         return paths
 
+    def _split(self, bodies: pa.Array) -> pa.Array:
+        """Cut each page into an empty root tag, text, tag, text and so on, and return the tags.
+
+        The texts are kept end to end, so that an element's text is one slice of them.
+        """
+        encoded = bodies.fill_null("").cast(pa.large_binary())
+        marked = pc.replace_substring_regex(encoded, _TAG, _CUT + rb"\0" + _CUT)
+        pieces = pc.split_pattern(pc.binary_replace_slice(marked, 0, 0, _CUT), _CUT)
+        self.roots = pieces.offsets.to_numpy()[:-1].astype(np.int64) // 2
+
+        tag_places = np.arange(0, len(pieces.values), 2)
+        texts = pieces.values.take(tag_places + 1)
+        self._text = texts.buffers()[2].to_pybytes()
+        self._text_starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
+        return pieces.values.take(tag_places)
+
+    def _name_tags(self, tags: pa.Array) -> None:
+        """Give each tag an index into ``_spellings``, its whole text, and one into ``_names``.
+
+        A name is like ``div`` or ``/div``, and empty for roots and comments. Most tags are spelled
+        alike, and each spelling is looked at only once.
+        """
+        tags = tags.dictionary_encode()
+        self._spellings, self._spelling = tags.dictionary.cast(pa.string()), tags.indices.to_numpy()
+        names = pc.extract_regex(self._spellings, r"^<(?P<name>/?[a-zA-Z][^\s/>]*)").flatten()[0]
+        names = pc.utf8_lower(names.fill_null("")).dictionary_encode()
+        self._names = np.array(names.dictionary.to_pylist(), dtype=object)
+        self._name = names.indices.to_numpy()[self._spelling]
+        self.is_element = np.array([name[:1].isalpha() for name in self._names])[self._name]
+
+    def _nest_tags(self) -> None:
+        """Find each tag's parent and end. Pages from one template nest alike and share the work."""
+        is_empty = np.array(pc.match_substring_regex(self._spellings, _WITHOUT_CONTENT))
+        no_name = self._name[self.roots[0]]
+        outline = np.where(is_empty[self._spelling], no_name, self._name)
+        nested = cache(lambda page: _nest(self._names[np.frombuffer(page, outline.dtype)]))
+        spans = pairwise([*self.roots.tolist(), len(outline)])
+        trees = [nested(outline[start:end].tobytes()) + start for start, end in spans]
+        self.parents, self._ends = np.concatenate(trees, axis=1)
+
     def _fitting(self, tags: np.ndarray, step: Step) -> np.ndarray:
         """The indexes of the ``tags`` that fit ``step``. Attributes, being costly, come last."""
         named = (self._names == step.name)[self._name[tags]] if step.name else self.is_element[tags]

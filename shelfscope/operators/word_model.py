@@ -69,16 +69,9 @@ def with_chances(
             "seen", prior, lambda score, n: score + F.log((n[index] - own + SMOOTHING) / whole)
         )
 
-    def add(total: Column, weight: Column) -> Column:
-        return total + weight
-
-    return (
-        evidence.withColumn("scores", F.transform(labels, log_score))
-        .withColumn("weights", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))))
-        .withColumn("total", F.aggregate("weights", F.lit(0.0), add))
-        .withColumn("shares", F.transform("weights", lambda weight: weight / F.col("total")))
-        .select(*texts.columns, F.map_from_arrays(labels, "shares").alias("chances"))
-    )
+    scored = evidence.withColumn("scores", F.transform(labels, log_score))
+    chances = F.map_from_arrays(labels, _softmax(F.col("scores")))
+    return scored.select(*texts.columns, chances.alias("chances"))
 
 
 def likeliest(chances: Column) -> Column:
@@ -87,6 +80,18 @@ def likeliest(chances: Column) -> Column:
     return F.array_min(ranks)["label"]
 
 
+def _softmax(scores: Column) -> Column:
+    """Log scores as shares of their total, which is summed in logs so that it cannot underflow."""
+
+    def add(total: Column, score: Column) -> Column:
+        return F.greatest(total, score) + F.log1p(F.exp(-F.abs(total - score)))
+
+    def shares(total: Column) -> Column:
+        return F.transform(scores, lambda score: F.exp(score - total))
+
+    return F.aggregate(scores, F.lit(float("-inf")), add, shares)
+
+
 def _words(text: str) -> Column:
     return F.array_union(F.array(F.lit(_ANY_TEXT)), F.split(F.lower(text), f"{SPACE}+"))
 

@@ -1,13 +1,14 @@
 """What the physical plans must be like for the jobs to work on large tables."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
 from shelfscope import registry
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
 from shelfscope.statements import statement
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, plan_of, rows_of, save, settings
 
 QUERIES = registry.queries()
 
@@ -68,6 +69,14 @@ def test_inputs_may_be_divided_by_day(spark, odd_tables, tmp_path):
     assert "PartitionFilters: [list_date" in two_days
 
 
+def test_a_huge_panel_is_read_to_its_end(spark, tmp_path):
+    options = "".join(f'<node text="맛 {n}"/><node text="{n}원"/>' for n in range(1, 50_001))
+    panel = 1, datetime(2024, 3, 14), "사탕 옵션", date(2024, 3, 14), "buy", f"<all>{options}</all>"
+    save(tmp_path, OPTION_SCREENS, [panel])
+    read = rows_of(QUERIES["option_prices"](spark, str(tmp_path)), "option_no", "option_price")
+    assert read == [(n, str(n)) for n in range(1, 50_001)]
+
+
 def test_first_pages_are_cut_before_the_shuffle(plan_for):
     limits = nodes(plan_for("scenario_expected_titles"), "WindowGroupLimit")
     assert any("20, Partial" in node for node in limits)

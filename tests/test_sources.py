@@ -109,7 +109,8 @@ def test_capture_files_are_read_byte_for_byte(spark, tmp_path):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(body.encode())
     captures = ingest_captures(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert rows_of(captures.drop("path")) == [(None, "y", 1), (1, bodies["1.html"], 10), (20, "x", 1)]
+    expected = [(None, "y", 1), (1, bodies["1.html"], 10), (20, "x", 1)]
+    assert rows_of(captures.drop("path")) == expected
 
 
 def write_legacy_file(path, products):
