@@ -24,11 +24,6 @@ def product_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, PRODUCT_KEY)
 
 
-def fill_product_table(table: KeyedTable | SqlTable, stored: DataFrame) -> int:
-    """Load the stored catalog into a new product table, and return the number of keys written."""
-    return table.upsert(stored.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-
-
 def upsert_products(table: KeyedTable | SqlTable, products: DataFrame) -> int:
     """Write sighted ``products`` to the table, all or nothing; return the number of keys."""
     rows = products.select(*PRODUCT_COLUMNS, F.col("captured_at").alias("updated_at"))
@@ -37,6 +32,23 @@ def upsert_products(table: KeyedTable | SqlTable, products: DataFrame) -> int:
     return n_keys
 
 
+def update_product_table(
+    spark: SparkSession, pages_path: str, catalog_path: str, output_path: str
+) -> DataFrame:
+    """Write every product's latest card to ``products`` under ``output_path``, and return that.
+
+    A table that does not exist yet is first filled from the Parquet catalog at ``catalog_path``.
+    Unlike the sync, this also writes unchanged products, so ``updated_at`` is their last sighting.
+    """
+    table = product_table(spark, f"{output_path}/products")
+    if not table.exists():
+        stored = CATALOG_SNAPSHOT.read(spark, catalog_path)
+        table.upsert(stored.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
+    found = cards.delivered_cards(LISTING_PAGES.read(spark, pages_path))
+    upsert_products(table, materialize(cards.latest_products(found)))
+    return table.read()
+
+
 def sync_catalog(
     spark: SparkSession,
     pages_path: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import DEFAULT_AS_OF
 from shelfscope.plans.catalog import cards, changes, history, identity, jobs
-from shelfscope.session import materialize, scratch_folder
+from shelfscope.session import scratch_folder
 from shelfscope.sources.snapshots import catalog_snapshots
 from shelfscope.sources.tables import CATALOG_SNAPSHOT, LISTING_PAGES, SEARCH_PRODUCTS
 
@@ -34,11 +34,8 @@ def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The website's product table after every product's latest card was written to it."""
-    table = jobs.product_table(spark, scratch_folder(spark, "product-table"))
-    jobs.fill_product_table(table, CATALOG_SNAPSHOT.load(spark, data_dir))
-    products = cards.latest_products(_delivered_cards(spark, data_dir))
-    jobs.upsert_products(table, materialize(products))
-    return table.read()
+    pages, stored = LISTING_PAGES.path(data_dir), CATALOG_SNAPSHOT.path(data_dir)
+    return jobs.update_product_table(spark, pages, stored, scratch_folder(spark, "product-table"))
 
 
 def catalog_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:

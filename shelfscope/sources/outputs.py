@@ -127,6 +127,10 @@ class KeyedTable:
         self._log = VersionedTable(spark, path, schema)
         self._keys = keys
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return bool(self._log.versions())
+
     def upsert(self, changes: DataFrame) -> int:
         """Insert or overwrite ``changes``, one per key, all or nothing, and return their number.
 

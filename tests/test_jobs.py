@@ -11,7 +11,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shelfscope.plans.audit.jobs import audit_watchlist
-from shelfscope.plans.catalog.jobs import product_table, replay_catalog_runs, sync_catalog
+from shelfscope.plans.catalog.jobs import (
+    product_table,
+    replay_catalog_runs,
+    sync_catalog,
+    update_product_table,
+)
 from shelfscope.plans.census.jobs import report_test_runs, take_census
 from shelfscope.plans.intake.jobs import import_listing_sheets, quarantine_inputs
 from shelfscope.plans.options.jobs import backfill_options, expand_day, option_table
@@ -109,6 +114,24 @@ def test_only_a_missing_snapshot_is_an_empty_catalog(spark, tmp_path, shop):
     assert catalog_snapshots(spark, snapshot).versions() == [0]
 
 
+def test_a_table_update_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, shop, caplog):
+    arguments = shop[0], tables.CATALOG_SNAPSHOT.path(str(tmp_path)), shop[2]
+    with stopped_at("products/version=1"):
+        update_product_table(spark, *arguments)
+    untouched = product_table(spark, f"{shop[2]}/products").read()
+    assert rows_of(untouched, "updated_at") == [(None,)] * 3
+
+    caplog.set_level("INFO", "shelfscope")
+    for _ in range(2):
+        assert rows_of(update_product_table(spark, *arguments)) == [
+            (*product("cheaper", 7), EVENING),
+            (*product("gone", 5), None),
+            (*product("new", 3), MORNING),
+            (*product("same", 1), MORNING),
+        ]
+    assert "upserted 3 products" in caplog.text
+
+
 def test_a_restarted_replay_has_each_run_once(spark, tmp_path, shop):
     arguments = shop[0], tables.CATALOG_SNAPSHOT.path(str(tmp_path)), shop[2]
     with stopped_at("snapshot/version=0"):
