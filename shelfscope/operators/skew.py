@@ -60,6 +60,30 @@ def lookup(
     return groups.attach(groups.agg().join(table, list(keys)), how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table``, a scan or materialized, holds at most ``BROADCAST_BYTES``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as one side of a join: broadcast if it is measured to fit, else shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def measured_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Like ``lookup``, but a ``table`` that is measured to fit is broadcast instead."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, spread_by, how)
+
+
 def lookup_in_place(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -68,8 +92,7 @@ def lookup_in_place(
     The table is measured and, up to ``BROADCAST_BYTES``, broadcast so that the rows stay where they
     are. A larger one is repeated once per salt and joined by a shuffle.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_MIN_SALTS - 1))))
     return _salted(rows, spread_by, _MIN_SALTS).join(copies, [*keys, _SALT], "left").drop(_SALT)

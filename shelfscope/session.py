@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,15 +42,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Where it is unset, a single-machine session gets a temporary folder. A cluster does not,
-    because its executors could not read each other's files.
+    Where it is unset, a single-process session gets a temporary folder that lasts as long as the
+    process. A cluster does not, because its executors could not read each other's files.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="shelfscope-")
+        temporary = tempfile.TemporaryDirectory(prefix="shelfscope-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,16 +78,29 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose real size Catalyst can see. Meant for loops.
+    """Like ``materialize``, but as Parquet. Meant for loops and for jobs of many passes.
 
-    A checkpoint keeps the estimated size of its plan. Joins multiply estimates, so in a loop they
-    grow to millions of digits and stall the planner.
+    Catalyst sees the table's real size, whereas a checkpoint keeps the estimate of its plan, which
+    repeated joins multiply until the planner stalls. The shuffle files that led to the table are
+    freed at once, so a job needs the disk of its largest pass and not that of all passes.
     """
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 
