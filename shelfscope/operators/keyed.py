@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.skew import broadcast_if_small
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``; null sorts before any value.
@@ -29,11 +31,22 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 def merge_upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with ``changes``, one per key, inserted or written over it, nulls included."""
-    changed = changes.select(F.struct(*keys).alias("_key"))
-    untouched = target.join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
+    _, untouched = split_by_keys(target, changes, keys)
     return union_all(untouched, changes)
 
 
+def split_by_keys(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``target`` whose key is in ``changes``, and the others.
+
+    The keys are measured, and while they fit into a broadcast ``target`` is not shuffled.
+    """
+    changed = broadcast_if_small(changes.select(F.struct(*keys).alias("_key")))
+    is_changed = F.struct(*keys) == F.col("_key")
+    return target.join(changed, is_changed, "semi"), target.join(changed, is_changed, "anti")
+
+
 def changed_fields(new: Column, old: Column, fields: Sequence[str]) -> Column:
     """The names of the ``fields`` in which two structs differ; null differs from any value."""
     names = (F.when(~new[field].eqNullSafe(old[field]), field) for field in fields)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,24 +57,31 @@ class SqlTable:
         ours = {theirs: name for name, theirs in self._column_names.items()}
         return reader.load().withColumnsRenamed(ours)
 
-    def upsert(self, changes: DataFrame) -> int:
-        """Insert or overwrite ``changes``, one per key, all or nothing, and return their number.
+    def upsert(self, changes: DataFrame, removed: DataFrame | None = None) -> int:
+        """Insert or overwrite ``changes`` and drop the keys in ``removed``, all or nothing.
 
-        Executors load the rows in parallel into a table made for this call. Its distinct rows
-        (a retried task writes its rows again) are staged and then applied in one statement.
+        Executors load the rows in parallel into tables made for this call. The distinct rows (a
+        retried task writes its rows again) are staged and then applied in one transaction. Returns
+        the number of keys.
         """
         if not self._keys:
             raise ValueError(f"an upsert into {self._table} needs its key columns")
-        n_keys = changes.count()
+        removed = changes.limit(0) if removed is None else removed
+        n_keys = changes.count() + removed.count()
         if not n_keys:
             return 0
         written = list(self._column_names) or changes.columns
         rows = changes.select(*written).withColumnsRenamed(self._column_names)
         keys = [self._column_names.get(key, key) for key in self._keys]
-        with self._work_table(rows) as loaded, self._work_table(rows) as staged:
+        with ExitStack() as made:
+            loaded, staged, dropped = (made.enter_context(self._work_table(rows)) for _ in range(3))
             self._write(rows, loaded, "append")
+            self._write(removed.select(*self._keys).toDF(*keys), dropped, "append")
             self._execute(f"INSERT INTO {staged} SELECT DISTINCT * FROM {loaded}")
-            self._execute(upsert_statement(self._url, self._table, staged, rows.columns, keys))
+            self._execute(
+                upsert_statement(self._url, self._table, staged, rows.columns, keys),
+                delete_statement(self._url, self._table, dropped, keys),
+            )
         return n_keys
 
     def _bounds(self, column: str) -> tuple[int | None, int | None]:
@@ -96,14 +103,21 @@ class SqlTable:
         options = {"batchsize": "10000", "numPartitions": str(self._connections), **self._options}
         rows.write.jdbc(self._url, table, mode, options)
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._options.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self._url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()
 
@@ -129,6 +143,13 @@ def upsert_statement(
     )
 
 
+def delete_statement(url: str, table: str, staging: str, keys: Sequence[str]) -> str:
+    """The statement that drops the rows of ``table`` whose key is in ``staging``."""
+    names = (_quoted(url, key) for key in keys)
+    same_key = " AND ".join(f"{table}.{name} = s.{name}" for name in names)
+    return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
+
+
 def _is_mysql(url: str) -> bool:
     return url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The empty file that marks a published folder as complete, and the file that tells what it holds.
+COMMIT_MARKER = "_COMMITTED"
+_LABEL_FILE = "_LABEL"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
@@ -41,6 +46,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The length in bytes of the file that the path names."""
+        return self._files.getFileStatus(self._location).getLen()
+
+    def head(self, n_bytes: int) -> bytes:
+        """The first bytes of the file that the path names."""
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new subfolder, hidden from readers, whose unpublished rest is removed afterwards."""
@@ -50,8 +64,14 @@ class Folder:
         finally:
             self._files.delete(staging._location, True)
 
-    def publish_as(self, target: Folder) -> None:
-        """Rename this folder to ``target``, which must not exist, so that it appears at once."""
+    def publish_as(self, target: Folder, label: str = "") -> None:
+        """Move this folder to ``target``, which must not exist, and then mark it as complete.
+
+        On an object store the move is a copy that can stop halfway. Only the marker makes it count.
+        """
+        if label:
+            (self / _LABEL_FILE)._create(label.encode())
+        self._files.mkdirs(target._location.getParent())
         # If another writer gets there first, Hadoop moves the folder into the target instead.
         misplaced = target / self._location.getName()
         if (
@@ -60,3 +80,20 @@ class Folder:
             or misplaced.exists()
         ):
             raise FileExistsError(f"could not publish {target.path}; is another run writing it?")
+        (target / COMMIT_MARKER)._create(b"")
+
+    def published(self) -> list[str]:
+        """The names of the subfolders that were published completely."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        pattern = Folder(self.spark, f"{literal}/*/{COMMIT_MARKER}")._location
+        markers = self._files.globStatus(pattern) or []
+        return [marker.getPath().getParent().getName() for marker in markers]
+
+    def label(self) -> str:
+        """What this folder was labelled with when it was published."""
+        file = self / _LABEL_FILE
+        return file.head(1024).decode() if file.exists() else ""
+
+    def _create(self, content: bytes) -> None:
+        with closing(self._files.create(self._location, False)) as stream:
+            stream.write(bytearray(content))

@@ -1,7 +1,8 @@
 """Output tables that a stopped run cannot damage.
 
-Spark writes into a hidden folder, which is renamed once it is complete. Readers see all of a write
-or none of it, and nothing that was published is ever changed or deleted.
+Every write is a new numbered folder that counts only once it has a commit marker. Readers see all
+of a write or none of it, also where a rename is not atomic, and nothing that was published is ever
+changed or deleted.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.keyed import latest_per_key, merge_upsert
+from shelfscope.operators.keyed import latest_per_key, merge_upsert, union_all
 from shelfscope.sources.folders import Folder
 
 # Quoting as in RFC 4180, and no trimming, so that any text survives.
@@ -39,6 +40,10 @@ _OPTIONS: Mapping[str, Mapping[str, str]] = {
 
 _VERSION_FOLDER = re.compile(r"version=([0-9]+)")
 
+# The label of a version that replaces all before it, and the column that marks a dropped key.
+_WHOLE = "whole"
+_REMOVED = "_removed"
+
 
 class VersionedTable:
     """A folder of numbered writes, ``version=0``, ``version=1`` and so on.
@@ -60,50 +65,39 @@ class VersionedTable:
         self._format = file_format
 
     def versions(self) -> list[int]:
-        """The published versions, oldest first.
+        """The complete versions, oldest first.
 
-        Only a missing or empty folder has none. A folder with other content is an error, so that
-        a wrong path is never taken for an empty table.
+        A folder with content other than versions is an error, so that a wrong path is never taken
+        for an empty table.
         """
-        matches = {name: _VERSION_FOLDER.fullmatch(name) for name in self._folder.names()}
-        strays = [name for name, match in matches.items() if not match]
-        if strays:
-            raise ValueError(f"{self._folder.path} is not a versioned table: it holds {strays[0]}")
-        return sorted(int(match[1]) for match in matches.values())
+        complete = set(self._folder.published())
+        return [number for number in self._numbers() if f"version={number}" in complete]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """One version, by default the newest; no rows if nothing was published yet."""
-        return self._read(self.versions()[-1:] if version is None else [version]).drop("version")
-
-    def read_all(self, since: int = 0) -> DataFrame:
-        """The rows of all versions from ``since`` on, with a ``version`` column."""
-        return self._read([version for version in self.versions() if version >= since])
+    def label(self, version: int) -> str:
+        """What the version was labelled with when it was published."""
+        return (self._folder / f"version={version}").label()
 
-    def next_version(self) -> int:
-        """The number that the next write gets."""
-        return max(self.versions(), default=-1) + 1
-
-    def publish(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Write ``rows`` as the next version and return its number.
+    def labelled(self, label: str) -> int | None:
+        """The newest version with this label, if there is one."""
+        return next((n for n in reversed(self.versions()) if self.label(n) == label), None)
 
-        A stream passes its batch number as ``version``; if that is there, nothing is written.
-        """
-        return self.publish_files(lambda to: _write(rows, to, self._format, partition_by), version)
+    def since_label(self, prefix: str) -> list[int]:
+        """The versions from the newest whose label starts with ``prefix`` on; all without one."""
+        versions = self.versions()
+        starts = (n for n in reversed(versions[1:]) if self.label(n).startswith(prefix))
+        start = next(starts, 0)
+        return [version for version in versions if version >= start]
 
-    def publish_files(self, save: Callable[[str], None], version: int | None = None) -> int:
-        """Like ``publish``, for whatever ``save`` writes into the folder it is given."""
-        if version is None:
-            version = self.next_version()
-        elif (self._folder / f"version={version}").exists():
-            return version
-        with self._folder.staging() as staging:
-            save(staging.path)
-            staging.publish_as(self._folder / f"version={version}")
-        return version
-
-    def _read(self, versions: Sequence[int]) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
+        """One version, by default the newest; no rows if nothing was published yet."""
+        versions = self.versions()
+        if version is not None and version not in versions:
+            raise FileNotFoundError(f"{self._folder.path} has no complete version {version}")
+        return self.read_all(versions[-1:] if version is None else [version]).drop("version")
+
+    def read_all(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given versions, by default of all, with a ``version`` column."""
+        versions = self.versions() if versions is None else versions
         if not versions:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing was published in {self._folder.path}")
@@ -112,47 +106,84 @@ class VersionedTable:
         paths = [f"{self._folder.path}/version={version}" for version in versions]
         return reader.option("basePath", self._folder.path).load(paths)
 
+    def publish(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> int:
+        """Write ``rows`` as the next version and return its number."""
+        return self.publish_files(lambda to: _write(rows, to, self._format, partition_by), label)
+
+    def publish_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Publish a stream's batch, unless it is a replay of the one that was published last."""
+        label = f"batch {batch_no}"
+        if label not in map(self.label, self.versions()[-1:]):
+            self.publish(rows, label)
+
+    def publish_files(self, save: Callable[[str], None], label: str = "") -> int:
+        """Like ``publish``, for whatever ``save`` writes into the folder it is given."""
+        version = self.next_version()
+        with self._folder.staging() as staging:
+            save(staging.path)
+            staging.publish_as(self._folder / f"version={version}", label)
+        return version
+
+    def next_version(self) -> int:
+        """The number that the next write gets; that of an unfinished version is not used again."""
+        return max(self._numbers(), default=-1) + 1
+
+    def _numbers(self) -> list[int]:
+        matches = {name: _VERSION_FOLDER.fullmatch(name) for name in self._folder.names()}
+        strays = [name for name, match in matches.items() if not match]
+        if strays:
+            raise ValueError(f"{self._folder.path} is not a versioned table: it holds {strays[0]}")
+        return sorted(int(match[1]) for match in matches.values())
+
 
 class KeyedTable:
     """A Parquet table with one row per key, changed by upserts.
 
     An upsert stores only its own rows, as one more version, so it costs as much as the change and
-    not as much as the table. Reading takes each key's row from the newest version that has one.
-    Now and then an upsert writes the whole merged table, so that no read goes back further.
+    not as much as the table. Now and then it writes the whole merged table instead. Reading lays
+    the later changes over the last whole version, which is not shuffled while they are small.
     """
 
     WHOLE_EVERY = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._log = VersionedTable(spark, path, schema)
+        self._log = VersionedTable(spark, path, f"{schema}, {_REMOVED} boolean")
         self._keys = keys
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
         return bool(self._log.versions())
 
-    def upsert(self, changes: DataFrame) -> int:
-        """Insert or overwrite ``changes``, one per key, all or nothing, and return their number.
+    def upsert(self, changes: DataFrame, removed: DataFrame | None = None) -> int:
+        """Insert or overwrite ``changes`` and drop the keys in ``removed``, all or nothing.
 
-        Without changes nothing is written. They are read twice, so they should be materialized.
+        A key may occur once in the two. Returns the number of keys; if that is 0, nothing is
+        written. The rows are read more than once, so they should be materialized.
         """
+        if removed is not None:
+            changes = union_all(changes, removed.select(*self._keys, F.lit(True).alias(_REMOVED)))
         n_keys = changes.count()
-        if n_keys:
-            version = self._log.next_version()
-            if version and version % self.WHOLE_EVERY == 0:
-                changes = merge_upsert(self.read(), changes, self._keys)
+        if n_keys and len(self._log.since_label(_WHOLE)) >= self.WHOLE_EVERY:
+            self._log.publish(merge_upsert(self.read(), changes, self._keys), _WHOLE)
+        elif n_keys:
             self._log.publish(changes)
         return n_keys
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        last_whole = (self._log.next_version() - 1) // self.WHOLE_EVERY * self.WHOLE_EVERY
-        recent = self._log.read_all(since=last_whole)
-        return latest_per_key(recent, self._keys, ["version"]).drop("version")
+        versions = self._log.since_label(_WHOLE)
+        rows = self._log.read_all(versions[:1])
+        if later := versions[1:]:
+            changes = latest_per_key(self._log.read_all(later), self._keys, ["version"])
+            rows = merge_upsert(rows, changes, self._keys)
+        return rows.where(F.isnull(_REMOVED)).drop("version", _REMOVED)
 
 
 class DailyTable:
-    """A plain Parquet table divided by a date column, so that reading one day skips the others."""
+    """A Parquet table with a folder per date, so that reading one day skips the others.
+
+    Each day's folder holds versions, which either add to the day or replace it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str = "list_date"):
         self._spark = spark
@@ -163,41 +194,77 @@ class DailyTable:
 
     def days(self) -> list[str]:
         """The days that the table holds, as YYYY-MM-DD."""
-        prefix = f"{self._day}="
-        return [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
+        return [day for day in self._days_in(self._folder) if self._versions(day).versions()]
 
     def read(self) -> DataFrame:
-        """All rows; none if the table does not exist."""
-        if not self.days():
+        """All current rows; none if the table does not exist."""
+        paths = [
+            f"{self._folder.path}/{self._day}={day}/version={version}"
+            for day in self._days_in(self._folder)
+            for version in self._versions(day).since_label(_WHOLE)
+        ]
+        if not paths:
             return _no_rows(self._spark, self._schema)
-        rows = _reader(self._spark, "parquet", self._schema).load(self._folder.path)
-        return rows.select(*self._columns)
+        reader = _reader(self._spark, "parquet", self._schema)
+        return reader.option("basePath", self._folder.path).load(paths).select(*self._columns)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows`` to their days. A day that was given this ``label`` before gets nothing."""
+        self._publish_days(
+            rows, lambda day: label if not label or self._lacks(day, label) else None
+        )
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the table's columns of ``rows`` to what is there, creating the table if needed."""
-        _write(rows.select(*self._columns), self._folder.path, "parquet", [self._day], "append")
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make each day of ``rows`` hold just those, rewriting only the days where that is news.
 
-    def add_missing_days(self, rows: DataFrame) -> None:
-        """Add the days of ``rows`` that the table lacks. Each appears whole or not at all."""
-        missing = rows.select(*self._columns).where(~F.col(self._day).isin(self.days()))
+        ``rows`` is read twice.
+        """
+        digests = rows.groupBy(F.col(self._day).cast("string")).agg(content_digest(self._columns))
+        labels = {day: f"{_WHOLE} {digest}" for day, digest in digests.collect()}
+        changed = [day for day, label in labels.items() if self._last_label(day) != label]
+        if changed:
+            self._publish_days(rows.where(F.col(self._day).isin(changed)), labels.get)
+
+    def _publish_days(self, rows: DataFrame, label_of: Callable[[str], str | None]) -> None:
+        """Write all days in one job, and publish each that ``label_of`` has a label for."""
         with self._folder.staging() as staging:
-            _write(missing, staging.path, "parquet", [self._day])
-            for name in staging.names():
-                (staging / name).publish_as(self._folder / name)
+            _write(rows.select(*self._columns), staging.path, "parquet", [self._day])
+            for day in self._days_in(staging):
+                name, version = f"{self._day}={day}", self._versions(day).next_version()
+                if (label := label_of(day)) is not None:
+                    (staging / name).publish_as(self._folder / f"{name}/version={version}", label)
+
+    def _days_in(self, folder: Folder) -> list[str]:
+        prefix = f"{self._day}="
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+
+    def _versions(self, day: str) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._folder.path}/{self._day}={day}")
+
+    def _lacks(self, day: str, label: str) -> bool:
+        return self._versions(day).labelled(label) is None
+
+    def _last_label(self, day: str) -> str | None:
+        versions = self._versions(day)
+        return next(map(versions.label, versions.versions()[-1:]), None)
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate: a short text that changes with the rows' values but not with their order."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38)")
+    return F.concat_ws("-", F.count("*"), F.abs(F.sum(row_hash)))
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the versioned table at ``path`` by ``rows`` and return them as written."""
     table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), file_format)
-    return table.read(table.publish(rows))
+    return table.read_all([table.publish(rows)]).drop("version")
 
 
-def _write(
-    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str], mode: str = "error"
-) -> None:
+def _write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
     # Rebalancing gives each folder few files, and splits a large folder over several tasks.
     writer = (rows.hint("rebalance", *partition_by) if partition_by else rows).write
-    writer = writer.format(file_format).options(**_OPTIONS[file_format]).mode(mode)
+    writer = writer.format(file_format).options(**_OPTIONS[file_format])
     writer.save(path, partitionBy=list(partition_by) or None)
 
 

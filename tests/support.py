@@ -87,9 +87,9 @@ def stopped_at(step: str, after_it: bool = False) -> Iterator[None]:
     """Make the job inside fail when it comes to publish a folder whose path contains ``step``."""
     publish_as = Folder.publish_as
 
-    def stopping(source: Folder, target: Folder) -> None:
+    def stopping(source: Folder, target: Folder, label: str = "") -> None:
         if step not in target.path or after_it:
-            publish_as(source, target)
+            publish_as(source, target, label)
         if step in target.path:
             raise InterruptedError("stopped by the test")
 
