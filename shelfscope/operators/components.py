@@ -8,14 +8,14 @@ components drop out early and later passes see only the long chains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.skew import SaltedGroups, lookup
-from shelfscope.session import materialize, materialize_as_table
+from shelfscope.session import materialize_as_table, work_tables
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -27,21 +27,23 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    return _stars(edges.distinct())
+    with work_tables(links.sparkSession) as stored:
+        return materialize_as_table(_stars(edges.distinct(), stored))
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def _stars(edges: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Turn edges from a greater ``node`` to a lesser ``root`` into one star per component."""
-    edges = materialize_as_table(_shortcut_in_tasks(edges))
-    inner = materialize(_inner_nodes(edges))
+    edges = stored(_shortcut_in_tasks(edges))
+    inner = stored(_inner_nodes(edges))
     if inner.isEmpty():
         return edges
 
-    tagged = materialize(lookup(edges, inner, ["node"], spread_by=["root"]))
-    core = _stars(_small_star(_large_star(tagged.where("is_inner").drop("is_inner"))))
+    tagged = stored(lookup(edges, inner, ["node"], spread_by=["root"]))
+    core = _small_star(_large_star(tagged.where("is_inner").drop("is_inner")))
+    core = stored(_stars(core, stored))
     leaves = tagged.where(F.col("is_inner").isNull())
     leaves = lookup(leaves, core.toDF("root", "top"), ["root"], spread_by=["node"])
-    return materialize_as_table(core.union(leaves.select("node", F.coalesce("top", "root"))))
+    return core.union(leaves.select("node", F.coalesce("top", "root")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

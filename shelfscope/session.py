@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -84,7 +86,17 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     repeated joins multiply until the planner stalls. The shuffle files that led to the table are
     freed at once, so a job needs the disk of its largest pass and not that of all passes.
     """
-    path = scratch_folder(df.sparkSession, "table")
+    return _written(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize_as_table`` for steps on the way, whose tables are removed on leaving."""
+    with Folder(spark, shared_folder(spark)).staging() as folder:
+        yield lambda df: _written(df, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     with _freeing_shuffles(df.sparkSession):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
