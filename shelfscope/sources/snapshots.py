@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.keyed import union_all
+from shelfscope.sources.folders import Folder
 from shelfscope.sources.outputs import JSON_OPTIONS, VersionedTable
 from shelfscope.sources.tables import CATALOG_SNAPSHOT
 
@@ -17,9 +23,12 @@ LEGACY_FIELDS = {
     "spec": "상세스펙",
 }
 
-# How each product begins, as its field names are escaped. Inside a text a quote has a backslash
-# before it, and the quote that ends a text has none after it, so this occurs nowhere else.
-_PRODUCT_START = r'{"\u'
+# How a product begins: a brace, a quote, and the start of a field name, escaped or not. Inside a
+# text a quote has a backslash before it, and no name follows the quote that ends a text, so this
+# occurs nowhere else.
+_PRODUCT_START = re.compile(r'\{[ \t\r\n]*"(?:\\u|\w)')
+_USUAL_START = r'{"\u'
+_LARGE_FILE_BYTES = 64 << 10
 
 
 def catalog_snapshots(spark: SparkSession, path: str) -> VersionedTable:
@@ -30,16 +39,31 @@ def catalog_snapshots(spark: SparkSession, path: str) -> VersionedTable:
 def read_legacy_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of products under the legacy field names.
 
-    The array is a single line of any size, which Spark's JSON source would read in one task. So
-    files are cut where products begin, and each piece is completed to an array of its own.
-    A broken file or a product without a name fails the job, so no product is lost unnoticed.
+    The array is one value of any size, which Spark's JSON source would read in one task. So files
+    are cut where products begin, however each spells that, and each piece is completed to an array
+    of its own. A broken file or a product without a name fails the job, so none is lost unnoticed.
     """
-    files = spark.read.options(**JSON_OPTIONS).text(path, lineSep=_PRODUCT_START)
+    spellings = defaultdict(list)
+    for uri in spark.read.text(path).inputFiles():
+        spellings[_product_start(Folder(spark, unquote(uri)))].append(unquote(uri))
+    groups = spellings or {_USUAL_START: [path]}
+    return union_all(*(_read_arrays(spark, path, *group) for group in groups.items()))
+
+
+def _product_start(file: Folder) -> str:
+    """How the file's first product begins. A small file is read whole however it is spelled."""
+    head = file.head(4096) if file.size() > _LARGE_FILE_BYTES else b""
+    first = _PRODUCT_START.search(head.decode(errors="ignore"))
+    return first[0] if first else _USUAL_START
+
+
+def _read_arrays(spark: SparkSession, path: str, start: str, paths: list[str]) -> DataFrame:
+    files = spark.read.options(**JSON_OPTIONS).text(paths, lineSep=start)
     piece = F.btrim("value", F.lit(" \t\r\n"))
     if files.where(piece.endswith("]")).count() != len(files.inputFiles()):
         raise ValueError(f"not every file in {path} is one complete JSON array")
 
-    opened = F.concat(F.when(piece.startswith("["), "").otherwise(f"[{_PRODUCT_START}"), piece)
+    opened = F.concat(F.when(piece.startswith("["), "").otherwise(f"[{start}"), piece)
     closed = F.regexp_replace(opened, r",\z", "]")
     fields = ", ".join(f"`{legacy}` string" for legacy in LEGACY_FIELDS.values())
     array = F.from_json(closed, f"array<struct<{fields}>>", {"mode": "FAILFAST"})
