@@ -8,6 +8,7 @@ The module is sent to executors by value and must not import the rest of the pac
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
 from html import unescape
@@ -30,15 +31,24 @@ _WITHOUT_CONTENT = (
     r"(?i)^<(?:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr|script|style)[\s/>]"
     r"""|(?:^<\w+|[\s"'])/>$"""
 )
-# Elements that end where a sibling of the same group starts.
-_SIBLING_GROUPS = (("li",), ("p",), ("option",), ("dt", "dd"), ("td", "th"))
+# Elements that end where another of their group starts, unless a container was opened in between.
+_SIBLINGS_AND_CONTAINERS = (
+    (("li",), ("ul", "ol", "menu", "table")),
+    (("p",), ("div", "ul", "ol", "table", "button")),
+    (("option",), ("select",)),
+    (("dt", "dd"), ("dl", "table")),
+    (("td", "th"), ("tr", "table")),
+    (("tr",), ("table",)),
+    (("thead", "tbody", "tfoot"), ("table",)),
+)
+_IMPLIED_ENDS = {name: rule for rule in _SIBLINGS_AND_CONTAINERS for name in rule[0]}
 # This byte never occurs in UTF-8.
 _CUT = b"\xff"
 
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;", re.ASCII)
 _CSS_STEP = re.compile(r"([\w-]*)(?:#([\w-]+))?((?:\.[\w-]+)*)(?::nth-child\((\d+)\))?")
-_ID_PATH = re.compile(r"""//\*\[@id=(["'])(.*?)\1\]((?:/[\w-]+(?:\[\d+\])?)*)""")
+ID_PATH = re.compile(r"""//\*\[@id=(["'])(.*?)\1\]((?:/[\w-]+(?:\[\d+\])?)*)""")
 _PATH_STEP = re.compile(r"/([\w-]+)(?:\[(\d+)\])?")
 
 
@@ -70,7 +80,7 @@ def css(selector: str) -> list[Step]:
 
 def id_path(path: str) -> list[Step] | None:
     """The steps of a path like ``//*[@id="goods"]/div[2]/span``; None for any other text."""
-    if not (match := _ID_PATH.fullmatch(path)):
+    if not (match := ID_PATH.fullmatch(path)):
         return None
     return [Step(id=match[2])] + [
         Step(name.lower(), nth_of_name=int(place) if place else None)
@@ -204,23 +214,29 @@ def _nest(names: np.ndarray) -> np.ndarray:
     """The parent and the end of each tag of one page; a tag that nests nothing has no name.
 
     An end tag closes the nearest open element of its name and all inside it, or else is ignored.
+    The open elements are kept by name, so no tag has to search its ancestors.
     """
     names = names.tolist()
-    closes = {name: group for group in _SIBLING_GROUPS for name in group}
     parents, ends = [0] * len(names), [len(names), *range(1, len(names))]
+    open_by_name = defaultdict(lambda: [0])
+
+    def innermost(group: tuple[str, ...]) -> int:
+        return max(open_by_name[name][-1] for name in group)
+
     current = 0
     for tag, name in enumerate(names):
-        if name[:1] == "/":
-            closed = current
-            while closed and names[closed] != name[1:]:
-                closed = parents[closed]
-            while closed and current >= closed:
-                ends[current], current = tag, parents[current]
-        else:
-            if name in closes and names[current] in closes[name]:
-                ends[current], current = tag, parents[current]
+        is_end = name[:1] == "/"
+        closed = open_by_name[name[1:]][-1] if is_end else 0
+        if name in _IMPLIED_ENDS:
+            sibling, container = map(innermost, _IMPLIED_ENDS[name])
+            closed = sibling if sibling > container else 0
+        while closed and current >= closed:
+            open_by_name[names[current]].pop()
+            ends[current], current = tag, parents[current]
+        if not is_end:
             parents[tag] = current
             if name:
+                open_by_name[name].append(tag)
                 ends[tag], current = len(names), tag
     return np.array([parents, ends])
 

@@ -1,5 +1,6 @@
 """Reading HTML and XML. All markup here is made up for the tests, and much is broken on purpose."""
 
+import time
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -78,6 +79,19 @@ def test_list_items_close_each_other():
     assert select(css("#m > li"), menu) == [["홈", "노트북15", "기획전"]]
 
 
+def test_items_cells_and_rows_end_at_the_next_one():
+    assert select(id_path('//*[@id="m"]/li[2]'), "<ul id=m><li><span>1<li>2") == [["2"]]
+    table = "<table id=t><tr><td><b>1<td>2<table><tr><td>in</table><tr><td>3"
+    assert select(id_path('//*[@id="t"]/tr[2]'), table) == [["3"]]
+    assert select(css("#t > tr > td"), table) == [["1", "2in", "3"]]
+
+
+def test_stray_end_tags_cost_linear_time():
+    start = time.process_time()
+    assert select(css("i"), "<b>" * 100_000 + "</u>" * 100_000 + "<i>end") == [["end"]]
+    assert time.process_time() - start < 5
+
+
 def test_nth_child_counts_all_elements_and_an_index_only_like_ones():
     page = "<p id=a><hr><!-- c --><b>1</b>text<b>2</b></p>"
     assert select(css("#a > b:nth-child(2)"), page) == [["1"]]
