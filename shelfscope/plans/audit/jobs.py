@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.grids import CELL_KEY, CELL_SCHEMA, patch_cells
-from shelfscope.plans.audit.offers import latest_pages, priced_offers
+from shelfscope.operators.grids import CELL_SCHEMA, patch_cells
+from shelfscope.plans.audit.offers import current_offers, invalid_paths
 from shelfscope.plans.audit.verdicts import AUDIT_COLUMNS, audit_prices, verified_price_writes
-from shelfscope.plans.audit.watchlist import FIRST_ROW, settle_answers, watchlist_rows
+from shelfscope.plans.audit.watchlist import FIRST_ROW, ROW, settle_answers, watchlist_rows
 from shelfscope.session import materialize, side_by_side
-from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
+from shelfscope.sources.outputs import VersionedTable, publish
 from shelfscope.sources.tables import OFFER_PAGES, REVIEW_ANSWERS, SELLER_RULES, SHEET_ROWS
 
 _REJECT_SCHEMA = "book_id bigint, row_no bigint, url string, status string, reason string"
@@ -27,25 +27,35 @@ def audit_watchlist(
 ) -> DataFrame:
     """Audit the watchlist from ``start_row`` on, and return a verdict for each of those rows.
 
-    Under ``output_path``, ``rejected_rows`` gets the rows that could not be judged and ``sheets``
-    the workbooks with the verified prices filled in. Resuming at a later row keeps the rejects
-    above it, and all cells written by earlier runs, which are remembered in ``verified_cells``.
+    Under ``output_path``, ``rejected_rows`` gets the rows that could not be judged,
+    ``invalid_rules`` the rules' paths that cannot be understood, ``verified_cells`` the cell writes
+    and ``sheets`` the workbooks with these filled in. Of an earlier run, only the results above
+    ``start_row`` are kept, and only for rows that the sheet still has.
     """
     sheets = SHEET_ROWS.read(spark, sheets_path)
     watchlist = watchlist_rows(sheets, start_row)
     rules = SELLER_RULES.read(spark, rules_path)
-    current = priced_offers(latest_pages(OFFER_PAGES.read(spark, pages_path)), rules)
+    current = current_offers(OFFER_PAGES.read(spark, pages_path), rules)
     outcomes = settle_answers(REVIEW_ANSWERS.read(spark, answers_path))
     audit = materialize(audit_prices(watchlist, current, outcomes))
 
-    rejects = VersionedTable(spark, f"{output_path}/rejected_rows", _REJECT_SCHEMA)
-    above = rejects.read().where(F.col("row_no") < start_row)
+    def resume(name: str, schema: str, rows: DataFrame) -> DataFrame:
+        table = VersionedTable(spark, f"{output_path}/{name}", schema)
+        if start_row > FIRST_ROW:
+            above = watchlist_rows(sheets).where(F.col("row_no") < start_row)
+            rows = rows.unionByName(table.read().join(above, list(ROW), "left_semi"))
+        return table.read(table.publish(rows))
+
+    def write_sheets() -> None:
+        cells = resume("verified_cells", CELL_SCHEMA, verified_price_writes(audit))
+        publish(patch_cells(sheets, cells).drop("n_written"), f"{output_path}/sheets")
+
     rejected = audit.where(F.col("status").isin("rejected", "unsupported"))
-    cells = KeyedTable(spark, f"{output_path}/verified_cells", CELL_SCHEMA, CELL_KEY)
+    rejected = rejected.select(*ROW, "url", "status", "reason")
     side_by_side(
         spark,
-        lambda: rejects.publish(above.union(rejected.select(*above.columns))),
-        lambda: cells.upsert(verified_price_writes(audit)),
+        write_sheets,
+        lambda: resume("rejected_rows", _REJECT_SCHEMA, rejected),
+        lambda: publish(invalid_paths(rules), f"{output_path}/invalid_rules"),
     )
-    publish(patch_cells(sheets, cells.read()).drop("n_written"), f"{output_path}/sheets")
     return audit.select(*AUDIT_COLUMNS)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.html import ID_PATH
 from shelfscope.functions.prices import amount, fee_source, shipping_fee
-from shelfscope.functions.text import collapse_space
+from shelfscope.functions.text import collapse_space, matches_wholly
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_texts_at
 from shelfscope.operators.ordered import OrderedGroups
@@ -75,13 +76,21 @@ def priced_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return priced.withColumn("landed_price", landed).drop("price_text", "shipping_text")
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest capture of each url, even if it will prove unreadable.
+def current_offers(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``priced_offers`` row of each url's latest capture, even if that is unreadable.
 
-    Urls are captured again and again, so shuffling one page per url and task is cheaper than
-    parsing them all.
+    Every page is read where it is scanned, so only narrow rows are sorted and shuffled.
     """
-    return latest_per_key(pages, ["url"], CAPTURE_ORDER)
+    return latest_per_key(priced_offers(pages, rules), ["url"], CAPTURE_ORDER)
+
+
+def invalid_paths(rules: DataFrame) -> DataFrame:
+    """Each ``path`` in the rules that cannot be understood, with its ``seller`` and ``field``.
+
+    Such a path finds nothing on any page, which would otherwise look like a change of layout.
+    """
+    paths = rules.unpivot("seller", ["price_path", "shipping_path", "header_path"], "field", "path")
+    return paths.where(~matches_wholly(F.col("path"), f"(?Ud){ID_PATH.pattern}"))
 
 
 def price_readings(offers: DataFrame) -> DataFrame:

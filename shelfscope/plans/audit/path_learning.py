@@ -17,8 +17,8 @@ from shelfscope.functions.text import collapse_space
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import html_paths
 from shelfscope.operators.projection import with_columns_once
-from shelfscope.operators.skew import lookup
-from shelfscope.plans.audit.offers import latest_pages, read_offers
+from shelfscope.operators.skew import fits_broadcast, lookup
+from shelfscope.plans.audit.offers import current_offers
 from shelfscope.plans.audit.watchlist import ROW, checkable
 from shelfscope.session import materialize
 
@@ -88,13 +88,16 @@ def _candidates(pages: DataFrame, rules: DataFrame) -> DataFrame:
     def stated_fee(text: Column) -> Column:
         return F.when(fee_source(text) != "default", shipping_fee(text))
 
-    # A copy of the body rides along, so that failed pages are taken apart without a join.
-    tried = read_offers(latest_pages(pages).withColumn("copy", F.col("body")), rules)
     reason = F.when(F.col("rule").isNull(), "unsupported").otherwise("redesigned")
-    failed = tried.where((F.col("status") != "ok") & F.col("seller").isNotNull()).select(
-        "url", "seller", reason.alias("reason"), F.col("copy").alias("body")
-    )
+    failed = current_offers(pages, rules).where("status <> 'ok' AND seller IS NOT NULL")
+    failed = materialize(failed.select("capture_id", "url", "seller", reason.alias("reason")))
+
+    # Bodies are never shuffled: if the failed pages are too many to broadcast, all are taken apart.
+    bodies, wanted = pages.select("capture_id", "body"), failed.select("capture_id")
+    if fits_broadcast(wanted):
+        bodies = bodies.join(F.broadcast(wanted), "capture_id", "left_semi")
     found = with_columns_once(
-        html_paths(failed), {"prices": readings(amount), "fees": readings(stated_fee)}
+        html_paths(bodies), {"prices": readings(amount), "fees": readings(stated_fee)}
     )
-    return found.drop("elements").where(F.size("prices") > 0)
+    found = found.drop("elements").where(F.size("prices") > 0).dropDuplicates(["capture_id"])
+    return failed.join(found, "capture_id").drop("capture_id")

@@ -103,8 +103,8 @@ def _audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = offers.latest_pages(OFFER_PAGES.load(spark, data_dir))
-    return offers.priced_offers(pages, SELLER_RULES.load(spark, data_dir))
+    rules = SELLER_RULES.load(spark, data_dir)
+    return offers.current_offers(OFFER_PAGES.load(spark, data_dir), rules)
 
 
 def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Hold recorded prices against the sellers' pages.
 
-``current`` always stands for the ``priced_offers`` of the ``latest_pages``: one row per url.
+``current`` always stands for the ``current_offers``: one row per url.
 """
 
 from __future__ import annotations
