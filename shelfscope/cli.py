@@ -6,13 +6,33 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from shelfscope import registry
+from shelfscope.profile import SiteProfile, load_profile
 from shelfscope.session import build_session
+from shelfscope.sources.databases import SqlTable
 from shelfscope.sources.outputs import publish
 
+
+def site_profile(text: str) -> SiteProfile:
+    """A profile, given as its settings in JSON or as the folder where one was saved."""
+    if text.startswith("{"):
+        return SiteProfile(**json.loads(text))
+    return load_profile(build_session(), text)
+
+
+def sql_table(text: str) -> SqlTable:
+    """A database table, given as the arguments of ``SqlTable`` in JSON."""
+    return SqlTable(build_session(), **json.loads(text))
+
+
+def path_or_sql_table(text: str) -> str | SqlTable:
+    """A location that may be either."""
+    return sql_table(text) if text.startswith("{") else text
+
+
 _ARGUMENT_TYPES = {
     "str": str,
     "int": int,
@@ -20,12 +40,21 @@ _ARGUMENT_TYPES = {
     "float": float,
     "date": date.fromisoformat,
     "Mapping[str, int]": json.loads,
+    "Mapping[str, Sequence[str]]": json.loads,
+    "SiteProfile": site_profile,
+    "str | SqlTable": path_or_sql_table,
+    "KeyedTable | SqlTable | None": sql_table,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job or query. Cluster settings come from ``spark-submit``."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one of the shop's jobs or queries. Cluster settings come from ``spark-submit``."""
+    run_command(build_parser("shelfscope", registry.jobs(), registry.queries()), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run what the arguments ask of a parser from ``build_parser``."""
+    options = vars(parser.parse_args(arguments))
     run, save_to, show = options.pop("run"), options.pop("save_to"), options.pop("show")
     logging.basicConfig()
     logging.getLogger("shelfscope").setLevel(logging.INFO)
@@ -37,15 +66,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job and query, whose options are the function's parameters."""
-    parser = argparse.ArgumentParser(prog="shelfscope")
+def build_parser(
+    program: str, jobs: Mapping[str, Callable], queries: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """One command per job and query, whose options are the function's parameters.
+
+    ``@FILE`` stands for the arguments in a file, one per line, which keeps passwords out of sight.
+    """
+    parser = argparse.ArgumentParser(prog=program, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in registry.jobs().items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
     query = commands.add_parser("query", help="Run a query over one folder of input tables.")
     names = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in registry.queries().items():
+    for name, function in queries.items():
         _add_command(names, name, function)
     return parser
 

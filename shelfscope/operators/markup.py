@@ -111,6 +111,20 @@ def html_texts_at(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return _read_bodies(pages, list(paths.values()), read, made)
 
 
+def html_match_counts(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
+    """Replace ``body`` by ``hits``: for each selector, the number of elements that it matches."""
+    chains = [css(selector) for selector in selectors]
+
+    def read(bodies: pa.Array) -> list[pa.Array]:
+        tags = Pages(bodies)
+        hits = np.zeros((len(bodies), len(chains)), np.int64)
+        for column, steps in enumerate(chains):
+            hits[:, column] = np.bincount(tags.select(steps, tags.roots)[0], minlength=len(bodies))
+        return [pa.ListArray.from_arrays(np.arange(len(bodies) + 1) * len(chains), hits.ravel())]
+
+    return _read_bodies(pages, [], read, "hits array<bigint>")
+
+
 def html_paths(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by ``elements``: the ``path`` and ``text`` of each element under an id.
 

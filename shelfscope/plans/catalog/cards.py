@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from shelfscope.functions.text import contains_any, strip
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import HtmlField, html_items
 from shelfscope.operators.projection import with_columns_once
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 PRODUCT_KEY = ("model_name",)
 PRODUCT_FIELDS = ("price_text", "image_url", "detail_url", "spec")
@@ -19,28 +18,14 @@ PRODUCT_COLUMNS = (*PRODUCT_KEY, *PRODUCT_FIELDS)
 SIGHTING_ORDER = ("captured_at", "capture_id", "card_pos")
 REJECTED_STATUSES = ("missing_element", "bad_image")
 
-# Where the site's markup holds a card and its fields.
-CARD_SELECTOR = "li.prod_item.prod_layer"
-CARD_FIELDS = {
-    "name": HtmlField("p.prod_name > a"),
-    "price": HtmlField("p.price_sect > a"),
-    "lazy_image": HtmlField("div.thumb_image > a > img", "data-original"),
-    "image": HtmlField("div.thumb_image > a > img", "src"),
-    "link": HtmlField("div.thumb_image > a", "href", default=NO_LINK),
-    "info": HtmlField("div.info > a"),
-}
-
-# Words that mark goods the catalog does not carry: used, refurbished, out of stock.
-EXCLUDED_TERMS = ("중고", "리퍼비시", "재고 없음")
-
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per delivered page, with the raw fields of its cards in ``items``."""
     bodies = pages.select("capture_id", "captured_at", "body")
-    return html_items(bodies, CARD_SELECTOR, CARD_FIELDS)
+    return html_items(bodies, profile.card_selector, _card_fields(profile))
 
 
-def cards_of(parsed: DataFrame, excluded_terms: Sequence[str] = EXCLUDED_TERMS) -> DataFrame:
+def cards_of(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One cleaned row per card of ``parsed`` pages, with its ``card_pos`` and ``status``.
 
     A card that lacks an element (``missing_element``) or has a relative image link (``bad_image``)
@@ -57,28 +42,28 @@ def cards_of(parsed: DataFrame, excluded_terms: Sequence[str] = EXCLUDED_TERMS)
             "image_url": image_url(card["lazy_image"], card["image"]),
             "detail_url": card["link"],
             "spec": strip(card["info"]),
-            "complete": F.least(*(card[field].isNotNull() for field in CARD_FIELDS)),
+            "complete": F.least(*(card[field].isNotNull() for field in _card_fields(profile))),
         },
     )
     readable = F.col("complete") & F.col("image_url").isNotNull()
     status = (
         F.when(~F.col("complete"), "missing_element")
         .when(~readable, "bad_image")
-        .when(contains_any(F.col("model_name"), excluded_terms), "excluded")
+        .when(contains_any(F.col("model_name"), profile.excluded_terms), "excluded")
         .otherwise("kept")
     )
     fields = (F.when(readable, F.col(name)).alias(name) for name in PRODUCT_COLUMNS)
     return cleaned.select(*page_columns, "card_pos", *fields, status.alias("status"))
 
 
-def distinct_cards(pages: DataFrame) -> DataFrame:
+def distinct_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The cards of ``pages``, counting a capture that was delivered again only once."""
-    return cards_of(parse_pages(pages).dropDuplicates(["capture_id"]))
+    return cards_of(parse_pages(pages, profile).dropDuplicates(["capture_id"]), profile)
 
 
-def delivered_cards(pages: DataFrame) -> DataFrame:
+def delivered_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The cards of ``pages`` with copies left in, which saves a shuffle where they do no harm."""
-    return cards_of(parse_pages(pages))
+    return cards_of(parse_pages(pages, profile), profile)
 
 
 def kept(cards: DataFrame) -> DataFrame:
@@ -95,3 +80,14 @@ def rejected(cards: DataFrame) -> DataFrame:
 def latest_products(cards: DataFrame) -> DataFrame:
     """The latest sighting of each product."""
     return latest_per_key(kept(cards), PRODUCT_KEY, SIGHTING_ORDER)
+
+
+def _card_fields(profile: SiteProfile) -> dict[str, HtmlField]:
+    return {
+        "name": HtmlField(profile.name_selector),
+        "price": HtmlField(profile.price_selector),
+        "lazy_image": HtmlField(profile.image_selector, "data-original"),
+        "image": HtmlField(profile.image_selector, "src"),
+        "link": HtmlField(profile.link_selector, "href", default=NO_LINK),
+        "info": HtmlField(profile.spec_selector),
+    }

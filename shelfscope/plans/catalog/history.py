@@ -16,6 +16,7 @@ from shelfscope.plans.catalog.cards import (
     cards_of,
     kept,
 )
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 # The sync runs twice a day, at 09:00 and 21:00.
 FIRST_RUN_HOUR = 9
@@ -59,14 +60,17 @@ def run_time(captured_at: Column) -> Column:
     return captured_at.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=run_hour)
 
 
-def product_states(run_pages: DataFrame, stored: DataFrame) -> DataFrame:
+def product_states(
+    run_pages: DataFrame, stored: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Each product as stored (null ``run_at``) and after every run that saw it.
 
     ``run_pages`` are parsed pages with a ``run_at``. A run's effect on a product depends only on
     that product's state before, so one window replays all runs, with a row per product and run.
     ``is_final`` marks the state that the last run leaves.
     """
-    sighted = latest_per_key(kept(cards_of(run_pages)), [*PRODUCT_KEY, "run_at"], SIGHTING_ORDER)
+    seen = kept(cards_of(run_pages, profile))
+    sighted = latest_per_key(seen, [*PRODUCT_KEY, "run_at"], SIGHTING_ORDER)
     states = union_all(sighted.drop(*SIGHTING_ORDER), stored)
     by_run = Window.partitionBy(*PRODUCT_KEY).orderBy(F.asc_nulls_first("run_at"))
     fields = F.struct(*PRODUCT_FIELDS)
@@ -78,12 +82,14 @@ def product_states(run_pages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def run_report(run_pages: DataFrame, states: DataFrame) -> DataFrame:
+def run_report(
+    run_pages: DataFrame, states: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Per run: its distinct pages, its unusable cards, its changes and the catalog's size."""
     status, change = F.col("status"), F.col("change")
     events = union_all(
         run_pages.select("run_at", F.lit(True).alias("is_page")),
-        cards_of(run_pages).select("run_at", "status"),
+        cards_of(run_pages, profile).select("run_at", "status"),
         states.select("run_at", "change"),
     )
     runs = events.groupBy("run_at").agg(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.grids import last_writes, patch_cells
-from shelfscope.plans.intake import quarantine, sheets
+from shelfscope.plans.intake import profile_check, quarantine, sheets
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize
 from shelfscope.sources import tables
 from shelfscope.sources.captures import read_capture_files
@@ -45,7 +48,9 @@ def apply_cell_writes(
     return publish(patched, f"{output_path}/sheets")
 
 
-def quarantine_inputs(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+def quarantine_inputs(
+    spark: SparkSession, data_dir: str, output_path: str, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Check all input tables, write the bad records to ``rejects``, and return the counts."""
     inputs = (
         tables.LISTING_PAGES,
@@ -55,7 +60,34 @@ def quarantine_inputs(spark: SparkSession, data_dir: str, output_path: str) -> D
         tables.CARD_SCREENS,
         tables.SHEET_ROWS,
     )
-    tallies = quarantine.check_inputs(*(table.load(spark, data_dir) for table in inputs))
+    tallies = quarantine.check_inputs(*(table.load(spark, data_dir) for table in inputs), profile)
     tallies = materialize(tallies)
     publish(quarantine.rejects(tallies), f"{output_path}/rejects")
     return quarantine.summary(tallies)
+
+
+def check_site_profile(
+    spark: SparkSession,
+    candidates: Mapping[str, Sequence[str]],
+    listing_pages_path: str,
+    result_pages_path: str,
+    option_screens_path: str,
+    card_screens_path: str,
+    output_path: str,
+) -> DataFrame:
+    """Try selectors and app words on all saved captures, and save the valid ones as a profile.
+
+    ``candidates`` maps settings of a ``SiteProfile`` to the entries to try for each. Under
+    ``output_path``, ``report`` gets the returned findings and ``profile`` what ``load_profile``
+    and the jobs' option ``--profile`` take.
+    """
+    paths = {
+        tables.LISTING_PAGES: listing_pages_path,
+        tables.RESULT_PAGES: result_pages_path,
+        tables.OPTION_SCREENS: option_screens_path,
+        tables.CARD_SCREENS: card_screens_path,
+    }
+    captures = {table.name: table.read(spark, path) for table, path in paths.items()}
+    report = publish(profile_check.try_entries(candidates, captures), f"{output_path}/report")
+    publish(profile_check.valid_entries(candidates, report), f"{output_path}/profile", "json")
+    return report

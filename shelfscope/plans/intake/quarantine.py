@@ -12,9 +12,10 @@ from shelfscope.operators.keyed import union_all
 from shelfscope.plans.audit.offers import read_offers
 from shelfscope.plans.audit.watchlist import ROW, watchlist_rows
 from shelfscope.plans.catalog.cards import delivered_cards
-from shelfscope.plans.census.sightings import SCREEN_KEY, cards_on, read_screens
+from shelfscope.plans.census.sightings import SCREEN_KEY, read_cards
 from shelfscope.plans.options.screens import triage
 from shelfscope.plans.search.scenarios import SCENARIO_KEY, read_scenarios
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 # An excluded card is well-formed; it is only of no interest to the catalog.
 GOOD_STATUSES = ("ok", "kept", "excluded")
@@ -27,14 +28,16 @@ def check_inputs(
     option_screens: DataFrame,
     card_screens: DataFrame,
     sheets: DataFrame,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """The ``tally`` of every kind of record that the jobs read."""
     form = spell_flag(F.col("well_formed"), "ok", "malformed")
+    sightings = read_cards(card_screens, profile).dropna(subset=["card_pos"])
     return union_all(
-        tally("listing_cards", delivered_cards(listing_pages), ["capture_id", "card_pos"]),
+        tally("listing_cards", delivered_cards(listing_pages, profile), ["capture_id", "card_pos"]),
         tally("watchlist_load", watchlist_rows(sheets), ROW),
         tally("offer_fields", read_offers(offer_pages, seller_rules), ["capture_id"]),
-        tally("card_sightings", cards_on(read_screens(card_screens)), [*SCREEN_KEY, "card_pos"]),
+        tally("card_sightings", sightings, [*SCREEN_KEY, "card_pos"]),
         tally("scenario_load", read_scenarios(sheets), SCENARIO_KEY),
         tally("screen_triage", triage(option_screens).withColumn("status", form), ["capture_id"]),
     )

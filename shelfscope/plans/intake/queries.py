@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans.intake import jobs
 from shelfscope.session import scratch_folder
-from shelfscope.sources.tables import CELL_WRITES, SHEET_ROWS
+from shelfscope.sources.tables import (
+    CARD_SCREENS,
+    CELL_WRITES,
+    LISTING_PAGES,
+    OPTION_SCREENS,
+    RESULT_PAGES,
+    SHEET_ROWS,
+)
+
+# The entries that are tried unless others are given. They include a misspelled selector.
+DEFAULT_CANDIDATES = {
+    "card_selector": ["li.prod_item.prod_layer"],
+    "price_selector": ["p.price_sect>span>a", "p..price"],
+    "results_selector": ["#root>div>div>div:nth-child(2)>div"],
+    "title_selector": ["div.card-body>div.card-price"],
+    "delivery_label": ["DELIVERY", "배송 안내"],
+    "badge": ["BADGE", "badge"],
+}
 
 
 def listing_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +43,12 @@ def sheet_cell_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the bad records of all inputs aside, and tell how much of each input they are."""
     return jobs.quarantine_inputs(spark, data_dir, scratch_folder(spark, "quarantine"))
+
+
+def site_profile_check(
+    spark: SparkSession, data_dir: str, candidates: Mapping[str, Sequence[str]] = DEFAULT_CANDIDATES
+) -> DataFrame:
+    """Which selectors and app words are found in the saved captures, and which are broken."""
+    captures = (LISTING_PAGES, RESULT_PAGES, OPTION_SCREENS, CARD_SCREENS)
+    paths = (table.path(data_dir) for table in captures)
+    return jobs.check_site_profile(spark, candidates, *paths, scratch_folder(spark, "site-profile"))

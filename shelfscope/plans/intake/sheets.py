@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.cells import iso_date
 from shelfscope.operators.grids import columns_by_header
+from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.sources.tables import LISTING_HEADERS, LISTING_ROW_SCHEMA
 
 # The layout of the listing tab.
@@ -27,3 +28,10 @@ def listing_rows(sheets: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return texts.withColumns({"list_date": day, "status": status})
+
+
+def numbered_after(last_row_no: int, rows: DataFrame) -> DataFrame:
+    """Give rows of many workbooks the next listing numbers; the old one becomes ``sheet_row``."""
+    rows = rows.withColumnRenamed("row_no", "sheet_row").withColumn("after", F.lit(last_row_no))
+    numbered = OrderedGroups(rows, ["after"], ["book_id", "sheet_row"]).with_row_number("row_no")
+    return numbered.withColumn("row_no", F.col("after") + F.col("row_no")).drop("after")

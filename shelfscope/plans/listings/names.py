@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import SPACE, has_text, or_empty, remove_phrases
 from shelfscope.operators.skew import SaltedGroups
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 PRODUCT_DAY = ("list_date", "product_name")
 OPTION_FIELDS = ("option_name", "option_price", "kind", "list_price", "discount_rate", "sale_price")
 
-# The label that the app prints beside products it delivers itself, and the fields it leaks into.
-DELIVERY_LABEL = "DELIVERY"
+# The fields into which the app's delivery label leaks.
 LABELLED_FIELDS = ("option_name", "kind")
 
 # What in a product's name suggests that it has variants.
@@ -54,11 +54,11 @@ def lookup_worklist(listing: DataFrame) -> DataFrame:
     ).withColumn("needs_lookup", suggests_variants(F.col("product_name")))
 
 
-def first_row_values() -> Column:
+def first_row_values(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """An aggregate: the cleaned ``OPTION_FIELDS`` of a group's first listing row, as a struct."""
 
     def cleaned(field: str) -> Column:
-        labels = [DELIVERY_LABEL] if field in LABELLED_FIELDS else []
+        labels = [profile.delivery_label] if field in LABELLED_FIELDS else []
         return remove_phrases(or_empty(F.col(field)), labels).alias(field)
 
     return F.min_by(F.struct(*map(cleaned, OPTION_FIELDS)), "row_no")

@@ -1,4 +1,7 @@
-"""Jobs that search the product table, check the finder against it, and train the price model."""
+"""Jobs that search the product table, check the finder against it, and train the price model.
+
+The product table is a Parquet location or a table in a SQL database.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,27 @@ from shelfscope.operators.grids import patch_cells
 from shelfscope.plans.search import matching, pages, price_model, reconciliation, scenarios
 from shelfscope.plans.search.reconciliation import DIFFERENCE_COLUMNS, VERDICT_COLUMNS
 from shelfscope.plans.search.scenarios import SCENARIO_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize, side_by_side
+from shelfscope.sources.databases import SqlTable
 from shelfscope.sources.outputs import VersionedTable, publish
 from shelfscope.sources.tables import RESULT_PAGES, SEARCH_PRODUCTS, SHEET_ROWS
 
 
 def search_products(
-    spark: SparkSession, products_path: str, price_limit: float, codes: Mapping[str, int]
+    spark: SparkSession, products_path: str | SqlTable, price_limit: float, codes: Mapping[str, int]
 ) -> DataFrame:
     """Run one search, given as a price limit and the twelve codes, on the stored product table."""
-    return matching.search(SEARCH_PRODUCTS.read(spark, products_path), price_limit, codes)
+    return matching.search(_read_products(spark, products_path), price_limit, codes)
 
 
 def reconcile_results(
-    spark: SparkSession, sheets_path: str, products_path: str, pages_path: str, output_path: str
+    spark: SparkSession,
+    sheets_path: str,
+    products_path: str | SqlTable,
+    pages_path: str,
+    output_path: str,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Check every scenario's latest page in every browser, and return the verdicts.
 
@@ -35,8 +45,8 @@ def reconcile_results(
     rows = materialize(scenarios.read_scenarios(sheets))
     lists = reconciliation.line_up(
         matching.as_searches(scenarios.valid(rows)),
-        SEARCH_PRODUCTS.read(spark, products_path),
-        pages.read_results(RESULT_PAGES.read(spark, pages_path)),
+        _read_products(spark, products_path),
+        pages.read_results(RESULT_PAGES.read(spark, pages_path), profile),
     )
     verdicts = materialize(reconciliation.with_verdicts(lists))
 
@@ -52,15 +62,23 @@ def reconcile_results(
     return verdicts.select(*SCENARIO_KEY, "capture_id", *VERDICT_COLUMNS)
 
 
-def train_price_model(spark: SparkSession, products_path: str, output_path: str) -> DataFrame:
+def train_price_model(
+    spark: SparkSession, products_path: str | SqlTable, output_path: str
+) -> DataFrame:
     """Learn what products usually cost, and hold each price against its held-out estimate.
 
     Under ``output_path``, ``model`` gets a new version of the ``PipelineModel`` that
     ``price_model.with_expected_price`` takes, and ``quality`` the held-out error.
     """
-    model, priced = price_model.fit_and_cross_predict(SEARCH_PRODUCTS.read(spark, products_path))
+    model, priced = price_model.fit_and_cross_predict(_read_products(spark, products_path))
     priced = materialize(priced.select("product_id", "price", "expected_price"))
     if model is not None:
         VersionedTable(spark, f"{output_path}/model").publish_files(model.save)
     publish(price_model.held_out_quality(priced), f"{output_path}/quality", "json")
     return priced.withColumn("price_ratio", F.col("price") / F.col("expected_price"))
+
+
+def _read_products(spark: SparkSession, location: str | SqlTable) -> DataFrame:
+    if isinstance(location, SqlTable):
+        return location.read(split_by="product_id")
+    return SEARCH_PRODUCTS.read(spark, location)

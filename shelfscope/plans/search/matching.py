@@ -57,8 +57,7 @@ def with_first_page(searches: DataFrame, products: DataFrame) -> DataFrame:
 def expected_results(searches: DataFrame, products: DataFrame) -> DataFrame:
     """One row per search and product on its first page, with its full number of matches."""
     counts = with_count_up_to(searches, searchable(products), ["codes"], "price", "n_matches")
-    pages = with_first_page(searches, products).join(counts, list(SCENARIO_KEY))
-    return pages.select(*SCENARIO_KEY, F.inline("page"), "n_matches")
+    return with_first_page(counts, products).select(*SCENARIO_KEY, F.inline("page"), "n_matches")
 
 
 def product_coverage(searches: DataFrame, products: DataFrame) -> DataFrame:

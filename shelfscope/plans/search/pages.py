@@ -12,26 +12,22 @@ from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import HtmlField, html_items
 from shelfscope.plans.search.matching import PAGE_SIZE
 from shelfscope.plans.search.scenarios import PLATFORM_TABS, SCENARIO_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.tables import CAPTURE_ORDER
 
-# Where the finder's markup holds its results. The container's first four slots are headings.
-CONTAINER_SELECTOR = "#root > div > div > div:nth-child(2) > div"
-RESULT_SELECTOR = ":scope > div"
-TITLE_SELECTOR = ":scope > div.card-body > div.card-title"
-FIRST_SLOT = 5
 
-
-def read_results(pages: DataFrame, first_slot: int = FIRST_SLOT) -> DataFrame:
+def read_results(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per delivered page, with its platform in lower case, its ``slots`` and their ``titles``.
 
     Only one page's worth of slots counts, and one without a title, such as an advert, is skipped.
     """
 
     def is_result(item: Column) -> Column:
-        return item.slot.between(first_slot, first_slot + PAGE_SIZE - 1) & item.title.isNotNull()
+        place = item.slot - profile.first_result_slot + 1
+        return place.between(1, PAGE_SIZE) & item.title.isNotNull()
 
-    fields = {"title": HtmlField(TITLE_SELECTOR)}
-    parsed = html_items(pages, RESULT_SELECTOR, fields, CONTAINER_SELECTOR)
+    fields = {"title": HtmlField(profile.title_selector)}
+    parsed = html_items(pages, ":scope > div", fields, profile.results_selector)
     return parsed.withColumn("items", F.filter("items", is_result)).select(
         *CAPTURE_ORDER,
         "book_id",

@@ -14,16 +14,16 @@ STREAMS = ("catalog", "prices", "options", "census", "results")
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of a session and a folder of input tables."""
-    return _entry_points(*(f"plans.{area}.queries" for area in AREAS), "streaming.queries")
+    return entry_points(*(f"plans.{area}.queries" for area in AREAS), "streaming.queries")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions of a session and the locations that they read and write."""
     batch = (f"plans.{area}.jobs" for area in AREAS if area != "listings")
-    return _entry_points(*batch, *(f"streaming.{stream}" for stream in STREAMS))
+    return entry_points(*batch, *(f"streaming.{stream}" for stream in STREAMS))
 
 
-def _entry_points(*module_names: str) -> dict[str, Callable[..., DataFrame]]:
+def entry_points(*module_names: str) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules that return a DataFrame."""
     modules = [import_module(f"shelfscope.{name}") for name in module_names]
     return {
