@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.word_model import count_words
 from shelfscope.plans.census import sessions, sightings, steps, titles
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.outputs import publish
 from shelfscope.sources.tables import CARD_SCREENS, CELL_WRITES
 
 
-def take_census(spark: SparkSession, dumps_path: str, output_path: str) -> DataFrame:
+def take_census(
+    spark: SparkSession, dumps_path: str, output_path: str, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Collect each session's distinct cards up to its declared total, and return them.
 
     Under ``output_path``, the CSV ``report`` is replaced by these cards, ``coverage`` by each
     session's collected and declared counts, and ``rejects`` by what could not be read.
     """
-    screens = materialize(sightings.read_screens(CARD_SCREENS.read(spark, dumps_path)))
+    cards = materialize(sightings.read_cards(CARD_SCREENS.read(spark, dumps_path), profile))
     coverage, _ = side_by_side(
         spark,
-        lambda: publish(sessions.coverage(screens), f"{output_path}/coverage"),
-        lambda: publish(sightings.rejected(screens), f"{output_path}/rejects"),
+        lambda: publish(sessions.coverage(cards), f"{output_path}/coverage"),
+        lambda: publish(sightings.rejected(cards), f"{output_path}/rejects"),
     )
-    census = materialize(sessions.collected_cards(screens, coverage))
+    census = materialize(sessions.collected_cards(cards, coverage))
 
     report = census.sortWithinPartitions("session_id", "card_no").drop("card_no")
     report = report.withColumnsRenamed({"session_id": "session", "price_text": "price"})
@@ -39,13 +42,15 @@ def report_test_runs(spark: SparkSession, writes_path: str, output_path: str) ->
     return runs
 
 
-def train_department_model(spark: SparkSession, dumps_path: str, output_path: str) -> DataFrame:
+def train_department_model(
+    spark: SparkSession, dumps_path: str, output_path: str, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Learn departments from card titles, and flag titles that seem to be on the wrong shelf.
 
     Under ``output_path``, ``model`` gets the word counts that ``titles.classify_titles`` takes, and
     ``quality`` the held-out accuracy. Returns each title's held-out prediction.
     """
-    cards = sightings.cards_on(sightings.read_screens(CARD_SCREENS.read(spark, dumps_path)))
+    cards = sightings.read_cards(CARD_SCREENS.read(spark, dumps_path), profile)
     labelled = materialize(titles.department_labels(cards))
     model = publish(count_words(labelled, "title", "department"), f"{output_path}/model")
     judged = titles.classify_titles(labelled, model, held_out=True)

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans.census import jobs, sessions, sightings, steps, titles
-from shelfscope.plans.census.sightings import SCREEN_KEY
 from shelfscope.session import materialize, scratch_folder
 from shelfscope.sources.tables import CARD_SCREENS, CELL_WRITES, DAILY_LISTING
 
 
 def card_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product card on every scrolled screen, split into title, price and badge."""
-    screens = _screens(spark, data_dir).select(*SCREEN_KEY, "descriptions")
-    return sightings.cards_on(screens.dropDuplicates(list(SCREEN_KEY)))
+    return sightings.distinct_sightings(_cards(spark, data_dir))
 
 
 def census_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each session found as many products as the app said there were."""
-    return sessions.coverage(_screens(spark, data_dir))
+    return sessions.coverage(_cards(spark, data_dir))
 
 
 def card_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +27,15 @@ def card_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_badge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cards were collected and how many had the badge, from shelf to whole app."""
-    screens = materialize(_screens(spark, data_dir))
-    return sessions.badge_rollup(sessions.collected_cards(screens, sessions.coverage(screens)))
+    cards = materialize(_cards(spark, data_dir))
+    coverage = materialize(sessions.coverage(cards))
+    return sessions.badge_rollup(sessions.collected_cards(cards, coverage))
 
 
 def census_assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed on each shelf from one complete census to the next."""
-    screens = materialize(_screens(spark, data_dir))
-    return sessions.assortment_changes(screens, sessions.coverage(screens))
+    cards = materialize(_cards(spark, data_dir))
+    return sessions.assortment_changes(cards, sessions.coverage(cards))
 
 
 def app_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +57,12 @@ def silent_collection_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_listing_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the app showed each product at the price that the day's listing has."""
-    cards = sightings.cards_on(_screens(spark, data_dir))
-    return titles.check_app_prices(cards, DAILY_LISTING.load(spark, data_dir))
+    return titles.check_app_prices(_cards(spark, data_dir), DAILY_LISTING.load(spark, data_dir))
 
 
 def app_title_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed names that reworded or damaged card titles probably stand for."""
-    cards = sightings.cards_on(_screens(spark, data_dir))
-    return titles.suggest_names(cards, DAILY_LISTING.load(spark, data_dir))
+    return titles.suggest_names(_cards(spark, data_dir), DAILY_LISTING.load(spark, data_dir))
 
 
 def card_department_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +71,5 @@ def card_department_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_department_model(spark, CARD_SCREENS.path(data_dir), output)
 
 
-def _screens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sightings.read_screens(CARD_SCREENS.load(spark, data_dir))
+def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings.read_cards(CARD_SCREENS.load(spark, data_dir))

@@ -9,8 +9,8 @@ from shelfscope.functions.cells import spell_flag
 from shelfscope.functions.text import or_empty
 from shelfscope.operators.keyed import first_per_key
 from shelfscope.operators.ordered import OrderedGroups
-from shelfscope.operators.skew import lookup
-from shelfscope.plans.census.sightings import cards_on, cards_or_blanks, department, usable
+from shelfscope.operators.skew import lookup, measured_lookup
+from shelfscope.plans.census.sightings import department, usable
 from shelfscope.session import materialize
 
 CARD_KEY = ("session_id", "title", "price_text")
@@ -20,15 +20,19 @@ FACT_KEY = (*CARD_KEY, "seq")
 _SCREEN_FACTS = ("seq", "captured_at", "category", "well_formed", "total")
 
 
-def session_facts(screens: DataFrame) -> DataFrame:
+def session_facts(cards: DataFrame) -> DataFrame:
     """A row for each screen (with ``seq``) and for each card (with ``title``, if usable).
 
     Once these are made distinct on ``FACT_KEY``, one aggregate counts both screens and cards.
     """
-    itself = F.array(F.lit(None).cast("string"))
-    rows = cards_or_blanks(screens.withColumn("descriptions", F.concat(itself, "descriptions")))
-    is_screen = F.col("card_pos") == 1
-    return rows.select(*CARD_KEY, *(F.when(is_screen, F.col(f)).alias(f) for f in _SCREEN_FACTS))
+    # A screen's first row speaks for the screen as well as for its card.
+    roles = F.when(F.col("card_pos") > 1, F.lit([False])).otherwise(F.lit([True, False]))
+    is_screen = F.col("is_screen")
+    return cards.withColumn("is_screen", F.explode(roles)).select(
+        "session_id",
+        *(F.when(~is_screen, F.col(field)).alias(field) for field in ("title", "price_text")),
+        *(F.when(is_screen, F.col(fact)).alias(fact) for fact in _SCREEN_FACTS),
+    )
 
 
 def summarize_sessions(distinct_facts: DataFrame) -> DataFrame:
@@ -44,24 +48,24 @@ def summarize_sessions(distinct_facts: DataFrame) -> DataFrame:
     )
 
 
-def coverage(screens: DataFrame) -> DataFrame:
+def coverage(cards: DataFrame) -> DataFrame:
     """One row per session, whose ``status`` is ``complete``, ``short`` or ``no_total``."""
     status = (
         F.when(F.col("declared_total").isNull(), "no_total")
         .when(F.col("n_cards") >= F.col("declared_total"), "complete")
         .otherwise("short")
     )
-    sessions = summarize_sessions(session_facts(screens).distinct())
+    sessions = summarize_sessions(session_facts(cards).distinct())
     return sessions.drop("last_seq").withColumn("status", status)
 
 
-def collected_cards(screens: DataFrame, sessions: DataFrame) -> DataFrame:
+def collected_cards(cards: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each session's distinct cards in order of first sighting, up to its declared total."""
-    seen = usable(cards_on(screens)).select(*CARD_KEY, *SCROLL_ORDER, "has_badge", "category")
+    seen = usable(cards).select(*CARD_KEY, *SCROLL_ORDER, "has_badge", "category")
     first = first_per_key(seen, CARD_KEY, SCROLL_ORDER)
     totals = sessions.where(F.col("declared_total") > 0).select("session_id", "declared_total")
-    cards = lookup(materialize(first), totals, ["session_id"], SCROLL_ORDER, how="inner")
-    numbered = OrderedGroups(cards, ["session_id"], SCROLL_ORDER).with_row_number("card_no")
+    numbered = OrderedGroups(first, ["session_id"], SCROLL_ORDER).with_row_number("card_no")
+    numbered = measured_lookup(numbered, totals, ["session_id"], SCROLL_ORDER, how="inner")
     return numbered.where(F.col("card_no") <= F.col("declared_total")).select(
         "session_id",
         F.col("card_no").cast("int"),
@@ -91,9 +95,9 @@ def badge_rollup(census: DataFrame) -> DataFrame:
     return groups.select(level.alias("level"), name.alias("name"), *groups.columns[2:])
 
 
-def assortment_changes(screens: DataFrame, sessions: DataFrame) -> DataFrame:
+def assortment_changes(cards: DataFrame, sessions: DataFrame) -> DataFrame:
     """Titles added, removed or repriced between successive complete sessions of a category."""
-    seen = usable(cards_on(screens)).select(*CARD_KEY, *SCROLL_ORDER)
+    seen = usable(cards).select(*CARD_KEY, *SCROLL_ORDER)
     prices = materialize(first_per_key(seen, ["session_id", "title"], SCROLL_ORDER))
 
     # A session takes part in up to two comparisons: as the later side and as the earlier one.

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import whole_number
-from shelfscope.functions.prices import WON
 from shelfscope.functions.text import contains_any, remove_phrases, trim_controls
-from shelfscope.operators.keyed import union_all
 from shelfscope.operators.markup import XmlField, xml_attributes
 from shelfscope.operators.projection import with_columns_once
-from shelfscope.plans.listings.names import DELIVERY_LABEL
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 SCREEN_KEY = ("session_id", "seq")
 
-# What marks a view as a product card (add, the delivery label), a badged card, and the total.
-CARD_MARKERS = ("담기", DELIVERY_LABEL)
-BADGE = "BADGE"
-TOTAL_MARKER = "총"
+# The caption "add", which like the delivery label marks a view as a product card.
+ADD_CAPTION = "담기"
 
 _FIELDS = {
     "views": XmlField("content-desc", "android.view.View"),
@@ -28,60 +22,54 @@ _FIELDS = {
 }
 
 
-def read_screens(dumps: DataFrame, markers: Sequence[str] = CARD_MARKERS) -> DataFrame:
-    """Per delivered screen: ``well_formed``, its cards' ``descriptions`` and its ``total``.
+def read_cards(dumps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per card on the delivered screens, with ``card_pos``, its fields and its ``status``.
 
-    The total is all digits of the first caption that announces one, run together.
+    A screen without cards gives one row with a null ``card_pos``. Every row tells whether its
+    screen is ``well_formed``, and its ``total``: all digits of the first caption that announces
+    one, run together. A card's price is its first word that matches the profile's
+    ``price_pattern``, and its title is what precedes that.
     """
-    cards = F.filter("views", lambda text: contains_any(text, markers))
-    descriptions = F.transform(cards, lambda text: trim_controls(remove_phrases(text, markers)))
-    announcement = F.get(F.filter("captions", lambda text: text.contains(TOTAL_MARKER)), 0)
-    total = whole_number(F.regexp_replace(announcement, "[^0-9]", ""), max_digits=9)
-    parsed = xml_attributes(dumps, _FIELDS)
-    return parsed.withColumns({"descriptions": descriptions, "total": total}).drop(*_FIELDS)
-
-
-def cards_on(screens: DataFrame, price_pattern: str = WON) -> DataFrame:
-    """One row per card on ``screens``, with ``card_pos``, its fields and its ``status``."""
-    return cards_or_blanks(screens, price_pattern).dropna(subset=["card_pos"])
-
-
-def cards_or_blanks(screens: DataFrame, price_pattern: str = WON) -> DataFrame:
-    """Like ``cards_on``, but a screen without cards gives one row with a null ``card_pos``.
-
-    The price is the first word that matches ``price_pattern``, and the title is what precedes it.
-    The default also takes a word like 원두 (coffee beans) for the price; ``[0-9]원`` does not.
-    """
-    others = [name for name in screens.columns if name != "descriptions"]
-    cards = screens.select(*others, F.posexplode_outer("descriptions").alias("index", "text"))
+    markers = (ADD_CAPTION, profile.delivery_label)
+    marked = F.filter("views", lambda view: contains_any(view, markers))
+    descriptions = F.transform(marked, lambda view: trim_controls(remove_phrases(view, markers)))
+    announcements = F.filter("captions", lambda caption: caption.contains(profile.total_marker))
+    total = whole_number(F.regexp_replace(F.get(announcements, 0), "[^0-9]", ""), max_digits=9)
+    screens = xml_attributes(dumps, _FIELDS).withColumn("total", total)
+
+    facts = [name for name in screens.columns if name not in _FIELDS]
+    cards = screens.select(*facts, F.posexplode_outer(descriptions).alias("index", "text"))
     text, price = F.col("text"), F.col("price")
-    price_word = rf"(?:\A| )([^ ]*?(?:{price_pattern})[^ ]*)"
+    price_word = rf"(?:\A| )([^ ]*?(?:{profile.price_pattern})[^ ]*)"
     cards = with_columns_once(cards, {"price": F.regexp_extract(text, price_word, 1)})
     title = trim_controls(F.left(text, F.position(price, text) - 1))
     ok = (price != "") & (price != text)
     return cards.select(
-        *others,
+        *facts,
         (F.col("index") + 1).alias("card_pos"),
         F.when(ok, title).alias("title"),
         F.when(ok, price).alias("price_text"),
-        text.contains(BADGE).alias("has_badge"),
+        text.contains(profile.badge).alias("has_badge"),
         F.when(ok, "ok").when(price == "", "no_price").when(~ok, "only_price").alias("status"),
     )
 
 
+def distinct_sightings(cards: DataFrame) -> DataFrame:
+    """Each card of each screen once, without what is known of the screen."""
+    fields = ("card_pos", "title", "price_text", "has_badge", "status")
+    return cards.dropna(subset=["card_pos"]).select(*SCREEN_KEY, *fields).distinct()
+
+
 def usable(cards: DataFrame) -> DataFrame:
     """The cards that have a title and a price."""
     return cards.where(F.col("status") == "ok")
 
 
-def rejected(screens: DataFrame) -> DataFrame:
+def rejected(cards: DataFrame) -> DataFrame:
     """Each malformed screen and each unusable card once, with the ``reason``."""
-    cards = cards_on(screens).where(F.col("status") != "ok")
-    malformed = screens.where(~F.col("well_formed"))
-    return union_all(
-        cards.select(*SCREEN_KEY, "card_pos", F.col("status").alias("reason")),
-        malformed.select(*SCREEN_KEY, F.lit("malformed").alias("reason")),
-    ).distinct()
+    reason = F.when(F.col("well_formed"), F.col("status")).otherwise("malformed")
+    judged = cards.select(*SCREEN_KEY, "card_pos", reason.alias("reason"))
+    return judged.where(F.col("reason") != "ok").distinct()
 
 
 def department(category: Column) -> Column:
