@@ -16,13 +16,16 @@ from shelfscope.plans.listings.names import (
     suggests_variants,
 )
 from shelfscope.plans.options.panels import OPTION_KIND, latest_panels, priced_options
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.tables import LISTING_HEADERS
 
 OUTCOMES = ("blank", "plain", "expanded", "no_panel", "no_pairs")
 PAYLOAD_ROWS = 50
 
 
-def decide_products(listing: DataFrame, panels: DataFrame) -> DataFrame:
+def decide_products(
+    listing: DataFrame, panels: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Per listed product and day: its ``n_rows``, its ``outcome`` and the ``options`` it gives.
 
     A ``plain`` product gives the values of its first row, and an ``expanded`` one the options of
@@ -47,7 +50,7 @@ def decide_products(listing: DataFrame, panels: DataFrame) -> DataFrame:
     options = F.when(F.col("outcome") == "plain", F.array("first")).otherwise(F.col("options"))
     return (
         _product_days(listing)
-        .agg(F.count("*").alias("n_rows"), first_row_values().alias("first"))
+        .agg(F.count("*").alias("n_rows"), first_row_values(profile).alias("first"))
         .join(looked_up, list(PRODUCT_DAY), "left")
         .withColumn("outcome", outcome)
         .withColumn("options", options)
@@ -57,10 +60,15 @@ def decide_products(listing: DataFrame, panels: DataFrame) -> DataFrame:
 
 def expanded_rows(listing: DataFrame, decided: DataFrame) -> DataFrame:
     """Each listing row once per option of its product; a plain row has ``option_no`` 0."""
-    rows = _product_days(listing).attach(decided.where(F.size("options") > 0))
-    option_no = F.col("pos") + (F.col("outcome") == "expanded").cast("int")
-    return rows.select("*", F.posexplode("options")).select(
-        "row_no", option_no.alias("option_no"), *PRODUCT_DAY, "col.*"
+    return row_outcomes(listing, decided.where(F.size("options") > 0)).drop("outcome")
+
+
+def row_outcomes(listing: DataFrame, decided: DataFrame, *carried: str) -> DataFrame:
+    """Like ``expanded_rows`` with the ``outcome``, but a row that gives nothing comes once too."""
+    rows = _product_days(listing).attach(decided).select("*", F.posexplode_outer("options"))
+    option_no = F.when(F.col("outcome") == "expanded", F.col("pos") + 1).otherwise(0)
+    return rows.select(
+        "row_no", option_no.alias("option_no"), *carried, *PRODUCT_DAY, "col.*", "outcome"
     )
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.word_model import count_words
+from shelfscope.plans.intake import sheets
 from shelfscope.plans.options import expansion, panels, variants
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize, side_by_side
-from shelfscope.sources.outputs import DailyTable, publish
-from shelfscope.sources.tables import DAILY_LISTING, LISTING_ROW_SCHEMA, OPTION_SCREENS
+from shelfscope.sources.outputs import DailyTable, VersionedTable, content_digest, publish
+from shelfscope.sources.tables import DAILY_LISTING, LISTING_ROW_SCHEMA, OPTION_SCREENS, SHEET_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +25,19 @@ def option_table(spark: SparkSession, output_path: str) -> DailyTable:
     return DailyTable(spark, f"{output_path}/options", LISTING_ROW_SCHEMA)
 
 
+def imported_listing(spark: SparkSession, output_path: str) -> VersionedTable:
+    """The listing rows that each run of ``expand_listing_sheets`` has added."""
+    schema = f"{DAILY_LISTING.schema}, book_id bigint, sheet_row bigint"
+    return VersionedTable(spark, f"{output_path}/listing", schema)
+
+
 def expand_day(
-    spark: SparkSession, listing_path: str, screens_path: str, output_path: str, as_of: date
+    spark: SparkSession,
+    listing_path: str,
+    screens_path: str,
+    output_path: str,
+    as_of: date,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Expand the listing of the day ``as_of`` and append it to the option table.
 
@@ -35,7 +48,8 @@ def expand_day(
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
     dumps = materialize(panels.parse_dumps(screens))
-    decided = materialize(expansion.decide_products(listing, panels.panels_of(dumps)))
+    shown = panels.panels_of(dumps, profile)
+    decided = materialize(expansion.decide_products(listing, shown, profile))
     rows = materialize(expansion.expanded_rows(listing, decided))
 
     rejected = expansion.rejected_rows(listing, decided)
@@ -50,35 +64,96 @@ def expand_day(
 
 
 def rebuild_outbox(
-    spark: SparkSession, listing_path: str, screens_path: str, output_path: str, as_of: date
+    spark: SparkSession,
+    listing_path: str,
+    screens_path: str,
+    output_path: str,
+    as_of: date,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Write a day's request bodies to ``outbox/<day>`` without touching the option table.
 
     Nothing is sent. Returns the outbox as written.
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
-    decided = expansion.decide_products(listing, panels.read_panels(screens))
+    decided = _decide(listing, screens, profile)
     return _fill_outbox(expansion.expanded_rows(listing, decided), output_path, as_of)
 
 
 def backfill_options(
-    spark: SparkSession, listing_path: str, screens_path: str, output_path: str
+    spark: SparkSession,
+    listing_path: str,
+    screens_path: str,
+    output_path: str,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
-    """Expand every listed day that the option table lacks, and report on all days.
+    """Bring every listed day of the option table up to date, and report on all days.
 
-    All days are expanded in one pass. Each enters the table whole or not at all, and one that is
-    there stays as it is, so a restart neither doubles nor loses a day. The failed lookups of all
-    days go to ``rejected_rows/backfill``.
+    All days are expanded in one pass. A day gets a new version, whole or not at all, only if its
+    rows differ from those in the table. So a restart neither doubles nor loses a day, and a later
+    run picks up late rows and panels. The failed lookups go to ``rejected_rows/backfill``.
     """
     listing = DAILY_LISTING.read(spark, listing_path)
     screens = OPTION_SCREENS.read(spark, screens_path)
-    decided = materialize(expansion.decide_products(listing, panels.read_panels(screens)))
+    decided = materialize(_decide(listing, screens, profile))
     publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/backfill")
     table = option_table(spark, output_path)
-    table.add_missing_days(expansion.expanded_rows(listing, decided))
+    table.replace_days(expansion.expanded_rows(listing, decided))
     return expansion.daily_progress(decided, table.read())
 
 
+def expand_listing_sheets(
+    spark: SparkSession,
+    sheets_path: str,
+    listing_path: str,
+    screens_path: str,
+    output_path: str,
+    profile: SiteProfile = DEFAULT_PROFILE,
+) -> DataFrame:
+    """Carry the listing tabs of any number of workbooks through to the option table.
+
+    The valid rows get the row numbers after those of the stored listing and of earlier imports,
+    and are appended to ``listing`` under ``output_path``, which holds what imports have added.
+    Their option rows are appended to ``options``. ``outbox``, ``invalid_sheet_rows`` and
+    ``rejected_rows`` get a folder per import. An import is known by the content of its rows, so
+    running it again appends and renumbers nothing.
+
+    Returns what became of each added row, with its workbook and ``sheet_row``.
+    """
+    rows = materialize(sheets.listing_rows(SHEET_ROWS.read(spark, sheets_path)))
+    valid = rows.where(F.col("status") == "ok").drop("status")
+    name = f"import-{valid.agg(content_digest(valid.columns)).first()[0]}"
+    stored, imports = DAILY_LISTING.read(spark, listing_path), imported_listing(spark, output_path)
+
+    def whole_listing() -> DataFrame:
+        return stored.union(imports.read_all().select(*stored.columns))
+
+    if (version := imports.labelled(name)) is None:
+        last_row_no = whole_listing().agg(F.zeroifnull(F.max("row_no"))).first()[0]
+        version = imports.publish(sheets.numbered_after(last_row_no, valid), name)
+    added = imports.read(version)
+
+    days = F.col("list_date").isin([day for (day,) in added[["list_date"]].distinct().collect()])
+    screens = OPTION_SCREENS.read(spark, screens_path).where(days)
+    decided = _decide(whole_listing().where(days), screens, profile)
+    results = materialize(expansion.row_outcomes(added, decided, "book_id", "sheet_row"))
+
+    gives_rows = F.col("outcome").isin("plain", "expanded")
+    invalid = rows.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+    rejected = results.where(~gives_rows).selectExpr(
+        "row_no", "book_id", "sheet_row", "list_date", "product_name", "outcome AS reason"
+    )
+    options = results.where(gives_rows)
+    side_by_side(
+        spark,
+        lambda: publish(invalid, f"{output_path}/invalid_sheet_rows/{name}"),
+        lambda: publish(rejected, f"{output_path}/rejected_rows/{name}"),
+        lambda: publish(expansion.payloads(options), f"{output_path}/outbox/{name}"),
+        lambda: option_table(spark, output_path).append(options, label=name),
+    )
+    return results
+
+
 def train_variant_model(spark: SparkSession, screens_path: str, output_path: str) -> DataFrame:
     """Learn from past lookups which names have several variants.
 
@@ -97,6 +172,10 @@ def train_variant_model(spark: SparkSession, screens_path: str, output_path: str
     return scored
 
 
+def _decide(listing: DataFrame, screens: DataFrame, profile: SiteProfile) -> DataFrame:
+    return expansion.decide_products(listing, panels.read_panels(screens, profile), profile)
+
+
 def _read_day(
     spark: SparkSession, listing_path: str, screens_path: str, as_of: date
 ) -> tuple[DataFrame, DataFrame]:

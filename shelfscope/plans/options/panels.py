@@ -6,8 +6,6 @@ cleaned and paired inside one array per panel, with built-in functions and witho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,16 @@ from shelfscope.functions.prices import discount_percent, price_pieces, starts_w
 from shelfscope.functions.text import SPACE, has_text, matches_wholly, remove_phrases
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import xml_attributes
-from shelfscope.plans.listings.names import DELIVERY_LABEL, PRODUCT_DAY
+from shelfscope.plans.listings.names import PRODUCT_DAY
 from shelfscope.plans.options.screens import CART_CAPTION, SOLD_OUT, TEXTS, is_noise
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 OPTION_KIND = "옵션"
 SOLD_OUT_PREFIX = f"{SOLD_OUT} "
 
-# Controls on a panel: quantity down and up, restock alert, add to cart, add, the delivery label.
-PANEL_NOISE = ("수량내리기", "수량올리기", "재입고 알림", "장바구니 담기", "담기", DELIVERY_LABEL)
+# Controls on a panel: quantity down and up, restock alert, add to cart, add.
+PANEL_NOISE = ("수량내리기", "수량올리기", "재입고 알림", "장바구니 담기", "담기")
 
 PRICED_COLUMNS = (
     "option_name",
@@ -54,18 +53,18 @@ def malformed_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.where(~F.col("well_formed")).select(*_CAPTURE_COLUMNS).distinct()
 
 
-def panels_of(dumps: DataFrame) -> DataFrame:
+def panels_of(dumps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The well-formed panels among parsed ``dumps``, with cleaned ``texts`` and ``options``."""
     panels = dumps.where(F.col("is_panel") & F.col("well_formed"))
-    return with_options(panels.drop("is_panel", "well_formed"))
+    return with_options(panels.drop("is_panel", "well_formed"), profile)
 
 
-def read_panels(screens: DataFrame) -> DataFrame:
+def read_panels(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The ``panels_of`` delivered screens, without parsing any other dump."""
-    return panels_of(parse_dumps(screens.where(shows_panel())))
+    return panels_of(parse_dumps(screens.where(shows_panel())), profile)
 
 
-def with_options(parsed: DataFrame, noise: Sequence[str] = PANEL_NOISE) -> DataFrame:
+def with_options(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Clean ``texts`` and add ``options``, its pairs of ``option_name`` and ``price_text``.
 
     A sold-out mark becomes a prefix of the next text. Prices are expected in every second place
@@ -79,6 +78,7 @@ def with_options(parsed: DataFrame, noise: Sequence[str] = PANEL_NOISE) -> DataF
         prefix = F.when(is_mark(F.get("texts", index - 1)), SOLD_OUT_PREFIX).otherwise("")
         return F.when(~is_mark(text), F.concat(prefix, remove_phrases(text, ["*"])))
 
+    noise = (*PANEL_NOISE, profile.delivery_label)
     return (
         parsed.withColumn("texts", F.filter("texts", lambda text: ~is_noise(text, noise)))
         .withColumn("texts", F.array_compact(F.transform("texts", marked)))

@@ -10,7 +10,7 @@ from shelfscope.plans import DEFAULT_AS_OF
 from shelfscope.plans.listings.names import PRODUCT_DAY, lookup_worklist
 from shelfscope.plans.options import jobs, panels, screens, variants
 from shelfscope.session import scratch_folder
-from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
+from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS, SHEET_ROWS
 
 
 def screen_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,12 @@ def option_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_options(spark, *_locations(spark, data_dir, "option-backfill"))
 
 
+def listing_sheet_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the listing tabs of all workbooks to the listing, and give what each row expands to."""
+    locations = _locations(spark, data_dir, "sheet-expansion")
+    return jobs.expand_listing_sheets(spark, SHEET_ROWS.path(data_dir), *locations)
+
+
 def variant_pattern_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the name patterns earn their lookups, and how many rows are spared one."""
     worklist = lookup_worklist(DAILY_LISTING.load(spark, data_dir))
