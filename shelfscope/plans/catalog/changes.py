@@ -37,6 +37,21 @@ def catalog_changes(products: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def undoing(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each product of two catalog versions with its ``earlier`` fields, and the ``action`` needed.
+
+    Going back, a product is ``removed``, ``reverted``, ``kept`` or, if it had vanished, ``restored``.
+    """
+    compared = compare_by_key(earlier, current, PRODUCT_KEY, PRODUCT_FIELDS)
+    action = (
+        F.when(F.col("change") == "unseen", "removed")
+        .when(F.col("change") == "update", "reverted")
+        .when(F.col("change") == "insert", "restored")
+        .otherwise("kept")
+    )
+    return compared.select(*PRODUCT_KEY, "new.*", action.alias("action"))
+
+
 def steepest_price_drops(changes: DataFrame, places: int = 100) -> DataFrame:
     """Rank the ``catalog_changes`` whose price fell by the greatest share; ties go by name."""
     old, new = F.col("old_price"), F.col("new_price")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.catalog import cards, changes, history
 from shelfscope.plans.catalog.cards import PRODUCT_COLUMNS, PRODUCT_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize, side_by_side
 from shelfscope.sources.databases import SqlTable
 from shelfscope.sources.outputs import KeyedTable, VersionedTable, publish
@@ -17,6 +18,8 @@ from shelfscope.sources.tables import CATALOG_SNAPSHOT, LISTING_PAGES
 
 log = logging.getLogger(__name__)
 
+_ROLLBACK_LABEL = "rollback"
+
 
 def product_table(spark: SparkSession, path: str) -> KeyedTable:
     """The website's products in Parquet: the catalog's columns and ``updated_at``."""
@@ -33,7 +36,11 @@ def upsert_products(table: KeyedTable | SqlTable, products: DataFrame) -> int:
 
 
 def update_product_table(
-    spark: SparkSession, pages_path: str, catalog_path: str, output_path: str
+    spark: SparkSession,
+    pages_path: str,
+    catalog_path: str,
+    output_path: str,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Write every product's latest card to ``products`` under ``output_path``, and return that.
 
@@ -43,8 +50,8 @@ def update_product_table(
     table = product_table(spark, f"{output_path}/products")
     if not table.exists():
         stored = CATALOG_SNAPSHOT.read(spark, catalog_path)
-        table.upsert(stored.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-    found = cards.delivered_cards(LISTING_PAGES.read(spark, pages_path))
+        table.upsert(stored.select("*", _never_seen()))
+    found = cards.delivered_cards(LISTING_PAGES.read(spark, pages_path), profile)
     upsert_products(table, materialize(cards.latest_products(found)))
     return table.read()
 
@@ -54,7 +61,7 @@ def sync_catalog(
     pages_path: str,
     snapshot_path: str,
     output_path: str,
-    *,
+    profile: SiteProfile = DEFAULT_PROFILE,
     table: KeyedTable | SqlTable | None = None,
 ) -> DataFrame:
     """Merge the products on saved listing pages into the catalog.
@@ -67,7 +74,7 @@ def sync_catalog(
     """
     snapshots = catalog_snapshots(spark, snapshot_path)
     stored = snapshots.read()
-    found = materialize(cards.delivered_cards(LISTING_PAGES.read(spark, pages_path)))
+    found = materialize(cards.delivered_cards(LISTING_PAGES.read(spark, pages_path), profile))
     merged = materialize(changes.merge_catalog(cards.latest_products(found), stored))
 
     table = table or product_table(spark, f"{output_path}/products")
@@ -81,8 +88,44 @@ def sync_catalog(
     return merged.select(*PRODUCT_COLUMNS, "change")
 
 
+def roll_back_catalog(
+    spark: SparkSession, snapshot_path: str, products_path: str | SqlTable
+) -> DataFrame:
+    """Undo the last sync by publishing the complete version before the current one again.
+
+    The product table gets only what differs between the two, in one step. The snapshot comes last
+    and is labelled, so a run that stopped can be repeated and a rollback is never rolled back
+    itself. Without an earlier complete version the job fails and changes nothing.
+
+    Returns each product of the undone version as it is now, and the ``action`` taken on it.
+    """
+    snapshots = catalog_snapshots(spark, snapshot_path)
+    versions = snapshots.versions()
+    is_done = bool(versions) and snapshots.label(versions[-1]) == _ROLLBACK_LABEL
+    if is_done:
+        versions.pop()
+    if len(versions) < 2:
+        raise ValueError(f"{snapshot_path} has no earlier complete version to go back to")
+    earlier, undone = map(snapshots.read, versions[-2:])
+
+    if not is_done:
+        table = products_path
+        if isinstance(table, str):
+            table = product_table(spark, products_path)
+        steps = materialize(changes.undoing(undone, earlier).where(F.col("action") != "kept"))
+        is_removed = F.col("action") == "removed"
+        restored = steps.where(~is_removed).select(*PRODUCT_COLUMNS, _never_seen())
+        log.info("rolled back %d products", table.upsert(restored, steps.where(is_removed)))
+        snapshots.publish(earlier, _ROLLBACK_LABEL)
+    return changes.undoing(undone, snapshots.read()).where(F.col("action") != "restored")
+
+
 def replay_catalog_runs(
-    spark: SparkSession, pages_path: str, catalog_path: str, output_path: str
+    spark: SparkSession,
+    pages_path: str,
+    catalog_path: str,
+    output_path: str,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Catch up the twice-daily sync from a stored Parquet catalog, and report on each run.
 
@@ -90,10 +133,11 @@ def replay_catalog_runs(
     and ``snapshot`` the final catalog. All runs appear in one step, as a version that replaces the
     one before, so however often the job is restarted, a reader sees each run exactly once.
     """
-    parsed = cards.parse_pages(LISTING_PAGES.read(spark, pages_path)).dropDuplicates(["capture_id"])
+    pages = LISTING_PAGES.read(spark, pages_path)
+    parsed = cards.parse_pages(pages, profile).dropDuplicates(["capture_id"])
     run_pages = materialize(parsed.withColumn("run_at", history.run_time(F.col("captured_at"))))
     stored = CATALOG_SNAPSHOT.read(spark, catalog_path)
-    states = materialize(history.product_states(run_pages, stored))
+    states = materialize(history.product_states(run_pages, stored, profile))
 
     written = F.col("run_at").isNotNull() & F.col("change").isin(*changes.WRITING_CHANGES)
     VersionedTable(spark, f"{output_path}/changes").publish(
@@ -101,7 +145,7 @@ def replay_catalog_runs(
     )
     final = states.where("is_final").select(*PRODUCT_COLUMNS)
     catalog_snapshots(spark, f"{output_path}/snapshot").publish(final)
-    return history.run_report(run_pages, states)
+    return history.run_report(run_pages, states, profile)
 
 
 def migrate_legacy_catalog(spark: SparkSession, legacy_path: str, snapshot_path: str) -> DataFrame:
@@ -111,3 +155,8 @@ def migrate_legacy_catalog(spark: SparkSession, legacy_path: str, snapshot_path:
     """
     snapshots = catalog_snapshots(spark, snapshot_path)
     return snapshots.read(snapshots.publish(read_legacy_catalog(spark, legacy_path)))
+
+
+def _never_seen() -> Column:
+    """The ``updated_at`` of a product whose values come from a snapshot and not from a page."""
+    return F.lit(None).cast("timestamp_ntz").alias("updated_at")

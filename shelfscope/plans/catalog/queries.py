@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import DEFAULT_AS_OF
-from shelfscope.plans.catalog import cards, changes, history, identity, jobs
+from shelfscope.plans.catalog import cards, changes, history, identity, jobs, specs
 from shelfscope.session import scratch_folder
 from shelfscope.sources.snapshots import catalog_snapshots
 from shelfscope.sources.tables import CATALOG_SNAPSHOT, LISTING_PAGES, SEARCH_PRODUCTS
@@ -62,6 +62,13 @@ def catalog_stale_products(
     return changes.stale_products(_delivered_cards(spark, data_dir), stored, as_of)
 
 
+def catalog_spec_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synced catalog's specs as labelled numbers with units, for filtering products by them."""
+    products = cards.latest_products(_delivered_cards(spark, data_dir))
+    catalog = changes.merge_catalog(products, CATALOG_SNAPSHOT.load(spark, data_dir))
+    return specs.spec_attributes(catalog)
+
+
 def search_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, whether the finder's product table and the catalog both have it at one price."""
     return changes.search_drift(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import captured_number
@@ -45,6 +45,41 @@ def daily_prices(listing: DataFrame) -> DataFrame:
     ).drop("day_no")
 
 
+def price_index(listing: DataFrame) -> DataFrame:
+    """A chained index of the price level per day, which starts at 100.
+
+    A day's factor is the geometric mean of the price ratios of the products that the priced day
+    before had too, so products that come and go do not move it.
+    """
+    price, before = F.col("price"), F.col("before.price")
+    steps = daily_prices(listing).where(price > 0).withColumn(
+        "before",
+        F.lag(F.struct("list_date", "price")).over(
+            Window.partitionBy("product_name").orderBy("list_date")
+        ),
+    )
+    # From here on there is one row per pair of days, so the calendar bounds the windows.
+    pairs = steps.groupBy("list_date", F.col("before.list_date").alias("since")).agg(
+        F.count("*").alias("n"),
+        F.count_if(price > before).alias("n_up"),
+        F.count_if(price < before).alias("n_down"),
+        F.avg(F.log(price / before)).alias("growth"),
+    )
+    by_day = Window.orderBy(F.unix_date("list_date"))
+    day_before = F.max("list_date").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+
+    def matched(column: str) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("since") == F.col("day_before"), F.col(column))))
+
+    days = pairs.withColumn("day_before", day_before).groupBy("list_date").agg(
+        F.sum("n").alias("n_priced"),
+        matched("n").alias("n_matched"),
+        *(matched(column).alias(column) for column in ("n_up", "n_down", "growth")),
+    )
+    index = 100 * F.exp(F.sum("growth").over(by_day))
+    return days.withColumns({"day_factor": F.exp("growth"), "price_index": index}).drop("growth")
+
+
 def check_discounts(listing: DataFrame) -> DataFrame:
     """Hold each advertised discount against the one that list and sale price give."""
     computed = discount_percent(amount(F.col("list_price")), amount(F.col("sale_price")))

@@ -68,6 +68,11 @@ def listing_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.daily_prices(DAILY_LISTING.load(spark, data_dir))
 
 
+def listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the overall price level moves from day to day, comparing like with like."""
+    return prices.price_index(DAILY_LISTING.load(spark, data_dir))
+
+
 def listing_discount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each advertised discount follows from the prices beside it."""
     return prices.check_discounts(DAILY_LISTING.load(spark, data_dir))

@@ -18,16 +18,21 @@ def statement_files() -> dict[str, Path]:
 
 
 def statement(name: str) -> str:
-    """The named statement, made whole by a ``WITH`` clause of those that it builds on."""
+    """The named statement, ready to run on the input tables."""
+    return completed(f"SELECT * FROM {name}")
+
+
+def completed(sql: str) -> str:
+    """``sql``, made whole by a ``WITH`` clause of the statements that it builds on."""
     parts: dict[str, str] = {}
 
-    def add(part: str) -> None:
-        text = statement_files()[part].read_text(encoding="utf-8")
+    def add_sources(text: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if source in statement_files() and source not in parts:
-                add(source)
-        parts[part] = text
+                own = statement_files()[source].read_text(encoding="utf-8")
+                add_sources(own)
+                parts[source] = own
 
-    add(name)
+    add_sources(sql)
     clauses = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    return f"WITH {clauses}\nSELECT * FROM ({sql})"
