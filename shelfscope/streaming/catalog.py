@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators.keyed import latest_per_key, union_all
+from shelfscope.operators.keyed import latest_per_key, split_by_keys, union_all
 from shelfscope.plans.catalog import cards
 from shelfscope.plans.catalog.cards import PRODUCT_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.outputs import KeyedTable, VersionedTable
 from shelfscope.sources.tables import CATALOG_SNAPSHOT, LISTING_PAGES
 from shelfscope.streaming.runner import run_stream
@@ -31,12 +32,13 @@ def follow_listing_pages(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Fold arriving pages into the catalog, which starts as the Parquet table at ``catalog_path``.
 
     Each batch publishes a complete version of ``catalog`` under ``output_path``. A product keeps
     the time and capture of its latest sighting, so late and repeated pages cannot set it back.
-    Returns the newest version.
+    Only the products that a batch shows are shuffled. Returns the newest version.
     """
     versions = catalog_versions(spark, output_path)
 
@@ -45,12 +47,14 @@ def follow_listing_pages(
             return versions.read()
         return union_all(versions.read(), CATALOG_SNAPSHOT.read(spark, catalog_path))
 
-    def write_batch(found: DataFrame, _: int) -> None:
+    def write_batch(found: DataFrame, batch_no: int) -> None:
         rejected_cards(spark, output_path).upsert(cards.rejected(found))
-        known = union_all(current(), cards.kept(found).withColumnRenamed("captured_at", "seen_at"))
-        latest = latest_per_key(known, PRODUCT_KEY, ["seen_at", "capture_id", "card_pos"])
-        versions.publish(latest.drop("card_pos"))
+        sighted = cards.kept(found).withColumnRenamed("captured_at", "seen_at")
+        contested, others = split_by_keys(current(), sighted, PRODUCT_KEY)
+        order = ["seen_at", "capture_id", "card_pos"]
+        winners = latest_per_key(union_all(contested, sighted), PRODUCT_KEY, order)
+        versions.publish_batch(union_all(others, winners.drop("card_pos")), batch_no)
 
     pages = LISTING_PAGES.stream(spark, pages_path, files_per_batch)
-    run_stream(cards.delivered_cards(pages), write_batch, output_path, poll_seconds)
+    run_stream(cards.delivered_cards(pages, profile), write_batch, output_path, poll_seconds)
     return current()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.census import sessions, sightings
 from shelfscope.plans.census.sessions import CARD_KEY, FACT_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.outputs import KeyedTable, VersionedTable
 from shelfscope.sources.tables import CARD_SCREENS
 from shelfscope.streaming.runner import first_arrivals, run_stream
@@ -35,15 +36,16 @@ def follow_new_cards(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Append each card to ``cards`` under ``output_path`` when its session first shows it.
 
     Returns all cards so far.
     """
-    screens = sightings.read_screens(CARD_SCREENS.stream(spark, dumps_path, files_per_batch))
-    seen = sightings.usable(sightings.cards_on(screens)).select(*CARD_KEY, "has_badge", "category")
+    cards = sightings.read_cards(CARD_SCREENS.stream(spark, dumps_path, files_per_batch), profile)
+    seen = sightings.usable(cards).select(*CARD_KEY, "has_badge", "category")
     log = card_log(spark, output_path)
-    run_stream(first_arrivals(seen, CARD_KEY), log.publish, output_path, poll_seconds)
+    run_stream(first_arrivals(seen, CARD_KEY), log.publish_batch, output_path, poll_seconds)
     return log.read_all().drop("version")
 
 
@@ -53,13 +55,14 @@ def follow_census_progress(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Keep each session's collected and declared counts in ``progress`` under ``output_path``.
 
     A batch writes only the sessions it has news of. Returns the whole table.
     """
-    screens = sightings.read_screens(CARD_SCREENS.stream(spark, dumps_path, files_per_batch))
-    facts = first_arrivals(sessions.session_facts(screens), FACT_KEY)
+    cards = sightings.read_cards(CARD_SCREENS.stream(spark, dumps_path, files_per_batch), profile)
+    facts = first_arrivals(sessions.session_facts(cards), FACT_KEY)
     collected, declared = F.col("n_cards"), F.col("declared_total")
     percent = F.when(collected >= declared, 100.0).otherwise(100 * collected / declared)
     progress = sessions.summarize_sessions(facts).select(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfscope.operators.keyed import union_all
 from shelfscope.plans.listings.names import PRODUCT_DAY, dated, suggests_variants
 from shelfscope.plans.options import panels
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
-from shelfscope.streaming.runner import first_arrivals, run_stream
+from shelfscope.streaming.runner import run_stream
 
 
 def variant_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -37,6 +38,7 @@ def follow_option_panels(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Keep the options of each product's latest panel of the day, and return them with prices.
 
@@ -44,7 +46,7 @@ def follow_option_panels(
     so a retake replaces them in one write even if it shows fewer, or none.
     """
     screens = OPTION_SCREENS.stream(spark, screens_path, files_per_batch)
-    latest = panels.latest_panels(panels.read_panels(screens))
+    latest = panels.latest_panels(panels.read_panels(screens, profile))
     latest = latest.withColumn("options", panels.priced_options())
     table = variant_table(spark, output_path)
     run_stream(latest, lambda updated, _: table.upsert(updated), output_path, poll_seconds)
@@ -59,6 +61,7 @@ def follow_pending_lookups(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Keep the ``queue`` of listed products whose variants are still unknown, and return it.
 
@@ -72,12 +75,12 @@ def follow_pending_lookups(
     # Every capture is a try, but only panels are worth parsing.
     panel_body = F.when(panels.shows_panel(), F.col("body"))
     parsed = panels.parse_dumps(screens.withColumn("body", panel_body))
-    tries = panels.with_options(parsed).select(
+    tries = panels.with_options(parsed, profile).select(
         *PRODUCT_DAY, "capture_id", (F.size("options") > 0).alias("settles")
     )
     events = union_all(listing.select(*PRODUCT_DAY, "row_no"), tries)
     lookups = (
-        first_arrivals(events, ["row_no", "capture_id"])
+        events.dropDuplicates(["row_no", "capture_id"])
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.count("row_no").alias("n_rows"),

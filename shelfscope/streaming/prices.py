@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import lookup
+from shelfscope.operators.skew import SaltedGroups, fits_broadcast
 from shelfscope.plans.audit.offers import priced_offers
 from shelfscope.plans.audit.watchlist import ROW, checkable, watchlist_rows
-from shelfscope.session import materialize
+from shelfscope.session import materialize, materialize_as_table
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import CAPTURE_ORDER, OFFER_PAGES, SELLER_RULES, SHEET_ROWS
 from shelfscope.streaming.runner import run_stream
@@ -35,9 +35,13 @@ def follow_offer_prices(
     """Open, update and close ``alerts`` under ``output_path``, and return the open ones.
 
     A watchlist row has an alert while the latest readable page of its url shows another landed
-    price than the recorded one. The state is one row per url.
+    price than the recorded one. The state is one row per url. The watchlist is read once, at the
+    start, and is not shuffled for a batch that fits into a broadcast.
     """
     watched = checkable(watchlist_rows(SHEET_ROWS.read(spark, sheets_path))).drop("title")
+    watched = materialize_as_table(watched)
+    by_url = SaltedGroups(watched, ["url"], spread_by=ROW)
+    urls = materialize_as_table(by_url.agg())
     pages = OFFER_PAGES.stream(spark, pages_path, files_per_batch)
     latest = F.max_by(F.struct("capture_id", "landed_price"), F.struct(*CAPTURE_ORDER))
     prices = (
@@ -50,9 +54,12 @@ def follow_offer_prices(
     alerts = alert_table(spark, output_path)
 
     def write_batch(updated: DataFrame, _: int) -> None:
-        rows = lookup(watched, updated, ["url"], spread_by=ROW, how="inner").drop("url")
+        if fits_broadcast(updated):
+            rows = watched.join(F.broadcast(updated), "url")
+        else:
+            rows = by_url.attach(urls.join(updated, "url"))
         differs = F.col("landed_price") != F.col("recorded_price")
-        alerts.upsert(materialize(rows.withColumn("is_open", differs)))
+        alerts.upsert(materialize(rows.drop("url").withColumn("is_open", differs)))
 
     run_stream(prices, write_batch, output_path, poll_seconds)
     return alerts.read().where("is_open").drop("is_open")

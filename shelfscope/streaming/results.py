@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.operators.skew import lookup
 from shelfscope.plans.search import matching, pages, reconciliation, scenarios
 from shelfscope.plans.search.scenarios import SCENARIO_KEY
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize
 from shelfscope.sources.outputs import VersionedTable
 from shelfscope.sources.tables import RESULT_PAGES, SEARCH_PRODUCTS, SHEET_ROWS
-from shelfscope.streaming.runner import first_arrivals, run_stream
+from shelfscope.streaming.runner import run_stream
 
 
 def verdict_log(spark: SparkSession, output_path: str) -> VersionedTable:
@@ -30,6 +31,7 @@ def follow_result_pages(
     output_path: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Log one verdict per captured page of a valid scenario, in ``verdicts``, and return the log.
 
@@ -46,9 +48,9 @@ def follow_result_pages(
         lists = lookup(results, expected, SCENARIO_KEY, spread_by=["capture_id"], how="inner")
         verdicts = reconciliation.with_verdicts(lists)
         columns = ["capture_id", *SCENARIO_KEY, "n_mismatch", "verdict", "strict_verdict"]
-        log.publish(verdicts.select(*columns), batch_no)
+        log.publish_batch(verdicts.select(*columns), batch_no)
 
-    arriving = pages.read_results(RESULT_PAGES.stream(spark, pages_path, files_per_batch))
+    arriving = pages.read_results(RESULT_PAGES.stream(spark, pages_path, files_per_batch), profile)
     arriving = arriving.select("capture_id", *SCENARIO_KEY, "titles")
-    run_stream(first_arrivals(arriving, ["capture_id"]), write_batch, output_path, poll_seconds)
+    run_stream(arriving.dropDuplicates(["capture_id"]), write_batch, output_path, poll_seconds)
     return log.read_all().drop("version")

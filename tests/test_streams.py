@@ -79,6 +79,7 @@ def test_stream_survives_stops(spark, odd_tables, tmp_path, name):
     assert_matches_sql(result, statement(name), odd_tables)
 
     if name == "stream_catalog_sync":
+        assert catalog.catalog_versions(spark, str(tmp_path / "out")).versions() == [0, 1, 2]
         broken = f"""
             SELECT capture_id, card_pos, status AS reason
             FROM ({statement("listing_cards")}) WHERE model_name IS NULL"""
