@@ -14,12 +14,19 @@ from shelfscope.plans.audit.jobs import audit_watchlist
 from shelfscope.plans.catalog.jobs import (
     product_table,
     replay_catalog_runs,
+    roll_back_catalog,
     sync_catalog,
     update_product_table,
 )
 from shelfscope.plans.census.jobs import report_test_runs, take_census
 from shelfscope.plans.intake.jobs import import_listing_sheets, quarantine_inputs
-from shelfscope.plans.options.jobs import backfill_options, expand_day, option_table
+from shelfscope.plans.options.jobs import (
+    backfill_options,
+    expand_day,
+    expand_listing_sheets,
+    imported_listing,
+    option_table,
+)
 from shelfscope.plans.search.jobs import reconcile_results
 from shelfscope.sources import tables
 from shelfscope.sources.databases import SqlTable
@@ -132,6 +139,28 @@ def test_a_table_update_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, s
     assert "upserted 3 products" in caplog.text
 
 
+@pytest.mark.parametrize("after_it", [False, True])
+def test_a_rollback_skips_unfinished_versions_and_happens_once(spark, tmp_path, shop, after_it):
+    snapshots, products = catalog_snapshots(spark, shop[1]), f"{shop[2]}/products"
+    with pytest.raises(ValueError, match="no earlier complete version"):
+        roll_back_catalog(spark, shop[1], products)
+    assert snapshots.versions() == [0] and not (tmp_path / "out").exists()
+
+    sync_catalog(spark, *shop)
+    snapshots.read().limit(1).write.json(f"{shop[1]}/version=2")
+    with stopped_at("snapshot/version=3", after_it):
+        roll_back_catalog(spark, shop[1], products)
+    assert rows_of(roll_back_catalog(spark, shop[1], products)) == [
+        (*product("cheaper", 9), "reverted"),
+        (*product("gone", 5), "kept"),
+        ("new", None, None, None, None, "removed"),
+        (*product("same", 1), "kept"),
+    ]
+    assert snapshots.versions() == [0, 1, 3]
+    assert rows_of(snapshots.read()) == rows_of(snapshots.read(0))
+    assert rows_of(product_table(spark, products).read()) == [(*product("cheaper", 9), None)]
+
+
 def test_a_restarted_replay_has_each_run_once(spark, tmp_path, shop):
     arguments = shop[0], tables.CATALOG_SNAPSHOT.path(str(tmp_path)), shop[2]
     with stopped_at("snapshot/version=0"):
@@ -189,11 +218,39 @@ def test_audit_fills_in_column_i_and_can_resume(spark, tmp_path):
         audit_watchlist(spark, *arguments, start_row=1)
 
 
-def test_expansion_appends_rows_and_fills_the_outbox(spark, tmp_path):
-    def panel(capture_id, captured_at, name, *texts):
-        nodes = "".join(f'<node text="{text}"/>' for text in texts)
-        return capture_id, captured_at, name, TODAY, "buy", f"<hierarchy>{nodes}</hierarchy>"
+@pytest.mark.parametrize(("start_row", "first_cell"), [(2, "typed"), (4, "100")])
+def test_a_second_audit_writes_no_stale_price(spark, tmp_path, start_row, first_cell):
+    def row(row_no, price):
+        return 1, "watchlist", row_no, ["", "", "t", "", "", price, "u", "", "typed"]
+
+    rules = [("s", '//*[@id="a"]', '//*[@id="b"]', None, None), ("t", "#a", "", None, None)]
+    others = (
+        save(tmp_path, tables.OFFER_PAGES, [(1, MORNING, "u", "s", "<p id=a>100원<p id=b>무료")]),
+        save(tmp_path, tables.SELLER_RULES, rules),
+        save(tmp_path, tables.REVIEW_ANSWERS, []),
+        str(tmp_path / "out"),
+    )
+    confirmed = save(tmp_path / "first", tables.SHEET_ROWS, [row(n, "100") for n in (2, 3, 4)])
+    audit_watchlist(spark, confirmed, *others)
+    edited = save(tmp_path / "second", tables.SHEET_ROWS, [row(2, "7"), row(4, "7")])
+    audit_watchlist(spark, edited, *others, start_row)
+
+    column_i = written(spark, tmp_path / "out/sheets").selectExpr("row_no", "cells[8]")
+    assert rows_of(column_i) == [(2, first_cell), (4, "typed")]
+    invalid = rows_of(written(spark, tmp_path / "out/invalid_rules"))
+    assert invalid == [("t", "price_path", "#a"), ("t", "shipping_path", "")]
+
+
+def panel(capture_id, captured_at, name, *texts):
+    nodes = "".join(f'<node text="{text}"/>' for text in texts)
+    return capture_id, captured_at, name, TODAY, "buy", f"<hierarchy>{nodes}</hierarchy>"
 
+
+def listed(row_no, day, name, price="100"):
+    return row_no, day, name, "", price, "", "", "", ""
+
+
+def test_expansion_appends_rows_and_fills_the_outbox(spark, tmp_path):
     names = ["과일 3종", "우유", "우유", "빵 옵션", "떡 옵션", " "]
     listing = [(n, TODAY, name, None, f"{n}00", "", "", "", "") for n, name in enumerate(names, 1)]
     fruit = ["옵션 선택", "*사과", "7,100원 10,000원", "(품절)", "수량올리기", "1", "배", "5,000원"]
@@ -239,6 +296,65 @@ def test_a_restarted_backfill_neither_doubles_nor_loses_a_day(spark, tmp_path, o
     assert_matches_sql(table.read(), all_rows, odd_tables)
 
 
+def test_a_later_backfill_rewrites_just_the_days_with_late_news(spark, tmp_path):
+    quiet, busy = date(2024, 3, 12), date(2024, 3, 13)
+    listing = [listed(1, quiet, "우유"), listed(2, busy, "우유"), listed(3, TODAY, "빵 옵션")]
+    inputs = (
+        save(tmp_path, tables.DAILY_LISTING, listing),
+        save(tmp_path, tables.OPTION_SCREENS, [panel(1, MORNING, "빵 옵션", "식빵", "1원")]),
+    )
+    backfill_options(spark, *inputs, str(tmp_path / "out"))
+    save(tmp_path, tables.DAILY_LISTING, [listed(4, busy, "우유")])
+    save(tmp_path, tables.OPTION_SCREENS, [panel(2, EVENING, "빵 옵션", "식빵", "2원")])
+
+    report = backfill_options(spark, *inputs, str(tmp_path / "out"))
+    assert rows_of(report, "list_date", "n_written") == [(quiet, 1), (busy, 2), (TODAY, 1)]
+    prices = rows_of(option_table(spark, str(tmp_path / "out")).read(), "list_date", "option_price")
+    assert prices == [(quiet, "100"), (busy, "100"), (busy, "100"), (TODAY, "2")]
+    rewritten = sorted(path.parent.name for path in tmp_path.glob("out/options/*/version=1"))
+    assert rewritten == [f"list_date={busy}", f"list_date={TODAY}"]
+
+
+def test_workbooks_are_numbered_on_and_imported_once(spark, tmp_path):
+    def workbook(book_id, *names):
+        rows = [["날짜", "상품명", "옵션별 가격"], *([str(TODAY), name, "900"] for name in names), ["?"]]
+        return [(book_id, "listing", n, ["", "", *cells]) for n, cells in enumerate(rows, 4)]
+
+    sheets = workbook(2, "우유", "떡 옵션") + workbook(1, "빵 옵션", " ")
+    screens = [panel(1, MORNING, "빵 옵션", "식빵", "1원", "롤", "2원")]
+    output = str(tmp_path / "out")
+    sheets_path, *others = (
+        save(tmp_path, tables.SHEET_ROWS, sheets),
+        save(tmp_path, tables.DAILY_LISTING, [listed(40, TODAY, "우유")]),
+        save(tmp_path, tables.OPTION_SCREENS, screens),
+        output,
+    )
+    with stopped_at("outbox"):
+        expand_listing_sheets(spark, sheets_path, *others)
+    results = expand_listing_sheets(spark, sheets_path, *others)
+    assert rows_of(results, *results.columns[:4], "option_price", "outcome") == [
+        (41, 1, 1, 5, "1", "expanded"),
+        (41, 2, 1, 5, "2", "expanded"),
+        (42, 0, 1, 6, None, "blank"),
+        (43, 0, 2, 5, "100", "plain"),
+        (44, 0, 2, 6, None, "no_panel"),
+    ]
+    outbox, invalid, rejected = (
+        written(spark, next(tmp_path.glob(f"out/{name}/import-*")))
+        for name in ("outbox", "invalid_sheet_rows", "rejected_rows")
+    )
+    assert [p["옵션별 가격"] for p in json.loads(outbox.first().body)["products"]] == ["1", "2", "100"]
+    assert rows_of(invalid, "book_id", "reason") == [(1, "bad_date"), (2, "bad_date")]
+    assert rows_of(rejected, "row_no", "reason") == [(42, "blank"), (44, "no_panel")]
+
+    expand_listing_sheets(spark, save(tmp_path / "b", tables.SHEET_ROWS, workbook(3, "물")), *others)
+    added = imported_listing(spark, output).read_all()
+    assert rows_of(added, "row_no") == [(41,), (42,), (43,), (44,), (45,)]
+    assert option_table(spark, output).read().count() == 4
+    again = expand_day(spark, f"{output}/listing", others[1], str(tmp_path / "again"), TODAY)
+    assert rows_of(again, "row_no", "option_no") == [(41, 1), (41, 2), (43, 0), (45, 0)]
+
+
 def test_the_census_report_holds_exactly_the_cards(spark, tmp_path, odd_tables, empty_tables):
     for data_dir in (empty_tables, odd_tables):
         census = take_census(spark, tables.CARD_SCREENS.path(data_dir), str(tmp_path))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.catalog.jobs import migrate_legacy_catalog
 from shelfscope.plans.intake.jobs import ingest_captures
-from shelfscope.plans.search import matching, queries
+from shelfscope.plans.search import jobs, matching, queries
 from shelfscope.sources.databases import SqlTable, upsert_statement
 from shelfscope.sources.outputs import DailyTable, KeyedTable, VersionedTable, publish
 from shelfscope.sources.snapshots import LEGACY_FIELDS, catalog_snapshots, read_legacy_catalog
-from shelfscope.sources.tables import SEARCH_PRODUCTS
-from tests.support import frame, plan_of, rows_of, settings
+from shelfscope.sources.tables import RESULT_PAGES, SEARCH_PRODUCTS, SHEET_ROWS
+from shelfscope.statements import statement
+from tests.support import assert_matches_sql, frame, plan_of, rows_of, settings
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 AWKWARD_TEXTS = [None, "", " padded ", 'a "quoted", text', "two\nlines", "c\r\nr", "back\\", "😀한"]
@@ -43,16 +44,27 @@ def test_csv_can_be_read_by_other_programs(spark, tmp_path):
 def test_versions_are_kept_and_a_failed_write_leaves_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), "id bigint")
     assert rows_of(table.read()) == []
-    assert [table.publish(spark.range(n)) for n in (1, 2)] == [0, 1]
+    assert table.publish(spark.range(1)) == 0
+    table.publish_batch(spark.range(2), batch_no=7)
     with pytest.raises(SPARK_ERRORS):
         table.publish(failing(spark.range(3)))
-    assert table.publish(spark.range(9), version=1) == 1
+    table.publish_batch(spark.range(9), batch_no=7)
 
     assert sorted(path.name for path in (tmp_path / "t").iterdir()) == ["version=0", "version=1"]
     assert rows_of(table.read()) == [(0,), (1,)]
     assert rows_of(table.read(0)) == [(0,)]
 
 
+def test_a_half_copied_version_never_counts(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.publish(spark.range(3))
+    spark.range(1).write.parquet(str(tmp_path / "version=1"))
+    assert (table.versions(), table.read().count(), table.read_all().count()) == ([0], 3, 3)
+    with pytest.raises(FileNotFoundError):
+        table.read(1)
+    assert (table.publish(spark.range(2)), table.versions()) == (2, [0, 2])
+
+
 def test_a_version_that_another_writer_took_is_not_replaced(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
 
@@ -79,6 +91,8 @@ def test_keyed_table(spark, tmp_path):
     assert table.upsert(frame(spark, schema, [])) == 0
     assert len(list(tmp_path.iterdir())) == 2
     assert rows_of(table.read()) == [("a", None), ("a ", 3), ("b", 2)]
+    assert table.upsert(frame(spark, schema, [("c", 4)]), frame(spark, "k string", [("b",)])) == 2
+    assert rows_of(table.read()) == [("a", None), ("a ", 3), ("c", 4)]
 
 
 def test_a_keyed_table_is_read_from_its_last_whole_version(spark, tmp_path, monkeypatch):
@@ -97,8 +111,10 @@ def test_daily_table(spark, tmp_path):
     assert rows_of(table.read()) == []
     for _ in range(2):
         table.append(frame(spark, schema, [(first, 1)]))
-        table.add_missing_days(frame(spark, schema, [(first, 2), (second, 3)]))
-    assert rows_of(table.read()) == [(first, 1), (first, 1), (second, 3)]
+        table.append(frame(spark, schema, [(first, 2), (second, 3)]), label="once")
+    assert rows_of(table.read()) == [(first, 1), (first, 1), (first, 2), (second, 3)]
+    table.replace_days(frame(spark, schema, [(first, 4)]))
+    assert rows_of(table.read()) == [(first, 4), (second, 3)]
     one_day = table.read().where(F.col("list_date") == second)
     assert "PartitionFilters: [isnotnull(list_date" in plan_of(one_day)
 
@@ -113,9 +129,10 @@ def test_capture_files_are_read_byte_for_byte(spark, tmp_path):
     assert rows_of(captures.drop("path")) == expected
 
 
-def write_legacy_file(path, products):
+def write_legacy_file(path, products, **spelling):
     path.parent.mkdir(exist_ok=True)
-    path.write_text(json.dumps([dict(zip(LEGACY_FIELDS.values(), row)) for row in products]))
+    records = [dict(zip(LEGACY_FIELDS.values(), row)) for row in products]
+    path.write_text(json.dumps(records, **spelling), encoding="utf-8")
 
 
 def test_legacy_catalog_is_migrated_without_loss(spark, tmp_path):
@@ -126,10 +143,12 @@ def test_legacy_catalog_is_migrated_without_loss(spark, tmp_path):
     assert rows_of(migrated) == products
 
 
-def test_one_large_legacy_file_is_read_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("indent", [None, 2])
+@pytest.mark.parametrize("escaped", [True, False])
+def test_one_large_legacy_file_is_read_by_many_tasks(spark, tmp_path, escaped, indent):
     like_json = ["{", "}, {", '"}]', "[", '[{"가격": "1"}]', json.dumps([{"가격": "1"}])]
     products = [(f"북 {n:04}", *(like_json * 2)[n % 6 :][:4]) for n in range(2000)]
-    write_legacy_file(tmp_path / "all.json", products)
+    write_legacy_file(tmp_path / "all.json", products, ensure_ascii=escaped, indent=indent)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4099"}):
         legacy = read_legacy_catalog(spark, str(tmp_path / "all.json"))
         assert legacy.select(F.spark_partition_id()).distinct().count() > 50
@@ -167,15 +186,23 @@ def test_an_unreadable_legacy_file_publishes_nothing(spark, tmp_path, damaged, e
 def test_a_search_runs_inside_the_database(spark, odd_tables, database):
     products = SEARCH_PRODUCTS.load(spark, odd_tables)
     products.write.jdbc(database, "products")
-    stored = SqlTable(spark, database, "products", connections=3).read(split_by="product_id")
+    table = SqlTable(spark, database, "products", connections=3)
     search = queries.DEFAULT_PRICE_LIMIT, queries.DEFAULT_CODES
 
-    found = matching.search(stored, *search)
+    found = jobs.search_products(spark, table, *search)
     assert rows_of(found) == rows_of(matching.search(products, *search)) != []
-    assert stored.rdd.getNumPartitions() == 3
+    assert found.rdd.getNumPartitions() == 3
     assert "*LessThanOrEqual(price,700000)" in plan_of(found)
 
 
+def test_results_are_reconciled_with_a_database(spark, odd_tables, database, tmp_path):
+    SEARCH_PRODUCTS.load(spark, odd_tables).write.jdbc(database, "products")
+    sheets, pages = SHEET_ROWS.path(odd_tables), RESULT_PAGES.path(odd_tables)
+    table = SqlTable(spark, database, "products", connections=2)
+    verdicts = jobs.reconcile_results(spark, sheets, table, pages, str(tmp_path / "out"))
+    assert_matches_sql(verdicts, statement("result_reconciliation"), odd_tables)
+
+
 def test_sql_upserts_are_all_or_nothing(spark, database):
     schema, seen = "name string, price int, seen timestamp_ntz", datetime(2024, 3, 1, 9)
     stored = frame(spark, schema, [("a", 1, None), ("b", 2, None)]).withColumnRenamed("name", "이름")
@@ -191,6 +218,8 @@ def test_sql_upserts_are_all_or_nothing(spark, database):
     with pytest.raises(SPARK_ERRORS):
         table.upsert(frame(spark, schema, [("b", 9, seen), ("too long", 9, seen)]))
     assert rows_of(table.read()) == expected
+    assert table.upsert(frame(spark, schema, []), frame(spark, "name string", [("b",)])) == 1
+    assert rows_of(table.read()) == expected[:2]
     own_tables = SqlTable(spark, database, "sys.systables").read().where("tabletype = 'T'")
     assert rows_of(own_tables, "tablename") == [("T",)]
 
