@@ -61,7 +61,7 @@ class LanguageIdentifier:
         which also bounds what is broadcast. All other labelled texts calibrate rejection. A
         language's limit lies halfway between the usual cross-entropy of its texts and that under
         the next best model, or higher if that would reject over ``false_rejection_rate`` of them.
-        A language without any text to calibrate on rejects nothing.
+        A language without any text to calibrate on takes the highest limit of the others, if any.
         """
         examples = labelled.where(F.col("lang").isNotNull()).select(
             F.col("lang").alias("model"), readable(F.col("text")).alias("text")
@@ -158,7 +158,8 @@ def _identify(
 
     best, ranked = bits.argmin(axis=0), np.sort(bits, axis=0)
     entropies = ranked[:2] / (sequences.lengths - 1)
-    limit = np.array([limits.get(language, math.inf) for language in languages])[best]
+    highest = max(limits.values(), default=math.inf)
+    limit = np.array([limits.get(language, highest) for language in languages])[best]
     allowed_bits = limit * (sequences.lengths - 1) + SLACK_BITS
     fields = {
         "lang": pa.array(np.where(unknown, UNDETERMINED, np.array(languages, object)[best])),
