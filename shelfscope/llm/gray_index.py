@@ -111,7 +111,8 @@ def _forest(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
             while not np.array_equal(higher := roots[roots], roots):
                 roots = higher
             a, b = roots[a], roots[b]
-    return np.stack([codes, codes[roots]])[:, codes != codes[roots]]
+    links = np.stack([codes, codes[roots]])[:, codes != codes[roots]]
+    return links[:, np.unique(links[0], return_index=True)[1]]
 
 
 def _levels(codes: np.ndarray) -> list[np.ndarray]:
