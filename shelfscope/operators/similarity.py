@@ -1,23 +1,20 @@
 """Find texts that share most of their character trigrams, without comparing all pairs.
 
 Texts are compared after Unicode NFKC, lower-casing and removing white space, by the Jaccard
-similarity of their sets of trigrams. Three filters choose which sets are compared at all:
-
-* Prefixes (Xiao et al., 2008). With grams sorted from rare to common, two sets that are similar
-  enough must share one of their first few grams, and of still fewer in the smaller set. This loses
-  nothing, and texts that have only a long common part never meet.
-* MinHash bands (Broder, 1997). The sets under a gram that is common even so are split further by
-  their bands, instead of being capped. A pair right at the threshold that shares no rare gram is
-  missed with a chance of about ``MISS_CHANCE``; closer pairs far less often, equal sets never.
+similarity of their sets of trigrams. Two filters choose which sets are compared at all. Neither
+loses a pair, so the result is that of a full comparison for tables of any size.
+
+* Prefixes (Wang et al., 2012). With grams sorted from rare to common, two sets that are similar
+  enough share two of their first few grams, and sets meet only under such a pair. In a large table
+  no single gram is rare, but pairs of the rarest ones still are.
 * Bitmaps (Sandes et al., 2020). Two sets differ in at least as many grams as their bitmaps do in
-  bits, which rules out most remaining pairs inside the join. This loses nothing either.
+  bits, which rules out most remaining pairs inside the join.
 
-Texts with equal gram sets are searched for once, and every similarity returned is exact.
+Texts with equal gram sets are searched for once.
 """
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections.abc import Iterator
 
@@ -28,27 +25,27 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import WHITE_SPACE
 from shelfscope.operators.keyed import union_all
+from shelfscope.operators.skew import SaltedGroups
 from shelfscope.session import materialize
 
-MISS_CHANCE = 0.005
-# A gram is rare if at most this many texts have it.
-RARE = 64
-
-_HASHES_PER_BAND = 4
-# Gram counts are kept in this many hash slots, which bounds the size of their broadcast.
+# Gram counts are kept in this many hash slots, which bounds the size of their broadcast. They only
+# order the grams, and any order gives the same result.
 _COUNT_SLOTS = 1 << 19
 
+# The grams of a long prefix are dealt into classes of about this many, and paired only within one.
+_GRAMS_PER_CLASS = 8
+
 
-def similar_within(texts: DataFrame, threshold: float, rare: int = RARE) -> DataFrame:
+def similar_within(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different texts of a one-column table, as ``(left, right, similarity)``.
 
     Each pair comes once, with the lesser text on the left.
     """
-    spellings = materialize(_fingerprinted(_side(texts, is_left=True), threshold))
-    sets = materialize(_sets_with_keys(spellings, threshold, rare))
+    spellings = materialize(_with_grams(_side(texts, is_left=True)))
+    sets = materialize(_gram_sets(spellings))
     ids = F.least("larger", "smaller"), F.greatest("larger", "smaller")
     candidates = _candidates(sets, sets, threshold).select(*ids)
-    pairs = _spelled_out(_verified(candidates, sets, sets, threshold), spellings, spellings)
+    pairs = _verified(candidates, spellings, spellings, threshold)
     once = (F.col("left_id") != F.col("right_id")) | (F.col("left") < F.col("right"))
     return pairs.where(once).select(
         F.least("left", "right").alias("left"),
@@ -57,20 +54,17 @@ def similar_within(texts: DataFrame, threshold: float, rare: int = RARE) -> Data
     )
 
 
-def similar_between(
-    left: DataFrame, right: DataFrame, threshold: float, rare: int = RARE
-) -> DataFrame:
+def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a text from each of two one-column tables, as ``(left, right, similarity)``."""
     texts = union_all(_side(left, is_left=True), _side(right, is_left=False))
-    spellings = materialize(_fingerprinted(texts, threshold))
-    sets = materialize(_sets_with_keys(spellings, threshold, rare))
+    spellings = materialize(_with_grams(texts))
+    sets = materialize(_gram_sets(spellings))
     is_left = F.col("is_left")
     lefts, rights = sets.where(is_left), sets.where(~is_left)
     candidates = _candidates(lefts, rights, threshold).union(
         _candidates(rights, lefts, threshold).select("smaller", "larger")
     )
-    pairs = _verified(candidates, lefts, rights, threshold)
-    pairs = _spelled_out(pairs, spellings.where(is_left), spellings.where(~is_left))
+    pairs = _verified(candidates, spellings.where(is_left), spellings.where(~is_left), threshold)
     return pairs.select("left", "right", "similarity")
 
 
@@ -78,112 +72,111 @@ def _side(texts: DataFrame, is_left: bool) -> DataFrame:
     return texts.toDF("text").dropna().distinct().withColumn("is_left", F.lit(is_left))
 
 
-def _fingerprinted(texts: DataFrame, threshold: float) -> DataFrame:
-    """Add each text's ``grams``, their MinHash ``bands`` and their digest ``set_id``.
+def _with_grams(texts: DataFrame) -> DataFrame:
+    """Add each text's ``grams`` and their digest ``set_id``, and drop the texts without any.
 
     A gram is its three code points packed into one number. This runs in Python because Spark has
     no function for Unicode normalization.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    shape = (n_bands, _HASHES_PER_BAND, 1)
-    multipliers = np.random.default_rng(0).integers(1 << 64, size=shape, dtype=np.uint64) | 1
-    scramble = np.uint64(0x9E3779B97F4A7C15)
     spaces = dict.fromkeys(map(ord, WHITE_SPACE))
 
-    def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
+    def grams_of(text: str) -> np.ndarray:
         plain = unicodedata.normalize("NFKC", text).lower().translate(spaces)
-        points = np.frombuffer(plain.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        grams = np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
-        mixed = grams * scramble
-        minima = ((mixed ^ mixed >> 32) * multipliers).min(axis=2, initial=(1 << 64) - 1)
-        return grams.view(np.int64), minima.sum(axis=1).view(np.int64)
+        points = np.frombuffer(plain.encode("utf-32-le"), np.uint32).astype(np.int64)
+        return np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
 
-    def add_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text) for text in batch.column("valid_text").to_pylist()]
-            made = [pa.array([p[part] for p in prints], pa.list_(pa.int64())) for part in (0, 1)]
-            yield pa.record_batch(batch.columns[:2] + made, ["text", "is_left", "grams", "bands"])
+            grams = pa.array(map(grams_of, batch["valid_text"].to_pylist()), pa.list_(pa.int64()))
+            yield batch.drop_columns("valid_text").append_column("grams", grams)
 
-    schema = "text string, is_left boolean, grams array<bigint>, bands array<bigint>"
     return (
         texts.select("text", "is_left", F.make_valid_utf8("text").alias("valid_text"))
-        .mapInArrow(add_fingerprints, schema)
+        .mapInArrow(add_grams, "text string, is_left boolean, grams array<bigint>")
         .where(F.size("grams") > 0)
         .withColumn("set_id", F.unhex(F.md5(F.col("grams").cast("string"))))
     )
 
 
-def _sets_with_keys(spellings: DataFrame, threshold: float, rare: int) -> DataFrame:
-    """One row per side and gram set, with its ``bitmap`` and the keys where similar sets meet."""
-    grams = spellings.select("set_id", "is_left", "bands", F.explode("grams").alias("gram"))
+def _gram_sets(spellings: DataFrame) -> DataFrame:
+    """One row per side and gram set, with its ``grams`` from rare to common and its ``bitmap``."""
+    grams = spellings.select("set_id", "is_left", F.explode("grams").alias("gram"))
     grams = grams.withColumn("slot", F.pmod(F.xxhash64("gram"), F.lit(_COUNT_SLOTS)))
     counts = grams.groupBy("slot").agg(F.count("*").alias("n_texts"))
-    sets = (
+    return (
         grams.join(F.broadcast(counts), "slot")
-        .groupBy("set_id", "is_left", "bands")
+        .groupBy("set_id", "is_left")
         .agg(
-            F.sort_array(F.collect_set(F.struct("n_texts", "gram"))).alias("by_rarity"),
+            F.sort_array(F.collect_set(F.struct("n_texts", "gram")))["gram"].alias("grams"),
             F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bitmap"),
         )
     )
 
-    def keys_of(entry: Column) -> Column:
-        banded = F.transform("bands", lambda band: F.xxhash64(entry.gram, band))
-        return F.when(entry.n_texts <= rare, F.array(entry.gram)).otherwise(banded)
-
-    def prefix_keys(shared: float) -> Column:
-        # The margin keeps 0.7 * 10 = 7.000000000000001 from shortening the prefix.
-        size = F.size("by_rarity")
-        prefix = F.slice("by_rarity", 1, size - F.ceil(size * shared - 1e-9).cast("int") + 1)
-        return F.flatten(F.transform(prefix, keys_of))
-
-    return sets.select(
-        "set_id",
-        "is_left",
-        "bitmap",
-        F.col("by_rarity.gram").alias("grams"),
-        prefix_keys(threshold).alias("keys_as_larger"),
-        prefix_keys(2 * threshold / (1 + threshold)).alias("keys_as_smaller"),
+
+def _entries(sets: DataFrame, role: str, threshold: float) -> DataFrame:
+    """Each set under every ``key`` at which it may meet a partner, as the larger or the smaller.
+
+    Two sets with o grams in common share c + 1 of their first size - o + c + 1 grams. Dealt into c
+    classes, two of those fall into one class. The smaller set's size decides c, so that a long
+    text's keys grow with its length and not with the square.
+    """
+    size = F.size("grams")
+
+    def tier(of_size: Column) -> Column:
+        n_classes = of_size * min(threshold, 1 - threshold) / _GRAMS_PER_CLASS
+        return F.floor(F.log2(F.greatest(n_classes, F.lit(1))))
+
+    def least_part(share: float) -> Column:
+        # The margin keeps 0.7 * 10 = 7.000000000000001 from being rounded up to 8.
+        return F.ceil(size * share - 1e-9).cast("int")
+
+    def pairs_from(gram: Column, index: Column) -> Column:
+        later = F.slice("members", index + 2, F.size("members"))
+        return F.transform(later, lambda other: F.xxhash64(gram, other))
+
+    is_larger = role == "larger"
+    overlap = least_part(threshold if is_larger else 2 * threshold / (1 + threshold))
+    tiers = F.sequence(tier(overlap if is_larger else size), tier(size))
+    n_classes = F.pow(2, "tier").cast("int")
+    # Every set ends with one more gram that all have, so that a set of one gram has a pair too.
+    prefix = F.slice(F.array_append("grams", -1), 1, size - overlap + n_classes + 1)
+    members = F.filter(prefix, lambda gram: F.pmod(F.xxhash64(gram), n_classes) == F.col("class"))
+    return (
+        sets.withColumn("tier", F.explode(tiers))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), n_classes - 1)))
+        .withColumn("members", members)
+        .select("set_id", size, "bitmap", F.flatten(F.transform("members", pairs_from)))
+        .toDF(role, f"{role}_size", f"{role}_bitmap", "key")
+        .withColumn("key", F.explode_outer("key"))
     )
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: float) -> DataFrame:
     """The ids of sets that may be similar, of which the one from ``smaller`` is not the larger."""
-
-    def entries(sets: DataFrame, role: str) -> DataFrame:
-        return sets.select(
-            F.col("set_id").alias(role),
-            F.size("grams").alias(f"{role}_size"),
-            F.col("bitmap").alias(f"{role}_bitmap"),
-            F.explode(f"keys_as_{role}").alias("key"),
-        )
-
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
     sizes = F.col("larger_size") + F.col("smaller_size")
     surplus = F.col("larger_size") - F.col("smaller_size")
     unequal_bits = F.bit_count(F.col("larger_bitmap").bitwiseXOR(F.col("smaller_bitmap")))
     unshared = F.greatest(surplus, unequal_bits)
     # Spark's size estimates do not see the explode, and would broadcast far too much.
-    met = entries(larger, "larger").join(entries(smaller, "smaller").hint("merge"), "key")
+    partners = _entries(smaller, "smaller", threshold).hint("merge")
+    met = _entries(larger, "larger", threshold).join(partners, "key")
     may_reach = (surplus >= 0) & ((sizes - unshared) / (sizes + unshared) >= threshold)
     return met.where(may_reach).select("larger", "smaller")
 
 
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, least: float) -> DataFrame:
-    """``(left_id, right_id, similarity)`` for the pairs of ids that are similar enough."""
-    pairs = candidates.toDF("left_id", "right_id").distinct()
-    for side, sets in (("left", left), ("right", right)):
-        grams = sets.select(F.col("set_id").alias(f"{side}_id"), F.col("grams").alias(side))
-        pairs = pairs.join(grams, f"{side}_id")
-    shared, either = F.array_intersect("left", "right"), F.array_union("left", "right")
-    scored = pairs.withColumn("similarity", F.size(shared) / F.size(either))
-    return scored.where(F.col("similarity") >= least).drop("left", "right")
-
-
-def _spelled_out(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Turn pairs of gram sets into pairs of the texts that have them."""
+    """The spellings ``left`` and ``right`` of the candidate sets whose ``similarity`` is enough.
+
+    The joins are salted, as one text may have very many neighbours.
+    """
+    ids = pairs = materialize(candidates.toDF("left_id", "right_id").distinct())
     for side, spellings in (("left", left), ("right", right)):
-        texts = spellings.select(F.col("set_id").alias(f"{side}_id"), F.col("text").alias(side))
-        pairs = pairs.join(texts, f"{side}_id")
-    return pairs
+        key = f"{side}_id"
+        texts = spellings.select("set_id", "text", "grams").toDF(key, side, f"{side}_grams")
+        wanted = SaltedGroups(ids, [key], spread_by=ids.columns).agg().join(texts, key)
+        pairs = SaltedGroups(pairs, [key], spread_by=ids.columns).attach(wanted)
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    similarity = shared / F.size(F.array_union("left_grams", "right_grams"))
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= least)

@@ -1,20 +1,19 @@
 """A naive Bayes classifier for short texts, kept as a table of word counts.
 
-Unlike MLlib's, the model is a DataFrame, so its vocabulary has no limit, and a training example
-can be scored as if it had been left out by taking its own counts off again. That gives a held-out
-prediction for every example from a single pass, without folds.
+Unlike MLlib's, the model is a DataFrame, so neither its words nor its labels are limited, and a
+training example can be scored as if it had been left out by taking its own counts off again. That
+gives a held-out prediction for every example from a single pass, without folds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import SPACE
-from shelfscope.operators.skew import lookup
+from shelfscope.operators.skew import lookup, measured_lookup
 
 SMOOTHING = 2.0
-MAX_LABELS = 10_000
 
 # Every text has this word, so that its counts are the numbers of examples.
 _ANY_TEXT = ""
@@ -32,45 +31,47 @@ def count_words(examples: DataFrame, text: str, label: str) -> DataFrame:
 def with_chances(
     texts: DataFrame, counts: DataFrame, text: str, own_label: str | None = None
 ) -> DataFrame:
-    """Add ``chances``, a map from each label to its probability, to the distinct rows of ``texts``.
+    """Add ``chances``, a map from labels to their probability, to the distinct rows of ``texts``.
 
-    If ``texts`` are the examples behind ``counts``, name their label column as ``own_label``; each
-    then gets the chances of a model trained on all the others.
+    The labels that compete for a text are those seen with any of its words, and the two most
+    frequent ones. If ``texts`` are the examples behind ``counts``, name their label column as
+    ``own_label``; each then gets the chances of a model trained on all the others.
     """
-    labels, n_texts, n_words, vocabulary = _label_totals(counts)
-    per_word = counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"),
-        F.sum("n").alias("n"),
-    )
-    per_word = per_word.withColumn(
-        "by_label", F.transform(labels, lambda label: F.zeroifnull(F.col("by_label")[label]))
-    )
+
+    def own(label: Column) -> Column:
+        return (label == F.col(own_label).cast("string")).cast("int") if own_label else F.lit(0)
 
     is_word = F.col("word") != _ANY_TEXT
-    is_known = is_word & (F.col("n") > (1 if own_label else 0))
-    leaves_vocabulary = is_word & ~is_known if own_label else F.lit(False)
+    others = F.col("_entry.n") - own(F.col("_entry.rival.label"))
+    # As a decimal, so that the sum does not depend on the order in which rows arrive.
+    gain = F.when(is_word, F.log1p(others / SMOOTHING)).otherwise(0).cast("decimal(20, 15)")
+    is_known = is_word & F.col("_entry.is_first") & (F.col("_entry.total") > int(bool(own_label)))
     evidence = (
-        lookup(texts.withColumn("word", F.explode(_words(text))), per_word, ["word"], [text])
+        lookup(texts.withColumn("word", F.explode(_words(text))), _entries(counts), ["word"], [text])
+        .where(~is_word | (others > 0) | is_known)
+        .groupBy(*texts.columns, "_entry.rival")
+        .agg(
+            F.sum(gain).cast("double").alias("gain"),
+            F.count_if(is_known).alias("n_known"),
+            F.bool_or(F.when(is_word, others > 0).otherwise(others >= 0)).alias("competes"),
+        )
         .groupBy(*texts.columns)
         .agg(
-            # Sorted, so that the sums below do not depend on the order in which rows arrive.
-            F.sort_array(F.collect_list(F.when(is_known, F.col("by_label")))).alias("seen"),
-            F.count_if(is_word).alias("n_words"),
-            (vocabulary - F.count_if(leaves_vocabulary)).alias("vocabulary"),
+            F.collect_list(F.when(F.col("competes"), F.struct("rival.*", "gain"))).alias("rivals"),
+            F.sum("n_known").alias("n_known"),
         )
+        .withColumns({"rivals": F.sort_array("rivals"), "n_words": F.size(_words(text)) - 1})
     )
+    only_its_own = F.col("n_words") - F.col("n_known") if own_label else 0
+    vocabulary = counts.where(is_word).select("word").distinct().count() - only_its_own
 
-    def log_score(label: Column, index: Column) -> Column:
-        own = (label == F.col(own_label).cast("string")).cast("int") if own_label else F.lit(0)
-        label_words = n_words[index] - own * F.col("n_words")
-        whole = label_words + SMOOTHING * F.col("vocabulary")
-        prior = F.coalesce(F.log(n_texts[index] - own), F.lit(_IMPOSSIBLE))
-        return F.aggregate(
-            "seen", prior, lambda score, n: score + F.log((n[index] - own + SMOOTHING) / whole)
-        )
+    def log_score(rival: Column) -> Column:
+        whole = rival.n_words - own(rival.label) * F.col("n_words") + SMOOTHING * vocabulary
+        prior = F.coalesce(F.log(rival.n_texts - own(rival.label)), F.lit(_IMPOSSIBLE))
+        return prior + rival.gain - F.col("n_known") * F.zeroifnull(F.log(whole / SMOOTHING))
 
-    scored = evidence.withColumn("scores", F.transform(labels, log_score))
-    chances = F.map_from_arrays(labels, _softmax(F.col("scores")))
+    scored = evidence.withColumn("scores", F.transform("rivals", log_score))
+    chances = F.map_from_arrays("rivals.label", _softmax(F.col("scores")))
     return scored.select(*texts.columns, chances.alias("chances"))
 
 
@@ -96,19 +97,24 @@ def _words(text: str) -> Column:
     return F.array_union(F.array(F.lit(_ANY_TEXT)), F.split(F.lower(text), f"{SPACE}+"))
 
 
-def _label_totals(counts: DataFrame) -> tuple[Column, Column, Column, int]:
-    """The labels, their numbers of examples and of words as arrays, and the vocabulary's size."""
+def _entries(counts: DataFrame) -> DataFrame:
+    """The counts by ``word``, each with the word's ``total`` and with its label as ``rival``.
+
+    One entry of each word ``is_first``. The word that every text has keeps only two labels.
+    """
     is_word = F.col("word") != _ANY_TEXT
-    totals = counts.groupBy("label").agg(
+    labels = counts.groupBy("label").agg(
         F.sum(F.when(~is_word, F.col("n"))).alias("n_texts"),
         F.zeroifnull(F.sum(F.when(is_word, F.col("n")))).alias("n_words"),
     )
-    rows: list[Row] = totals.orderBy("label").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"a word model can tell at most {MAX_LABELS} labels apart")
-    return (
-        F.lit([row.label for row in rows]).cast("array<string>"),
-        F.lit([row.n_texts for row in rows]).cast("array<bigint>"),
-        F.lit([row.n_words for row in rows]).cast("array<bigint>"),
-        counts.where(is_word).select("word").distinct().count(),
+    words = counts.groupBy("word").agg(F.sum("n").alias("total"), F.min("label").alias("first"))
+    most_frequent = counts.where(~is_word).orderBy(F.desc("n"), "label").limit(2)
+    kept = counts.where(is_word).union(most_frequent)
+    entry = F.struct(
+        "n",
+        "total",
+        (F.col("label") == F.col("first")).alias("is_first"),
+        F.struct("label", "n_texts", "n_words").alias("rival"),
     )
+    entries = measured_lookup(kept, labels, ["label"], spread_by=["word"]).join(words, "word")
+    return entries.select("word", entry.alias("_entry"))

@@ -3,6 +3,7 @@
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -35,7 +36,7 @@ def saved(spark, folder, file_format="parquet"):
     return VersionedTable(spark, str(folder), file_format=file_format).read()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in statement_files()])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*statement_files(), "site_profile_check"}))
 def test_no_input_gives_no_rows(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
 
@@ -72,6 +73,22 @@ def test_quantiles_are_prices_near_their_rank(spark, data_dir):
             assert min(abs(place - share * n) for place in places) <= 0.005 * n + 1
 
 
+def test_the_price_index_chains_geometric_means(spark, data_dir):
+    priced = f"SELECT list_date, product_name, price FROM ({statement('listing_daily_prices')})"
+    days = defaultdict(dict)
+    for day, name, price in duck(data_dir).sql(f"{priced} WHERE price > 0").fetchall():
+        days[day][name] = price
+
+    expected, before, index = [], {}, 100
+    for day, prices in sorted(days.items()):
+        ratios = [prices[name] / before[name] for name in prices.keys() & before.keys()]
+        factor = geometric_mean(ratios or [1])
+        before, index = prices, index * factor
+        counts = len(prices), len(ratios), sum(r > 1 for r in ratios), sum(r < 1 for r in ratios)
+        expected.append((day, *counts, pytest.approx(factor), pytest.approx(index)))
+    assert rows_of(QUERIES["listing_price_index"](spark, data_dir)) == expected
+
+
 def all_similar_pairs(lefts, rights, threshold):
     def grams(text):
         plain = "".join(unicodedata.normalize("NFKC", text).lower().split())
@@ -187,7 +204,7 @@ def test_withheld_seller_rules_are_learned_again(spark, large_tables):
     relearned = rules.drop("price_path", "shipping_path").join(learned.where("trusted"), "seller")
 
     def landed_prices(by_rules):
-        current = offers.priced_offers(offers.latest_pages(pages), by_rules)
+        current = offers.current_offers(pages, by_rules)
         return dict(rows_of(current.where("rule <> '*'").select("url", "landed_price").dropna()))
 
     true, found = landed_prices(rules), landed_prices(relearned.checkpoint())

@@ -117,11 +117,12 @@ def test_lookup_is_a_join(spark, events, how):
     assert_same(lookup(events, table, ["key"], ["id"], how), events.join(table, "key", how))
 
 
+@pytest.mark.parametrize("join", [skew.lookup_in_place, skew.measured_lookup])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
-def test_settings_are_broadcast_only_if_small(spark, events, monkeypatch, limit, is_broadcast):
+def test_only_small_tables_are_broadcast(spark, events, monkeypatch, join, limit, is_broadcast):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     table = frame(spark, "key string, x int", [("hot", 1), ("a", 2), (None, 4)])
-    joined = skew.lookup_in_place(events, table, ["key"], ["id"])
+    joined = join(events, table, ["key"], ["id"])
     assert_same(joined, events.join(table, "key", "left"))
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
@@ -211,13 +212,31 @@ def test_similar_texts_within_one_table(spark, names):
     assert rows_of(similarity.similar_within(texts, 0.7)) == expected
 
 
-def test_similar_texts_are_found_by_bands_when_no_gram_is_rare(spark, names):
+@pytest.mark.parametrize("threshold", [0.3, 0.75])
+def test_similar_texts_between_two_tables(spark, names, threshold):
     left, right = names[::2], names[::3]
-    expected = {(a, b, jaccard(a, b)) for a, b in product(left, right) if jaccard(a, b) >= 0.75}
+    scored = [(a, b, jaccard(a, b)) for a, b in product(left, right)]
     sides = (frame(spark, "name string", [(name,) for name in side]) for side in (left, right))
-    found = rows_of(similarity.similar_between(*sides, 0.75, rare=0))
-    assert len(found) == len(set(found) & expected) >= 0.98 * len(expected)
-    assert {pair for pair in expected if pair[2] == 1} <= set(found)
+    found = rows_of(similarity.similar_between(*sides, threshold))
+    assert found == [pair for pair in scored if pair[2] >= threshold]
+
+
+def test_pairs_at_the_threshold_survive_many_names_with_their_grams(spark):
+    chance, letters = random.Random(4), [chr(0xAC00 + number) for number in range(9000)]
+    pairs = []
+    for unit in [*[1, 2, 3] * 10, 9, 10, 18, 19, 36, 300]:
+        # Of 10 units of grams, either each text has one of its own or one text has two.
+        whole = "".join(chance.sample(letters, 10 * unit + 2))
+        pairs.append(chance.choice([(whole[unit:], whole[:-unit]), (whole[2 * unit :], whole)]))
+    planted = [text for pair in pairs for text in pair]
+    unrelated = [
+        text[start : start + 5] + "".join(chance.sample(letters, 6))
+        for text in planted[:60]
+        for start in chance.choices(range(len(text)), k=300)
+    ]
+    for texts in (planted, planted + unrelated):
+        found = similarity.similar_within(frame(spark, "name string", zip(texts)), 0.8)
+        assert rows_of(found) == sorted((*sorted(pair), 0.8) for pair in pairs)
 
 
 def test_a_held_out_score_is_that_of_a_model_without_the_example(spark):
@@ -232,4 +251,21 @@ def test_a_held_out_score_is_that_of_a_model_without_the_example(spark):
         is_it = F.col("text") == text
         others = word_model.count_words(examples.where(~is_it), "text", "label")
         fresh = word_model.with_chances(examples.where(is_it), others, "text").first().chances
-        assert chances[text] == pytest.approx({"home": 0.0, **fresh})
+        assert chances[text] == pytest.approx(fresh)
+
+
+def test_chances_are_those_of_naive_bayes(spark):
+    examples = frame(spark, "text string, label string", [("a b", "x"), ("a", "x"), ("b c", "y")])
+    counts = word_model.count_words(examples, "text", "label")
+    scored = word_model.with_chances(frame(spark, "text string", [("a b new",)]), counts, "text")
+    x, y = 2 * (4 / 9) * (3 / 9), 1 * (2 / 8) * (3 / 8)
+    assert scored.first().chances == pytest.approx({"x": x / (x + y), "y": y / (x + y)})
+
+
+def test_a_word_model_takes_any_number_of_labels(spark):
+    examples = spark.range(30_003).selectExpr(
+        "string(id % 10001) AS label", "concat('kind', label, ' size', id) AS text"
+    )
+    counts = word_model.count_words(examples, "text", "label").checkpoint()
+    scored = word_model.with_chances(examples, counts, "text", own_label="label")
+    assert scored.where(word_model.likeliest(F.col("chances")) == F.col("label")).count() == 30_003

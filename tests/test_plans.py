@@ -38,6 +38,39 @@ def test_bodies_are_parsed_once_and_not_shuffled_by_key(plan_for, name):
     assert not [node for node in nodes(plan, "Exchange") if "body#" in node and "hashpart" in node]
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The plan of everything that is checkpointed or written during the test, when it starts."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda df: plans.append(plan_of(df)) or action(df)
+
+    monkeypatch.setattr(kind, "checkpoint", recording(kind.checkpoint))
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("price_audit", "review_queue", "verified_price_cells"),
+        *("seller_scorecard", "lowest_offers", "seller_path_learning"),
+    ],
+)
+def test_the_audit_never_sorts_or_aggregates_a_body(spark, odd_tables, plans_run, name):
+    last = plan_of(QUERIES[name](spark, odd_tables))
+    steps = nodes("\n\n".join([*plans_run, last]), r"(?:Sort\w*|\w+Aggregate|Window)")
+    assert steps and not [step for step in steps if "body#" in step]
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_catalog(spark, odd_tables, plans_run):
+    QUERIES["stream_catalog_sync"](spark, odd_tables)
+    passed_through = plans_run[-1].partition("Union")[2].partition("Scan parquet")[0]
+    assert "BroadcastHashJoin LeftAnti" in passed_through and "Exchange" not in passed_through
+
+
 @pytest.mark.parametrize(
     "name",
     ["plain_listing_rows", "relisted_products", "scenario_expected_titles", "scenario_urls"],
