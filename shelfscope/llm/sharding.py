@@ -3,7 +3,7 @@
 The first pass scatters the rows by a seeded hash into buckets that fit into memory. The second
 gives each bucket a Fisher-Yates shuffle and writes it. Laid end to end, the buckets are a uniformly
 random order of all rows, which is cut into shards whose row counts are at most one apart. Each row
-crosses the network once, and a task writes only to the shards that its bucket overlaps.
+crosses the network once, and the buckets are dealt evenly to the tasks.
 """
 
 from __future__ import annotations
@@ -64,14 +64,15 @@ def shuffled(
     n_rows, n_bytes = draws.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     n_buckets = max(math.ceil((n_bytes + n_rows * _ROW_OVERHEAD_BYTES) / bucket_bytes), 1)
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
+    n_tasks = min(n_buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     counts = draws.groupBy(bucket).agg(F.count("*").alias("n")).withColumn("table", F.lit(0))
     extents = OrderedGroups(counts, ["table"], ["bucket"]).with_running_total("end", F.col("n"))
-    orders = fisher_yates(extents.drop("table").repartitionById(n_buckets, "bucket"), seed)
+    orders = fisher_yates(extents.drop("table").repartitionById(n_tasks, "bucket"), seed)
 
     scattered = rows.select(F.struct("*").alias("row"), draw).select("*", bucket)
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
-    scattered = scattered.repartitionById(n_buckets, "bucket").withColumn("arrival", arrival)
+    scattered = scattered.repartitionById(n_tasks, "bucket").withColumn("arrival", arrival)
     placed = scattered.join(orders.hint("merge"), "bucket").selectExpr(
         "row",
         "end - n + places[arrival] AS position",
