@@ -83,8 +83,8 @@ def _leaf_pairs(leaves: DataFrame, radius: int, fanout: int) -> DataFrame:
         pairs = pairs.toDF("tree", "parent_a", "parent_b")
         for side in ("a", "b"):
             children = nodes.withColumn("parent", F.expr(f"child div {fanout}"))
-            children = children.toDF("tree", side, f"ones_{side}", f"zeros_{side}", f"parent_{side}")
-            pairs = pairs.join(children, ["tree", f"parent_{side}"])
+            names = (f"{name}_{side}" for name in ("ones", "zeros", "parent"))
+            pairs = pairs.join(children.toDF("tree", side, *names), ["tree", f"parent_{side}"])
         pairs = pairs.where(may_link).select("tree", "a", "b")
     return pairs
 

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import or_empty
-from shelfscope.llm import fingerprints, near_duplicates, stages, web_archive
+from shelfscope.llm import fingerprints, jobs, near_duplicates, stages
 from shelfscope.llm.decontamination import Decontaminator
 from shelfscope.llm.language_id import LanguageIdentifier
 from shelfscope.llm.lm_scoring import score_documents
 from shelfscope.llm.quality import QualityFilter
-from shelfscope.llm.sharding import write_shards
 from shelfscope.llm.simhash import as_hex
 from shelfscope.llm.tables import BENCHMARK, DOCUMENTS, PAGES
 from shelfscope.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
@@ -36,8 +33,8 @@ def training_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
     """Shuffle the documents into shards of equal row counts, and list where each was written."""
     content = or_empty(F.col("text")).cast("binary")
     size = F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES
-    docs = DOCUMENTS.load(spark, data_dir)
-    return write_shards(docs, scratch_folder(spark, "shards"), n_shards, size).select(
+    output = scratch_folder(spark, "shards")
+    return jobs.shard_documents(spark, DOCUMENTS.path(data_dir), output, n_shards).select(
         "doc_id",
         size.alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -76,9 +73,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to WARC archives, and list what reading them back finds."""
-    path = scratch_folder(spark, "archives")
-    web_archive.archive_pages(PAGES.load(spark, data_dir), path, fetched_at=datetime.now(UTC))
-    return web_archive.archive_inventory(spark, path)
+    return jobs.write_archives(spark, PAGES.path(data_dir), scratch_folder(spark, "archives"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,9 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     rules = rules.select(
         "verdict", _lower(F.col("host")).alias("host"), or_empty(F.col("path")).alias("path")
     )
+    rules = rules.where(F.col("verdict").isNotNull())
     # No url has a slash in its host, or a path that begins with anything else.
-    rules = rules.where("verdict IS NOT NULL AND host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
+    rules = rules.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
     rules = _with_digests(rules.withColumn("expression", F.concat("host", "path")), prefix_bytes)
     precedence = F.struct(
         F.length("expression").alias("length"),

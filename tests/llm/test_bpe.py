@@ -53,7 +53,8 @@ def test_very_long_runs_are_encoded_piece_by_piece(spark, rank_file):
     docs = documents(spark, enumerate(texts))
     ids = bpe.BytePairCodec(spark, rank_file, chunk_chars=10).encode(docs.text)
     for text, (_, found) in zip(texts, rows_of(docs.select("doc_id", ids)), strict=True):
-        assert found == [n for piece in regex.findall(bpe.SPLIT_PATTERN, text) for n in merge(piece)]
+        pieces = regex.findall(bpe.SPLIT_PATTERN, text)
+        assert found == [token for piece in pieces for token in merge(piece)]
 
 
 def test_decoding_gives_raw_bytes_or_null(spark, rank_file):

@@ -29,7 +29,8 @@ def test_held_out_documents_get_their_language(spark, sample_tables):
     held_out = [row for row in rows if row.held_out]
     assert len(rows) == docs.count()
     assert held_out == [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 5 == 0]
-    assert sum(row.lang_pred == row.lang and row.accepted for row in held_out) > 0.97 * len(held_out)
+    n_right = sum(row.lang_pred == row.lang and row.accepted for row in held_out)
+    assert n_right > 0.97 * len(held_out)
     assert all(0 <= row.score <= 1 for row in rows)
 
 

@@ -15,9 +15,11 @@ from tests.support import frame, rows_of, save
 
 HOSTS = ["example.com", "WWW.Example.com", "a.www.example.com", "badexample.com", "com", ".com"]
 HOSTS += ["example.com.", "example.com:80", "me@example.net", "É.example.net", "a..net", ""]
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/english", "/en/a/b", "//en/", "/es/?q=/", "?/fr/", "#/en/"]
+PATHS = ["", "/", "/en", "/en/", "/EN/", "/english", "/en/a/b", "//en/"]
+PATHS += ["/es/?q=/", "?/fr/", "#/en/"]
 URLS = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
-URLS += [None, "", "example.com/en/", "://", "x?u=http://example.com/en/", "a://b://example.net/fr/"]
+URLS += [None, "", "example.com/en/", "://"]
+URLS += ["x?u=http://example.com/en/", "a://b://example.net/fr/"]
 URLS += ["http://" + "a." * 50_000 + "example.com/en/" + "b/" * 50_000, "http://example.net/fr/\n"]
 
 RULES = [

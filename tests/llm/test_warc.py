@@ -92,7 +92,8 @@ def test_large_files_are_split_and_lose_no_record(spark, tmp_path, compressed):
 
 def test_pushed_filters_keep_what_spark_keeps(spark, tmp_path):
     schema = "warc_type string, n bigint, payload binary"
-    rows = [(kind, n, b"x") for kind in ("response", "revisit", "", None) for n in (-1, 2, 10, None)]
+    kinds = ("response", "revisit", "", None)
+    rows = [(kind, n, b"x") for kind in kinds for n in (-1, 2, 10, None)]
     records = frame(spark, schema, rows)
     write_warc(records, str(tmp_path))
     for condition, is_pushed in [
