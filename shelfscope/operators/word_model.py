@@ -46,8 +46,9 @@ def with_chances(
     # As a decimal, so that the sum does not depend on the order in which rows arrive.
     gain = F.when(is_word, F.log1p(others / SMOOTHING)).otherwise(0).cast("decimal(20, 15)")
     is_known = is_word & F.col("_entry.is_first") & (F.col("_entry.total") > int(bool(own_label)))
+    words = texts.withColumn("word", F.explode(_words(text)))
     evidence = (
-        lookup(texts.withColumn("word", F.explode(_words(text))), _entries(counts), ["word"], [text])
+        lookup(words, _entries(counts), ["word"], [text])
         .where(~is_word | (others > 0) | is_known)
         .groupBy(*texts.columns, "_entry.rival")
         .agg(

@@ -40,7 +40,7 @@ def catalog_changes(products: DataFrame, stored: DataFrame) -> DataFrame:
 def undoing(current: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each product of two catalog versions with its ``earlier`` fields, and the ``action`` needed.
 
-    Going back, a product is ``removed``, ``reverted``, ``kept`` or, if it had vanished, ``restored``.
+    A product is ``removed``, ``reverted``, ``kept`` or, if it had vanished, ``restored``.
     """
     compared = compare_by_key(earlier, current, PRODUCT_KEY, PRODUCT_FIELDS)
     action = (

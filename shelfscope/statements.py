@@ -1,7 +1,8 @@
 """DuckDB statements that give the same results as the queries, in the plainest way.
 
 They lie in the ``sql`` folder beside each query's code, and the tests hold the queries against
-them. A statement reads the input tables, and other statements, by name.
+them. A statement reads the input tables, and other statements, by name. The files belong to the
+source tree and are not installed.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from shelfscope.statements import statement, statement_files
 from tests.support import assert_matches_sql, duck, frame, rows_of
 
 QUERIES = registry.queries()
+UNSTATED = QUERIES.keys() - statement_files().keys()
 
 
 @pytest.fixture(params=["large_tables", "odd_tables"])
@@ -36,7 +37,7 @@ def saved(spark, folder, file_format="parquet"):
     return VersionedTable(spark, str(folder), file_format=file_format).read()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*statement_files(), "site_profile_check"}))
+@pytest.mark.parametrize("name", sorted(UNSTATED - {"site_profile_check"}))
 def test_no_input_gives_no_rows(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
 

@@ -113,7 +113,9 @@ INPUTS = {
     ],
     tables.OFFER_PAGES: [(1, EARLY, "u", "s", "<p id=a>100원<p id=b>무료")],
     tables.SELLER_RULES: [("s", '//*[@id="a"]', '//*[@id="b"]', None, None)],
-    tables.REVIEW_ANSWERS: [(1, n, 1, LATE, said) for n, said in enumerate(["5", "9.5", "", "?"], 2)],
+    tables.REVIEW_ANSWERS: [
+        (1, row_no, 1, LATE, answer) for row_no, answer in enumerate(["5", "9.5", "", "?"], 2)
+    ],
 }
 
 EXPECTED = {

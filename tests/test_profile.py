@@ -67,7 +67,8 @@ def test_sync(spark, tmp_path, captures):
 def test_reconciliation(spark, tmp_path, captures):
     sheets = save(tmp_path, tables.SHEET_ROWS, [(1, "qa_edge", 7, ["", "9", *["0"] * 12])])
     products = save(tmp_path, tables.SEARCH_PRODUCTS, [(1, "Slim", 5, *[0] * 12)])
-    verdicts = reconcile_results(spark, sheets, products, captures[1], f"{tmp_path}/out", OTHER_SHOP)
+    locations = sheets, products, captures[1], f"{tmp_path}/out"
+    verdicts = reconcile_results(spark, *locations, OTHER_SHOP)
     assert rows_of(verdicts, "n_actual", "strict_verdict") == [(1, "일치")]
 
 
@@ -83,7 +84,8 @@ def test_census_also_from_the_command_line(spark, tmp_path, captures):
     assert rows_of(census) == [(1, 1, "원두", "5원", "Yes", "c")]
 
     command = ["take_census", "--dumps-path", captures[3], "--output-path", f"{tmp_path}/out"]
-    cli.main([*command, "--profile", json.dumps(vars(OTHER_SHOP)), "--save-to", f"{tmp_path}/saved"])
+    command += ["--profile", json.dumps(vars(OTHER_SHOP))]
+    cli.main([*command, "--save-to", f"{tmp_path}/saved"])
     assert rows_of(VersionedTable(spark, f"{tmp_path}/saved").read()) == rows_of(census)
 
 
