@@ -8,13 +8,14 @@ take part, yet the iterations run over a small table per bucket and not over the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.session import materialize_as_table
+
 # An event is one integer: a byte for the rounded estimate of each order, and the bucket above them.
 MAX_ORDER = 6
 EVENTS = "event bigint, n bigint"
@@ -60,10 +61,11 @@ def learn_weights(events: DataFrame, order: int, uniform: float) -> np.ndarray:
     Orders whose context is unseen weigh nothing. A bucket without events takes the weights of the
     next rarer context, or equal weights if there is none.
     """
-    totals = events.groupBy("event").agg(F.sum("n").alias("n"))
+    totals = materialize_as_table(events.groupBy("event").agg(F.sum("n").alias("n")))
     by_bucket = totals.withColumn("bucket", F.shiftright("event", _BUCKET_SHIFT)).groupBy("bucket")
-    fit = partial(_fit_bucket, uniform)
-    fitted = by_bucket.applyInArrow(lambda rows: fit(rows), "bucket bigint, weights array<double>")
+    fitted = by_bucket.applyInArrow(
+        lambda tallied: _fit_bucket(uniform, tallied), "bucket bigint, weights array<double>"
+    )
     learned = dict(fitted.collect())
 
     weights = np.zeros(((order + 1) * BUCKETS_PER_ORDER, order + 1))
