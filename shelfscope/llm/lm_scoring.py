@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import mixtures
 from shelfscope.llm.batches import from_cells, pack, slices, to_cells, unpack
 from shelfscope.llm.documents import readable
-from shelfscope.llm.ngrams import START, Sequences, shard_runs
+from shelfscope.llm.ngrams import START, KeyRuns, Sequences, shard_runs
 from shelfscope.operators.keyed import union_all
 from shelfscope.session import materialize_as_table
 
@@ -110,18 +110,22 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3) -> Dat
 
 
 class _Block:
-    """A block's texts, and per order and position the n-gram's number and its training count."""
+    """A block's texts, together with the shards' answers to it."""
 
     def __init__(self, block: pa.Table, answers: pa.Table, order: int, n_training: int):
         self.doc_ids = block["doc_ids"][0].values
         self.texts, self.is_training = _unpack_texts(block["texts"][0])
         self.n_training = n_training
-        self.numbers, self.counts = [], []
-        for length, keys in enumerate(self.texts.keys(order)[1:], 1):
-            own = answers.filter(pc.equal(answers["order"], length)).sort_by("shard")
+        self._answers, self._order = answers, order
+
+    def counts(self, less_within: np.ndarray | None = None) -> list[np.ndarray]:
+        """Per order, the training count of the n-gram that ends at each position."""
+        counts = []
+        for length, keys in enumerate(self.texts.keys(self._order)[1:], 1):
+            own = self._answers.filter(pc.equal(self._answers["order"], length)).sort_by("shard")
             totals, _ = from_cells(own["totals"], np.int64)
-            self.numbers.append(np.unique(keys, return_inverse=True)[1])
-            self.counts.append(totals[self.numbers[-1]])
+            counts.append(KeyRuns(keys).spread(totals, less_within))
+        return counts
 
 
 def _sums(table: DataFrame, *columns: str) -> tuple[int, ...]:
@@ -159,14 +163,14 @@ def _count_join(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch["block"], batch["texts"]):
                 texts, is_training = _unpack_texts(packed)
-                keys, numbers = np.unique(texts.keys(order)[-1], return_inverse=True)
-                counts = np.bincount(numbers, np.repeat(is_training, texts.lengths))
-                shards, bounds = shard_runs(keys, n_shards)
+                grams = KeyRuns(texts.keys(order)[-1])
+                counts = grams.sums(np.repeat(is_training, texts.lengths))
+                shards, bounds = shard_runs(grams.distinct, n_shards)
                 yield pa.record_batch(
                     {
                         "shard": shards,
                         "block": pa.repeat(block, len(shards)),
-                        "keys": to_cells(keys, bounds),
+                        "keys": to_cells(grams.distinct, bounds),
                         "counts": to_cells(counts.astype(np.uint32), bounds),
                     }
                 )
@@ -174,13 +178,13 @@ def _count_join(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     def answer(questions: pa.Table) -> pa.Table:
         keys, bounds = from_cells(questions["keys"], np.uint64)
         counts, _ = from_cells(questions["counts"], np.uint32)
-        numbers = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(numbers, counts).astype(np.int64)
+        grams = KeyRuns(keys)
+        totals = grams.sums(counts)
         return pa.table(
             {
                 "shard": questions["shard"],
                 "block": questions["block"],
-                "totals": to_cells(totals[numbers], bounds),
+                "totals": to_cells(grams.spread(totals), bounds),
                 "n_seen": np.full(len(questions), np.count_nonzero(totals)),
             }
         )
@@ -193,10 +197,7 @@ def _count_join(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
 def _held_out_events(block: _Block) -> pa.Table:
     """Tally the estimates that each training token gets from the other documents alone."""
     texts, owners = block.texts, block.texts.owners
-    elsewhere = []
-    for numbers, counts in zip(block.numbers, block.counts):
-        in_text = pa.array(numbers << 32 | owners).dictionary_encode().indices.to_numpy()
-        elsewhere.append(counts - np.bincount(in_text)[in_text])
+    elsewhere = block.counts(less_within=owners)
     n_elsewhere = (block.n_training - (texts.lengths - 1))[owners]
     places = np.flatnonzero(block.is_training[owners] & (texts.symbols != START))
     return mixtures.tally(*mixtures.estimates(elsewhere, n_elsewhere[places], places))
@@ -206,10 +207,11 @@ def _score(weights: np.ndarray, n_distinct: int, block: _Block) -> pa.Table:
     places = np.flatnonzero(block.texts.symbols != START)
     per_text = partial(np.bincount, block.texts.owners[places])
     n_training = np.broadcast_to(block.n_training, len(places))
-    buckets, estimates = mixtures.estimates(block.counts, n_training, places)
+    counts = block.counts()
+    buckets, estimates = mixtures.estimates(counts, n_training, places)
     parts = [1 / (n_distinct + 1), *estimates]
     mixed = sum(weight[buckets] * part for weight, part in zip(weights.T, parts))
-    unigrams = block.counts[0][places]
+    unigrams = counts[0][places]
     return pa.table(
         {
             "doc_id": block.doc_ids,

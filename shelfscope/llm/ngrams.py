@@ -89,6 +89,44 @@ class Sequences(NamedTuple):
         return keys
 
 
+class KeyRuns:
+    """The positions of ``keys`` sorted by key and position, and cut where the key changes."""
+
+    def __init__(self, keys: np.ndarray):
+        # Sorting plain numbers is several times faster than sorting positions by key. So positions
+        # ride in the keys' last bits, and a stable sort then mends the rare pair left out of order.
+        n_bits = len(keys).bit_length()
+        tagged = keys >> n_bits << n_bits | np.arange(len(keys), dtype=np.uint64)
+        tagged.sort()
+        self.positions = (tagged & (1 << n_bits) - 1).view(np.int64)
+        ascending = keys[self.positions]
+        if (ascending[1:] < ascending[:-1]).any():
+            mended = np.argsort(ascending, kind="stable")
+            self.positions, ascending = self.positions[mended], ascending[mended]
+        self._opens_run = np.append(True, ascending[1:] != ascending[:-1])
+        self._starts = np.flatnonzero(self._opens_run)
+        self.distinct = ascending[self._starts]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up one value per position into one per distinct key."""
+        return np.add.reduceat(values[self.positions], self._starts, dtype=np.int64)
+
+    def spread(self, totals: np.ndarray, less_within: np.ndarray | None = None) -> np.ndarray:
+        """Each position's total, given one per distinct key.
+
+        With ``less_within``, an ascending label per position, the key's occurrences under the
+        position's own label are taken off.
+        """
+        in_order = totals[np.cumsum(self._opens_run) - 1]
+        if less_within is not None:
+            labels = less_within[self.positions]
+            runs = np.cumsum(self._opens_run | (labels != np.roll(labels, 1)))
+            in_order -= np.bincount(runs)[runs]
+        values = np.empty_like(in_order)
+        values[self.positions] = in_order
+        return values
+
+
 def shard_runs(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards of ascending ``keys`` and the bounds of their runs; a shard is a range of keys."""
     shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
