@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.skew import SaltedGroups, fits_broadcast
 from shelfscope.plans.audit.offers import priced_offers
 from shelfscope.plans.audit.watchlist import ROW, checkable, watchlist_rows
-from shelfscope.session import materialize, materialize_as_table
+from shelfscope.session import materialize_as_table, work_tables
 from shelfscope.sources.outputs import KeyedTable
 from shelfscope.sources.tables import CAPTURE_ORDER, OFFER_PAGES, SELLER_RULES, SHEET_ROWS
 from shelfscope.streaming.runner import run_stream
@@ -59,7 +59,8 @@ def follow_offer_prices(
         else:
             rows = by_url.attach(urls.join(updated, "url"))
         differs = F.col("landed_price") != F.col("recorded_price")
-        alerts.upsert(materialize(rows.drop("url").withColumn("is_open", differs)))
+        with work_tables(spark) as stored:
+            alerts.upsert(stored(rows.drop("url").withColumn("is_open", differs)))
 
     run_stream(prices, write_batch, output_path, poll_seconds)
     return alerts.read().where("is_open").drop("is_open")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfscope.session import materialize
+from shelfscope.session import work_tables
 
 
 def run_stream(
@@ -18,12 +18,17 @@ def run_stream(
 ) -> None:
     """Hand each batch of new or updated rows to ``write_batch``, until the stream ends.
 
-    The batch is materialized first, so it can be read many times while its state is updated once.
+    The batch is stored meanwhile, so it can be read many times while its state is updated once.
     After a stop the last batch may be handed over again, so ``write_batch`` must be idempotent.
     """
+
+    def hand_over(batch: DataFrame, batch_no: int) -> None:
+        with work_tables(batch.sparkSession) as stored:
+            write_batch(stored(batch), batch_no)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_no: write_batch(materialize(batch), batch_no))
+        .foreachBatch(hand_over)
         .option("checkpointLocation", f"{output_path}/checkpoint")
     )
     if poll_seconds is None:
