@@ -1,7 +1,9 @@
 """The stages of the corpus pipeline.
 
 Each takes a session, the documents that the stage before it kept, and the folder of input tables.
-The filters return the rows that they keep with all their columns.
+The filters return the rows that they keep with all their columns, whatever these are named. Every
+stage reads whole texts, takes a null text for the empty one, treats a document with a null or
+shared id like any other, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -27,22 +29,33 @@ def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that read far worse than the trusted ones; without any of these, drop none."""
+    """Drop documents that read far worse than the trusted ones; without any of these, drop none.
+
+    An empty text is judged by how likely a trusted text is to end at once. A null ``lang`` takes
+    the limit over all languages. Repeated rows stay or go together.
+    """
     return QualityFilter().keep_fluent(docs, trusted_labels(spark, data_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in none of the languages named in ``lang``."""
+    """Drop documents without letters, and those in none of the languages named in ``lang``.
+
+    Only the text decides, so a wrong or null ``lang`` drops nothing and is left as it is. Repeated
+    rows stay or go together.
+    """
     return LanguageIdentifier.train(docs).keep_accepted(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near copies."""
+    """Keep one row, that with the least id, of each group of near copies.
+
+    Null ids come last, a repeated row stays once, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item. Empty texts and clean repeated rows stay."""
     return Decontaminator().keep_clean(docs, BENCHMARK.load(spark, data_dir))
 
 
