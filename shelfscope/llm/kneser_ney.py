@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm.batches import slices
 from shelfscope.llm.ngrams import START, Sequences
 from shelfscope.operators.keyed import union_all
-from shelfscope.operators.skew import SaltedGroups, measured_lookup
-from shelfscope.session import materialize_as_table
+from shelfscope.operators.skew import broadcast_if_small
+from shelfscope.session import materialize_as_table, work_tables
 
 _GRAM = ("model", "order", "key", "context", "suffix")
 _COUNTS = "model string, order int, key bigint, context bigint, suffix bigint, count bigint"
@@ -46,23 +46,29 @@ def estimate(
     """
     if order < 1:
         raise ValueError(f"the order must be at least 1, not {order}")
-    grams = _discounted(_adjusted_counts(examples, tokenize, order), modified)
     uniform = 1 / (F.lit(alphabet_size) if alphabet_size else F.col("followers") + 1)
-    probability = F.col("own") + F.col("backoff") * F.col("lower")
-
-    levels = [grams.where(F.col("order") == 1).withColumn("lower", uniform)]
-    for length in range(2, order + 1):
-        lower = levels[-1].select("model", F.col("key").alias("suffix"), probability.alias("lower"))
-        levels.append(grams.where(F.col("order") == length).join(lower, ["model", "suffix"]))
-
-    gain = F.log2(probability / (F.col("backoff") * F.col("lower")))
-    toll = F.log2(F.col("backoff") * F.when(F.col("order") == 1, uniform).otherwise(1))
-    parts = union_all(
-        union_all(*levels).select("model", "key", gain.alias("gain")),
-        grams.select("model", F.col("context").alias("key"), toll.alias("toll")),
-    )
-    weight = F.zeroifnull(F.max("gain")) + F.zeroifnull(F.max("toll"))
-    return materialize_as_table(parts.groupBy("model", "key").agg(weight.alias("weight")))
+    backoff = F.col("freed") / F.col("total")
+    own = (F.col("count") - F.col("discount")) / F.col("total")
+    inherited = backoff * F.col("lower")
+
+    with work_tables(examples.sparkSession) as stored:
+        grams = stored(_adjusted(_counts(examples, tokenize, order)))
+        grams = _with_discount(grams, stored(_discounts(grams, modified)))
+        contexts = stored(_contexts(grams))
+        toll = F.log2(backoff * F.when(F.col("order") == 1, uniform).otherwise(1))
+        parts = [contexts.select("model", F.col("context").alias("key"), toll.alias("weight"))]
+        # Both sides of these joins are stored tables, so Spark can split a frequent symbol's rows.
+        for length in range(1, order + 1):
+            level = grams.join(contexts, ["model", "order", "context"]).where(f"order = {length}")
+            if length == 1:
+                level = level.withColumn("lower", uniform)
+            else:
+                lower = parts[-1].selectExpr("model", "key AS suffix", "probability AS lower")
+                level = level.join(lower, ["model", "suffix"])
+            results = {"probability": own + inherited, "weight": F.log2(1 + own / inherited)}
+            parts.append(stored(level.withColumns(results).select("model", "key", *results)))
+        weights = union_all(*parts).groupBy("model", "key").agg(F.sum("weight").alias("weight"))
+        return materialize_as_table(weights)
 
 
 def entropy_quantile(bits: Column, share: float) -> Column:
@@ -73,10 +79,10 @@ def entropy_quantile(bits: Column, share: float) -> Column:
     return F.percentile(F.ceil(bits * 100), share) / 100
 
 
-def _adjusted_counts(
+def _counts(
     examples: DataFrame, tokenize: Callable[[pa.Array], Sequences], order: int
 ) -> DataFrame:
-    """Occurrences for the longest n-grams; for the others, the distinct symbols seen before."""
+    """The ``occurrences`` of each n-gram, with the keys of its context and of its suffix."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,13 +91,16 @@ def _adjusted_counts(
                 for part in slices(texts, 1 << 20):
                     yield from _count_in_slice(model, tokenize(texts[part]), order)
 
-    counts = examples.mapInArrow(count, _COUNTS).groupBy(*_GRAM).agg(F.sum("count").alias("count"))
-    preceded = counts.groupBy("model", F.col("suffix").alias("key")).agg(
-        F.count("count").alias("n_before")
-    )
+    counts = examples.mapInArrow(count, _COUNTS).groupBy("model", "key")
+    same_for_key = (F.min(name).alias(name) for name in ("order", "context", "suffix"))
+    return counts.agg(*same_for_key, F.sum("count").alias("occurrences"))
+
+
+def _adjusted(counts: DataFrame) -> DataFrame:
+    """A ``count`` of the distinct symbols seen before each n-gram; for the longest, occurrences."""
+    preceded = counts.groupBy("model", F.col("suffix").alias("key")).count()
     adjusted = counts.join(preceded, ["model", "key"], "left")
-    count = F.coalesce("n_before", "count")
-    return materialize_as_table(adjusted.select(*_GRAM, count.alias("count")))
+    return adjusted.select(*_GRAM, F.coalesce("count", "occurrences").alias("count"))
 
 
 def _count_in_slice(model: pa.Scalar, texts: Sequences, order: int) -> Iterator[pa.RecordBatch]:
@@ -107,33 +116,32 @@ def _count_in_slice(model: pa.Scalar, texts: Sequences, order: int) -> Iterator[
         yield pa.record_batch(columns, names=[*_GRAM, "count"])
 
 
-def _discounted(grams: DataFrame, modified: bool) -> DataFrame:
-    """Add each n-gram's ``own`` probability, and its context's ``backoff`` and ``followers``."""
-    tallies = (F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5))
-    discounts = grams.groupBy("model", "order").agg(*tallies)
-    discounts = discounts.select("model", "order", _discounts(modified).alias("discounts"))
-    grams = measured_lookup(grams, discounts, ["model", "order"], spread_by=["key"])
-    discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
-    grams = grams.withColumn("discount", discount).drop("discounts")
-
-    contexts = SaltedGroups(grams, ["model", "context"], spread_by=["key"])
-    totals = contexts.agg(
-        F.sum("count").alias("total"),
-        (F.sum("discount") / F.sum("count")).alias("backoff"),
-        F.count("*").alias("followers"),
-    )
-    own = (F.col("count") - F.col("discount")) / F.col("total")
-    return materialize_as_table(
-        contexts.attach(totals).select(*_GRAM, own.alias("own"), "backoff", "followers")
-    )
+def _discounts(grams: DataFrame, modified: bool) -> DataFrame:
+    """Per model and order, the ``discounts`` for counts of one, two and more.
 
-
-def _discounts(modified: bool) -> Column:
-    """The discounts for counts of one, two and more; half the count where data are too few."""
+    Where the data are too few to estimate one, it is half the count.
+    """
     single = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
 
     def discount(times: int) -> Column:
         value = times - (times + 1) * single * F.try_divide(f"n{times + 1}", f"n{times}")
         return F.when((value > 0) & (value < times), value).otherwise(times / 2)
 
-    return F.array(*(discount(times if modified else 1) for times in (1, 2, 3)))
+    tallies = (F.count_if(F.col("count") == times).alias(f"n{times}") for times in range(1, 5))
+    discounts = F.array(*(discount(times if modified else 1) for times in (1, 2, 3)))
+    orders = grams.groupBy("model", "order").agg(*tallies)
+    return orders.select("model", "order", discounts.alias("discounts"))
+
+
+def _with_discount(grams: DataFrame, discounts: DataFrame) -> DataFrame:
+    grams = grams.join(broadcast_if_small(discounts), ["model", "order"])
+    return grams.withColumn("discount", F.col("discounts")[F.least("count", F.lit(3)) - 1])
+
+
+def _contexts(grams: DataFrame) -> DataFrame:
+    """Per context: its ``followers``, their ``total`` count, and what discounting has ``freed``."""
+    return grams.groupBy("model", "order", "context").agg(
+        F.count("*").alias("followers"),
+        F.sum("count").alias("total"),
+        F.sum("discount").alias("freed"),
+    )

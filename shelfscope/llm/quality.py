@@ -47,13 +47,14 @@ class QualityFilter:
         """
         trusted_ids = broadcast_if_small(materialize_as_table(trusted_ids.select("doc_id")))
         texts = docs.select("doc_id", text_hash(docs), "lang", readable(docs["text"]).alias("text"))
-        trusted = texts.join(trusted_ids, "doc_id", "left_semi").withColumn("model", F.lit(""))
-        sample = training_sample(trusted, self.max_training_chars)
+        examples = texts.withColumn("model", F.lit("trusted"))
+        sample = training_sample(examples, self.max_training_chars, among=trusted_ids)
 
         scores = self._perplexities(texts, sample)
         seen = broadcast_if_small(sample.select(text_hash(sample)))
-        unseen = scores.join(trusted_ids, "doc_id", "left_semi").join(seen, "text_hash", "left_anti")
-        limit = self.tolerance * 2 ** kneser_ney.entropy_quantile(F.log2("perplexity"), self.quantile)
+        unseen = scores.join(trusted_ids, "doc_id", "semi").join(seen, "text_hash", "anti")
+        bits = kneser_ney.entropy_quantile(F.log2("perplexity"), self.quantile)
+        limit = self.tolerance * 2**bits
         overall = F.lit(unseen.agg(limit).first()[0]).cast("double")
         limits = unseen.groupBy("lang").agg(
             F.when(F.count("*") >= self.min_documents, limit).alias("limit")

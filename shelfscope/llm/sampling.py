@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import measured_lookup
 from shelfscope.session import materialize_as_table
 
 # Even of few examples a quarter stays out, to calibrate the fitted model on.
 _GREATEST_RATE = 0.75
 
 
-def training_sample(examples: DataFrame, max_chars: int) -> DataFrame:
+def training_sample(
+    examples: DataFrame, max_chars: int, among: DataFrame | None = None
+) -> DataFrame:
     """Draw distinct whole texts from ``(model, text)`` rows, the same ones in every run.
 
     The models share ``max_chars`` equally. Each gets at least one text, and at most one beyond its
-    share. Texts are drawn by their hash, so all copies of a text are either in or out.
+    share. Texts are drawn by their hash, so all copies of a text are either in or out. With a
+    table ``among``, only the examples that equal one of its rows in its columns are drawn.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53)
-    examples = examples.select("model", "text", draw.alias("draw"))
-    models = examples.groupBy("model").agg(
-        F.sum(F.length("text") + 1).alias("n_chars"), F.min("draw").alias("least_draw")
-    )
-    models = materialize_as_table(models)
-    share = max_chars / max(models.count(), 1)
-
-    rate = F.greatest(F.least(share / F.col("n_chars"), F.lit(_GREATEST_RATE)), "least_draw")
-    drawn = measured_lookup(examples, models, ["model"], spread_by=["draw"], how="inner")
-    drawn = drawn.where(F.col("draw") <= rate).select(*examples.columns).distinct()
+    # Worked out before the join, so that no text but the drawn ones enters it.
+    examples = examples.withColumns({"draw": draw, "size": F.length("text") + 1})
+    if among is not None:
+        examples = examples.join(among, among.columns, "left_semi")
+    models = examples.groupBy("model").agg(F.sum("size"), F.min("draw")).collect()
+    share = max_chars / max(len(models), 1)
+    rates = {name: max(min(share / size, _GREATEST_RATE), least) for name, size, least in models}
+
+    rate = F.map_from_arrays(F.lit([*rates]), F.lit([*rates.values()])).cast("map<string, double>")
+    drawn = examples.where(F.col("draw") <= rate[F.col("model")])
+    drawn = drawn.select("model", "text", "draw").distinct()
     before = Window.partitionBy("model").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     drawn = drawn.withColumn("chars_before", F.zeroifnull(F.sum(F.length("text")).over(before)))
     return materialize_as_table(drawn.where(F.col("chars_before") < share).select("model", "text"))

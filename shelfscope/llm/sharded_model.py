@@ -3,11 +3,11 @@
 A text's log probability is the sum, over its n-grams, of count times weight: a join of the
 documents' n-gram counts with the model. The model is cut into shards by key. Each block of
 documents sends every shard one compressed cell of counts and gets one partial sum per document
-back. A Bloom filter holds back most n-grams that the model lacks, so the join moves less than half
+back. A Bloom filter holds back most n-grams that the model lacks, so the join moves about half
 the bytes of the texts.
 
-A frequent n-gram is sent once per block, and each shard is served by as many tasks as
-``spark.sql.shuffle.partitions`` allows, so no key is hot. A task holds one shard and streams cells.
+A frequent n-gram is sent once per block, and the shards are copied until the join has as many tasks
+as the documents' scan, so no key is hot. A task holds one shard and streams cells.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfscope.llm.batches import pack, slices, unpack
 from shelfscope.llm.ngrams import EMPTY_KEY, START, Sequences, shard_runs
+from shelfscope.session import partition_count
 
 # Weights are added as whole millionths of a bit, so that no sum depends on the order of its parts.
 _UNITS_PER_BIT = 1_000_000
@@ -49,11 +49,10 @@ def cross_entropies(
     The other columns of ``docs`` must identify the text; rows equal in them give one row.
     ``weights`` is a materialized table of ``key`` and ``weight``.
     """
-    spark = docs.sparkSession
     n_ngrams = weights.count()
     n_shards = math.ceil(n_ngrams / ngrams_per_shard)
-    n_copies = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_shards)
-    known = spark.sparkContext.broadcast(_bloom_filter(weights, n_ngrams))
+    n_copies = max(partition_count(docs) // n_shards, 1)
+    known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(weights, n_ngrams))
 
     labels = [name for name in docs.columns if name != "text"]
     docs = docs.select(F.struct(*labels).alias("doc"), "text")
@@ -123,6 +122,8 @@ def _count_cells(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard: the keys, and for each the documents that have it and how often."""
+    # A document's counts go to the same tasks in a retry, even if the blocks then differ.
+    copy = TaskContext.get().partitionId() % n_copies
     for batch in batches:
         for part in slices(batch["text"], _BLOCK_BYTES):
             texts = tokenize(batch["text"][part])
@@ -136,7 +137,7 @@ def _count_cells(
                 numbers = (np.cumsum(involved) - 1)[owners[postings]]
                 sizes = np.diff(firsts[low : high + 1])
                 cell = pack(_gaps(keys[low:high]), sizes, numbers, counts[postings])
-                task = shard * n_copies + xxhash.xxh64_intdigest(cell) % n_copies
+                task = shard * n_copies + copy
                 named = pa.ListArray.from_arrays([0, involved.sum()], docs.filter(involved))
                 yield pa.record_batch({"task": np.int32([task]), "cell": [cell], "docs": named})
 
