@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import slices
-from shelfscope.llm.ngrams import START, Sequences
+from shelfscope.llm.ngrams import START, WINDOW, Sequences
 from shelfscope.operators.keyed import union_all
 from shelfscope.operators.skew import broadcast_if_small
 from shelfscope.session import materialize_as_table, work_tables
@@ -89,7 +89,9 @@ def _counts(
             for model in batch["model"].unique():
                 texts = batch["text"].filter(pc.equal(batch["model"], model))
                 for part in slices(texts, 1 << 20):
-                    yield from _count_in_slice(model, tokenize(texts[part]), order)
+                    sequences = tokenize(texts[part])
+                    for start in range(0, len(sequences.symbols), WINDOW):
+                        yield from _count_after(start, model, sequences, order)
 
     counts = examples.mapInArrow(count, _COUNTS).groupBy("model", "key")
     same_for_key = (F.min(name).alias(name) for name in ("order", "context", "suffix"))
@@ -103,9 +105,12 @@ def _adjusted(counts: DataFrame) -> DataFrame:
     return adjusted.select(*_GRAM, F.coalesce("count", "occurrences").alias("count"))
 
 
-def _count_in_slice(model: pa.Scalar, texts: Sequences, order: int) -> Iterator[pa.RecordBatch]:
-    keys = [level.view(np.int64) for level in texts.keys(order)]
-    predicted = np.flatnonzero(texts.symbols != START)
+def _count_after(
+    start: int, model: pa.Scalar, texts: Sequences, order: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams that end in the window of positions after ``start``."""
+    keys = [level.view(np.int64) for level in texts.keys(order, start, start + WINDOW + 1)]
+    predicted = np.flatnonzero(texts.symbols[start + 1 : start + WINDOW + 1] != START) + 1
     for length in range(1, order + 1):
         distinct, first, counts = np.unique(
             keys[length][predicted], return_index=True, return_counts=True

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import kneser_ney
 from shelfscope.llm.batches import apply_kernel
 from shelfscope.llm.documents import readable, text_hash
-from shelfscope.llm.ngrams import Sequences
+from shelfscope.llm.ngrams import EMPTY_KEY, WINDOW, Sequences
 from shelfscope.llm.sampling import training_sample
 from shelfscope.operators.skew import broadcast_if_small
 
@@ -131,19 +131,22 @@ def _weights_of(model: SortedModel, wanted: np.ndarray) -> np.ndarray:
 
 
 def _total_bits(models: dict[str, SortedModel], order: int, texts: Sequences) -> np.ndarray:
-    """The bits that each model needs for each text. Every distinct n-gram is looked up once."""
-    empty, *keys = texts.keys(order)
-    coded = pa.array(keys[-1]).dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.intp)
-    places = np.empty(len(coded.dictionary), np.intp)
-    places[codes] = np.arange(len(codes))
-    distinct, suffixes = np.unique([level[places] for level in keys], return_inverse=True)
-
-    bits = np.empty((len(models), len(texts.lengths)))
-    for row, model in enumerate(models.values()):
-        weights = _weights_of(model, distinct)[suffixes].sum(axis=0)
-        floor = _weights_of(model, empty[:1]) * (texts.lengths - 1)
-        bits[row] = -texts.sums(weights[codes]) - floor
+    """The bits that each model needs for each text. A window's n-grams are looked up once each."""
+    floors = [_weights_of(model, np.uint64([EMPTY_KEY])) for model in models.values()]
+    bits = -np.outer(floors, texts.lengths - 1)
+    for start in range(0, len(texts.symbols), WINDOW):
+        _, *keys = texts.keys(order, start, start + WINDOW)
+        coded = pa.array(keys[-1]).dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.intp)
+        places = np.empty(len(coded.dictionary), np.intp)
+        places[codes] = np.arange(len(codes))
+        distinct, suffixes = np.unique([level[places] for level in keys], return_inverse=True)
+
+        offsets = texts.starts - start
+        in_window = (offsets < WINDOW) & (offsets + texts.lengths > 0)
+        for row, model in enumerate(models.values()):
+            weights = _weights_of(model, distinct)[suffixes].sum(axis=0)
+            bits[row, in_window] -= np.add.reduceat(weights[codes], offsets[in_window].clip(min=0))
     return bits
 
 

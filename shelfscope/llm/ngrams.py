@@ -19,6 +19,9 @@ START, END, UNKNOWN = 0x110000, 0x110001, 0x110002
 # The key of the n-gram of no symbols, which is the context of every unigram.
 EMPTY_KEY = 0
 
+# How many positions get their keys at a time, so that one long text needs little extra memory.
+WINDOW = 1 << 21
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,8 +54,7 @@ class Sequences(NamedTuple):
         ends = np.cumsum(lengths)
         places = np.column_stack([ends - lengths, ends]).ravel()
         marks = np.tile([START, END], len(lengths))
-        framed = np.insert(symbols, places, marks).astype(np.uint64, copy=False)
-        return cls(framed, lengths.astype(np.int64) + 2)
+        return cls(np.insert(symbols, places, marks), lengths.astype(np.int64) + 2)
 
     @property
     def starts(self) -> np.ndarray:
@@ -72,21 +74,23 @@ class Sequences(NamedTuple):
         """The texts with just the ``kept`` positions, which must include all starts and ends."""
         return Sequences(self.symbols[kept], self.sums(kept))
 
-    def keys(self, order: int) -> list[np.ndarray]:
-        """For n from 0 to ``order``, the key of the n-gram that ends at each position.
+    def keys(self, order: int, start: int = 0, stop: int | None = None) -> list[np.ndarray]:
+        """For n from 0 to ``order``, the key of the n-gram that ends at each position of a range.
 
         An n-gram never reaches into the text before; it is padded with ``START`` instead.
         """
-        starts = self.starts
-        keys = [np.broadcast_to(np.uint64(EMPTY_KEY), len(self.symbols))]
+        lead = min(start, order)
+        symbols = self.symbols[start - lead : stop]
+        starts = np.flatnonzero(symbols == START)
+        keys = [np.broadcast_to(np.uint64(EMPTY_KEY), len(symbols))]
         for _ in range(order):
             longer = np.roll(keys[-1], 1)
             longer[starts] = keys[-1][starts]
-            longer += self.symbols
+            longer += symbols
             longer *= _GOLDEN_RATIO
             longer ^= longer >> 29
             keys.append(longer)
-        return keys
+        return [level[lead:] for level in keys]
 
 
 class KeyRuns:
