@@ -31,7 +31,8 @@ class QualityFilter:
     The model is fitted on a sample of ``max_training_chars`` of trusted text. A language's limit
     is ``tolerance`` times the ``quantile`` of the perplexities of all its other trusted documents.
     A null language, and one with fewer than ``min_documents`` of these, takes the limit over all
-    languages. Without a model or without a limit, documents are kept.
+    languages. A document may need ``slack_bits`` more in all, as one rare word upsets the average
+    of a short text. Without a model or without a limit, documents are kept.
     """
 
     order: int = 3
@@ -39,6 +40,7 @@ class QualityFilter:
     quantile: float = 0.99
     tolerance: float = 2.0
     min_documents: int = 50
+    slack_bits: float = 16
 
     def judge(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         """Per distinct document: its key, ``lang``, ``perplexity``, ``max_perplexity``, ``keep``.
@@ -60,9 +62,8 @@ class QualityFilter:
             F.when(F.count("*") >= self.min_documents, limit).alias("limit")
         )
         judged = measured_lookup(scores, materialize_as_table(limits), ["lang"], spread_by=KEY)
-        judged = judged.select(
-            *KEY, "lang", "perplexity", F.coalesce("limit", overall).alias("max_perplexity")
-        )
+        allowed = F.coalesce("limit", overall) * 2 ** (self.slack_bits / F.col("n_tokens"))
+        judged = judged.select(*KEY, "lang", "perplexity", allowed.alias("max_perplexity"))
         return judged.withColumn("keep", F.expr("(perplexity > max_perplexity) IS NOT TRUE"))
 
     def keep_fluent(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ class QualityFilter:
 
     def _perplexities(self, texts: DataFrame, sample: DataFrame) -> DataFrame:
         if sample.isEmpty():
-            unscored = texts.drop("text").distinct()
-            return unscored.withColumn("perplexity", F.lit(None).cast("double"))
+            unknown = dict.fromkeys(["n_tokens", "perplexity"], F.lit(None).cast("double"))
+            return texts.drop("text").distinct().withColumns(unknown)
         weights = kneser_ney.estimate(sample, training_words, self.order, modified=True)
         scores = cross_entropies(texts, weights, words, self.order)
         return materialize_as_table(scores.withColumn("perplexity", 2 ** F.col("cross_entropy")))

@@ -21,15 +21,15 @@ def test_documents_whose_label_was_withheld(spark, large_tables):
 def test_each_language_has_its_own_limit(spark):
     rows = [(n, prose(n, language="north"), "north") for n in range(100, 220)]
     rows += [(n, f"la la mi do re mi {n}", "song") for n in range(300, 420)]
-    rows += [(500, prose(500), "north"), (501, prose(500), "song"), (502, prose(500), "other")]
+    rows += [(n, prose(500), name) for n, name in enumerate([None, "north", "song", "other"], 499)]
     rows += [(503, prose(500).replace(" ", "$$ "), "north"), (504, "an " * 60, "north")]
     docs = documents(spark, rows + ODD_DOCS)
     trusted = frame(spark, "doc_id bigint", [(n,) for n in [None, 100, *range(100, 420)]])
 
     judged = QualityFilter(min_documents=10).judge(docs, trusted).checkpoint()
     assert judged.count() == docs.count() - 1
-    limits = dict(rows_of(judged.select("lang", "max_perplexity").distinct()))
-    assert limits["song"] < limits[None] == limits["other"] == limits["south"] <= limits["north"]
+    limits = dict(rows_of(judged.where("doc_id BETWEEN 499 AND 502"), "lang", "max_perplexity"))
+    assert limits["song"] < limits[None] == limits["other"] <= limits["north"]
     kept = dict(rows_of(judged.where("doc_id >= 500 OR doc_id IN (7, 8)"), "doc_id", "keep"))
     assert kept == {7: True, 8: True, 500: True, 501: False, 502: True, 503: False, 504: False}
     perplexities = dict(rows_of(judged, "doc_id", "perplexity"))
