@@ -21,7 +21,8 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
@@ -41,6 +42,8 @@ RECORDS = (
 )
 
 _BLOCK_COLUMNS = ("http_headers", "payload")
+_PARTITION_BYTES = 32 << 20
+_FILE_BYTES = 1 << 30
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 10_000
 _OFFSETS_SUFFIX = ".offsets"
@@ -59,25 +62,31 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = RECORDS, partition_bytes: int = 32 << 20
+    spark: SparkSession,
+    path: str,
+    schema: str = RECORDS,
+    where: Column | str = "true",
+    partition_bytes: int = _PARTITION_BYTES,
 ) -> DataFrame:
-    """The records of the archive or the folder of archives at ``path``.
+    """The records that meet ``where`` in the archive or the folder of archives at ``path``.
 
     ``schema`` picks the columns; header columns are strings or integers, and null where a record
     lacks the header. A task reads about ``partition_bytes``: several small files, or part of a
     large one that was written with its list of offsets. A broken archive fails the read.
 
-    Spark remembers the filters pushed into a Python source with the loaded table. So call this
-    again for each differently filtered use, and do not branch from one result.
+    Only ``where`` is pushed down. Spark 4.1 keeps the filters pushed into a Python source with the
+    loaded table, so a filter added later would also drop rows from every other use of the result.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     reader = spark.read.format(WarcSource.name()).schema(schema)
-    return reader.load(Folder(spark, path).uri, partition_bytes=partition_bytes)
+    records = reader.load(Folder(spark, path).uri, partition_bytes=partition_bytes)
+    stops_later_filters = F.spark_partition_id() >= 0
+    return records.where(where).where(stops_later_filters)
 
 
 def write_warc(
-    records: DataFrame, path: str, compressed: bool = True, file_bytes: int = 1 << 30
+    records: DataFrame, path: str, compressed: bool = True, file_bytes: int = _FILE_BYTES
 ) -> None:
     """Add archives of ``records`` to the folder ``path``, each of up to about ``file_bytes``.
 
@@ -99,14 +108,14 @@ class WarcSource(datasource.DataSource):
         return RECORDS
 
     def reader(self, schema: StructType) -> WarcReader:
-        partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
+        partition_bytes = int(self.options.get("partition_bytes", _PARTITION_BYTES))
         return WarcReader(self.options["path"], schema, partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only ever added; use mode('append')")
         compressed = self.options.get("gzip", "true") == "true"
-        file_bytes = int(self.options.get("file_bytes", 1 << 30))
+        file_bytes = int(self.options.get("file_bytes", _FILE_BYTES))
         return WarcWriter(self.options["path"], compressed, file_bytes)
 
 

@@ -66,8 +66,8 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(record_type: str, columns: str) -> DataFrame:
-        found = read_warc(spark, path, f"page_id bigint, warc_type string, {columns}")
-        return found.where(F.col("warc_type") == record_type)
+        schema = f"page_id bigint, warc_type string, {columns}"
+        return read_warc(spark, path, schema, where=F.col("warc_type") == record_type)
 
     responses = records("response", "warc_record_id string, payload binary").withColumns(
         {

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -101,9 +102,15 @@ def test_pushed_filters_keep_what_spark_keeps(spark, tmp_path):
         ("warc_type NOT IN ('a', 'response') AND n IS NULL", True),
         ("(n = 2 OR warc_type LIKE '%it') AND payload = X'78'", False),
     ]:
-        found = read_warc(spark, str(tmp_path), schema).where(condition)
+        found = read_warc(spark, str(tmp_path), schema, where=condition)
         assert rows_of(found) == rows_of(records.where(condition)) != []
-        assert (") Filter" not in plan_of(found)) == is_pushed
+        assert (not re.search("Condition : .*warc_type", plan_of(found))) == is_pushed
+
+
+def test_a_later_filter_does_not_leak_into_other_uses(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
+    records = read_warc(spark, str(tmp_path))
+    assert (records.where("warc_type = 'response'").count(), records.count()) == (1, 2)
 
 
 def test_the_query_equals_its_statement(spark, sample_tables, tmp_path):
