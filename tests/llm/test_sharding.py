@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.sharding import fisher_yates, shuffled, write_shards
 from tests.llm.corpora import ODD_DOCS, documents
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 
 def assert_even_and_gapless(placed, n_shards):
@@ -44,7 +44,9 @@ def test_the_order_depends_on_the_seed_and_not_on_the_input_layout(spark):
     def place(table, seed):
         return shuffled(table, 7, F.lit(100), ["id", "text"], seed, bucket_bytes=100_000)
 
-    first = place(rows, 1).checkpoint()
+    # With this many tasks each bucket has its own, so that their sizes can be seen.
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        first = place(rows, 1).checkpoint()
     assert_even_and_gapless(first, 7)
     assert abs(first.corr("id", "slot")) < 0.1 and abs(first.corr("id", "shard")) < 0.1
     assert max(size for _, size in first.groupBy(F.spark_partition_id()).count().collect()) < 350
