@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm import mixtures
 from shelfscope.llm.batches import from_cells, pack, slices, to_cells, unpack
 from shelfscope.llm.documents import readable
+from shelfscope.llm.mixtures import EVENTS, MAX_ORDER, estimates, learn_weights, tally
 from shelfscope.llm.ngrams import START, KeyRuns, Sequences, shard_runs
 from shelfscope.operators.keyed import union_all
 from shelfscope.session import materialize_as_table
@@ -63,8 +63,8 @@ class CountedCorpus(NamedTuple):
         keys_per_shard: int = 2_000_000,
     ) -> CountedCorpus:
         """Count over all rows where ``is_training`` is true; a repeated row counts every time."""
-        if not 1 <= order <= mixtures.MAX_ORDER:
-            raise ValueError(f"the order must be from 1 to {mixtures.MAX_ORDER}, not {order}")
+        if not 1 <= order <= MAX_ORDER:
+            raise ValueError(f"the order must be from 1 to {MAX_ORDER}, not {order}")
         texts = docs.select(
             F.col("doc_id").cast("bigint"),
             readable(F.col("text")).alias("text"),
@@ -82,8 +82,8 @@ class CountedCorpus(NamedTuple):
 
     def learn_weights(self) -> np.ndarray:
         """Per bucket, the weights of the uniform choice and of each order."""
-        events = self._per_block(_held_out_events, mixtures.EVENTS)
-        return mixtures.learn_weights(events, self.order, 1 / (self.n_distinct_tokens + 1))
+        events = self._per_block(_held_out_events, EVENTS)
+        return learn_weights(events, self.order, 1 / (self.n_distinct_tokens + 1))
 
     def scores(self, weights: np.ndarray) -> DataFrame:
         """One row for each row of the documents, with ``score``, its log10 probability.
@@ -200,7 +200,7 @@ def _held_out_events(block: _Block) -> pa.Table:
     elsewhere = block.counts(less_within=owners)
     n_elsewhere = (block.n_training - (texts.lengths - 1))[owners]
     places = np.flatnonzero(block.is_training[owners] & (texts.symbols != START))
-    return mixtures.tally(*mixtures.estimates(elsewhere, n_elsewhere[places], places))
+    return tally(*estimates(elsewhere, n_elsewhere[places], places))
 
 
 def _score(weights: np.ndarray, n_distinct: int, block: _Block) -> pa.Table:
@@ -208,8 +208,8 @@ def _score(weights: np.ndarray, n_distinct: int, block: _Block) -> pa.Table:
     per_text = partial(np.bincount, block.texts.owners[places])
     n_training = np.broadcast_to(block.n_training, len(places))
     counts = block.counts()
-    buckets, estimates = mixtures.estimates(counts, n_training, places)
-    parts = [1 / (n_distinct + 1), *estimates]
+    buckets, ratios = estimates(counts, n_training, places)
+    parts = [1 / (n_distinct + 1), *ratios]
     mixed = sum(weight[buckets] * part for weight, part in zip(weights.T, parts))
     unigrams = counts[0][places]
     return pa.table(
