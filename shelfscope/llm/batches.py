@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 20
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about 1 MB at a time, unless it was given a size of its own.
+
+    The buffers for Spark's default of 64 MB lie outside the heap, where freed ones pile up.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_BYTES)
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into blocks with about ``size`` bytes of ``text``."""
+    parts = []
+    for batch in batches:
+        for part in slices(batch["text"], size // 8):
+            parts.append(batch[part])
+            if sum(rows["text"].nbytes for rows in parts) >= size:
+                block, parts = pa.concat_batches(parts), []
+                yield block
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut texts or lists into runs of ``size`` bytes or elements, plus at most one long value."""
     is_list = pa.types.is_list(values.type)
@@ -30,9 +55,10 @@ def apply_kernel(values: Column, new_kernel: Callable[[], Kernel], result_type:
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = new_kernel()
         for batch in batches:
-            for part in slices(batch, 1 << 20):
+            for part in slices(batch, 2 * _BATCH_BYTES):
                 yield kernel(batch[part])
 
+    use_small_batches(SparkSession.active())
     # The mark keeps Catalyst from copying the call into filters, which would run it twice.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(values)
 

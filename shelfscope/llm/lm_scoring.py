@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import from_cells, pack, slices, to_cells, unpack
+from shelfscope.llm.batches import from_cells, pack, text_blocks, to_cells, unpack
 from shelfscope.llm.documents import readable
 from shelfscope.llm.mixtures import EVENTS, MAX_ORDER, estimates, learn_weights, tally
 from shelfscope.llm.ngrams import START, KeyRuns, Sequences, shard_runs
@@ -133,21 +133,19 @@ def _sums(table: DataFrame, *columns: str) -> tuple[int, ...]:
 
 
 def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], block_bytes):
-            docs = batch[part]
-            texts = Sequences.of_words(docs["text"], pc.ascii_lower)
-            coded = pa.array(texts.symbols).dictionary_encode()
-            is_training = docs["is_training"].to_numpy(zero_copy_only=False)
-            words, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-                    "texts": [pack(words, codes, texts.lengths, is_training)],
-                    "n_symbols": [len(codes)],
-                    "n_training": [(texts.lengths - 1)[is_training].sum()],
-                }
-            )
+    for docs in text_blocks(batches, block_bytes):
+        texts = Sequences.of_words(docs["text"], pc.ascii_lower)
+        coded = pa.array(texts.symbols).dictionary_encode()
+        is_training = docs["is_training"].to_numpy(zero_copy_only=False)
+        words, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+                "texts": [pack(words, codes, texts.lengths, is_training)],
+                "n_symbols": [len(codes)],
+                "n_training": [(texts.lengths - 1)[is_training].sum()],
+            }
+        )
 
 
 def _unpack_texts(packed: pa.Scalar) -> tuple[Sequences, np.ndarray]:

@@ -20,7 +20,7 @@ START, END, UNKNOWN = 0x110000, 0x110001, 0x110002
 EMPTY_KEY = 0
 
 # How many positions get their keys at a time, so that one long text needs little extra memory.
-WINDOW = 1 << 21
+WINDOW = 1 << 19
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,6 +115,16 @@ class KeyRuns:
         """Add up one value per position into one per distinct key."""
         return np.add.reduceat(values[self.positions], self._starts, dtype=np.int64)
 
+    def postings(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bounds of each key's postings, and their labels and counts.
+
+        The labels must ascend with the position among equal keys.
+        """
+        labels = labels[self.positions]
+        starts = np.flatnonzero(self._opens_run | (labels != np.roll(labels, 1)))
+        bounds = np.append(np.flatnonzero(self._opens_run[starts]), len(starts))
+        return bounds, labels[starts], np.diff(starts, append=len(labels))
+
     def spread(self, totals: np.ndarray, less_within: np.ndarray | None = None) -> np.ndarray:
         """Each position's total, given one per distinct key.
 

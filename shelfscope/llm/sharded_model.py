@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfscope.llm.batches import pack, slices, unpack
-from shelfscope.llm.ngrams import EMPTY_KEY, START, Sequences, shard_runs
+from shelfscope.llm.batches import pack, slices, text_blocks, unpack, use_small_batches
+from shelfscope.llm.ngrams import EMPTY_KEY, KeyRuns, Sequences, shard_runs
 from shelfscope.session import partition_count
 
 # Weights are added as whole millionths of a bit, so that no sum depends on the order of its parts.
@@ -49,6 +49,7 @@ def cross_entropies(
     The other columns of ``docs`` must identify the text; rows equal in them give one row.
     ``weights`` is a materialized table of ``key`` and ``weight``.
     """
+    use_small_batches(docs.sparkSession)
     n_ngrams = weights.count()
     n_shards = math.ceil(n_ngrams / ngrams_per_shard)
     n_copies = max(partition_count(docs) // n_shards, 1)
@@ -124,34 +125,45 @@ def _count_cells(
     """Per block and shard: the keys, and for each the documents that have it and how often."""
     # A document's counts go to the same tasks in a retry, even if the blocks then differ.
     copy = TaskContext.get().partitionId() % n_copies
-    for batch in batches:
-        for part in slices(batch["text"], _BLOCK_BYTES):
-            texts = tokenize(batch["text"][part])
-            docs = pa.RecordBatch.from_struct_array(batch["doc"][part])
-            docs = docs.append_column("n_tokens", pa.array(texts.lengths - 1)).to_struct_array()
-            keys, firsts, owners, counts = _postings(texts, order, known.value)
-            shards, bounds = shard_runs(keys, n_shards)
-            for shard, (low, high) in zip(shards.tolist(), pairwise(bounds)):
-                postings = slice(firsts[low], firsts[high])
-                involved = np.bincount(owners[postings], minlength=len(docs)) > 0
-                numbers = (np.cumsum(involved) - 1)[owners[postings]]
-                sizes = np.diff(firsts[low : high + 1])
-                cell = pack(_gaps(keys[low:high]), sizes, numbers, counts[postings])
-                task = shard * n_copies + copy
-                named = pa.ListArray.from_arrays([0, involved.sum()], docs.filter(involved))
-                yield pa.record_batch({"task": np.int32([task]), "cell": [cell], "docs": named})
-
-
-def _postings(texts: Sequences, order: int, known: np.ndarray) -> tuple[np.ndarray, ...]:
-    """An inverted index: ascending keys, the bounds of their postings, and owners with counts."""
-    levels, owners = texts.keys(order), texts.owners
-    wanted = [texts.symbols != START, *(_may_be_known(known, level) for level in levels[1:])]
-    coded = pa.array(np.concatenate([level[at] for level, at in zip(levels, wanted)]))
-    coded = coded.dictionary_encode()
-    keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    pairs = ranks[coded.indices.to_numpy()] << 32 | np.concatenate([owners[at] for at in wanted])
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return keys, np.append(0, np.cumsum(np.bincount(pairs >> 32))), pairs & 0xFFFFFFFF, counts
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        n_tokens, keys, firsts, owners, counts = _postings(block, tokenize, order, known.value)
+        docs = pa.RecordBatch.from_struct_array(block["doc"])
+        docs = docs.append_column("n_tokens", pa.array(n_tokens)).to_struct_array()
+        shards, bounds = shard_runs(keys, n_shards)
+        for shard, (low, high) in zip(shards.tolist(), pairwise(bounds)):
+            postings = slice(firsts[low], firsts[high])
+            involved = np.bincount(owners[postings], minlength=len(docs)) > 0
+            numbers = (np.cumsum(involved) - 1)[owners[postings]]
+            sizes = np.diff(firsts[low : high + 1])
+            cell = pack(_gaps(keys[low:high]), sizes, numbers, counts[postings])
+            task = np.int32([shard * n_copies + copy])
+            named = pa.ListArray.from_arrays([0, involved.sum()], docs.filter(involved))
+            yield pa.record_batch({"task": task, "cell": [cell], "docs": named})
+
+
+def _postings(
+    block: pa.RecordBatch, tokenize: Callable[[pa.Array], Sequences], order: int, known: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each text's number of tokens, and an inverted index of the n-grams that may be known.
+
+    The index is the ascending keys, the bounds of their postings, and the postings' texts and
+    counts. It begins with the empty n-gram, which every text has once per token.
+    """
+    n_tokens = np.empty(len(block), np.int64)
+    keys, owners = [np.full(len(block), EMPTY_KEY, np.uint64)], [np.arange(len(block), dtype="i4")]
+    for part in slices(block["text"], _BLOCK_BYTES // 4):
+        texts = tokenize(block["text"][part])
+        n_tokens[part] = texts.lengths - 1
+        for level in texts.keys(order)[1:]:
+            wanted = _may_be_known(known, level)
+            keys.append(level[wanted])
+            owners.append(np.repeat(owners[0][part], texts.sums(wanted)))
+
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    grams = KeyRuns(keys)
+    firsts, owners, counts = grams.postings(owners)
+    counts[: len(block)] = n_tokens
+    return n_tokens, grams.distinct, firsts, owners, counts
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
