@@ -3,12 +3,14 @@
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). A chain needs about as many passes as its length has binary digits,
 and no component has to fit into one task. Leaves are set aside before each pass, so the many small
-components drop out early and later passes see only the long chains.
+components drop out early and later passes see only the long chains. Each pass also contracts a
+bounded number of edges within each task, which ends the passes as soon as what is left is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from shelfscope.operators.skew import SaltedGroups, lookup
 from shelfscope.session import materialize_as_table, work_tables
 
+EDGES_PER_TASK = 250_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map the nodes in the two columns of ``links`` to the least node of their component.
@@ -33,7 +37,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _stars(edges: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Turn edges from a greater ``node`` to a lesser ``root`` into one star per component."""
-    edges = stored(_shortcut_in_tasks(edges))
+    edges = stored(edges)
+    n_tasks = edges.count() // EDGES_PER_TASK + 1
+    edges = _shortcut_in_tasks(edges.coalesce(n_tasks), EDGES_PER_TASK)
+    if n_tasks == 1:
+        return edges
+    edges = stored(edges)
     inner = stored(_inner_nodes(edges))
     if inner.isEmpty():
         return edges
@@ -70,23 +79,27 @@ def _inner_nodes(edges: DataFrame) -> DataFrame:
     return inner.select(F.col("end").alias("node"), F.lit(True).alias("is_inner"))
 
 
-def _shortcut_in_tasks(edges: DataFrame) -> DataFrame:
-    """Turn whatever is connected within one Arrow batch into a star, which saves whole passes."""
+def _shortcut_in_tasks(edges: DataFrame, max_nodes: int) -> DataFrame:
+    """Turn whatever is connected within a task into stars, of about ``max_nodes`` at a time."""
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parent = {}
-
-            def root_of(node):
-                while node in parent:
-                    parent[node] = parent.get(parent[node], parent[node])
-                    node = parent[node]
-                return node
-
-            for ends in zip(*(column.to_pylist() for column in batch.columns)):
-                lesser, greater = sorted(map(root_of, ends))
-                if lesser != greater:
-                    parent[greater] = lesser
-            yield pa.record_batch([list(parent), list(map(root_of, parent))], schema=batch.schema)
+        parent = {}
+
+        def root_of(node):
+            while node in parent:
+                parent[node] = parent.get(parent[node], parent[node])
+                node = parent[node]
+            return node
+
+        for first in batches:
+            for batch in chain([first], batches):
+                for ends in zip(*(column.to_pylist() for column in batch.columns)):
+                    lesser, greater = sorted(map(root_of, ends))
+                    if lesser != greater:
+                        parent[greater] = lesser
+                if len(parent) >= max_nodes:
+                    break
+            yield pa.record_batch([list(parent), list(map(root_of, parent))], schema=first.schema)
+            parent.clear()
 
     return edges.mapInArrow(shortcut, edges.schema)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators import grids, keyed, ordered, similarity, skew, word_model
+from shelfscope.operators import components, grids, keyed, ordered, similarity, skew, word_model
 from shelfscope.operators.components import component_roots
 from shelfscope.operators.ordered import OrderedGroups
 from shelfscope.operators.skew import SaltedGroups, lookup
@@ -178,7 +178,8 @@ def test_patching_cells(spark):
 
 
 @pytest.mark.parametrize("rows_per_batch", ["1", "10000"])
-def test_components_of_chains_stars_and_cycles(spark, rows_per_batch, capsys):
+def test_components_of_chains_stars_and_cycles(spark, rows_per_batch, capsys, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", int(rows_per_batch))
     nodes = random.Random(2).sample(range(1000), 150)
     chain, star, cycle = nodes[:70], nodes[70:140], nodes[140:]
     links = [*zip(chain, chain[1:]), *product(star[:1], star), *zip(cycle, cycle[1:] + cycle[:1])]
