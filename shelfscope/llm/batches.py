@@ -17,6 +17,8 @@ _BATCH_BYTES = 1 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+CELL = "struct<narrow binary, wide binary>"
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python about 1 MB at a time, unless it was given a size of its own.
@@ -89,15 +91,30 @@ def unpack(packed: bytes) -> Iterator[np.ndarray]:
         yield np.stack(planes, axis=1).ravel().view(f"u{data[0]}")
 
 
-def to_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The raw bytes of ``values`` between each two consecutive ``bounds``, without any copying."""
-    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    buffers = [None, offsets, pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
+def to_cells(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
+    """One ``CELL`` of the 64-bit ``values`` between each two consecutive ``bounds``.
 
-def from_cells(cells: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values and the bounds that ``to_cells`` would turn into these cells."""
-    ends = np.cumsum(pc.binary_length(cells).to_numpy())
-    values = np.frombuffer(b"".join(cells.to_numpy()), dtype)
-    return values, np.append(0, ends) // values.itemsize
+    A value takes ``width`` bytes, and eight more if it does not fit into them. Unlike ``pack``,
+    this costs nothing per cell, so it stays fast when there are nearly as many cells as values.
+    """
+    values, too_wide = values.view(np.uint64), (1 << 8 * width) - 1
+    narrow = np.minimum(values, too_wide).view(np.uint8).reshape(-1, 8)[:, :width].copy()
+    wide = np.flatnonzero(values >= too_wide)
+    parts = _cut(narrow, bounds * width), _cut(values[wide], np.searchsorted(wide, bounds) * 8)
+    return pa.StructArray.from_arrays(parts, ["narrow", "wide"])
+
+
+def from_cells(cells: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned values and the bounds that ``to_cells`` would turn into these cells."""
+    narrow, wide = cells.flatten()
+    bounds = np.append(0, np.cumsum(pc.binary_length(narrow).to_numpy())) // width
+    padded = np.zeros((bounds[-1], 8), np.uint8)
+    padded[:, :width] = np.frombuffer(b"".join(narrow.to_numpy()), np.uint8).reshape(-1, width)
+    values = padded.view(np.uint64).ravel()
+    values[values == (1 << 8 * width) - 1] = np.frombuffer(b"".join(wide.to_numpy()), np.uint64)
+    return values, bounds
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

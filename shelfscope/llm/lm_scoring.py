@@ -25,16 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import from_cells, pack, text_blocks, to_cells, unpack
+from shelfscope.llm.batches import CELL, from_cells, pack, text_blocks, to_cells, unpack
 from shelfscope.llm.documents import readable
 from shelfscope.llm.mixtures import EVENTS, MAX_ORDER, estimates, learn_weights, tally
 from shelfscope.llm.ngrams import START, KeyRuns, Sequences, shard_runs
 from shelfscope.operators.keyed import union_all
 from shelfscope.session import materialize_as_table
 
+# The bytes that hold nearly every gap between a block's ascending keys, and nearly every count.
+_GAP_BYTES, _COUNT_BYTES = 6, 1
+
 _BLOCKS = "doc_ids array<bigint>, texts binary, n_symbols bigint, n_training bigint"
-_QUESTIONS = "shard int, block bigint, keys binary, counts binary"
-_ANSWERS = "shard int, block bigint, totals binary, n_seen bigint"
+_QUESTIONS = f"shard int, block bigint, gaps {CELL}, counts {CELL}"
+_ANSWERS = f"shard int, block bigint, totals {CELL}, n_seen bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -123,8 +126,8 @@ class _Block:
         counts = []
         for length, keys in enumerate(self.texts.keys(self._order)[1:], 1):
             own = self._answers.filter(pc.equal(self._answers["order"], length)).sort_by("shard")
-            totals, _ = from_cells(own["totals"], np.int64)
-            counts.append(KeyRuns(keys).spread(totals, less_within))
+            totals, _ = from_cells(own["totals"], _COUNT_BYTES)
+            counts.append(KeyRuns(keys).spread(totals.view(np.int64), less_within))
         return counts
 
 
@@ -164,25 +167,28 @@ def _count_join(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
                 grams = KeyRuns(texts.keys(order)[-1])
                 counts = grams.sums(np.repeat(is_training, texts.lengths))
                 shards, bounds = shard_runs(grams.distinct, n_shards)
+                gaps = np.diff(grams.distinct, prepend=np.uint64(0))
+                gaps[bounds[:-1]] = grams.distinct[bounds[:-1]]
                 yield pa.record_batch(
                     {
                         "shard": shards,
                         "block": pa.repeat(block, len(shards)),
-                        "keys": to_cells(grams.distinct, bounds),
-                        "counts": to_cells(counts.astype(np.uint32), bounds),
+                        "gaps": to_cells(gaps, bounds, _GAP_BYTES),
+                        "counts": to_cells(counts, bounds, _COUNT_BYTES),
                     }
                 )
 
     def answer(questions: pa.Table) -> pa.Table:
-        keys, bounds = from_cells(questions["keys"], np.uint64)
-        counts, _ = from_cells(questions["counts"], np.uint32)
-        grams = KeyRuns(keys)
-        totals = grams.sums(counts)
+        gaps, bounds = from_cells(questions["gaps"], _GAP_BYTES)
+        counts, _ = from_cells(questions["counts"], _COUNT_BYTES)
+        running = np.cumulative_sum(gaps, include_initial=True)
+        grams = KeyRuns(running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
+        totals = grams.sums(counts.view(np.int64))
         return pa.table(
             {
                 "shard": questions["shard"],
                 "block": questions["block"],
-                "totals": to_cells(grams.spread(totals), bounds),
+                "totals": to_cells(grams.spread(totals), bounds, _COUNT_BYTES),
                 "n_seen": np.full(len(questions), np.count_nonzero(totals)),
             }
         )

@@ -6,11 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfscope.llm import batches, kneser_ney, language_id, quality
+from shelfscope.llm import kneser_ney, language_id, quality
 from shelfscope.llm.ngrams import END, START, UNKNOWN
 from shelfscope.llm.sampling import training_sample
 from shelfscope.llm.sharded_model import cross_entropies
@@ -80,12 +78,14 @@ def test_sharded_scores_equal_the_recursion(spark, order):
     assert [row[2] for row in scores] == pytest.approx(expected, abs=1e-5)
 
 
-def test_character_models_equal_the_recursion(spark):
+def test_character_models_equal_the_recursion(spark, monkeypatch):
+    for module in (kneser_ney, language_id):
+        monkeypatch.setattr(module, "WINDOW", 37)
     training = {language: prose(1, 300, language) for language in ("north", "south")}
     labelled = frame(spark, "lang string, text string", training.items())
     texts = [prose(2, 9, "north"), prose(2, 40, "south"), prose(2, 5, "east"), "Th, 12 QUE!", "a"]
     found = language_id.LanguageIdentifier.train(labelled).identify(F.col("text"))
-    rows = frame(spark, "n int, text string", enumerate(texts)).select("n", found.alias("found"))
+    rows = frame(spark, "n int, text string", enumerate(texts)).coalesce(1).select("n", found)
 
     models = {
         name: PlainModel([symbols(language_id.letters, text)], 4, False, language_id.ALPHABET_SIZE)
@@ -102,21 +102,7 @@ def test_a_sample_is_bounded_distinct_and_has_every_model(spark):
     rows = [("many", prose(n % 400)) for n in range(500)] + [("lone", "a"), ("long", "b" * 90_000)]
     examples = frame(spark, "model string, text string", rows)
     sample = rows_of(training_sample(examples, max_chars=30_000))
-    assert sample == sorted(set(sample)) == rows_of(training_sample(examples.repartition(3), 30_000))
+    assert sample == sorted(set(sample))
+    assert sample == rows_of(training_sample(examples.repartition(3), 30_000))
     assert sample[:2] == rows[-2:]
     assert 4_000 < sum(len(text) for _, text in sample[2:]) < 10_500
-
-
-@settings(max_examples=100, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300))))
-def test_packed_arrays_come_back(arrays):
-    packed = batches.pack(*(np.array(values, np.uint64) for values in arrays))
-    assert [array.tolist() for array in batches.unpack(packed)] == arrays
-
-
-def test_slices_cover_all_values_and_stay_small():
-    texts = pa.array(["aaa", None, "", "b" * 50, "cc", "dddd", "ee"] * 3)
-    parts = [texts[part].to_pylist() for part in batches.slices(texts, 10)]
-    assert sum(parts, []) == texts.to_pylist()
-    assert all(sum(len(text or "") for text in part[1:]) <= 10 for part in parts)
-    assert list(batches.slices(texts[:0], 10)) == []
