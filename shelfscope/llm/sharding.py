@@ -3,7 +3,8 @@
 The first pass scatters the rows by a seeded hash into buckets that fit into memory. The second
 gives each bucket a Fisher-Yates shuffle and writes it. Laid end to end, the buckets are a uniformly
 random order of all rows, which is cut into shards whose row counts are at most one apart. Each row
-crosses the network once, and the buckets are dealt evenly to the tasks.
+crosses the network once, and the buckets are dealt evenly to the tasks. Only the rows of a key that
+repeats enough to crowd a bucket take a detour, on which each gets a hash of its own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ordered import OrderedGroups
+from shelfscope.operators.skew import broadcast_if_small
 from shelfscope.session import materialize_as_table
 
 # What a row takes in memory beyond its size, which keeps buckets of tiny rows bounded too.
@@ -23,6 +25,11 @@ _ROW_OVERHEAD_BYTES = 256
 # A row of a bucket of n is moved about ln(n) times; 64 moves have a chance below 10^-20.
 _MAX_MOVES = 64
 
+# The share of a bucket that the rows of one key may fill before they are scattered one by one.
+_CROWDED_SHARE = 1 / 8
+
+_COPIES_PER_RUN = 10_000
+
 
 def write_shards(
     rows: DataFrame,
@@ -54,23 +61,27 @@ def shuffled(
 
     ``size`` is a row's bytes, null for none. The places depend on the rows and the arguments, and
     not on the cluster or on how the input is divided. Nulls in ``key`` are values like any other.
-    Rows that are equal in all of ``key`` share a bucket, where each gets a place of its own.
+    Rows that are equal in ``key``, or in all columns, each get a place of their own, however many.
     Columns named ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), *key).alias("draw")
-    draws = materialize_as_table(rows.select(draw, size.alias("size")))
+    drawn = rows.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit(seed).cast("bigint"), *key).alias("draw"),
+        (F.zeroifnull(size).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("size"),
+    )
+    drawn, draws = _without_crowds(drawn, bucket_bytes * _CROWDED_SHARE)
     n_rows, n_bytes = draws.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    n_buckets = max(math.ceil((n_bytes + n_rows * _ROW_OVERHEAD_BYTES) / bucket_bytes), 1)
+    n_buckets = max(math.ceil(n_bytes / bucket_bytes), 1)
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
-    n_tasks = min(n_buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_buckets, _n_partitions(rows))
 
     counts = draws.groupBy(bucket).agg(F.count("*").alias("n")).withColumn("table", F.lit(0))
     extents = OrderedGroups(counts, ["table"], ["bucket"]).with_running_total("end", F.col("n"))
     orders = fisher_yates(extents.drop("table").repartitionById(n_tasks, "bucket"), seed)
 
-    scattered = rows.select(F.struct("*").alias("row"), draw).select("*", bucket)
+    scattered = drawn.select("row", "draw", bucket)
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw")) - 1
     scattered = scattered.repartitionById(n_tasks, "bucket").withColumn("arrival", arrival)
     placed = scattered.join(orders.hint("merge"), "bucket").selectExpr(
@@ -115,3 +126,48 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
                 place -> IF(fates[place].drawn_by IS NULL, place, raise_error('try another seed'))
             ))) AS places""",
     )
+
+
+def _without_crowds(drawn: DataFrame, max_bytes: float) -> tuple[DataFrame, DataFrame]:
+    """Draw again for the rows that share a ``draw`` and together have more than ``max_bytes``.
+
+    Returns all rows, and a stored table of just their ``draw`` and ``size``.
+    """
+    draws = materialize_as_table(drawn.drop("row"))
+    is_crowded = (F.count("*") > 1) & (F.sum("size") > max_bytes)
+    crowds = draws.groupBy("draw").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    crowds = materialize_as_table(crowds.select("draw"))
+    if crowds.isEmpty():
+        return drawn, draws
+
+    crowds = broadcast_if_small(crowds)
+    redrawn = materialize_as_table(_drawn_one_by_one(drawn.join(crowds, "draw", "left_semi")))
+    return tuple(
+        table.join(crowds, "draw", "left_anti").unionByName(redrawn.select(table.columns))
+        for table in (drawn, draws)
+    )
+
+
+def _drawn_one_by_one(drawn: DataFrame) -> DataFrame:
+    """Mix each row's content, and its number among equal rows, into its ``draw``.
+
+    Nothing tells equal rows apart, so they are counted where they are read, and made anew in runs
+    that go to different tasks.
+    """
+    counted = drawn.groupBy("row", "draw", "size").agg(F.count("*").alias("n"))
+    runs = counted.selectExpr(
+        "row",
+        "xxhash64(draw, to_json(row)) AS draw",
+        "size",
+        "n",
+        f"explode(sequence(0, n - 1, {_COPIES_PER_RUN})) AS first",
+    )
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, "n") - 1)
+    copies = runs.repartition(_n_partitions(drawn), "draw", "first").withColumn(
+        "copy", F.explode(numbers)
+    )
+    return copies.select("row", F.xxhash64("draw", "copy").alias("draw"), "size")
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

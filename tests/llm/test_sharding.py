@@ -53,6 +53,30 @@ def test_the_order_depends_on_the_seed_and_not_on_the_input_layout(spark):
     assert rows_of(first) == rows_of(place(rows.repartition(3), 1)) != rows_of(place(rows, 2))
 
 
+def test_a_key_with_a_third_of_the_rows_fills_no_bucket(spark):
+    # The null id has 12,000 equal rows, and 1,000 that differ only in their source.
+    rows = spark.range(39_000).selectExpr(
+        "IF(id < 13000, NULL, id) AS doc_id",
+        "'same' AS text",
+        "map('site', greatest(id, 11999)) AS source",
+    )
+
+    def place(table):
+        return shuffled(table, 7, F.lit(100), bucket_bytes=1_000_000).checkpoint()
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        placed = place(rows)
+    sizes = [size for _, size in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 14 and max(sizes) < 1.1 * 39_000 / 14
+    assert_even_and_gapless(placed, 7)
+
+    def listed(table, *columns):
+        return Counter(table.select("doc_id", "text", "source.site", *columns).collect())
+
+    assert listed(placed) == listed(rows)
+    assert listed(placed, "shard", "slot") == listed(place(rows.repartition(3)), "shard", "slot")
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
 def test_written_shards_hold_every_row(spark, tmp_path, rows):
     docs = documents(spark, rows).withColumn("a.b", F.lit(1))
