@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import or_empty
 from shelfscope.llm import fingerprints, jobs, near_duplicates, stages
 from shelfscope.llm.decontamination import Decontaminator
+from shelfscope.llm.documents import KEY, text_hash
 from shelfscope.llm.language_id import LanguageIdentifier
 from shelfscope.llm.lm_scoring import score_documents
 from shelfscope.llm.quality import QualityFilter
@@ -89,14 +90,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document whether it contains benchmark items, and which is closest."""
+    """Tell for each document whether it contains benchmark items, and which is closest.
+
+    Ties go to the least item id. Rows with a null or shared id are each judged by their own text.
+    """
     docs = DOCUMENTS.load(spark, data_dir)
     matches = Decontaminator().matches(docs, BENCHMARK.load(spark, data_dir))
-    leaks = matches.groupBy(F.col("doc_id").alias("leaking_id")).agg(
+    leaks = matches.groupBy(F.struct(*KEY).alias("key")).agg(
         F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest")
     )
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left").select(
-        "doc_id",
+    keys = docs.select(F.struct("doc_id", text_hash(docs)).alias("key"))
+    return keys.join(leaks, "key", "left").select(
+        "key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
         F.col("closest.item_id").alias("closest_item"),

@@ -10,7 +10,7 @@ from shelfscope.llm.decontamination import Decontaminator, Matcher, normalize
 from shelfscope.llm.queries import benchmark_leaks
 from shelfscope.llm.tables import BENCHMARK, DOCUMENTS
 from tests.llm.corpora import ODD_DOCS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, save
 
 
 def least_distance(item, text):
@@ -75,6 +75,17 @@ def test_without_items_everything_is_clean(spark):
     assert Decontaminator().keep_clean(docs, frame(spark, BENCHMARK, [])).count() == len(ODD_DOCS)
 
 
+def test_a_leak_does_not_taint_other_texts_with_its_id(spark, tmp_path):
+    question = prose("question", 30)
+    texts = question, prose("clean"), None
+    docs = [(doc_id, text, None, None, None) for doc_id in (None, 1) for text in texts]
+    save(tmp_path, DOCUMENTS, docs)
+    save(tmp_path, BENCHMARK, [(6, question), (5, question)])
+    verdicts = [(False, 0, None, None)] * 2 + [(True, 2, 5, 0)]
+    expected = [(doc_id, *verdict) for doc_id in (None, 1) for verdict in verdicts]
+    assert rows_of(benchmark_leaks(spark, str(tmp_path))) == expected
+
+
 def test_sample_documents_that_quote_an_item_are_flagged(spark, sample_tables):
     items = {n: normalize(text) for n, text in BENCHMARK.load(spark, sample_tables).collect()}
     docs = DOCUMENTS.load(spark, sample_tables)
