@@ -38,7 +38,7 @@ def decide_products(
 
     name = F.col("product_name")
     looked_up = latest_panels(panels.where(suggests_variants(name))).select(
-        *PRODUCT_DAY, F.transform(priced_options(), as_listed).alias("options")
+        *PRODUCT_DAY, F.transform(priced_options(profile), as_listed).alias("options")
     )
     outcome = (
         F.when(~has_text(name), "blank")

@@ -47,7 +47,7 @@ def expand_day(
     can simply be started again. Returns the appended rows.
     """
     listing, screens = _read_day(spark, listing_path, screens_path, as_of)
-    dumps = materialize(panels.parse_dumps(screens))
+    dumps = materialize(panels.parse_dumps(screens, profile))
     shown = panels.panels_of(dumps, profile)
     decided = materialize(expansion.decide_products(listing, shown, profile))
     rows = materialize(expansion.expanded_rows(listing, decided))
@@ -154,13 +154,15 @@ def expand_listing_sheets(
     return results
 
 
-def train_variant_model(spark: SparkSession, screens_path: str, output_path: str) -> DataFrame:
+def train_variant_model(
+    spark: SparkSession, screens_path: str, output_path: str, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Learn from past lookups which names have several variants.
 
     Under ``output_path``, ``model`` gets the word counts that ``variants.score_names`` takes, and
     ``quality`` the held-out area under the ROC curve. Returns each name's held-out score.
     """
-    names = materialize(variants.variant_labels(OPTION_SCREENS.read(spark, screens_path)))
+    names = materialize(variants.variant_labels(OPTION_SCREENS.read(spark, screens_path), profile))
     model = publish(count_words(names, "product_name", "has_variants"), f"{output_path}/model")
     scored = materialize(variants.score_names(names, model, held_out=True))
 

@@ -15,15 +15,11 @@ from shelfscope.functions.text import SPACE, has_text, matches_wholly, remove_ph
 from shelfscope.operators.keyed import latest_per_key
 from shelfscope.operators.markup import xml_attributes
 from shelfscope.plans.listings.names import PRODUCT_DAY
-from shelfscope.plans.options.screens import CART_CAPTION, SOLD_OUT, TEXTS, is_noise
+from shelfscope.plans.options.screens import TEXTS, is_noise
 from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 OPTION_KIND = "옵션"
-SOLD_OUT_PREFIX = f"{SOLD_OUT} "
-
-# Controls on a panel: quantity down and up, restock alert, add to cart, add.
-PANEL_NOISE = ("수량내리기", "수량올리기", "재입고 알림", "장바구니 담기", "담기")
 
 PRICED_COLUMNS = (
     "option_name",
@@ -36,15 +32,15 @@ PRICED_COLUMNS = (
 _CAPTURE_COLUMNS = (*CAPTURE_ORDER, *PRODUCT_DAY)
 
 
-def shows_panel() -> Column:
+def shows_panel(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Whether a capture is of a panel. Tapping add sometimes opens the detail page instead."""
     stage = F.col("stage")
-    return (stage == "buy") | ((stage == "add") & F.col("body").contains(CART_CAPTION))
+    return (stage == "buy") | ((stage == "add") & F.col("body").contains(profile.cart_caption))
 
 
-def parse_dumps(screens: DataFrame) -> DataFrame:
+def parse_dumps(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per delivered dump: whether it ``is_panel`` and is ``well_formed``, its ``texts``."""
-    flagged = screens.select(*_CAPTURE_COLUMNS, shows_panel().alias("is_panel"), "body")
+    flagged = screens.select(*_CAPTURE_COLUMNS, shows_panel(profile).alias("is_panel"), "body")
     return xml_attributes(flagged, TEXTS)
 
 
@@ -61,7 +57,7 @@ def panels_of(dumps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataF
 
 def read_panels(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The ``panels_of`` delivered screens, without parsing any other dump."""
-    return panels_of(parse_dumps(screens.where(shows_panel())), profile)
+    return panels_of(parse_dumps(screens.where(shows_panel(profile)), profile), profile)
 
 
 def with_options(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -72,13 +68,14 @@ def with_options(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     """
 
     def is_mark(text: Column) -> Column:
-        return matches_wholly(text, rf"{SPACE}*\Q{SOLD_OUT}\E{SPACE}*")
+        return matches_wholly(text, rf"{SPACE}*\Q{profile.sold_out_mark}\E{SPACE}*")
 
     def marked(text: Column, index: Column) -> Column:
-        prefix = F.when(is_mark(F.get("texts", index - 1)), SOLD_OUT_PREFIX).otherwise("")
+        prefix = F.when(is_mark(F.get("texts", index - 1)), profile.sold_out_prefix).otherwise("")
         return F.when(~is_mark(text), F.concat(prefix, remove_phrases(text, ["*"])))
 
-    noise = (*PANEL_NOISE, profile.delivery_label)
+    captions = profile.restock_caption, profile.cart_caption, profile.add_caption
+    noise = (*profile.control_captions, *captions, profile.delivery_label)
     return (
         parsed.withColumn("texts", F.filter("texts", lambda text: ~is_noise(text, noise)))
         .withColumn("texts", F.array_compact(F.transform("texts", marked)))
@@ -99,7 +96,7 @@ def option_rows(panels: DataFrame, options: Column) -> DataFrame:
     return rows.select(*others, (F.col("pos") + 1).alias("option_no"), "col.*")
 
 
-def priced_options() -> Column:
+def priced_options(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """A panel's ``options`` as structs of the ``PRICED_COLUMNS``.
 
     Of two prices the first is the sale price; a single one is the list price. They stay texts.
@@ -117,15 +114,15 @@ def priced_options() -> Column:
             F.coalesce(second, first).alias("list_price"),
             F.concat(discount_percent(*amounts).cast("string"), F.lit("%")).alias("discount_rate"),
             F.when(second.isNotNull(), first).alias("sale_price"),
-            option.option_name.startswith(SOLD_OUT_PREFIX).alias("sold_out"),
+            option.option_name.startswith(profile.sold_out_prefix).alias("sold_out"),
         )
 
     return F.transform(F.transform("options", split), priced)
 
 
-def priced_rows(panels: DataFrame) -> DataFrame:
+def priced_rows(panels: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per option of ``panels``, with the ``PRICED_COLUMNS``."""
-    return option_rows(panels, priced_options())
+    return option_rows(panels, priced_options(profile))
 
 
 def labelled_pairs(panels: DataFrame) -> DataFrame:

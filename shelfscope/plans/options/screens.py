@@ -14,16 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import mentions_price
 from shelfscope.functions.text import contains_any, has_text, matches_wholly, or_empty
 from shelfscope.operators.markup import XmlField, xml_attributes
-
-# The app's captions: add to cart, buy, sold out, search results, and add or restock alert.
-CART_CAPTION = "장바구니 담기"
-BUY_CAPTION = "구매하기"
-SOLD_OUT = "(품절)"
-RESULTS_HEADING = "검색 결과"
-BUTTON_LABELS = ("담기", "재입고 알림")
-
-# Controls on a search screen: quantity down and up, sold out, restock alert, add to cart.
-SEARCH_NOISE = ("수량내리기", "수량올리기", "(품절)", "재입고 알림", "장바구니 담기")
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 
 TEXTS = {"texts": XmlField("text")}
 _BUTTONS = {
@@ -38,15 +29,15 @@ def is_noise(text: Column, phrases: Sequence[str]) -> Column:
     return matches_wholly(text, "[0-9]*") | contains_any(text, phrases)
 
 
-def triage(screens: DataFrame) -> DataFrame:
+def triage(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per capture: is it well-formed, is it an option panel, is it a detail page?"""
     body = or_empty(F.col("body"))
     flagged = screens.select(
         "capture_id",
         "stage",
         "body",
-        body.contains(CART_CAPTION).alias("shows_cart"),
-        body.contains(BUY_CAPTION).alias("shows_buy"),
+        body.contains(profile.cart_caption).alias("shows_cart"),
+        body.contains(profile.buy_caption).alias("shows_buy"),
     )
     checked = xml_attributes(flagged, {}).distinct()
     return checked.select("capture_id", "stage", "well_formed", "shows_cart", "shows_buy")
@@ -63,16 +54,16 @@ def visible_texts(screens: DataFrame) -> DataFrame:
     )
 
 
-def buttons(screens: DataFrame) -> DataFrame:
+def buttons(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per add or restock button with usable bounds, with the point to tap."""
-    found = _read(screens, _BUTTONS).select("capture_id", F.posexplode(_tappable()))
+    found = _read(screens, _BUTTONS).select("capture_id", F.posexplode(_tappable(profile)))
     return found.select("capture_id", (F.col("pos") + 1).alias("pos"), "col.*")
 
 
-def result_tokens(
-    screens: DataFrame, heading: str = RESULTS_HEADING, noise: Sequence[str] = SEARCH_NOISE
-) -> DataFrame:
-    """The texts of search screens after their first ``heading``, if any, without ``noise``."""
+def result_tokens(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The texts of search screens after their first results heading, if any, without controls."""
+    captions = profile.sold_out_mark, profile.restock_caption, profile.cart_caption
+    noise = (*profile.control_captions, *captions)
     numbered = F.transform(
         F.array_remove("texts", ""),
         lambda text, index: F.struct((index + 1).alias("pos"), text.alias("text")),
@@ -80,12 +71,12 @@ def result_tokens(
     tokens = _read(_searches(screens), TEXTS).withColumn(
         "tokens", F.filter(numbered, lambda token: ~is_noise(token.text, noise))
     )
-    start = F.array_position("tokens.text", heading).cast("int") + 1
+    start = F.array_position("tokens.text", profile.results_heading).cast("int") + 1
     after = tokens.select("capture_id", F.posexplode(F.slice("tokens", start, F.size("tokens"))))
     return after.select("capture_id", (F.col("pos") + 1).alias("token_no"), "col.*")
 
 
-def match_buttons(screens: DataFrame) -> DataFrame:
+def match_buttons(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """On each search screen, the first result that names the product and has a button.
 
     The n-th title goes with the n-th button.
@@ -101,7 +92,7 @@ def match_buttons(screens: DataFrame) -> DataFrame:
     found = (
         _read(searches, {**_TITLES, **_BUTTONS}, "product_name")
         .withColumn("hit", F.get(naming, 0))
-        .withColumn("button", F.get(_tappable(), F.col("hit.pos") - 1))
+        .withColumn("button", F.get(_tappable(profile), F.col("hit.pos") - 1))
     )
     matched = F.col("button").isNotNull()
     status = (
@@ -120,12 +111,13 @@ def _searches(screens: DataFrame) -> DataFrame:
     return screens.where(F.col("stage") == "search")
 
 
-def _tappable() -> Column:
+def _tappable(profile: SiteProfile) -> Column:
     """The ``label`` and centre of each wanted button whose bounds hold exactly four numbers."""
+    wanted = profile.add_caption, profile.restock_caption
 
     def is_usable(button: Column) -> Column:
         four_numbers = "[^0-9]*+(?:[0-9]{1,9}+[^0-9]++){3}[0-9]{1,9}+[^0-9]*+"
-        return button.labels.isin(*BUTTON_LABELS) & matches_wholly(button.bounds, four_numbers)
+        return button.labels.isin(*wanted) & matches_wholly(button.bounds, four_numbers)
 
     def centred(button: Column) -> Column:
         edges = F.regexp_extract_all(button.bounds, F.lit("[0-9]+"), 0).cast("array<int>")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import amount
 from shelfscope.operators.word_model import with_chances
 from shelfscope.plans.listings.names import PRODUCT_DAY, VARIANT_PATTERNS, dated, suggests_variants
-from shelfscope.plans.options.panels import SOLD_OUT_PREFIX, latest_panels, priced_rows, read_panels
+from shelfscope.plans.options.panels import latest_panels, priced_rows, read_panels
+from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.sources.tables import CAPTURE_ORDER
 
 
-def stockouts(screens: DataFrame) -> DataFrame:
+def stockouts(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per variant, how often and how long it was sold out on the days it was shown."""
-    variant = F.regexp_replace("option_name", rf"\A\Q{SOLD_OUT_PREFIX}\E", "")
+    variant = F.regexp_replace("option_name", rf"\A\Q{profile.sold_out_prefix}\E", "")
     days = (
-        priced_rows(latest_panels(read_panels(screens)))
+        priced_rows(latest_panels(read_panels(screens, profile)), profile)
         .groupBy(*PRODUCT_DAY, variant.alias("variant"))
         .agg(F.min_by("sold_out", "option_no").alias("sold_out"))
     )
@@ -38,11 +39,13 @@ def stockouts(screens: DataFrame) -> DataFrame:
     )
 
 
-def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
+def price_spread(
+    listing: DataFrame, screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Per looked-up product and day, whether any variant in stock costs what the listing says."""
     needs_lookup = suggests_variants(F.col("product_name"))
     variants = (
-        priced_rows(latest_panels(read_panels(screens.where(needs_lookup))))
+        priced_rows(latest_panels(read_panels(screens.where(needs_lookup), profile)), profile)
         .withColumn("price", amount(F.col("option_price")))
         .groupBy(*PRODUCT_DAY)
         .agg(
@@ -69,7 +72,9 @@ def price_spread(listing: DataFrame, screens: DataFrame) -> DataFrame:
     return compared.withColumn("finding", finding).drop("all_sold_out")
 
 
-def pattern_yield(worklist: DataFrame, screens: DataFrame) -> DataFrame:
+def pattern_yield(
+    worklist: DataFrame, screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
     """Per name pattern, the lookups that it asks for and how many found several variants.
 
     A product counts for every pattern in its name, and under ``none`` if there is none.
@@ -77,7 +82,7 @@ def pattern_yield(worklist: DataFrame, screens: DataFrame) -> DataFrame:
     name = F.col("product_name")
     hits = [F.when(name.rlike(pattern), label) for label, pattern in VARIANT_PATTERNS.items()]
     patterns = F.array_compact(F.array(*hits, F.when(~F.col("needs_lookup"), "none")))
-    panels = latest_panels(read_panels(screens))
+    panels = latest_panels(read_panels(screens, profile))
     found = panels.select(*PRODUCT_DAY, F.size("options").alias("n_options"))
     return (
         worklist.join(found, list(PRODUCT_DAY), "left")
@@ -93,9 +98,9 @@ def pattern_yield(worklist: DataFrame, screens: DataFrame) -> DataFrame:
     )
 
 
-def variant_labels(screens: DataFrame) -> DataFrame:
+def variant_labels(screens: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per name, whether its latest panel with any options had several: ``has_variants``."""
-    panels = read_panels(screens.dropna(subset=["product_name"]))
+    panels = read_panels(screens.dropna(subset=["product_name"]), profile)
     panels = panels.select("product_name", *CAPTURE_ORDER, F.size("options").alias("n_options"))
     order = F.when(F.col("n_options") > 0, F.struct(*CAPTURE_ORDER))
     label = F.max_by(F.col("n_options") > 1, order).alias("has_variants")

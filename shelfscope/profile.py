@@ -42,6 +42,22 @@ class SiteProfile:
     total_marker: str = "총"
     price_pattern: str = "원"
 
+    # The app's captions: add to cart, buy, add, restock alert, sold out, and search results.
+    cart_caption: str = "장바구니 담기"
+    buy_caption: str = "구매하기"
+    add_caption: str = "담기"
+    restock_caption: str = "재입고 알림"
+    sold_out_mark: str = "(품절)"
+    results_heading: str = "검색 결과"
+
+    # The captions of its other controls: quantity down and up.
+    control_captions: Sequence[str] = ("수량내리기", "수량올리기")
+
+    @property
+    def sold_out_prefix(self) -> str:
+        """What the name of a sold-out option begins with."""
+        return f"{self.sold_out_mark} "
+
 
 DEFAULT_PROFILE = SiteProfile()
 

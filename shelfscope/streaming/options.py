@@ -47,7 +47,7 @@ def follow_option_panels(
     """
     screens = OPTION_SCREENS.stream(spark, screens_path, files_per_batch)
     latest = panels.latest_panels(panels.read_panels(screens, profile))
-    latest = latest.withColumn("options", panels.priced_options())
+    latest = latest.withColumn("options", panels.priced_options(profile))
     table = variant_table(spark, output_path)
     run_stream(latest, lambda updated, _: table.upsert(updated), output_path, poll_seconds)
     priced = panels.option_rows(table.read(), F.col("options"))
@@ -73,8 +73,8 @@ def follow_pending_lookups(
     screens = dated(OPTION_SCREENS.stream(spark, screens_path, files_per_batch)).where(needs_lookup)
 
     # Every capture is a try, but only panels are worth parsing.
-    panel_body = F.when(panels.shows_panel(), F.col("body"))
-    parsed = panels.parse_dumps(screens.withColumn("body", panel_body))
+    panel_body = F.when(panels.shows_panel(profile), F.col("body"))
+    parsed = panels.parse_dumps(screens.withColumn("body", panel_body), profile)
     tries = panels.with_options(parsed, profile).select(
         *PRODUCT_DAY, "capture_id", (F.size("options") > 0).alias("settles")
     )

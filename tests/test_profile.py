@@ -10,12 +10,14 @@ from shelfscope.plans.catalog.jobs import sync_catalog
 from shelfscope.plans.census.jobs import take_census
 from shelfscope.plans.intake.jobs import check_site_profile
 from shelfscope.plans.intake.queries import site_profile_check
+from shelfscope.plans.options import screens, variants
 from shelfscope.plans.options.jobs import expand_day
 from shelfscope.plans.search.jobs import reconcile_results
 from shelfscope.profile import SiteProfile, load_profile
 from shelfscope.sources import tables
 from shelfscope.sources.outputs import VersionedTable
-from tests.support import rows_of, save
+from shelfscope.streaming.options import follow_option_panels, follow_pending_lookups
+from tests.support import frame, rows_of, save
 
 NOON, NIGHT, TODAY = datetime(2024, 3, 14, 12), datetime(2024, 3, 14, 23), date(2024, 3, 14)
 
@@ -34,6 +36,13 @@ OTHER_SHOP = SiteProfile(
     badge="Exclusive",
     total_marker="found",
     price_pattern="[0-9]원",
+    cart_caption="To basket",
+    buy_caption="Buy now",
+    add_caption="Take",
+    restock_caption="Tell me",
+    sold_out_mark="[gone]",
+    results_heading="Hits",
+    control_captions=["Fewer", "More"],
 )
 
 TILE = '<div class=tile><a href=d><img src="//i"></a><h3>{}</h3><b>5원</b><small>s</small></div>'
@@ -79,6 +88,35 @@ def test_expansion(spark, tmp_path, captures):
     assert rows_of(expanded, "row_no", "option_name") == [(0, "Small"), (1, "1L")]
 
 
+def screen(*texts):
+    button = '<node class="android.widget.Button" text="{}" bounds="[0,0][2,4]"/>'
+    return f"<n>{''.join(map(button.format, texts))}</n>"
+
+
+def test_panels_with_other_captions(spark, tmp_path):
+    panel = screen("Small", "5원", "Fewer", "[gone]", "Large", "Tell me", "9원", "To basket")
+    dumps = save(tmp_path, tables.OPTION_SCREENS, [(1, NOON, "빵 옵션", TODAY, "add", panel)])
+    listing = save(tmp_path, tables.DAILY_LISTING, [(1, TODAY, "빵 옵션", *[""] * 6)])
+
+    expanded = expand_day(spark, listing, dumps, f"{tmp_path}/out", TODAY, OTHER_SHOP)
+    assert rows_of(expanded, "option_no", "option_name") == [(1, "Small"), (2, "[gone] Large")]
+    stock = variants.stockouts(tables.OPTION_SCREENS.read(spark, dumps), OTHER_SHOP)
+    assert rows_of(stock, "variant", "sold_out_now") == [("Large", True), ("Small", False)]
+
+    streamed = follow_option_panels(spark, dumps, f"{tmp_path}/panels", profile=OTHER_SHOP)
+    assert rows_of(streamed, "option_no", "sold_out") == [(1, False), (2, True)]
+    pending = follow_pending_lookups(spark, listing, dumps, f"{tmp_path}/queue", profile=OTHER_SHOP)
+    assert pending.isEmpty()
+
+
+def test_search_screens_with_other_captions(spark):
+    body = screen("Buy now", "Hits", "Bread", "More", "[gone]", "Tell me", "Take")
+    dumps = frame(spark, tables.OPTION_SCREENS, [(1, NOON, "Bread", TODAY, "search", body)])
+    assert rows_of(screens.triage(dumps, OTHER_SHOP), "shows_cart", "shows_buy") == [(False, True)]
+    assert rows_of(screens.buttons(dumps, OTHER_SHOP), "label") == [("Take",), ("Tell me",)]
+    assert rows_of(screens.result_tokens(dumps, OTHER_SHOP), "text") == [("Bread",), ("Take",)]
+
+
 def test_census_also_from_the_command_line(spark, tmp_path, captures):
     census = take_census(spark, captures[3], f"{tmp_path}/out", OTHER_SHOP)
     assert rows_of(census) == [(1, 1, "원두", "5원", "Yes", "c")]
