@@ -24,6 +24,25 @@ def readable(text: Column) -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not among the ``rejected``, with all their columns."""
-    keys = materialize_as_table(rejected.select(F.struct(*KEY).alias("key")))
-    own_key = F.struct(docs["doc_id"], text_hash(docs))
-    return docs.join(broadcast_if_small(keys), own_key == keys["key"], "left_anti")
+    return _by_key(docs, _stored_keys(rejected), "left_anti")
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One row per ``KEY``: of several, that whose other columns come first as JSON.
+
+    The keys are counted without their texts, and only the rows of repeated keys are grouped.
+    """
+    counts = docs.groupBy("doc_id", text_hash(docs)).count()
+    repeated = _stored_keys(counts.where("count > 1"))
+    others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+    copies = _by_key(docs, repeated, "left_semi").groupBy("doc_id", text_hash(docs))
+    chosen = copies.agg(F.min_by(F.struct("*"), others).alias("row")).select("row.*")
+    return _by_key(docs, repeated, "left_anti").union(chosen)
+
+
+def _stored_keys(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize_as_table(rows.select(F.struct(*KEY).alias("key"))))
+
+
+def _by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return docs.join(keys, F.struct(docs["doc_id"], text_hash(docs)) == keys["key"], how)

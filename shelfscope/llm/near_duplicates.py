@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.documents import KEY, text_hash, without
+from shelfscope.llm.documents import KEY, once_each, text_hash, without
 from shelfscope.llm.gray_index import spanning_links
 from shelfscope.llm.simhash import simhashes
 from shelfscope.operators.components import component_roots
@@ -50,6 +50,5 @@ def drop_near_duplicates(
     """Keep exactly one row of each group: its first document, once even if that row is repeated."""
     groups = materialize_as_table(near_duplicate_groups(docs, shingle_words, max_distance))
     kept = without(docs, groups.where("NOT is_first"))
-    # Only a shuffle of the texts can drop repeated rows, so it is left out when there are none.
     has_repeated_rows = docs.count() > groups.count()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
+    return once_each(kept) if has_repeated_rows else kept

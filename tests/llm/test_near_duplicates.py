@@ -4,10 +4,12 @@ from itertools import combinations
 
 import pytest
 
+from shelfscope.llm.documents import once_each
 from shelfscope.llm.gray_index import spanning_links
 from shelfscope.llm.near_duplicates import drop_near_duplicates
 from shelfscope.llm.queries import near_duplicate_components
 from shelfscope.llm.tables import DOCUMENTS
+from shelfscope.operators import skew
 from tests.llm.corpora import (
     ODD_DOCS,
     crowded_fingerprints,
@@ -61,3 +63,14 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, [*ODD_DOCS, edited]))
     expected = [ODD_DOCS[at] for at in (0, 3, 4, 5, 6, 7, 10, 11, 12, 14)]
     assert rows_of(kept) == rows_of(documents(spark, expected))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_the_same_copy_of_a_repeated_document_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    kept = [(1, "a", "east"), (1, "b", "south"), (None, None, "north"), (2, "a", None)]
+    copies = [(1, "a", "south"), (None, None, "north"), (1, "a", "north")] * 5
+    docs = documents(spark, copies + kept + copies)
+    result = once_each(docs)
+    assert result.columns == docs.columns
+    assert rows_of(result) == rows_of(documents(spark, kept))
