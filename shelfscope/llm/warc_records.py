@@ -7,15 +7,19 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
 _ACRONYMS = {"warc", "id", "ip", "uri"}
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_HTTP_TYPE = "application/http"
 _MAX_LINE_BYTES = 1 << 24
 
+# Blocks are read in parts, so that a false length reserves no memory.
+_PART_BYTES = 1 << 24
+
 
 def header_name(column: str) -> str:
     """The usual spelling of a column's header, as ``WARC-Target-URI``."""
@@ -23,8 +27,17 @@ def header_name(column: str) -> str:
     return "-".join(word.upper() if word in _ACRONYMS else word.title() for word in words)
 
 
-def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """One record. Null headers are left out, and control characters are percent-encoded."""
+def encode_record(
+    headers: Mapping[str, object], http_headers: str | None, payload: bytes | None
+) -> bytes:
+    """One record. Null headers are left out, and control characters are percent-encoded.
+
+    With ``http_headers`` the block is an HTTP message, and gets that content type if it has none.
+    """
+    block = payload or b""
+    if http_headers is not None:
+        block = http_headers.encode("latin-1") + b"\r\n\r\n" + block
+        headers = {**headers, "Content-Type": headers.get("Content-Type") or _HTTP_TYPE}
     lines = [
         f"{name}: {_CONTROLS.sub(lambda control: quote(control[0]), str(value))}\r\n"
         for name, value in {**headers, "Content-Length": len(block)}.items()
@@ -33,10 +46,10 @@ def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([b"WARC/1.1\r\n", "".join(lines).encode(), b"\r\n", block, b"\r\n\r\n"])
 
 
-def scan_headers(archive: BinaryIO) -> Iterator[dict[str, str]]:
-    """The headers of each record, with ``archive`` at the start of its block.
+def next_headers(archive: BinaryIO) -> dict[str, str] | None:
+    """The next record's headers, or None at the end. Its block must then be read or skipped.
 
-    A block that the caller does not read is skipped. Broken framing raises ``ValueError``.
+    Here and in those two steps, broken framing raises ``ValueError``.
     """
     while line := archive.readline(_MAX_LINE_BYTES):
         if not line.strip():
@@ -46,25 +59,37 @@ def scan_headers(archive: BinaryIO) -> Iterator[dict[str, str]]:
         headers = _read_headers(archive)
         if not headers.get("content_length", "").isdecimal():
             raise ValueError("a record does not state its length")
-        end = archive.tell() + int(headers["content_length"])
-        yield headers
-        archive.seek(end, io.SEEK_SET)
-        if archive.readline(2) not in (b"\r\n", b"\n"):
-            raise ValueError("a record does not end where its length says")
+        return headers
+    return None
+
+
+def read_block(archive: BinaryIO, headers: Mapping[str, str]) -> bytes:
+    """The block that follows ``headers``."""
+    parts, missing = [], int(headers["content_length"])
+    while missing and (part := archive.read(min(missing, _PART_BYTES))):
+        parts.append(part)
+        missing -= len(part)
+    _expect_end(archive)
+    return b"".join(parts)
+
+
+def skip_block(archive: BinaryIO, headers: Mapping[str, str]) -> None:
+    """Move past the block that follows ``headers``."""
+    archive.seek(int(headers["content_length"]), io.SEEK_CUR)
+    _expect_end(archive)
 
 
 def split_block(headers: Mapping[str, str], block: bytes) -> tuple[str | None, bytes]:
     """The HTTP status line and headers of a block, if it is an HTTP message, and its payload."""
-    if not headers.get("content_type", "").lower().startswith("application/http"):
+    if not headers.get("content_type", "").lower().startswith(_HTTP_TYPE):
         return None, block
     head, *payload = _BLANK_LINE.split(block, maxsplit=1)
     return head.decode("latin-1"), b"".join(payload)
 
 
-def join_block(http_headers: str | None, payload: bytes | None) -> bytes:
-    """The reverse of ``split_block``."""
-    head = b"" if http_headers is None else http_headers.encode("latin-1") + b"\r\n\r\n"
-    return head + (payload or b"")
+def _expect_end(archive: BinaryIO) -> None:
+    if archive.readline(2) not in (b"\r\n", b"\n"):
+        raise ValueError("a record does not end where its length says")
 
 
 def _read_headers(archive: BinaryIO) -> dict[str, str]:

@@ -1,9 +1,14 @@
 """A Python data source that reads and writes folders of ``.warc`` and ``.warc.gz`` files.
 
 A row is a record. ``payload`` is its content as stored, ``http_headers`` is what precedes that in
-an HTTP message, and any other column is the WARC header of that name. Filters on header columns are
-pushed down. A record's block is read only if its headers pass and the schema asks for it; otherwise
-it is skipped, which in a compressed file still means inflating it.
+an HTTP message, and ``http_body`` is the payload without its chunking and compression. Any other
+column is the WARC header of that name. Filters on header columns are pushed down. A record's block
+is read only if its headers pass and the schema asks for it; otherwise it is skipped, which in a
+compressed file still means inflating it.
+
+A damaged archive fails the read, unless the schema has the string column ``_corrupt_record``. Then
+the records before the damage are kept, one row has the fault there and nulls elsewhere, and reading
+goes on at the next listed offset or the next file.
 
 Files are reached through ``pyarrow.fs``, so paths may be local, HDFS, S3 or GCS.
 """
@@ -18,6 +23,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,11 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from shelfscope.llm.http_bodies import decoded_body
 from shelfscope.llm.warc_records import (
     encode_record,
     header_name,
-    join_block,
-    scan_headers,
+    next_headers,
+    read_block,
+    skip_block,
     split_block,
 )
 from shelfscope.sources.folders import Folder
@@ -41,7 +49,9 @@ RECORDS = (
     "content_length bigint, http_headers string, payload binary"
 )
 
-_BLOCK_COLUMNS = ("http_headers", "payload")
+_BLOCK_COLUMNS = ("http_headers", "payload", "http_body")
+_FAULT_COLUMN = "_corrupt_record"
+_NOT_HEADERS = (*_BLOCK_COLUMNS, _FAULT_COLUMN)
 _PARTITION_BYTES = 32 << 20
 _FILE_BYTES = 1 << 30
 _BATCH_BYTES = 4 << 20
@@ -72,7 +82,7 @@ def read_warc(
 
     ``schema`` picks the columns; header columns are strings or integers, and null where a record
     lacks the header. A task reads about ``partition_bytes``: several small files, or part of a
-    large one that was written with its list of offsets. A broken archive fails the read.
+    large one that was written with its list of offsets.
 
     Only ``where`` is pushed down. Spark 4.1 keeps the filters pushed into a Python source with the
     loaded table, so a filter added later would also drop rows from every other use of the result.
@@ -149,7 +159,7 @@ class WarcReader(datasource.DataSourceReader):
         rows, size = [], 0
         for row in chain.from_iterable(self._records(*extent) for extent in partition.value):
             rows.append(row)
-            size += len(row.get("payload") or b"")
+            size += sum(len(row.get(name) or "") for name in _BLOCK_COLUMNS)
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, size = [], 0
@@ -163,34 +173,51 @@ class WarcReader(datasource.DataSourceReader):
         if found[0].is_file:
             found.append(files.get_file_info(root + _OFFSETS_SUFFIX))
         else:
-            found = files.get_file_info(fs.FileSelector(root, recursive=True))
-        sizes = {file.path: file.size for file in found if file.is_file and _is_visible(file.path)}
+            below = files.get_file_info(fs.FileSelector(root, recursive=True))
+            found = [file for file in below if _is_visible(file.path.removeprefix(root))]
+        sizes = {file.path: file.size for file in found if file.is_file}
+        # Offsets are also the places to go on from after damage, however small the file.
+        whole_bytes = 0 if _FAULT_COLUMN in self._schema.names else self._partition_bytes
         for path in sorted(path for path in sizes if path.endswith((".warc", ".warc.gz"))):
             offsets = []
-            if sizes[path] > self._partition_bytes and path + _OFFSETS_SUFFIX in sizes:
+            if sizes[path] > whole_bytes and path + _OFFSETS_SUFFIX in sizes:
                 with files.open_input_file(path + _OFFSETS_SUFFIX) as listed:
                     offsets = map(int, listed.read().split())
             yield from ((path, *bounds) for bounds in pairwise([0, *offsets, sizes[path]]))
 
     def _records(self, path: str, start: int, end: int) -> Iterator[dict]:
         files, _ = fs.FileSystem.from_uri(self._uri)
-        columns = [name for name in self._schema.names if name not in _BLOCK_COLUMNS]
-        wants_block = len(columns) < len(self._schema)
         with files.open_input_file(path) as file:
             archive = io.BufferedReader(_FileRange(file, start, end), 1 << 18)
             if path.endswith(".gz"):
-                archive = io.BufferedReader(gzip.GzipFile(fileobj=archive), 1 << 18)
+                archive = gzip.GzipFile(fileobj=archive)
             try:
-                for headers in scan_headers(archive):
-                    row = {name: self._value(name, headers) for name in columns}
-                    if not all(_holds(test, row) for test in self._filters):
-                        continue
-                    if wants_block:
-                        block = archive.read(int(headers["content_length"]))
-                        row.update(zip(_BLOCK_COLUMNS, split_block(headers, block)))
-                    yield row
+                yield from self._scan(archive)
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{path} is not a valid archive: {error}") from error
+                fault = f"{path} is not a valid archive within bytes {start} to {end}: {error}"
+                if _FAULT_COLUMN not in self._schema.names:
+                    raise ValueError(fault) from error
+                if self._is_wanted(dict.fromkeys(self._schema.names)):
+                    yield {_FAULT_COLUMN: fault}
+
+    def _scan(self, archive: BinaryIO) -> Iterator[dict]:
+        names = self._schema.names
+        columns = [name for name in names if name not in _NOT_HEADERS]
+        wants_block = any(name in _BLOCK_COLUMNS for name in names)
+        while headers := next_headers(archive):
+            row = {name: self._value(name, headers) for name in columns}
+            is_wanted = self._is_wanted(row)
+            if is_wanted and wants_block:
+                head, payload = split_block(headers, read_block(archive, headers))
+                body = decoded_body(head, payload) if "http_body" in names else None
+                row.update(http_headers=head, payload=payload, http_body=body)
+            else:
+                skip_block(archive, headers)
+            if is_wanted:
+                yield row
+
+    def _is_wanted(self, row: dict) -> bool:
+        return all(_holds(test, row) for test in self._filters)
 
     def _value(self, column: str, headers: dict[str, str]) -> str | int | None:
         value = headers.get(column.lower())
@@ -233,12 +260,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
-            columns = [name for name in batch.schema.names if name not in _BLOCK_COLUMNS]
+            columns = [name for name in batch.schema.names if name not in _NOT_HEADERS]
             spelled = {header_name(column): column for column in columns}
             for start in range(0, len(batch), 256):
                 for row in batch.slice(start, 256).to_pylist():
                     headers = {name: row[column] for name, column in spelled.items()}
-                    record = encode_record(headers, join_block(*map(row.get, _BLOCK_COLUMNS)))
+                    record = encode_record(headers, row.get("http_headers"), row.get("payload"))
                     yield gzip.compress(record, 3, mtime=0) if self._compressed else record
 
     def _fill(self, archive: pa.NativeFile, records: Iterator[bytes]) -> list[int]:
@@ -277,8 +304,8 @@ class _FileRange(io.RawIOBase):
         return n_bytes
 
 
-def _is_visible(path: str) -> bool:
-    return not path.rpartition("/")[2].startswith(("_", "."))
+def _is_visible(relative_path: str) -> bool:
+    return not any(name.startswith(("_", ".")) for name in relative_path.split("/"))
 
 
 def _is_header_test(test: datasource.Filter) -> bool:
@@ -287,7 +314,7 @@ def _is_header_test(test: datasource.Filter) -> bool:
     if isinstance(test, datasource.In) and None in test.value:
         return False
     kinds = (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull)
-    return isinstance(test, kinds) and test.attribute[0] not in _BLOCK_COLUMNS
+    return isinstance(test, kinds) and test.attribute[0] not in _NOT_HEADERS
 
 
 def _holds(test: datasource.Filter, row: dict) -> bool | None:

@@ -55,7 +55,7 @@ def test_archives_of_other_programs(spark, tmp_path):
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path, monkeypatch):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
     decoded = []
-    monkeypatch.setattr(warc_source, "split_block", lambda _, block: decoded.append(block) or ())
+    monkeypatch.setattr(warc_source, "split_block", lambda _, block: (decoded.append(block), block))
     assert read_directly(tmp_path / "a.warc", "content_length int") == [(6,), (22,)]
     wanted = datasource.EqualTo(("warc_type",), "warcinfo")
     read_directly(tmp_path, "warc_type string, payload binary", wanted)
@@ -138,3 +138,46 @@ def test_null_and_repeated_ids_without_a_broadcast(spark, tmp_path, monkeypatch)
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     assert stored.count(LONG.encode()) == 2
     assert stored.count(b"WARC-Date: 2024-03-01T00:00:00Z\r\n") == 4
+
+
+@pytest.mark.parametrize("block_column", ["", ", payload binary"])
+def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path, block_column):
+    info, response = FOREIGN_RECORDS
+    (tmp_path / "a.warc").write_bytes(info + response[:-9])
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(info) + gzip.compress(response)[:-30])
+    (tmp_path / "c.warc").write_bytes(info + response.replace(b": 22", b": 999999999999999"))
+    (tmp_path / "d.warc").write_bytes(response)
+    schema = f"warc_type string, _corrupt_record string{block_column}"
+    records = read_warc(spark, str(tmp_path), schema)
+    damaged_file = F.regexp_extract("_corrupt_record", r"([^/]+) is not a valid archive", 1)
+    assert rows_of(records.select("warc_type", damaged_file)) == [
+        *[(None, name) for name in ("a.warc", "b.warc.gz", "c.warc")],
+        ("response", None),
+        *[("warcinfo", None)] * 3,
+    ]
+    assert len(read_directly(tmp_path, schema, datasource.IsNotNull(("warc_type",)))) == 4
+
+
+def test_reading_goes_on_at_the_offset_after_the_damage(spark, tmp_path):
+    info, response = FOREIGN_RECORDS
+    (tmp_path / "a.warc").write_bytes(info[::-1] + response)
+    (tmp_path / "a.warc.offsets").write_text(f"{len(info)}\n")
+    fault, record = read_directly(tmp_path / "a.warc", "warc_type string, _corrupt_record string")
+    assert f"bytes 0 to {len(info)}" in fault[1]
+    assert record == ("response", None)
+
+
+def test_hidden_folders_are_not_read(spark, tmp_path):
+    crawl = tmp_path / "_crawl"
+    for folder in (crawl / "day=1", crawl / "_temporary" / "0"):
+        folder.mkdir(parents=True)
+        (folder / "a.warc").write_bytes(FOREIGN_RECORDS[0])
+    assert read_directly(crawl, "warc_type string") == [("warcinfo",)]
+
+
+def test_a_body_is_decoded_beside_its_stored_payload(spark, tmp_path):
+    stored = gzip.compress(LONG.encode())
+    schema = "http_headers string, payload binary, http_body binary"
+    rows = [("HTTP/1.1 200 OK\r\nContent-Encoding: gzip", stored, LONG.encode())]
+    write_warc(frame(spark, schema, rows).coalesce(1), str(tmp_path))
+    assert read_directly(tmp_path, schema) == rows
