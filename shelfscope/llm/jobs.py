@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import web_archive
 from shelfscope.llm.sharding import write_shards
-from shelfscope.llm.tables import DOCUMENTS, PAGES
+from shelfscope.llm.tables import DOCUMENTS, PAGES, URL_RULES
+from shelfscope.llm.url_filters import ALLOW, judge_urls
 
 
 def shard_documents(
@@ -24,3 +25,12 @@ def write_archives(spark: SparkSession, pages_path: str, output_path: str) -> Da
     """Add the pages, dated now, to the WARC archives in ``output_path``, and list the records."""
     web_archive.archive_pages(PAGES.read(spark, pages_path), output_path, datetime.now(UTC))
     return web_archive.archive_inventory(spark, output_path)
+
+
+def screen_urls(
+    spark: SparkSession, pages_path: str, rules_path: str, output_path: str, default: str = ALLOW
+) -> DataFrame:
+    """Judge the pages' canonical urls by a table of rules, into the new folder ``output_path``."""
+    pages, rules = PAGES.read(spark, pages_path), URL_RULES.read(spark, rules_path)
+    judge_urls(pages, rules, default=default, canonical=True).write.parquet(output_path)
+    return spark.read.parquet(output_path)

@@ -10,3 +10,4 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+URL_RULES = Table("url_rules", "verdict string, host string, path string")

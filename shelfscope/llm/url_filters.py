@@ -8,21 +8,19 @@ SHA-256 digests. The full digests then confirm a hit, and precedence picks one r
 from __future__ import annotations
 
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import or_empty
+from shelfscope.llm.url_parts import canonical_parts, lower_host, written_parts
 from shelfscope.operators.projection import with_columns_once
 from shelfscope.operators.skew import measured_lookup
 from shelfscope.session import materialize_as_table
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A table of rules given as (verdict, host, path)."""
@@ -37,11 +35,13 @@ def judge_urls(
     key: str = "page_id",
     default: str = ALLOW,
     prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """One row per distinct ``key`` and ``url``, with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path runs from there to a
-    ``?`` or ``#``. Both are empty for a null url or one without ``://``.
+    ``?`` or ``#``. Both are empty for a null url or one without ``://``. With ``canonical`` they
+    are the ``canonical_parts`` instead, so that no port, escape or ``..`` gets around a rule.
 
     A rule of ``verdict``, ``host`` and ``path`` fits its host and all subdomains, if the url's path
     starts with the rule's. A rule's null path is empty and fits all; a rule without a host or a
@@ -49,11 +49,7 @@ def judge_urls(
     fits, ``rule`` is null and the verdict is ``default``.
     """
     rules = _hashed_rules(rules, prefix_bytes)
-    url = or_empty(F.col("url"))
-    parts = {
-        "host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
-        "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
-    }
+    parts = (canonical_parts if canonical else written_parts)(F.col("url"))
     urls = with_columns_once(pages.select(F.col(key).alias("key"), "url"), parts)
     probes = _with_digests(_expressions(urls, rules), prefix_bytes).drop("expression")
 
@@ -73,10 +69,6 @@ def judge_urls(
     )
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
-
-
 def _with_digests(rows: DataFrame, prefix_bytes: int) -> DataFrame:
     rows = rows.withColumn("digest", F.unhex(F.sha2("expression", 256)))
     return rows.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
@@ -84,7 +76,7 @@ def _with_digests(rows: DataFrame, prefix_bytes: int) -> DataFrame:
 
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     rules = rules.select(
-        "verdict", _lower(F.col("host")).alias("host"), or_empty(F.col("path")).alias("path")
+        "verdict", lower_host(F.col("host")).alias("host"), or_empty(F.col("path")).alias("path")
     )
     rules = rules.where(F.col("verdict").isNotNull())
     # No url has a slash in its host, or a path that begins with anything else.

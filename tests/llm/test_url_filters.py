@@ -5,8 +5,9 @@ from itertools import product
 
 import pytest
 
+from shelfscope.llm.jobs import screen_urls
 from shelfscope.llm.queries import url_verdicts
-from shelfscope.llm.tables import PAGES
+from shelfscope.llm.tables import PAGES, URL_RULES
 from shelfscope.llm.url_filters import judge_urls, rule_table
 from shelfscope.operators import skew
 from shelfscope.statements import statement
@@ -68,3 +69,24 @@ def test_the_query_equals_its_statement(spark, sample_tables, tmp_path):
     save(tmp_path, PAGES, [(page_id, url, None) for page_id, url in enumerate(URLS)])
     for data_dir in (sample_tables, str(tmp_path)):
         assert_pages_match_sql(url_verdicts(spark, data_dir), statement("url_verdicts"), data_dir)
+
+
+def test_another_spelling_gets_around_no_rule(spark, tmp_path):
+    cases = [
+        ("http://me:a@b@Example.COM.:8080/en/", "example.com", "/en/", "block"),
+        (" http://www..%45xam\tple.com/%65n/100% ", "www.example.com", "/en/100%", "block"),
+        ("http://example.com//fr/a/../.././en/a+b/%2E%2e", "example.com", "/en/", "block"),
+        ("http://example.com/../../en/%C3%A9+?q=/..", "example.com", "/en/é+", "block"),
+        ("http://example.com\\en\\@example.org", "example.com", "/en/@example.org", "block"),
+        ("http://example.com" + "/a/.." * 5000 + "/en/", "example.com", "/en/", "block"),
+        ("http://example.com/en/../fr", "example.com", "/fr", "allow"),
+        ("http://example.com/en%2F", "example.com", "/en%2F", "allow"),
+        ("http://example.com@example.org/en/", "example.org", "/en/", "allow"),
+        ("http://[::1]:80", "[::1]", "/", "allow"),
+        (None, "", "/", "allow"),
+    ]
+    save(tmp_path, PAGES, [(n, url, None) for n, (url, *_) in enumerate(cases)])
+    save(tmp_path, URL_RULES, [("block", "example.com", "/en/")])
+    paths = (table.path(str(tmp_path)) for table in (PAGES, URL_RULES))
+    judged = screen_urls(spark, *paths, str(tmp_path / "verdicts")).drop("rule")
+    assert rows_of(judged) == [(n, *case) for n, case in enumerate(cases)]
