@@ -24,7 +24,18 @@ SELECTOR_SETTINGS = {
     ),
     "result_pages": ("results_selector", "title_selector"),
 }
-WORD_SETTINGS = {"option_screens": ("delivery_label",), "card_screens": ("badge", "total_marker")}
+WORD_SETTINGS = {
+    "option_screens": (
+        "delivery_label",
+        "cart_caption",
+        "buy_caption",
+        "add_caption",
+        "restock_caption",
+        "sold_out_mark",
+        "results_heading",
+    ),
+    "card_screens": ("badge", "total_marker"),
+}
 SOURCE_OF_SETTING = {
     setting: source
     for source, settings in {**SELECTOR_SETTINGS, **WORD_SETTINGS}.items()

@@ -149,6 +149,25 @@ def test_tried_entries_are_reported_and_saved(spark, tmp_path, captures):
         load_profile(spark, f"{tmp_path}/mistyped")
 
 
+def test_button_captions_are_tried_and_saved(spark, tmp_path, empty_tables):
+    body = screen("Buy now", "Bread", "[gone] Rye")
+    save(tmp_path, tables.OPTION_SCREENS, [(1, NOON, "Bread", TODAY, "search", body)])
+    captures = [
+        tables.LISTING_PAGES.path(empty_tables),
+        tables.RESULT_PAGES.path(empty_tables),
+        tables.OPTION_SCREENS.path(str(tmp_path)),
+        tables.CARD_SCREENS.path(empty_tables),
+    ]
+    candidates = {
+        "buy_caption": ["Order", "Buy now"],
+        "sold_out_mark": ["[gone]"],
+        "cart_caption": ["Basket"],
+    }
+    check_site_profile(spark, candidates, *captures, f"{tmp_path}/out")
+    saved = SiteProfile(buy_caption="Buy now", sold_out_mark="[gone]")
+    assert load_profile(spark, f"{tmp_path}/out/profile") == saved
+
+
 def test_without_captures_every_entry_is_still_reported(spark, empty_tables):
     report = rows_of(site_profile_check(spark, empty_tables).drop("source", "entry"))
     assert report == [(0, 0, 0, None, "invalid"), *[(0, 0, 0, None, "unused")] * 8]
