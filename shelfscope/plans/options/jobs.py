option_backfill: expand the listing once, not twice

Symptom: option_backfill shuffled 357 MB (written, and as much read) for 0.03 GB of input.
Evidence: The join of listing rows with their products ran once for the day digests and again for the write, shuffling 104 MB each time.
Fix: Checkpoint the expanded rows, as the daily expansion does, so the digests and the write share one join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 719 -> 794 s, shuffle 3.58 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.90 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 151 MB; at 6 GB of input CPU 2911 -> 2816 s, shuffle 21.40 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 5.37 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 302 -> 243 MB; with hot keys, at 1 GB of input CPU 670 -> 736 s, shuffle 2.98 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.81 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -98,7 +98,7 @@ def backfill_options(
     decided = materialize(_decide(listing, screens, profile))
     publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/backfill")
     table = option_table(spark, output_path)
-    table.replace_days(expansion.expanded_rows(listing, decided))
+    table.replace_days(materialize(expansion.expanded_rows(listing, decided)))
     return expansion.daily_progress(decided, table.read())
 
 

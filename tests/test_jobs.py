@@ -315,6 +315,27 @@ def test_a_later_backfill_rewrites_just_the_days_with_late_news(spark, tmp_path)
     assert rewritten == [f"list_date={busy}", f"list_date={TODAY}"]
 
 
+def test_the_backfill_accounts_for_blank_undated_and_repeated_rows(spark, tmp_path):
+    blank_day = date(2024, 3, 13)
+    names = ["우유", "우유", "빵 옵션", "떡 옵션", None]
+    listing = [listed(n, TODAY, name) for n, name in enumerate(names, 1)] * 2
+    listing += [listed(6, None, "우유"), listed(7, None, "빵 옵션"), listed(8, blank_day, " ")]
+    report = backfill_options(
+        spark,
+        save(tmp_path, tables.DAILY_LISTING, listing),
+        save(tmp_path, tables.OPTION_SCREENS, [panel(1, MORNING, "빵 옵션", "식빵", "1원")] * 2),
+        str(tmp_path / "out"),
+    )
+    assert rows_of(report) == [
+        (blank_day, 1, 1, 0, 0, 0, 0, 0, None),
+        (TODAY, 10, 2, 4, 2, 2, 0, 6, 75.0),
+    ]
+    options = option_table(spark, str(tmp_path / "out")).read()
+    assert rows_of(options, "product_name") == [("빵 옵션",)] * 2 + [("우유",)] * 4
+    rejected = written(spark, tmp_path / "out/rejected_rows/backfill")
+    assert rows_of(rejected, "row_no", "reason") == [(4, "no_panel")] * 2
+
+
 def test_workbooks_are_numbered_on_and_imported_once(spark, tmp_path):
     def workbook(book_id, *names):
         rows = [["날짜", "상품명", "옵션별 가격"], *([str(TODAY), name, "900"] for name in names), ["?"]]

@@ -71,6 +71,11 @@ def test_a_small_batch_does_not_shuffle_the_stored_catalog(spark, odd_tables, pl
     assert "BroadcastHashJoin LeftAnti" in passed_through and "Exchange" not in passed_through
 
 
+def test_the_backfill_does_not_expand_again_to_write(spark, odd_tables, plans_run):
+    QUERIES["option_backfill"](spark, odd_tables)
+    assert "option_price#" in plans_run[-1] and "Join" not in plans_run[-1]
+
+
 @pytest.mark.parametrize(
     "name",
     ["plain_listing_rows", "relisted_products", "scenario_expected_titles", "scenario_urls"],
