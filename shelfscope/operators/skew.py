plain_listing_rows: salt only the products that are hot

Symptom: plain_listing_rows shuffled 143 MB (written, and as much read) for 0.02 GB of input.
Evidence: Every product took the three shuffles meant for hot keys: 58 MB to find its first row, 59 MB to copy that to its salts and 26 MB for the rows.
Fix: SaltedGroups finds hot keys with a small sketch over all rows and salts those as before. The other keys get the same aggregate from one window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 312 s, shuffle 1.45 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.48 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 1224 -> 1081 s, shuffle 8.67 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.89 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 287 -> 318 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.42 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = "_salts"
 _SALT = "_salt"
 _MIN_SALTS = 64
 
+# A key is hot if it has more rows than this share of an average shuffle partition.
+_HOT_SHARE = 0.25
+# How many keys the sketch of one partition's worth of rows keeps track of, and how many it reports.
+_TRACKED_KEYS, _REPORTED_KEYS = 64, 16
+
 BROADCAST_BYTES = 32 << 20
 
 
@@ -28,9 +33,9 @@ class SaltedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._keys = list(keys)
-        self._rows = _salted(rows, spread_by, max(partitions, _MIN_SALTS))
+        self._spread_by = spread_by
+        self._rows = _salted(rows, spread_by, max(_shuffle_partitions(rows), _MIN_SALTS))
 
     def agg(self, *aggregates: Column) -> DataFrame:
         """One row per key with the ``aggregates``, and a ``SALTS`` column for ``attach``."""
@@ -44,6 +49,36 @@ class SaltedGroups:
         same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         return self._rows.join(copies, same, how).drop(_SALT, SALTS, *renamed.values())
 
+    def with_aggregate(self, name: str, aggregate: Column) -> DataFrame:
+        """Add to every row the ``aggregate`` of its key.
+
+        Hot keys are spread by ``agg`` and ``attach``, which takes three shuffles; for the others
+        one window does. The rows are read more than once, so they should be a scan or materialized.
+        """
+        rows = self._rows.drop(_SALT)
+        is_hot = has_hot_key(rows, self._keys)
+        hot = SaltedGroups(rows.where(is_hot), self._keys, self._spread_by)
+        whole_key = Window.partitionBy(*self._keys)
+        others = rows.where(~is_hot).withColumn(name, aggregate.over(whole_key))
+        return others.unionByName(hot.attach(hot.agg(aggregate.alias(name))))
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Measure which keys would crowd a task, and give a test for their rows that is never null.
+
+    Only a small sketch per shuffle partition leaves each task. Its counts are estimates, so a key
+    near the limit may go either way, but all rows of a key get the same answer.
+    """
+    partitions, key = _shuffle_partitions(rows), F.xxhash64(*keys)
+    frequent = F.call_function("approx_top_k", key, F.lit(_REPORTED_KEYS), F.lit(_TRACKED_KEYS))
+    parts = (
+        rows.groupBy(F.pmod(key, F.lit(partitions)))
+        .agg(F.count("*").alias("n_rows"), frequent.alias("frequent"))
+        .collect()
+    )
+    limit = max(_HOT_SHARE * sum(part.n_rows for part in parts) / partitions, _MIN_SALTS)
+    return key.isin([value for part in parts for value, n_rows in part.frequent if n_rows > limit])
+
 
 def lookup(
     rows: DataFrame,
@@ -98,5 +133,9 @@ def lookup_in_place(
     return _salted(rows, spread_by, _MIN_SALTS).join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], n_salts: int) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))

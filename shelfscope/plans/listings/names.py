@@ -68,7 +68,7 @@ def pass_through(listing: DataFrame) -> DataFrame:
     """The rows of products without variants, each with the values of its first row that day."""
     plain = named(dated(listing)).where(~suggests_variants(F.col("product_name")))
     products = SaltedGroups(plain, PRODUCT_DAY, spread_by=["row_no"])
-    rows = products.attach(products.agg(first_row_values().alias("first")))
+    rows = products.with_aggregate("first", first_row_values())
     return rows.select("row_no", *PRODUCT_DAY, "first.*")
 
 

@@ -133,11 +133,31 @@ def test_salted_groups_treat_null_as_a_key(events):
     assert_same(groups.attach(groups.agg(F.min("id").alias("x"))), expected)
 
 
+@pytest.mark.parametrize("crowded", ["hot", None])
+def test_hot_and_other_keys_get_their_aggregate(events, crowded):
+    rows = events.withColumn("key", F.when(F.col("key") == "hot", crowded).otherwise(F.col("key")))
+    assert (crowded,) in rows_of(rows.where(skew.has_hot_key(rows, ["key"])), "key")
+    for some in (rows, rows.where("id < 100"), rows.limit(0)):
+        expected = some.withColumn("x", F.sum("value").over(Window.partitionBy("key")))
+        groups = SaltedGroups(some, ["key"], ["id"])
+        assert_same(groups.with_aggregate("x", F.sum("value")), expected)
+
+
+@pytest.mark.parametrize(("partitions", "hot"), [(2, [-2]), (200, [-2, -1])])
+def test_what_is_hot_follows_the_size_of_a_partition(spark, partitions, hot):
+    key = F.when(F.col("id") % 5 == 0, -2).when(F.col("id") % 200 == 1, -1).otherwise(F.col("id"))
+    rows = spark.range(100_000).withColumn("key", key)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        found = rows.where(skew.has_hot_key(rows, ["key"]))
+    assert sorted({row.key for row in found.collect()}) == hot
+
+
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     sizes = rows.groupBy("key").count()
     assert largest_share(rows.join(sizes, "key")) > 0.5
     assert largest_share(lookup(rows, sizes, ["key"], ["id"])) < 0.2
+    assert largest_share(SaltedGroups(rows, ["key"], ["id"]).with_aggregate("n", F.min("id"))) < 0.2
     assert largest_share(OrderedGroups(rows, ["key"], ["id"]).with_row_number("n")) < 0.2
 
     tied = rows.withColumn("level", F.lit(1))

@@ -84,6 +84,24 @@ def test_plain_tables_stay_in_the_jvm_and_out_of_single_tasks(plan_for, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_for(name))
 
 
+def test_plain_products_are_shuffled_once_unless_they_are_hot(plan_for):
+    assert len(nodes(plan_for("plain_listing_rows"), "Exchange")) == 1
+
+
+@pytest.mark.parametrize(("n_rows", "is_salted"), [(3, False), (300, True)])
+def test_plain_rows_are_the_same_salted_or_not(spark, tmp_path, n_rows, is_salted):
+    day, first, later = date(2024, 3, 14), [None, "1,000", "DELIVERY", *[None] * 3], ["900"] * 6
+    milk = [(n, day, "우유", *later) for n in range(n_rows, 1, -1)] + [(1, day, "우유", *first)] * 2
+    left_out = [(0, None, "우유", *later), (-1, day, None, *later), (-2, day, " ", *later)]
+    save(tmp_path, DAILY_LISTING, [*milk, *left_out, (-3, day, "우유 ", *later)])
+    rows = QUERIES["plain_listing_rows"](spark, str(tmp_path))
+    assert ("Join" in plan_of(rows)) == is_salted
+    assert rows_of(rows) == [
+        (-3, day, "우유 ", *later),
+        *((n, day, "우유", "", "1,000", "", "", "", "") for n in [1, *range(1, n_rows + 1)]),
+    ]
+
+
 def test_a_search_is_pushed_into_the_scan(plan_for):
     (scan,) = nodes(plan_for("product_search"), "Scan")
     assert "LessThanOrEqual(price,700000)" in scan
