option_backfill: take plain products to their day in one shuffle

Symptom: option_backfill still shuffled 263 MB (written, and as much read) for 0.03 GB of input.
Evidence: Products without variants need no panel, yet went through the product aggregate (68 MB), the salted join (114 MB) and the rebalance by day (66 MB).
Fix: They now take the listing's pass-through, whose one shuffle is ranged by day. Expanded rows are ranged by day too, so the table is written without a rebalance.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 719 -> 794 s, shuffle 3.58 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.90 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 151 MB; at 6 GB of input CPU 2911 -> 2816 s, shuffle 21.40 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 5.37 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 302 -> 243 MB; with hot keys, at 1 GB of input CPU 670 -> 736 s, shuffle 2.98 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.81 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -35,7 +35,7 @@ class SaltedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
         self._keys = list(keys)
         self._spread_by = spread_by
-        self._rows = _salted(rows, spread_by, max(_shuffle_partitions(rows), _MIN_SALTS))
+        self._rows = _salted(rows, spread_by, max(shuffle_partitions(rows), _MIN_SALTS))
 
     def agg(self, *aggregates: Column) -> DataFrame:
         """One row per key with the ``aggregates``, and a ``SALTS`` column for ``attach``."""
@@ -49,17 +49,20 @@ class SaltedGroups:
         same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         return self._rows.join(copies, same, how).drop(_SALT, SALTS, *renamed.values())
 
-    def with_aggregate(self, name: str, aggregate: Column) -> DataFrame:
+    def with_aggregate(self, name: str, aggregate: Column, ranged: bool = False) -> DataFrame:
         """Add to every row the ``aggregate`` of its key.
 
         Hot keys are spread by ``agg`` and ``attach``, which takes three shuffles; for the others
         one window does. The rows are read more than once, so they should be a scan or materialized.
+        If ``ranged``, the window's shuffle gives each task a range of neighbouring keys.
         """
         rows = self._rows.drop(_SALT)
         is_hot = has_hot_key(rows, self._keys)
         hot = SaltedGroups(rows.where(is_hot), self._keys, self._spread_by)
-        whole_key = Window.partitionBy(*self._keys)
-        others = rows.where(~is_hot).withColumn(name, aggregate.over(whole_key))
+        others = rows.where(~is_hot)
+        if ranged:
+            others = others.repartitionByRange(*self._keys)
+        others = others.withColumn(name, aggregate.over(Window.partitionBy(*self._keys)))
         return others.unionByName(hot.attach(hot.agg(aggregate.alias(name))))
 
 
@@ -69,7 +72,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     Only a small sketch per shuffle partition leaves each task. Its counts are estimates, so a key
     near the limit may go either way, but all rows of a key get the same answer.
     """
-    partitions, key = _shuffle_partitions(rows), F.xxhash64(*keys)
+    partitions, key = shuffle_partitions(rows), F.xxhash64(*keys)
     frequent = F.call_function("approx_top_k", key, F.lit(_REPORTED_KEYS), F.lit(_TRACKED_KEYS))
     parts = (
         rows.groupBy(F.pmod(key, F.lit(partitions)))
@@ -133,7 +136,8 @@ def lookup_in_place(
     return _salted(rows, spread_by, _MIN_SALTS).join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -46,6 +46,11 @@ def suggests_variants(name: Column, patterns: Mapping[str, str] = VARIANT_PATTER
     return name.rlike("|".join(patterns.values()))
 
 
+def is_plain(name: Column) -> Column:
+    """Whether a name is that of a product without variants; false for a null or blank one."""
+    return has_text(name) & ~suggests_variants(name)
+
+
 def lookup_worklist(listing: DataFrame) -> DataFrame:
     """One row per product and day, telling whether it ``needs_lookup``."""
     products = named(dated(listing)).groupBy(*PRODUCT_DAY)
@@ -64,11 +69,16 @@ def first_row_values(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     return F.min_by(F.struct(*map(cleaned, OPTION_FIELDS)), "row_no")
 
 
-def pass_through(listing: DataFrame) -> DataFrame:
-    """The rows of products without variants, each with the values of its first row that day."""
+def pass_through(
+    listing: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, ranged: bool = False
+) -> DataFrame:
+    """The rows of products without variants, each with the values of its first row that day.
+
+    If ``ranged``, they are partitioned by ranges of days, which takes one more scan.
+    """
     plain = named(dated(listing)).where(~suggests_variants(F.col("product_name")))
     products = SaltedGroups(plain, PRODUCT_DAY, spread_by=["row_no"])
-    rows = products.with_aggregate("first", first_row_values())
+    rows = products.with_aggregate("first", first_row_values(profile), ranged)
     return rows.select("row_no", *PRODUCT_DAY, "first.*")
 
 

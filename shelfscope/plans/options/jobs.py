@@ -9,8 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.keyed import union_all
+from shelfscope.operators.skew import shuffle_partitions
 from shelfscope.operators.word_model import count_words
 from shelfscope.plans.intake import sheets
+from shelfscope.plans.listings.names import is_plain, pass_through
 from shelfscope.plans.options import expansion, panels, variants
 from shelfscope.profile import DEFAULT_PROFILE, SiteProfile
 from shelfscope.session import materialize, side_by_side
@@ -95,11 +98,22 @@ def backfill_options(
     """
     listing = DAILY_LISTING.read(spark, listing_path)
     screens = OPTION_SCREENS.read(spark, screens_path)
-    decided = materialize(_decide(listing, screens, profile))
-    publish(expansion.rejected_rows(listing, decided), f"{output_path}/rejected_rows/backfill")
+    # Plain products need no panel, so they are kept out of the joins.
+    plain = materialize(pass_through(listing, profile, ranged=True).drop("row_no"))
+    others = materialize(listing.where(~is_plain(F.col("product_name"))))
+    decided = materialize(_decide(others, screens, profile))
+    publish(expansion.rejected_rows(others, decided), f"{output_path}/rejected_rows/backfill")
+    # Repeated options compress so well that tasks sized by shuffled bytes would get too many rows.
+    expanded = materialize(
+        expansion.expanded_rows(others, decided)
+        .repartitionByRange(shuffle_partitions(others), "list_date", "row_no")
+        .drop("row_no", "option_no")
+    )
+
     table = option_table(spark, output_path)
-    table.replace_days(materialize(expansion.expanded_rows(listing, decided)))
-    return expansion.daily_progress(decided, table.read())
+    table.replace_days(union_all(plain, expanded), ranged=True)
+    passed = plain.select("list_date", F.lit(1).alias("n_rows"), F.lit("plain").alias("outcome"))
+    return expansion.daily_progress(union_all(decided, passed), table.read())
 
 
 def expand_listing_sheets(

@@ -214,21 +214,27 @@ class DailyTable:
             rows, lambda day: label if not label or self._lacks(day, label) else None
         )
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, ranged: bool = False) -> None:
         """Make each day of ``rows`` hold just those, rewriting only the days where that is news.
 
-        ``rows`` is read twice.
+        ``rows`` is read twice. If it is ``ranged``, that is partitioned by ranges of days already,
+        it is written without a shuffle.
         """
         digests = rows.groupBy(F.col(self._day).cast("string")).agg(content_digest(self._columns))
         labels = {day: f"{_WHOLE} {digest}" for day, digest in digests.collect()}
         changed = [day for day, label in labels.items() if self._last_label(day) != label]
         if changed:
-            self._publish_days(rows.where(F.col(self._day).isin(changed)), labels.get)
+            self._publish_days(rows.where(F.col(self._day).isin(changed)), labels.get, ranged)
 
-    def _publish_days(self, rows: DataFrame, label_of: Callable[[str], str | None]) -> None:
+    def _publish_days(
+        self, rows: DataFrame, label_of: Callable[[str], str | None], ranged: bool = False
+    ) -> None:
         """Write all days in one job, and publish each that ``label_of`` has a label for."""
         with self._folder.staging() as staging:
-            _write(rows.select(*self._columns), staging.path, "parquet", [self._day])
+            if ranged:
+                rows.select(*self._columns).write.parquet(staging.path, partitionBy=self._day)
+            else:
+                _write(rows.select(*self._columns), staging.path, "parquet", [self._day])
             for day in self._days_in(staging):
                 name, version = f"{self._day}={day}", self._versions(day).next_version()
                 if (label := label_of(day)) is not None:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from shelfscope import registry
+from shelfscope.plans.options.jobs import backfill_options
 from shelfscope.sources.tables import DAILY_LISTING, OPTION_SCREENS
 from shelfscope.statements import statement
 from tests.support import assert_matches_sql, plan_of, rows_of, save, settings
@@ -76,6 +77,16 @@ def test_the_backfill_does_not_expand_again_to_write(spark, odd_tables, plans_ru
     assert "option_price#" in plans_run[-1] and "Join" not in plans_run[-1]
 
 
+def test_the_backfill_shuffles_plain_rows_once_into_few_files(spark, tmp_path, plans_run):
+    listing = [(n, date(2024, 3, 1 + n % 20), f"우유 {n}", *["1"] * 6) for n in range(2000)]
+    inputs = save(tmp_path, DAILY_LISTING, listing), save(tmp_path, OPTION_SCREENS, [])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = backfill_options(spark, *inputs, str(tmp_path / "out"))
+    assert rows_of(report, "n_plain", "n_written") == [(100, 100)] * 20
+    assert [len(nodes(plan, "Exchange")) for plan in (plans_run[0], plans_run[-1])] == [1, 0]
+    assert len(list(tmp_path.glob("out/options/*/*/*.parquet"))) < 2 * 20
+
+
 @pytest.mark.parametrize(
     "name",
     ["plain_listing_rows", "relisted_products", "scenario_expected_titles", "scenario_urls"],

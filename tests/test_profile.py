@@ -11,7 +11,7 @@ from shelfscope.plans.census.jobs import take_census
 from shelfscope.plans.intake.jobs import check_site_profile
 from shelfscope.plans.intake.queries import site_profile_check
 from shelfscope.plans.options import screens, variants
-from shelfscope.plans.options.jobs import expand_day
+from shelfscope.plans.options.jobs import backfill_options, expand_day, option_table
 from shelfscope.plans.search.jobs import reconcile_results
 from shelfscope.profile import SiteProfile, load_profile
 from shelfscope.sources import tables
@@ -87,6 +87,10 @@ def test_expansion(spark, tmp_path, captures):
     expanded = expand_day(spark, listing, captures[2], f"{tmp_path}/out", TODAY, OTHER_SHOP)
     assert rows_of(expanded, "row_no", "option_name") == [(0, "Small"), (1, "1L")]
 
+    backfill_options(spark, listing, captures[2], f"{tmp_path}/history", OTHER_SHOP)
+    history = option_table(spark, f"{tmp_path}/history").read()
+    assert rows_of(history, "option_name") == [("1L",), ("Small",)]
+
 
 def screen(*texts):
     button = '<node class="android.widget.Button" text="{}" bounds="[0,0][2,4]"/>'
