result_fault_causes: copy a first page only for hot search codes

Symptom: result_fault_causes shuffled 49 MB (written, and as much read) for 0.01 GB of input.
Evidence: Its largest shuffle, 10.8 MB, held 19,331 copies of first pages for 23,481 searches, because every combination of codes was salted.
Fix: Spread only the searches of combinations that are measured to be hot. Any other combination sends its page once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 332 -> 326 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB; at 6 GB of input CPU 735 -> 703 s, shuffle 3.26 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 358 -> 315 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB.

@@ -32,7 +32,7 @@ class SaltedGroups:
     one copy, while a hot key reaches every shuffle partition. Null is a key like any other.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column]):
         self._keys = list(keys)
         self._spread_by = spread_by
         self._rows = _salted(rows, spread_by, max(shuffle_partitions(rows), _MIN_SALTS))
@@ -87,7 +87,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str | Column],
     how: str = "left",
 ) -> DataFrame:
     """A left or inner equi-join of skewed ``rows`` with a ``table`` that has few rows per key.
@@ -141,5 +141,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str], n_salts: int) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: Sequence[str | Column], n_salts: int) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))

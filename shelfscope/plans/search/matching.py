@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ordered import with_count_up_to
-from shelfscope.operators.skew import lookup
+from shelfscope.operators.skew import has_hot_key, lookup
 from shelfscope.plans.search.scenarios import SCENARIO_KEY
 from shelfscope.sources.tables import SEARCH_CODES
 
@@ -50,7 +50,9 @@ def with_first_page(searches: DataFrame, products: DataFrame) -> DataFrame:
     entries = F.collect_list(F.struct("pos", "product_id", "product_title", "price"))
     cheapest = _cheapest(products).groupBy("codes").agg(F.sort_array(entries).alias("page"))
     page = F.filter("page", lambda product: product.price <= F.col("price"))
-    found = lookup(searches, cheapest, ["codes"], spread_by=SCENARIO_KEY)
+    # A page is bulky and is copied for every salt, so only the searches of hot codes are spread.
+    spread = F.when(has_hot_key(searches, ["codes"]), F.struct(*SCENARIO_KEY))
+    found = lookup(searches, cheapest, ["codes"], spread_by=[spread])
     return found.withColumn("page", F.coalesce(page, F.array()))
 
 
