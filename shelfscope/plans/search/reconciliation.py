result_fault_causes: do not look up misplaced titles

Symptom: result_fault_causes still shuffled 38 MB (written, and as much read) for 0.01 GB of input.
Evidence: All 16,714 faults went through both product lookups, though a misplaced title is explained by its own expected list.
Fix: Set misplaced titles aside before the lookups and add them back at the end.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 332 -> 326 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB; at 6 GB of input CPU 735 -> 703 s, shuffle 3.26 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 358 -> 315 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.cells import spell_flag
 from shelfscope.operators.grids import writes_to_column
+from shelfscope.operators.keyed import union_all
 from shelfscope.operators.skew import lookup
 from shelfscope.plans.search.matching import searchable, with_first_page
 from shelfscope.plans.search.pages import latest_results
@@ -88,16 +89,19 @@ def fault_causes(lists: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.min("price").alias("lowest"))
     )
     place = [*SCENARIO_KEY, "pos"]
-    faults = lookup(materialize(faults), titles.distinct(), ["title"], spread_by=place)
-    faults = lookup(materialize(faults), cheapest, ["title", "codes"], spread_by=place)
+    # A misplaced title is explained by its own list, so only the others are looked up.
+    faults, is_misplaced = materialize(faults), F.col("is_expected").eqNullSafe(True)
+    others = lookup(faults.where(~is_misplaced), titles.distinct(), ["title"], spread_by=place)
+    others = lookup(materialize(others), cheapest, ["title", "codes"], spread_by=place)
     cause = (
-        F.when(F.col("is_expected"), "misplaced")
+        F.when(is_misplaced, "misplaced")
         .when(F.col("lowest") <= F.col("price_limit"), "beyond_page")
         .when(F.col("lowest").isNotNull(), "over_limit")
         .when(F.col("is_known"), "not_matching")
         .otherwise("unknown")
     )
-    return faults.select(*place, "title", cause.alias("cause"))
+    explained = union_all(faults.where(is_misplaced), others)
+    return explained.select(*place, "title", cause.alias("cause"))
 
 
 def _differences() -> Column:

@@ -46,3 +46,32 @@ def test_a_first_page_is_copied_only_for_hot_codes(spark, attached):
     ]
     (pages,) = attached
     assert rows_of(pages, "codes.plays_games", F.size(SALTS) > 1) == [(1, True), (2, False)]
+
+
+def causes_of_an_odd_page(spark):
+    products = [(1, "a", 1, *codes(1)), (2, None, 2, *codes(1)), (3, "b", 3, *codes(1))]
+    products += [(4, "dear", 99, *codes(1)), (5, "dear", 1, *codes(2))] * 2
+    products += [(6, "no price", None, *codes(1)), (7, "no code", 1, *codes(None))]
+    shown = ["b", "a", "dear", "dear", "no price", "no code", "A", None]
+    lists = matching.as_searches(frame(spark, SCENARIOS, [(1, 7, "edge", 9.0, *codes(1))]))
+    lists = lists.withColumns({"expected_titles": F.lit(["a", None, "b"]), "titles": F.lit(shown)})
+    return reconciliation.fault_causes(lists, frame(spark, SEARCH_PRODUCTS, products))
+
+
+def test_nulls_and_repeats_neither_lose_nor_double_a_fault(spark):
+    assert rows_of(causes_of_an_odd_page(spark), "pos", "title", "cause") == [
+        (1, "b", "misplaced"),
+        (2, "a", "misplaced"),
+        (3, "dear", "over_limit"),
+        (4, "dear", "over_limit"),
+        (5, "no price", "not_matching"),
+        (6, "no code", "not_matching"),
+        (7, "A", "unknown"),
+        (8, None, "unknown"),
+    ]
+
+
+def test_misplaced_titles_are_not_looked_up(spark, attached):
+    causes_of_an_odd_page(spark)
+    found = [rows_of(table, "title") for table in attached]
+    assert found == [[("dear",), ("no code",), ("no price",)], [("dear",)]]
