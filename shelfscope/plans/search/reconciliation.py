result_fault_causes: shuffle the product titles once

Symptom: result_fault_causes still shuffled 34.2 MB (written, and as much read) for 0.01 GB of input.
Evidence: The 76,611 product titles were shuffled twice, 2.5 MB each time. A constant flag was part of the distinct key, so the join could not reuse that partitioning.
Fix: Group by the title alone and derive the flag from an aggregate.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 332 -> 326 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB; at 6 GB of input CPU 735 -> 703 s, shuffle 3.26 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 358 -> 315 s, shuffle 0.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 71 MB.

@@ -82,7 +82,9 @@ def fault_causes(lists: DataFrame, products: DataFrame) -> DataFrame:
         F.col("price").alias("price_limit"),
         F.array_contains("expected_titles", F.col("actual")).alias("is_expected"),
     )
-    titles = products.select(F.col("product_title").alias("title"), F.lit(True).alias("is_known"))
+    # An aggregate of texts leaves the titles partitioned and sorted as their join needs them.
+    is_known = F.min("product_title").isNotNull().alias("is_known")
+    titles = products.groupBy(F.col("product_title").alias("title")).agg(is_known)
     cheapest = (
         searchable(products)
         .groupBy(F.col("product_title").alias("title"), "codes")
@@ -91,7 +93,7 @@ def fault_causes(lists: DataFrame, products: DataFrame) -> DataFrame:
     place = [*SCENARIO_KEY, "pos"]
     # A misplaced title is explained by its own list, so only the others are looked up.
     faults, is_misplaced = materialize(faults), F.col("is_expected").eqNullSafe(True)
-    others = lookup(faults.where(~is_misplaced), titles.distinct(), ["title"], spread_by=place)
+    others = lookup(faults.where(~is_misplaced), titles, ["title"], spread_by=place)
     others = lookup(materialize(others), cheapest, ["title", "codes"], spread_by=place)
     cause = (
         F.when(is_misplaced, "misplaced")

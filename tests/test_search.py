@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.skew import SALTS, SaltedGroups
 from shelfscope.plans.search import matching, reconciliation
 from shelfscope.sources.tables import SEARCH_CODES, SEARCH_PRODUCTS
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of, settings
 
 SCENARIOS = "book_id bigint, row_no bigint, platform string, price_limit double, " + ", ".join(
     f"{code} int" for code in SEARCH_CODES
@@ -75,3 +75,9 @@ def test_misplaced_titles_are_not_looked_up(spark, attached):
     causes_of_an_odd_page(spark)
     found = [rows_of(table, "title") for table in attached]
     assert found == [[("dear",), ("no code",), ("no price",)], [("dear",)]]
+
+
+def test_known_titles_and_faults_meet_after_one_shuffle_each(spark, attached):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        causes_of_an_odd_page(spark)
+        assert plan_of(attached[0]).count("hashpartitioning") == 2
